@@ -11,6 +11,7 @@ from crowdlens.operators.graph.louvain import Level, Progress, find_levels
 from crowdlens.sources.edge_files import accepted_edges, parse_lines, read_lines, rejected_lines
 from crowdlens.sources.scratch import materialize
 from crowdlens.sources.tables import small_table
+from crowdlens.sources.workspace import Workspace
 
 MEMBER_SCHEMA = "level int, vertex bigint, community bigint, modularity double"
 
@@ -18,18 +19,18 @@ log = logging.getLogger(__name__)
 
 
 def detect_communities(
-    spark: SparkSession,
+    workspace: Workspace,
     input_path: str,
-    output_dir: str,
     delimiter: str = ",",
     min_progress: int = Progress.min_progress,
     slow_pairs: int = Progress.slow_pairs,
 ) -> DataFrame:
     """Find Louvain communities in edge files; return each vertex's community at each level.
 
-    ``output_dir`` gets the ``malformed`` lines and the tables ``vertices``, ``edges``, ``members`` and
-    ``modularity``, each partitioned by ``level`` and extended as soon as a level is found.
+    The output folder gets, under ``communities``, the ``malformed`` lines and the tables ``vertices``,
+    ``edges``, ``members`` and ``modularity``, each partitioned by ``level`` and extended level by level.
     """
+    spark, output_dir = workspace.spark, workspace.path("communities")
     parsed = parse_lines(read_lines(spark, input_path), delimiter)
     malformed = Observation()
     rejected = rejected_lines(parsed).observe(malformed, F.count("*").alias("lines"))

@@ -17,7 +17,7 @@ def follow_edges(workspace: Workspace) -> DataFrame:
     return accepted_edges(parse_lines(workspace.source("edge_line")))
 
 
-def ingest_files(workspace: Workspace, input_path: str, delimiter: str = ",", strict: bool = False) -> DataFrame:
+def ingest_edge_files(workspace: Workspace, input_path: str, delimiter: str = ",", strict: bool = False) -> DataFrame:
     """Load edge files into the edge table and the quarantine; ``strict`` stops at a malformed line."""
     return ingest_lines(workspace, read_lines(workspace.spark, input_path), delimiter, strict)
 

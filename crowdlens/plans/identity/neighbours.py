@@ -6,7 +6,7 @@ of the form ``type:value``: numbering the vertices first would cost more shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.dates import iso_day
@@ -42,11 +42,11 @@ def publish_nickname_neighbours(workspace: Workspace, run_day: str, max_hops: in
     return workspace.table("nickname_neighbour").replace(lists, iso_day(run_day)).drop("dt")
 
 
-def neighbours_from_csv(spark: SparkSession, vertex_path: str, edge_path: str, max_hops: int = MAX_HOPS) -> DataFrame:
+def neighbours_from_csv(workspace: Workspace, vertex_path: str, edge_path: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """List each account's nearby accounts in a graph from CSV files, ignoring edges to unknown vertices."""
-    vertices = read_csv(spark, vertex_path, VERTEX_SCHEMA).groupBy(F.col("vertices").alias("vertex"))
+    vertices = read_csv(workspace.spark, vertex_path, VERTEX_SCHEMA).groupBy(F.col("vertices").alias("vertex"))
     vertices = materialize(vertices.agg(F.bool_or(F.col("types") == ACCOUNT).alias("is_account")))
-    edges = read_csv(spark, edge_path, EDGE_SCHEMA)
+    edges = read_csv(workspace.spark, edge_path, EDGE_SCHEMA)
     for end in ("src", "dst"):
         edges = lookup(edges, vertices.select(F.col("vertex").alias(end)), end, "left_semi")
     accounts = vertices.where("is_account").select("vertex")
