@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import PCA, PCAModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.operators.encoding import Encoding, Features
+from crowdlens.operators.evaluation import DECISION_THRESHOLD
 from crowdlens.operators.sampling import DEFAULT_SEED
 from crowdlens.sources import files
-from crowdlens.sources.scratch import ScratchTable, new_path
+from crowdlens.sources.scratch import ScratchTable, checkpoint, new_path
 from crowdlens.sources.tables import require_columns, small_table
 
 # Written after the MLlib stages, so it also marks a saved model as complete.
@@ -62,34 +63,52 @@ class Recipe:
     passthrough: tuple[str, ...] = ()
 
     def fit(self, rows: DataFrame) -> tuple[Classifier, DataFrame]:
-        """Fit on ``rows``; return the classifier and the stored rows that it was fitted on.
+        """Fit on ``rows``; return the classifier and its scores for these rows.
 
-        Fitting reads its input many times, so only the needed columns are stored first, evenly spread
-        and in an order that the source's row order does not affect.
+        The scores hold the label, the passthrough columns, the ``probability``, and as ``weight`` the
+        number of rows that each stands for.
         """
+        training = self._store(rows)
+        encoding = self.features.fit(training.rows)
+        preparation, examples = self._prepare(_with_features(self._weighted(training.rows), encoding), encoding)
+        training.discard()
+        columns = {"labelCol": self.label, "weightCol": "weight", "featuresCol": examples.columns[-1]}
+        learner = _without_summary(rows.sparkSession, self.learner.estimator().setParams(**columns).fit(examples))
+        scores = learner.transform(examples).select(self.label, *self.passthrough, "weight", _probability())
+        return Classifier(encoding, PipelineModel([*preparation, learner])), scores
+
+    def _store(self, rows: DataFrame) -> ScratchTable:
+        """Store the needed columns, evenly spread and in an order that the source's does not affect."""
         columns = [self.label, *self.passthrough, *self.features.columns]
         require_columns(rows, columns)
-        shuffled = rows.select(columns).withColumn("order", F.xxhash64("*"))
-        balanced = shuffled.hint("rebalance", "order").sortWithinPartitions("order").drop("order")
-        training = ScratchTable(balanced, size=F.count("*"))
-        if training.measures["size"] < 2:
-            raise ValueError(f"Cannot learn {self.label} from {training.measures['size']} usable rows")
-
-        encoding = self.features.fit(training.rows)
-        vectors = _with_features(training.rows, encoding).select(self.label, *self.passthrough, "features")
-        model = self._pipeline(len(encoding.entries)).fit(vectors)
-        return Classifier(encoding, _without_summary(rows.sparkSession, model)), training.rows
-
-    def _pipeline(self, width: int) -> Pipeline:
-        stages, inputs = [], "features"
+        shuffled = rows.select(columns).withColumn("order", F.xxhash64("*")).hint("rebalance", "order")
+        stored = ScratchTable(shuffled.sortWithinPartitions("order").drop("order"), size=F.count("*"))
+        if stored.measures["size"] < 2:
+            raise ValueError(f"Cannot learn {self.label} from {stored.measures['size']} usable rows")
+        return stored
+
+    def _weighted(self, rows: DataFrame) -> DataFrame:
+        """Rows of categories alone repeat a lot, so the learner sees each once, weighted by its count."""
+        if self.features.numerics or self.features.lists or self.components:
+            return rows.withColumn("weight", F.lit(1))
+        return rows.groupBy(rows.columns).agg(F.count("*").alias("weight")).sortWithinPartitions(rows.columns)
+
+    def _prepare(self, vectors: DataFrame, encoding: Encoding) -> tuple[list[Transformer], DataFrame]:
+        """Fit the stages before the learner; return them and their output, with its vector last.
+
+        Each level of each tree is a Spark job that ships its input's lineage, so that is cut here.
+        """
+        kept = [self.label, *self.passthrough, "weight"]
+        stages, inputs, vectors = [], "features", vectors.select(*kept, "features")
         if self.components:
-            stages.append(PCA(k=min(self.components, width), inputCol=inputs, outputCol="components"))
-            inputs = "components"
+            pca = PCA(k=min(self.components, len(encoding.entries)), inputCol=inputs, outputCol="components")
+            stages, inputs = [pca.fit(vectors.persist())], "components"
         if self.passthrough:
             stages.append(VectorAssembler(inputCols=[inputs, *self.passthrough], outputCol="inputs"))
             inputs = "inputs"
-        learner = self.learner.estimator().setParams(featuresCol=inputs, labelCol=self.label)
-        return Pipeline(stages=[*stages, learner])
+        examples = checkpoint(PipelineModel(stages).transform(vectors).select(*kept, inputs))
+        vectors.unpersist()
+        return stages, examples
 
 
 @dataclass(frozen=True)
@@ -102,8 +121,7 @@ class Classifier:
     def score(self, rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
         """Return the ``keep`` columns of every row with its ``prediction`` and ``probability`` of 1."""
         scored = self.model.transform(_with_features(rows, self.encoding))
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
-        return scored.select(*keep, prediction(), "probability")
+        return scored.withColumn("probability", _probability()).select(*keep, prediction(), "probability")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Rank the trees' inputs by their share of the impurity reduction.
@@ -140,16 +158,20 @@ class Classifier:
 
 def prediction() -> Column:
     """The ``prediction`` that goes with a ``probability`` column: 1.0 above one half, else 0.0."""
-    return (F.col("probability") > 0.5).cast("double").alias("prediction")
+    return (F.col("probability") > DECISION_THRESHOLD).cast("double").alias("prediction")
+
+
+def _probability() -> Column:
+    return vector_to_array("probability")[1].alias("probability")
 
 
-def _without_summary(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+def _without_summary(spark: SparkSession, learner: Model) -> Model:
     """Drop a linear model's training summary, which holds the session and so cannot be sent to tasks."""
-    if not getattr(model.stages[-1], "hasSummary", False):
-        return model
+    if not getattr(learner, "hasSummary", False):
+        return learner
     path = new_path(spark, "model")
-    model.save(path)
-    return PipelineModel.load(path)
+    learner.save(path)
+    return type(learner).load(path)
 
 
 def _with_features(rows: DataFrame, encoding: Encoding) -> DataFrame:

@@ -11,6 +11,8 @@ from crowdlens.functions.values import constant, is_finite
 from crowdlens.sources.scratch import materialize
 from crowdlens.sources.tables import small_table
 
+DECISION_THRESHOLD = 0.5
+
 _BINS_PER_LOG_UNIT = 512
 
 
@@ -82,9 +84,21 @@ def rmse(rows: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -
 
 
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:
-    """Return class counts, confusion measures and AUC of scored rows for each ``split``."""
-    measures = confusion(scored, label, F.col("prediction") == 1, ["split"])
-    return measures.join(roc_auc(scored, label, "probability", ["split"]), "split")
+    """Return class counts, confusion measures and AUC for each ``split``, from one pass over the rows.
+
+    Each row has a ``probability`` and counts ``weight`` times.
+    """
+    histogram = scored.groupBy("split", F.col("probability").alias("score")).agg(
+        F.expr(f"sum(if({label} = 1, weight, 0)) AS positive_cnt"),
+        F.expr(f"sum(if({label} = 0, weight, 0)) AS negative_cnt"),
+    )
+    cells = histogram.withColumn("flagged", F.col("score") > DECISION_THRESHOLD).groupBy("split").agg(
+        F.expr("sum(if(flagged, positive_cnt, 0)) AS tp"),
+        F.expr("sum(if(flagged, negative_cnt, 0)) AS fp"),
+        F.expr("sum(if(flagged, 0, negative_cnt)) AS tn"),
+        F.expr("sum(if(flagged, 0, positive_cnt)) AS fn"),
+    )
+    return _with_rates(cells, ["split"]).join(_auc_of_histogram(histogram, ["split"]), "split", "full")
 
 
 def _label_counts(label: str) -> list[Column]:

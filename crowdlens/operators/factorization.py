@@ -13,7 +13,7 @@ from crowdlens.operators.joins import TILE, cut_into_tiles, lookup
 from crowdlens.operators.ordering import number_rows
 from crowdlens.operators.sampling import DEFAULT_SEED
 from crowdlens.operators.similarity import BLOCK_ROWS, top_products
-from crowdlens.sources.scratch import ScratchTable
+from crowdlens.sources.scratch import ScratchTable, checkpoint
 
 _FEWEST_BLOCKS = 2
 _PAIRS_PER_BLOCK = 1_000_000
@@ -45,7 +45,7 @@ class ImplicitFactorization:
             seed=self.seed,
             ratingCol="score",
         )
-        return Factors(users, items, estimator.setNumBlocks(blocks).fit(numbered.rows))
+        return Factors(users, items, estimator.setNumBlocks(blocks).fit(checkpoint(numbered.rows)))
 
 
 @dataclass(frozen=True)

@@ -75,7 +75,7 @@ def fit_reactivation_model(workspace: Workspace, run_day: str) -> TrainingRun:
 def train_reactivation_model(workspace: Workspace, run_day: str) -> DataFrame:
     """Fit, save and evaluate the reactivation model; return its scores for the run day's devices."""
     run = fit_reactivation_model(workspace, run_day)
-    run.report("sample", run.fitted_on.groupBy(*STRATA).agg(F.count("*").alias("row_cnt")))
+    run.report("sample", run.training_scores.groupBy(*STRATA).agg(F.sum("weight").alias("row_cnt")))
     holdout = _with_known_outcome(_scorable(workspace, run_day))
     scores = materialize(run.classifier.score(holdout, ["hdid", *STRATA]))
     run.report_quality(holdout=scores)

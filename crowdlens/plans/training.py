@@ -22,9 +22,9 @@ class Model:
 
     def fit(self, workspace: Workspace, run_day: str, rows: DataFrame) -> TrainingRun:
         """Fit on ``rows`` and save the classifier under ``run_day``, replacing an earlier one."""
-        classifier, fitted_on = self.recipe.fit(rows)
+        classifier, scores = self.recipe.fit(rows)
         classifier.save(workspace.spark, workspace.model_path(self.name, iso_day(run_day)))
-        return TrainingRun(workspace, self, iso_day(run_day), classifier, fitted_on)
+        return TrainingRun(workspace, self, iso_day(run_day), classifier, scores)
 
     def load(self, workspace: Workspace, model_day: str) -> Classifier:
         """Load the classifier that was saved under ``model_day``."""
@@ -33,13 +33,13 @@ class Model:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A classifier that has just been fitted, with the rows that it saw."""
+    """A classifier that has just been fitted, with its scores for the rows that it saw."""
 
     workspace: Workspace
     model: Model
     day: str
     classifier: Classifier
-    fitted_on: DataFrame
+    training_scores: DataFrame
 
     def report(self, subject: str, rows: DataFrame) -> DataFrame:
         """File ``rows`` as this run's report ``<model>_<subject>``."""
@@ -48,9 +48,9 @@ class TrainingRun:
     def report_quality(self, **scored_splits: DataFrame) -> DataFrame:
         """Report counts, accuracy, precision, recall and AUC of the training rows and each named split."""
         label = self.model.recipe.label
-        scored = self.classifier.score(self.fitted_on, [label, F.lit("train").alias("split")])
+        scored = self.training_scores.select(label, "probability", "weight", F.lit("train").alias("split"))
         for split, rows in scored_splits.items():
-            scored = scored.union(rows.withColumn("split", F.lit(split)).select(scored.columns))
+            scored = scored.union(rows.select(label, "probability", F.lit(1), F.lit(split)))
         return self.report("quality", classifier_quality(scored, label))
 
     def report_importances(self) -> DataFrame:

@@ -67,3 +67,12 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table without lineage."""
     return ScratchTable(rows).rows
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut lineage and keep the partitions exactly as they are, as MLlib's iterative learners want it."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

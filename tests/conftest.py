@@ -17,7 +17,11 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    overrides = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    overrides = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+    }
     session = build_session("crowdlens tests", "local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")
     return session
