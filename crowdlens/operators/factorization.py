@@ -1,19 +1,27 @@
-"""Matrix factorisation of implicit feedback (Hu, Koren and Volinsky, 2008) for text ids."""
+"""Matrix factorisation of implicit feedback (Hu, Koren and Volinsky, 2008) for text ids.
+
+MLlib solves it while every user's and item's feedback fits one task. A broadcast push soon outgrows that,
+and then the same equations are summed by grouping, which needs no id's feedback in one place.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.vectors import dot
+from crowdlens.kernels.arrays import to_lists, to_matrix
+from crowdlens.kernels.vectors import solve_symmetric
 from crowdlens.operators.joins import TILE, cut_into_tiles, lookup
 from crowdlens.operators.ordering import number_rows
 from crowdlens.operators.sampling import DEFAULT_SEED
 from crowdlens.operators.similarity import BLOCK_ROWS, top_products
-from crowdlens.sources.scratch import ScratchTable, checkpoint
+from crowdlens.sources.scratch import ScratchTable, checkpoint, materialize
 
 _FEWEST_BLOCKS = 2
 _PAIRS_PER_BLOCK = 1_000_000
@@ -28,14 +36,28 @@ class ImplicitFactorization:
     regularisation: float = 0.01
     iterations: int = 20
     seed: int = DEFAULT_SEED
+    hot_pairs: int = 5_000_000
 
     def fit(self, feedback: DataFrame) -> Factors:
         """Fit on one ``score`` per ``user`` and ``item``. Ids are numbered by joins, never collected."""
         users, items = _index(feedback, "user"), _index(feedback, "item")
-        numbered = ScratchTable(_numbered(feedback, users, items), pairs=F.count("*"))
-        if not numbered.measures["pairs"]:
+        ends, hottest, last_index = users.union(items).agg(
+            F.sum("pair_cnt"), F.max("pair_cnt"), F.max("entity_index")
+        ).first()
+        if not ends:
             raise ValueError("Cannot learn factors without any feedback")
-        blocks = max(_FEWEST_BLOCKS, numbered.measures["pairs"] // _PAIRS_PER_BLOCK)
+        pairs = _with_values(_with_values(feedback, "user", users, "entity_index"), "item", items, "entity_index")
+        if hottest <= self.hot_pairs and last_index < 2**31:
+            solved = self._solve_in_blocks(pairs, max(_FEWEST_BLOCKS, ends // 2 // _PAIRS_PER_BLOCK))
+        else:
+            solved = self._solve_by_sums(materialize(pairs), users)
+        sides = (
+            index.join(factors.toDF("entity_index", "factors"), "entity_index")
+            for index, factors in zip((users, items), solved, strict=True)
+        )
+        return Factors(*map(materialize, sides), self.rank)
+
+    def _solve_in_blocks(self, pairs: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
         estimator = ALS(
             implicitPrefs=True,
             rank=self.rank,
@@ -45,29 +67,53 @@ class ImplicitFactorization:
             seed=self.seed,
             ratingCol="score",
         )
-        return Factors(users, items, estimator.setNumBlocks(blocks).fit(checkpoint(numbered.rows)))
+        model = estimator.setNumBlocks(blocks).fit(checkpoint(pairs))
+        return model.userFactors, model.itemFactors
+
+    def _solve_by_sums(self, pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+        noise = [F.xxhash64(F.lit(self.seed), F.lit(at), "entity_index") / 2.0**63 for at in range(self.rank)]
+        solved = {"user": ScratchTable(users.select("entity_index", F.array(*noise)).toDF("user", "factors"))}
+        for side, other in [("item", "user"), ("user", "item")] * self.iterations:
+            improved = ScratchTable(self._least_squares(pairs, side, other, solved[other].rows))
+            if side in solved:
+                solved[side].discard()
+            solved[side] = improved
+        return solved["user"].rows, solved["item"].rows
+
+    def _least_squares(self, pairs: DataFrame, side: str, other: str, fixed: DataFrame) -> DataFrame:
+        """Return the best factors of one side for the ``fixed`` ones of the other."""
+        fixed = fixed.withColumn("factors", F.col("factors").cast("array<double>"))
+        shared = np.array(fixed.agg(self._outer_products("1")).first()[0])
+
+        @F.arrow_udf("array<float>")
+        def solve(products: pa.Array, targets: pa.Array, ridge: pa.Array) -> pa.Array:
+            solution = solve_symmetric(shared + to_matrix(products), np.asarray(ridge), to_matrix(targets))
+            return to_lists(solution.astype(np.float32))
+
+        targets = ", ".join(f"sum(if(score > 0, (1 + trust) * factors[{at}], 0))" for at in range(self.rank))
+        ridge = F.count_if(F.col("score") > 0) * float(self.regularisation)
+        observed = lookup(pairs, fixed, other).withColumn("trust", F.abs("score") * self.alpha)
+        factors = solve(self._outer_products("trust"), F.expr(f"array({targets})"), ridge)
+        return observed.groupBy(side).agg(factors.alias("factors"))
+
+    def _outer_products(self, weight: str) -> Column:
+        """Aggregate the upper triangle of the weighted sum of the factors' outer products."""
+        sums = [f"sum({weight} * factors[{i}] * factors[{j}])" for i, j in zip(*np.triu_indices(self.rank))]
+        return F.expr(f"array({', '.join(sums)})")
 
 
 @dataclass(frozen=True)
 class Factors:
-    """A factor model with its two indexes of ``entity_id``, ``entity_index`` and ``pair_cnt``."""
-
-    user_index: DataFrame
-    item_index: DataFrame
-    model: ALSModel
-
-    def users(self) -> DataFrame:
-        """Return the user index with each user's ``factors``."""
-        return self.user_index.join(self.model.userFactors.toDF("entity_index", "factors"), "entity_index")
+    """The ``entity_id``, ``entity_index``, ``pair_cnt`` and ``factors`` of all users and items."""
 
-    def items(self) -> DataFrame:
-        """Return the item index with each item's ``factors``."""
-        return self.item_index.join(self.model.itemFactors.toDF("entity_index", "factors"), "entity_index")
+    users: DataFrame
+    items: DataFrame
+    rank: int
 
     def predict(self, feedback: DataFrame) -> DataFrame:
         """Return the ``score`` and ``prediction`` of each pair whose user and item are known."""
-        numbered = _numbered(feedback, self.user_index, self.item_index)
-        return self.model.transform(numbered).select("score", "prediction")
+        pairs = _with_values(_with_values(feedback, "user", self.users, "factors"), "item", self.items, "factors")
+        return pairs.select("score", dot(F.col("user"), F.col("item"), self.rank).alias("prediction"))
 
     def predict_grid(self, feedback: DataFrame) -> DataFrame:
         """Return the ``prediction`` for every ``user`` and ``item``, with its ``score`` if it has one.
@@ -76,20 +122,20 @@ class Factors:
         produced where it is written and never shuffled itself.
         """
         scores = F.map_from_entries(F.collect_list(F.struct("item", "score"))).alias("scores")
-        users = _vectors(self.users()).join(feedback.groupBy(F.col("user").alias("id")).agg(scores), "id", "left")
-        sides = (side.withColumn("cell", F.size("vector")) for side in (users, _vectors(self.items())))
+        users = _vectors(self.users).join(feedback.groupBy(F.col("user").alias("id")).agg(scores), "id", "left")
+        sides = (side.withColumn("cell", F.size("vector")) for side in (users, _vectors(self.items)))
         users, items = cut_into_tiles(*sides, BLOCK_ROWS)
         items = items.withColumnsRenamed({"id": "item", "vector": "item_vector"})
         return users.join(items, TILE).select(
             F.col("id").alias("user"),
             "item",
             F.try_element_at("scores", "item").alias("score"),
-            dot(F.col("vector"), F.col("item_vector"), self.model.rank).alias("prediction"),
+            dot(F.col("vector"), F.col("item_vector"), self.rank).alias("prediction"),
         )
 
     def recommend(self, count: int) -> DataFrame:
         """Return each ``user``'s best ``count`` items by ``place``, with their ``prediction``."""
-        best = top_products(_vectors(self.users()), _vectors(self.items()), count)
+        best = top_products(_vectors(self.users), _vectors(self.items), count)
         return best.selectExpr("left_id AS `user`", "place", "right_id AS item", "product AS prediction")
 
 
@@ -98,11 +144,10 @@ def _index(feedback: DataFrame, side: str) -> DataFrame:
     return number_rows(counts, ["entity_id"], "entity_index")
 
 
-def _numbered(feedback: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    for side, index in (("user", users), ("item", items)):
-        numbers = index.select(F.col("entity_id").alias(side), "entity_index")
-        feedback = lookup(feedback, numbers, side).drop(side).withColumnRenamed("entity_index", side)
-    return feedback
+def _with_values(feedback: DataFrame, side: str, entities: DataFrame, value: str) -> DataFrame:
+    """Replace the ids of one side by a column of their ``entities``."""
+    values = entities.select(F.col("entity_id").alias(side), value)
+    return lookup(feedback, values, side).drop(side).withColumnRenamed(value, side)
 
 
 def _vectors(entities: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def _holdout(workspace: Workspace, run_day: str) -> DataFrame:
 
 
 def _push_vectors(workspace: Workspace, run_day: str) -> DataFrame:
-    return materialize(factors.load_factors(workspace, run_day).items().selectExpr("entity_id AS doc_id", "factors"))
+    pushes = factors.load_factors(workspace, run_day).items
+    return materialize(pushes.selectExpr("entity_id AS doc_id", "factors"))
 
 
 def _with_push_vectors(offers: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +15,7 @@ from crowdlens.sources.workspace import Workspace
 
 SETTINGS = ImplicitFactorization(rank=10, alpha=0.1, regularisation=0.01, iterations=20)
 MODEL = "push_factors"
-DEVICE_INDEX = "factor_device_index"
-PUSH_INDEX = "factor_push_index"
+SIDES = ("device", "push")
 
 _OWN_NAMES = {"user": "hdid", "item": "doc_id"}
 
@@ -30,23 +28,29 @@ def daily_feedback(workspace: Workspace, day: str) -> DataFrame:
 
 
 def fit_factors(workspace: Workspace, run_day: str) -> Factors:
-    """Fit the day's factors, and save the model and both id indexes under the run day."""
+    """Fit the day's factors, and save them and both id indexes under the run day."""
     day = iso_day(run_day)
     fitted = SETTINGS.fit(materialize(daily_feedback(workspace, day)))
-    devices = workspace.table(DEVICE_INDEX).replace(fitted.user_index, day).drop("dt")
-    pushes = workspace.table(PUSH_INDEX).replace(fitted.item_index, day).drop("dt")
-    fitted.model.write().overwrite().save(workspace.model_path(MODEL, day))
-    return Factors(devices, pushes, fitted.model)
+    for side, entities in zip(SIDES, (fitted.users, fitted.items), strict=True):
+        workspace.table(f"factor_{side}_index").replace(entities.drop("factors"), day)
+    model = _by_side(fitted).select("side", "entity_index", "factors")
+    model.write.parquet(workspace.model_path(MODEL, day), mode="overwrite")
+    return fitted
 
 
 def load_factors(workspace: Workspace, run_day: str) -> Factors:
     """Load the factors that were saved for a day; stop if the model or an index is missing."""
     day = iso_day(run_day)
     path = workspace.model_path(MODEL, day)
-    if not files.exists(workspace.spark, path):
+    if not files.exists(workspace.spark, f"{path}/_SUCCESS"):
         raise FileNotFoundError(f"No factor model at {path}; run the factor training for that day first")
-    devices, pushes = (workspace.table(name).partition(day).drop("dt") for name in (DEVICE_INDEX, PUSH_INDEX))
-    return Factors(devices, pushes, ALSModel.load(path))
+    model = workspace.spark.read.parquet(path)
+
+    def entities(side: str) -> DataFrame:
+        index = workspace.table(f"factor_{side}_index").partition(day)
+        return index.join(model.where(F.col("side") == side), "entity_index").drop("dt", "side")
+
+    return Factors(*map(entities, SIDES), SETTINGS.rank)
 
 
 def train_factors(workspace: Workspace, run_day: str) -> DataFrame:
@@ -54,9 +58,7 @@ def train_factors(workspace: Workspace, run_day: str) -> DataFrame:
     factors = fit_factors(workspace, run_day)
     fit = rmse(factors.predict(daily_feedback(workspace, run_day)), "score", "prediction")
     workspace.report(f"{MODEL}_quality", iso_day(run_day), fit)
-    columns = ["entity_id", "entity_index", "pair_cnt", "factors"]
-    devices = factors.users().select(F.lit("device").alias("side"), *columns)
-    return devices.union(factors.items().select(F.lit("push"), *columns))
+    return _by_side(factors)
 
 
 def score_grid(workspace: Workspace, run_day: str) -> DataFrame:
@@ -68,3 +70,11 @@ def score_grid(workspace: Workspace, run_day: str) -> DataFrame:
 def recommend_pushes(workspace: Workspace, run_day: str, count: int = 10) -> DataFrame:
     """Return the pushes that each device is predicted to like best, clicked ones included."""
     return load_factors(workspace, run_day).recommend(count).withColumnsRenamed(_OWN_NAMES)
+
+
+def _by_side(factors: Factors) -> DataFrame:
+    devices, pushes = (
+        entities.select(F.lit(side).alias("side"), "entity_id", "entity_index", "pair_cnt", "factors")
+        for side, entities in zip(SIDES, (factors.users, factors.items), strict=True)
+    )
+    return devices.union(pushes)

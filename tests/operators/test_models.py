@@ -71,15 +71,39 @@ def test_unusable_input_is_explained(spark, examples, tmp_path):
         Classifier.load(spark, str(tmp_path))
 
 
-def test_factors_recommend_within_a_taste_and_agree_with_the_grid(spark):
-    feedback = (
+@pytest.fixture(scope="module")
+def feedback(spark):
+    """Even users like even items and odd users odd ones; some scores are zero or negative."""
+    return (
         spark.range(60 * 12)
-        .selectExpr("id DIV 12 AS u", "id % 12 AS i", "id")
-        .where("u % 2 = i % 2 AND hash(id) % 4 != 0")
-        .selectExpr("concat('u', u) AS `user`", "concat('i', i) AS item", "float(1 + id % 3) AS score")
+        .selectExpr("id DIV 12 AS u", "id % 12 AS i", "float(if(id % 23 < 2, -(id % 23), 1 + id % 3)) AS score")
+        .where("u % 2 = i % 2 AND hash(u, i) % 4 != 0")
+        .selectExpr("concat('u', u) AS `user`", "concat('i', i) AS item", "score")
     )
+
+
+def factor_dicts(factors):
+    return [{row.entity_id: np.array(row.factors) for row in side.collect()} for side in (factors.users, factors.items)]
+
+
+@pytest.mark.parametrize("hot_pairs", [0, 1_000], ids=["by sums", "in blocks"])
+def test_both_solvers_give_each_user_its_weighted_least_squares_factors(feedback, table, hot_pairs):
+    feedback = feedback.union(table([("indifferent", "i0", 0.0)], "`user` string, item string, score float"))
+    users, items = factor_dicts(ImplicitFactorization(rank=2, iterations=3, hot_pairs=hot_pairs).fit(feedback))
+    given, fixed = {(user, item): score for user, item, score in feedback.collect()}, np.stack(list(items.values()))
+    for user, found in users.items():
+        scores = np.array([given.get((user, item), 0.0) for item in items])
+        weighted = fixed.T * (1 + 0.1 * abs(scores))
+        best = np.linalg.solve(weighted @ fixed + 0.01 * sum(scores > 0) * np.eye(2), weighted @ (scores > 0))
+        assert found == pytest.approx(best, abs=1e-4)
+    grid = [(given.get((user, item), 0) > 0, users[user] @ items[item]) for user in users for item in items]
+    assert pairwise_auc(*zip(*grid)) > 0.85
+
+
+def test_factors_recommend_within_a_taste_and_agree_with_the_grid(feedback):
+    feedback = feedback.where("score > 0")
     factors = ImplicitFactorization(rank=2, iterations=5).fit(feedback)
-    users, items = ({row.entity_id: row.factors for row in side.collect()} for side in (factors.users(), factors.items()))
+    users, items = factor_dicts(factors)
     scores = {(user, item): score for user, item, score in feedback.collect()}
     grid = {(user, item): float(np.dot(users[user], items[item])) for user in users for item in items}
     assert_rows(factors.predict_grid(feedback), [(*pair, scores.get(pair), value) for pair, value in grid.items()])
