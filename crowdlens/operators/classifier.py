@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import PCA, PCAModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +70,7 @@ class Recipe:
         """
         training = self._store(rows)
         encoding = self.features.fit(training.rows)
-        preparation, examples = self._prepare(_with_features(self._weighted(training.rows), encoding), encoding)
+        preparation, examples = self._prepare(self._weighted(training.rows), encoding)
         training.discard()
         columns = {"labelCol": self.label, "weightCol": "weight", "featuresCol": examples.columns[-1]}
         learner = _without_summary(rows.sparkSession, self.learner.estimator().setParams(**columns).fit(examples))
@@ -93,13 +93,14 @@ class Recipe:
             return rows.withColumn("weight", F.lit(1))
         return rows.groupBy(rows.columns).agg(F.count("*").alias("weight")).sortWithinPartitions(rows.columns)
 
-    def _prepare(self, vectors: DataFrame, encoding: Encoding) -> tuple[list[Transformer], DataFrame]:
+    def _prepare(self, rows: DataFrame, encoding: Encoding) -> tuple[list[Transformer], DataFrame]:
         """Fit the stages before the learner; return them and their output, with its vector last.
 
         Each level of each tree is a Spark job that ships its input's lineage, so that is cut here.
         """
         kept = [self.label, *self.passthrough, "weight"]
-        stages, inputs, vectors = [], "features", vectors.select(*kept, "features")
+        stages, inputs = [], "features"
+        vectors = encoding.with_vector(rows, inputs).select(*kept, inputs)
         if self.components:
             pca = PCA(k=min(self.components, len(encoding.entries)), inputCol=inputs, outputCol="components")
             stages, inputs = [pca.fit(vectors.persist())], "components"
@@ -120,7 +121,7 @@ class Classifier:
 
     def score(self, rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
         """Return the ``keep`` columns of every row with its ``prediction`` and ``probability`` of 1."""
-        scored = self.model.transform(_with_features(rows, self.encoding))
+        scored = self.model.transform(self.encoding.with_vector(rows, "features"))
         return scored.withColumn("probability", _probability()).select(*keep, prediction(), "probability")
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -172,7 +173,3 @@ def _without_summary(spark: SparkSession, learner: Model) -> Model:
     path = new_path(spark, "model")
     learner.save(path)
     return type(learner).load(path)
-
-
-def _with_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    return encoding.with_vector(rows, "features").withColumn("features", array_to_vector("features"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from crowdlens.operators.categories import level_counts
 from crowdlens.operators.tfidf import HashedList, fit_idf, weighted_counts, with_bucket_counts
 from crowdlens.sources.tables import require_columns
 
-# The widest dense vector whose covariance MLlib can compute.
+# The widest vector whose covariance MLlib can compute.
 MAX_LEVELS = 65_535
 
 
@@ -35,7 +37,7 @@ class Features:
         """Learn the categories' values, most frequent first, and the lists' IDF weights from ``rows``."""
         counts = level_counts(rows, self.categories).take(MAX_LEVELS + 1) if self.categories else []
         if len(counts) > MAX_LEVELS:
-            raise ValueError(f"{self.categories} hold over {MAX_LEVELS} values, too many for dense vectors")
+            raise ValueError(f"{self.categories} hold over {MAX_LEVELS} values, too many to encode one-hot")
         levels: dict[str, list[str]] = {name: [] for name in self.categories}
         for feature, category, _ in sorted(counts, key=lambda row: (-row["count"], row["category"])):
             levels[feature].append(category)
@@ -63,17 +65,25 @@ class Encoding:
         ]
 
     def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the array column ``name``. A null or unseen category gives a block of zeros."""
+        """Add the MLlib vector ``name``, sparse where that is smaller. A null or unseen category gives zeros."""
         spec = self.features
         require_columns(rows, spec.columns)
-        numerics = ", ".join(f"double(`{numeric}`)" for numeric in spec.numerics)
-        vector = F.concat(
-            *[_one_hot(category, self.levels[category]) for category in spec.categories],
-            F.expr(f"array({numerics})"),
-            *[weighted_counts(each, self.idf[each.column]) for each in spec.lists],
+        categories = [category for category in spec.categories if self.levels[category]]
+        indexes, blocks = ([f"{category}_{part}" for category in categories] for part in ("index", "block"))
+        weights = {f"{each.column}_tfidf": each for each in spec.lists}
+        parts = with_bucket_counts(rows, spec.lists).select(
+            "*",
+            *[self._index(category, alias) for category, alias in zip(categories, indexes, strict=True)],
+            *[self._weights(each, alias) for alias, each in weights.items()],
         )
-        counted = with_bucket_counts(rows, spec.lists)
-        return counted.withColumn(name, vector).drop(*[each.counts for each in spec.lists])
+        if categories:
+            parts = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=[*blocks, *spec.numerics, *weights], outputCol=name, handleInvalid="keep")
+        return assembler.transform(parts).drop(*indexes, *blocks, *weights, *[each.counts for each in spec.lists])
+
+    def with_array(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the vector as a plain array of doubles."""
+        return self.with_vector(rows, name).withColumn(name, vector_to_array(name))
 
     def to_json(self) -> str:
         """Write the encoding as text that ``from_json`` restores exactly."""
@@ -88,10 +98,16 @@ class Encoding:
         features = Features(tuple(spec["categories"]), tuple(spec["numerics"]), lists, spec["drop_rarest"])
         return cls(features, saved["levels"], saved["idf"])
 
+    def _index(self, category: str, alias: str) -> Column:
+        """Null and unseen values share the last index, which one-hot encoding drops.
+
+        Declaring sizes in the metadata spares MLlib the passes in which it would look for them.
+        """
+        levels = self.levels[category]
+        place = F.coalesce(F.array_position(constant(levels, "array<string>"), F.col(category)), F.lit(0))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
+        return F.pmod(place - 1, len(levels) + 1).alias(alias, metadata=nominal)
 
-def _one_hot(category: str, levels: list[str]) -> Column:
-    """Cut the block out of a run of zeros with a 1 in its middle: one expression for any number of levels."""
-    width = len(levels)
-    place = F.coalesce(F.array_position(constant(levels, "array<string>"), F.col(category)), F.lit(0))
-    run = constant([0.0] * width + [1.0] + [0.0] * width, "array<double>")
-    return F.slice(run, (width + 2 - place).cast("int"), width)
+    def _weights(self, each: HashedList, alias: str) -> Column:
+        vector = array_to_vector(weighted_counts(each, self.idf[each.column]))
+        return vector.alias(alias, metadata={"ml_attr": {"num_attrs": each.buckets}})

@@ -69,9 +69,11 @@ def feature_aucs(rows: DataFrame, label: str, features: Sequence[str], tolerance
         " double(sum(positive_cnt)) * sum(negative_cnt))"
     )
     bounds = bins.groupBy("slot").agg(error.alias("error"))
-    coarse = F.col("slot").isin([row.slot for row in bounds.where(F.col("error") > tolerance).collect()])
-    exact = values.where(coarse).groupBy("slot", "score").agg(*_label_counts(label))
-    aucs = _auc_of_histogram(bins.where(~coarse).drop("highest").unionByName(exact), ["slot"])
+    histogram = bins.drop("highest")
+    if coarse := [row.slot for row in bounds.where(F.col("error") > tolerance).collect()]:
+        exact = values.where(F.col("slot").isin(coarse)).groupBy("slot", "score").agg(*_label_counts(label))
+        histogram = histogram.where(~F.col("slot").isin(coarse)).unionByName(exact)
+    aucs = _auc_of_histogram(histogram, ["slot"])
     aucs = aucs.withColumn("feature", constant(list(features), "array<string>")[F.col("slot")]).drop("slot")
     names = small_table(rows.sparkSession, [(name,) for name in features], "feature string")
     return names.join(aucs, "feature", "left").fillna(0, ["positive_cnt", "negative_cnt"])

@@ -55,8 +55,9 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, block_rows: int) -> tuple[
     width = shuffle_width(left.sparkSession)
 
     def arrange(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Spark underestimates rows that were multiplied over cells; an outer join never broadcasts them.
         return (
-            lookup(rows, sizes, "cell")
+            lookup(rows, sizes, "cell", "left")
             .withColumn(f"{own}_block", _own_block("id", f"{own}_blocks"))
             .withColumn(f"{other}_block", _every_block(f"{other}_blocks"))
             .drop("left_blocks", "right_blocks")

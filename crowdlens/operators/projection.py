@@ -31,7 +31,8 @@ def scaled_means(rows: DataFrame, group: str, vector: str) -> DataFrame:
     Each position is min-max scaled over all rows, and a constant one becomes 0.5. Scaling is linear, so
     one pass takes the groups' means and extremes, and only these summaries are scaled.
     """
-    entries = rows.select(group, F.posexplode(vector).alias("position", "value"))
+    # The outer form keeps Spark from computing the vector once more just to see that it is not empty.
+    entries = rows.select(group, F.posexplode_outer(vector).alias("position", "value"))
     summaries = materialize(
         entries.groupBy(group, "position").agg(
             F.count("*").alias("row_cnt"),

@@ -60,7 +60,7 @@ def snapshot_calendar(workspace: Workspace) -> DataFrame:
 def project_counters(workspace: Workspace, run_day: str, components: int = 50) -> DataFrame:
     """Reduce the counters of the training snapshots to their leading principal ``components``."""
     rows = complete_rows(_training_snapshots(workspace, run_day), NUMERICS)
-    counters = Features(numerics=NUMERICS).fit(rows).with_vector(rows, "counters").select("hdid", "dt", "counters")
+    counters = rows.select("hdid", "dt", F.array(*NUMERICS).cast("array<double>").alias("counters"))
     return principal_components(materialize(counters), "counters", components, "components").drop("counters")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdlens.functions.dates import iso_day, iso_days
 from crowdlens.operators.evaluation import class_counts
 from crowdlens.plans.devices import activity, churn, reactivation
-from crowdlens.sources.tables import read_table
 from crowdlens.sources.workspace import Workspace
 
 CHURN_RUN_DAY = "20210529"
@@ -84,7 +83,8 @@ def churn_score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returning and not returning devices per day and reward exposure, the basis of sampling rates."""
-    return class_counts(read_table(spark, data_dir, "device_day"), reactivation.LABEL, ["dt", "is_exposure"])
+    snapshots = Workspace.temporary(spark, data_dir).source("device_day")
+    return class_counts(snapshots, reactivation.LABEL, ["dt", "is_exposure"])
 
 
 def exposure_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:

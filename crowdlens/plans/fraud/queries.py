@@ -9,7 +9,6 @@ from crowdlens.functions.values import is_binary, is_finite
 from crowdlens.operators.evaluation import confusion, confusion_at_thresholds
 from crowdlens.operators.sampling import ROW_KEY, key_each_row, train_or_test
 from crowdlens.plans.fraud import model, profiles
-from crowdlens.sources.tables import read_table
 from crowdlens.sources.workspace import Workspace
 
 TRAINING_DAY = "20211129"
@@ -28,7 +27,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labelled profiles, split 70:30 in a way that any layout of the table reproduces."""
-    labelled = read_table(spark, data_dir, "risk_feature").where(is_binary("label")).select("uid", "dt", "label")
+    labelled = _labelled_profiles(spark, data_dir).select("uid", "dt", "label")
     return key_each_row(labelled).withColumn("split", train_or_test(model.TRAIN_SHARE, seed=11)).drop(ROW_KEY)
 
 
@@ -62,5 +61,9 @@ def fraud_score_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score_payers(workspace, SCORING_DAY, TRAINING_DAY)
 
 
+def _labelled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Workspace.temporary(spark, data_dir).source("risk_feature").where(is_binary("label"))
+
+
 def _fail_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "risk_feature").where(is_binary("label") & is_finite("fail_rate"))
+    return _labelled_profiles(spark, data_dir).where(is_finite("fail_rate"))

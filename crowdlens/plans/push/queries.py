@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdlens.functions.values import is_binary, is_finite
 from crowdlens.operators.categories import frequency_index
 from crowdlens.operators.evaluation import feature_aucs, rmse, roc_auc
-from crowdlens.operators.rows import use_all_cores
 from crowdlens.plans.push import clicks, factors, histories, offers, retention
-from crowdlens.sources.tables import read_table
 from crowdlens.sources.workspace import Workspace
 
 RUN_DAY = "20210528"
@@ -21,19 +19,18 @@ RETENTION_RUN_DAY = "20210520"
 
 def auc_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a push's click rate of the past week ranks clicks above non-clicks, per day."""
-    rows = read_table(spark, data_dir, offers.SOURCE).where(is_binary("label") & is_finite("wilson_ctr_7"))
+    rows = _labelled_offers(spark, data_dir).where(is_finite("wilson_ctr_7"))
     return roc_auc(rows, "label", "wilson_ctr_7", by=["dt"])
 
 
 def feature_auc_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric's AUC against clicks, within 0.005: the baselines that the click model must beat."""
-    rows = read_table(spark, data_dir, offers.SOURCE).where(is_binary("label"))
-    return feature_aucs(use_all_cores(rows), "label", offers.NUMERICS, tolerance=0.005)
+    return feature_aucs(_labelled_offers(spark, data_dir), "label", offers.NUMERICS, tolerance=0.005)
 
 
 def ctr_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a push's click rate of the past month is from its actual clicks, per push."""
-    rows = read_table(spark, data_dir, offers.SOURCE).where(is_binary("label") & is_finite("wilson_ctr_30"))
+    rows = _labelled_offers(spark, data_dir).where(is_finite("wilson_ctr_30"))
     return rmse(rows.dropna(subset="doc_id"), "label", "wilson_ctr_30", by=["doc_id"])
 
 
@@ -45,7 +42,7 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout day's offers as feature vectors, encoded as on the training days."""
     training, holdout = _training_and_holdout(spark, data_dir)
-    vectors = offers.FEATURES.fit(training).with_vector(offers.scorable(holdout), "features")
+    vectors = offers.FEATURES.fit(training).with_array(offers.scorable(holdout), "features")
     return vectors.select("hdid", "doc_id", "features")
 
 
@@ -122,6 +119,10 @@ def similar_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.nearest_pushes(workspace, count=2)
 
 
+def _labelled_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Workspace.temporary(spark, data_dir).source(offers.SOURCE).where(is_binary("label"))
+
+
 def _training_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     workspace = Workspace.temporary(spark, data_dir)
     training = offers.offers_on(workspace, RUN_DAY, clicks.TRAINING_OFFSETS)

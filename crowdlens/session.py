@@ -6,26 +6,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that must be in place when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split hot join keys even where that costs another shuffle, and keep block sizes
-    # exact enough to notice them in shuffles with thousands of partitions.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps block sizes exact enough to notice hot keys in shuffles with thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Settings that can be added to a running session. They change plans, never results.
+PLANNER_SETTINGS = {
+    # The JVM does not compile methods over 8,000 bytes. Whole-stage code for the wide feature tables
+    # exceeds that and then runs several times slower than the smaller pieces that Spark falls back to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
-def build_session(
-    app_name: str, master: str | None = None, overrides: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(app_name: str, master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``master`` defaults to that of spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})})
+    settings = {**STARTUP_SETTINGS, **PLANNER_SETTINGS, **(overrides or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_planner_defaults(spark: SparkSession) -> None:
+    """Add the ``PLANNER_SETTINGS`` that the session's owner has not chosen a value for."""
+    for name, value in PLANNER_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def core_count(spark: SparkSession) -> int:
     """Return how many tasks the application runs at once."""
     return spark.sparkContext.defaultParallelism

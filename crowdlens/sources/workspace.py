@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.dates import iso_day
+from crowdlens.session import apply_planner_defaults
 from crowdlens.sources import scratch
 from crowdlens.sources.merged import MergedTable
 from crowdlens.sources.partitioned import PartitionedTable
@@ -27,6 +28,9 @@ class Workspace:
     data_dir: str
     output_dir: str
 
+    def __post_init__(self) -> None:
+        apply_planner_defaults(self.spark)
+
     @classmethod
     def temporary(cls, spark: SparkSession, data_dir: str) -> Workspace:
         """Return a workspace whose output starts empty and lasts as long as the application."""

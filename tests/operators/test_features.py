@@ -87,7 +87,7 @@ def test_vectors_hold_one_hot_blocks_and_numerics(table, drop_rarest, expected):
     train = table([(city, None, 0) for city in ("", "", "a", "b", None)], schema)
     fitted = Features(("city", "never"), ("n",), drop_rarest=drop_rarest).fit(train)
     rows = table([("", "x", 1), ("b", None, 2), ("new", None, 3), (None, None, 4)], schema)
-    vectors = Encoding.from_json(fitted.to_json()).with_vector(rows, "vector").select("vector")
+    vectors = Encoding.from_json(fitted.to_json()).with_array(rows, "vector").select("vector")
     assert_rows(vectors, [(vector,) for vector in expected])
     assert len(fitted.entries) == len(expected[0])
 
