@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.sources import files
@@ -28,14 +28,19 @@ class PartitionedTable:
 
         Rebalancing gives a small partition one file and spreads a large one over many writers.
         """
-        writer = rows.hint("rebalance", *self.keys).write.partitionBy(*self.keys)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        self._swap_in(rows.hint("rebalance", *self.keys))
 
     def replace(self, rows: DataFrame, *values: str) -> DataFrame:
-        """Make ``rows``, even none, the content of the partition ``values``, and return it as stored."""
-        content = rows.drop(*self.keys)
-        folder = self._folder(values)
-        content.write.parquet(folder, mode="overwrite")
+        """Make ``rows``, even none, the content of the partition ``values``, and return it as stored.
+
+        The earlier content stays readable until all of the new is computed, so a failed rerun loses nothing.
+        """
+        content, folder, written = rows.drop(*self.keys), self._folder(values), Observation()
+        self._swap_in(self._with_keys(content.observe(written, F.count("*").alias("rows")), values))
+        if written.get["rows"]:
+            files.write_text(self.spark, f"{folder}/_SUCCESS")
+        else:
+            content.limit(0).write.parquet(folder, mode="overwrite")
         return self._with_keys(self.spark.read.schema(content.schema).parquet(folder), values)
 
     def is_complete(self, *values: str) -> bool:
@@ -52,6 +57,10 @@ class PartitionedTable:
         """Read all partitions, with the keys as text."""
         return read_with_text_keys(self.spark, self.path, self.keys)
 
+    def _swap_in(self, rows: DataFrame) -> None:
+        writer = rows.write.partitionBy(*self.keys).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+
     def _folder(self, values: tuple[str, ...]) -> str:
         if len(values) != len(self.keys) or not all(values):
             raise ValueError(f"Expected a non-empty value for each of {self.keys}, got {values}")

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from crowdlens.sources import csv_graph, edge_files, scratch
@@ -37,6 +38,14 @@ def test_an_empty_replacement_empties_the_partition(spark, table, tmp_path):
     assert_rows(target.read(), [(2, "00210502")])
 
 
+def test_a_failed_rerun_leaves_the_published_partition(spark, tmp_path):
+    target = PartitionedTable(spark, str(tmp_path / "t"))
+    target.replace(spark.range(2), "2021-05-01")
+    with pytest.raises(ArithmeticException):
+        target.replace(spark.range(2).selectExpr("1 DIV id AS id"), "2021-05-01")
+    assert_rows(target.partition("2021-05-01"), [(0, "2021-05-01"), (1, "2021-05-01")])
+
+
 def test_a_missing_partition_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="dt=2021-05-01"):
         PartitionedTable(spark, str(tmp_path)).partition("2021-05-01")
