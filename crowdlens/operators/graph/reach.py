@@ -1,9 +1,9 @@
 """Which targets lie within a few hops of each source, without listing the pairs around a hub.
 
 A breadth-first search from every source would emit one row for each pair of a hub's neighbours. Here the
-sources' searches stop at hubs, and each hub is searched from once. A shortest path either avoids all hubs
-or consists of a path to its first hub and a path from there, so the two searches together are exact, as in
-landmark labelling (Akiba, Iwata and Yoshida, 2013).
+sources' searches never enter a hub, and each hub has one search of its own that never enters a larger hub.
+A shortest path either avoids all hubs or consists of two paths from its largest, so these searches together
+are exact, as in landmark labelling (Akiba, Iwata and Yoshida, 2013).
 """
 
 from __future__ import annotations
@@ -49,19 +49,21 @@ class Reach:
         if max_hops < 1:
             raise ValueError(f"The hop limit must be at least 1, got {max_hops}")
         simple = both_directions(edges.select("src", "dst")).where("src != dst").distinct()
-        flagged = with_group_totals(simple, "src", (F.count("*") > hub_degree).alias("is_hub"))
-        arcs = ScratchTable(flagged, from_hubs=F.count_if("is_hub"))
-        targets = targets.toDF("target")
-        walked = _breadth_first(sources, arcs.rows.where("NOT is_hub"), max_hops)
-        if not arcs.measures["from_hubs"]:
+        arcs = ScratchTable(with_group_totals(simple, "dst", F.count("*").alias("degree")), largest=F.max("degree"))
+        sources, targets = sources.toDF("source"), targets.toDF("target")
+        starts = sources.withColumn("ceiling", F.lit(hub_degree))
+        if (arcs.measures["largest"] or 0) <= hub_degree:
+            walked = _breadth_first(starts, arcs.rows, max_hops).drop("ceiling")
             return cls(max_hops, lookup(walked, targets, "target", "left_semi"), None)
 
-        walked = materialize(walked)
-        hubs = arcs.rows.where("is_hub").select(F.col("src").alias("hub")).distinct()
-        gates = materialize(lookup(walked.toDF("source", "hub", "hops_in"), hubs, "hub", "left_semi"))
-        onward = _breadth_first(gates.select("hub").distinct(), arcs.rows, max_hops)
-        beyond = lookup(onward.toDF("hub", "target", "hops_out"), targets, "target", "left_semi")
-        return cls(max_hops, lookup(walked, targets, "target", "left_semi"), _Hubs(gates, materialize(beyond)))
+        hubs = arcs.rows.where(F.col("degree") > hub_degree).select("dst", "degree").distinct()
+        walked = materialize(_breadth_first(starts.union(hubs), arcs.rows, max_hops))
+        direct = walked.where(F.col("ceiling") == hub_degree).drop("ceiling")
+        around = walked.where(F.col("ceiling") > hub_degree).drop("ceiling")
+        gates = lookup(around.toDF("hub", "source", "hops_in"), sources, "source", "left_semi")
+        beyond = lookup(around.toDF("hub", "target", "hops_out"), targets, "target", "left_semi")
+        direct = lookup(direct, targets, "target", "left_semi")
+        return cls(max_hops, direct, _Hubs(materialize(gates), materialize(beyond)))
 
     def lists(self, min_hops: int) -> DataFrame:
         """Return each ``source`` that has any with its ascending ``targets`` at ``min_hops`` or more."""
@@ -123,29 +125,43 @@ class Reach:
     def _hub_counts(self) -> DataFrame:
         """Count the targets that a source reaches through hubs, less those it also reaches directly.
 
-        Vertices at the same distances from the same hubs are alike in this respect, so it is enough to
-        match these classes and add up their sizes.
+        Vertices at the same distances from the same hubs are alike in this respect, so classes of them are
+        matched. What lies beyond a class's widest gate is only counted; its other gates add what that misses.
         """
         sources, entrances = _classes(self.hubs.gates, "source", "hops_in")
         targets, exits = _classes(self.hubs.beyond, "target", "hops_out")
-        classes = ["source_class", "target_class"]
-        in_range = F.col("hops_in") + F.col("hops_out") <= self.max_hops
-        matches = materialize(entrances.join(exits, "hub").where(in_range).select(classes).distinct())
-        sized = lookup(matches, targets.groupBy("target_class").count(), "target_class")
-        totals = sized.groupBy("source_class").agg(F.sum("count").alias("found"))
-        direct = lookup(lookup(self.direct, sources, "source"), targets, "target")
-        twice = lookup(direct, matches, classes, "left_semi").selectExpr("source", "-1L AS found")
-        return lookup(sources, totals, "source_class").select("source", "found").union(twice)
+        classes, in_range = ["source_class", "target_class"], F.col("hops_in") + F.col("hops_out") <= self.max_hops
+        rings = entrances.join(self.hubs.beyond.groupBy("hub", "hops_out").count(), "hub").where(in_range)
+        gates = rings.groupBy("source_class", "hub", "hops_in").agg(F.sum("count").alias("found"))
+        widest = materialize(top_per_key(gates, ["source_class"], [F.desc("found"), F.col("hub")], 1))
+        narrower = entrances.join(widest, ["source_class", "hub"], "left_anti")
+        matches = materialize(narrower.join(exits, "hub").where(in_range).select(classes).distinct())
+
+        def mark_counted(pairs: DataFrame) -> DataFrame:
+            routes = lookup(lookup(pairs, widest, "source_class"), exits, ["hub", "target_class"], "left")
+            return routes.withColumn("counted", in_range.eqNullSafe(True))
+
+        missed = lookup(mark_counted(matches).where("NOT counted"), targets.groupBy(classes[1]).count(), classes[1])
+        totals = widest.select("source_class", "found").union(missed.select("source_class", "count"))
+        totals = totals.groupBy("source_class").agg(F.sum("found").alias("found"))
+        direct = mark_counted(lookup(lookup(self.direct, sources, "source"), targets, "target"))
+        twice = lookup(direct, matches.withColumn("matched", F.lit(True)), classes, "left").where("counted OR matched")
+        through_hubs = lookup(sources, totals, "source_class").select("source", "found")
+        return through_hubs.union(twice.selectExpr("source", "-1L AS found"))
 
 
 def _breadth_first(starts: DataFrame, arcs: DataFrame, max_hops: int) -> DataFrame:
-    """Return ``source``, ``target`` and the shortest ``hops`` along ``arcs``, from 0 to ``max_hops``."""
-    reached = starts.toDF("source").selectExpr("source", "source AS target", "0 AS hops")
+    """Return each ``source`` and ``ceiling`` with every ``target`` and its ``hops``, from 0 to ``max_hops``.
+
+    A search enters no vertex whose ``degree`` is above its ceiling.
+    """
+    reached = starts.selectExpr("source", "ceiling", "source AS target", "0 AS hops")
     for hops in range(1, max_hops + 1):
-        frontier = reached.where(F.col("hops") == hops - 1).selectExpr("source", "target AS src")
-        reached = reached.union(frontier.join(arcs, "src").select("source", "dst", F.lit(hops)))
+        frontier = reached.where(F.col("hops") == hops - 1).selectExpr("source", "ceiling", "target AS src")
+        onward = frontier.join(arcs, "src").where("degree <= ceiling AND dst != source")
+        reached = reached.union(onward.select("source", "ceiling", "dst", F.lit(hops)))
         if hops > 1:
-            reached = reached.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+            reached = reached.groupBy("source", "ceiling", "target").agg(F.min("hops").alias("hops"))
         if 1 < hops < max_hops:
             reached = materialize(reached)
     return reached

@@ -49,3 +49,11 @@ def test_a_hub_whose_neighbour_pairs_are_too_many_to_list(spark):
         summary.groupBy("target_cnt", "hops", "nearest").count(),
         [(30_000, 2, 2, 30_000), (29_999, 2, 2, 29_999), (29_999, 2, 4, 1)],
     )
+
+
+def test_small_hubs_do_not_search_past_a_large_one(spark):
+    accounts = spark.range(1, 100_001)
+    offices = accounts.selectExpr("id AS src", "-((id + 49) DIV 50) AS dst")
+    reach = Reach.search(accounts.selectExpr("id AS src", "0L AS dst").union(offices), accounts, accounts, max_hops=4)
+    assert reach.hubs.beyond.count() == 200_000
+    assert_rows(reach.summary().groupBy("target_cnt", "nearest").count(), [(99_999, 1, 99_999), (99_999, 2, 1)])
