@@ -37,11 +37,10 @@ def local_roots(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"vertex": vertices, "root": vertices[parent]})
 
 
-def late_labels(arcs: pa.Table, first: int, last: int) -> pa.Table:
+def late_labels(edges: pa.Table, first: int, last: int) -> pa.Table:
     """Propagate labels through whole components; return ``label_<n>`` for iterations first to last."""
-    vertices, ends = np.unique(np.concatenate([arcs["src"], arcs["dst"]]), return_inverse=True)
-    senders, receivers = ends.reshape(2, -1)
-    weights, size = np.asarray(arcs["weight"]), len(vertices)
+    vertices, senders = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
+    receivers, weights, size = np.roll(senders, edges.num_rows), np.tile(edges["weight"], 2), len(vertices)
     labels, result = np.arange(size), {"vertex": vertices}
     for iteration in range(1, last + 1):
         offers, offer_of_arc = np.unique(receivers * size + labels[senders], return_inverse=True)

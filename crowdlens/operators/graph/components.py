@@ -45,11 +45,13 @@ def label_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFr
 
 
 def _contract(edges: DataFrame, level: int, block_edges: int) -> ScratchTable:
-    """Store each vertex with its local ``roots``: one per block that holds an edge of it, at most."""
+    """Store each vertex with its local ``roots``: one per block that holds an edge of it, at most.
+
+    Sorting makes a task that is rerun after a loss form the same blocks, so its roots fit the earlier ones.
+    """
     ranks = [F.xxhash64(F.lit(level), end).alias(f"{end}_rank") for end in ("src", "dst")]
     ranked = edges.select("src", "dst", *ranks).withColumn("owner", F.greatest("src_rank", "dst_rank"))
-    local = ranked.hint("rebalance", "owner").mapInArrow(
-        lambda batches: contract_partition(batches, block_edges), "vertex bigint, root bigint"
-    )
+    in_order = ranked.hint("rebalance", "owner").sortWithinPartitions("owner", "src", "dst").drop("owner")
+    local = in_order.mapInArrow(lambda batches: contract_partition(batches, block_edges), "vertex bigint, root bigint")
     gathered = local.groupBy("vertex").agg(F.collect_set("root").alias("roots"))
     return ScratchTable(gathered, shared=F.count_if(F.size("roots") > 1))

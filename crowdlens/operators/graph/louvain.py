@@ -15,8 +15,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.operators.graph.edges import weighted_arcs
 from crowdlens.operators.graph.modularity import collapse_communities
+from crowdlens.operators.graph.neighbourhoods import Layout, Neighbourhoods
 from crowdlens.operators.joins import lookup, with_group_totals
 from crowdlens.sources.scratch import ScratchTable, materialize
 
@@ -50,29 +50,27 @@ class Level:
     members: DataFrame
 
 
-def local_moves(edges: DataFrame, progress: Progress = Progress(), loops_hold: bool = True) -> DataFrame:
+def local_moves(
+    edges: DataFrame, progress: Progress = Progress(), loops_hold: bool = True, layout: Layout = Layout()
+) -> DataFrame:
     """Sweep until ``progress`` ends; return each ``vertex`` with its ``community`` and ``node_weight``.
 
     With ``loops_hold`` a vertex's loop counts towards its present community, and so holds it there.
     """
-    arcs = ScratchTable(
-        with_group_totals(weighted_arcs(edges), "dst", F.sum("weight").alias("node_weight")),
-        weight=F.sum("weight"),
-    )
-    rated_arcs = arcs.rows if loops_hold else arcs.rows.where("src != dst")
-    state = ScratchTable(arcs.rows.selectExpr("dst AS vertex", "dst AS community", "node_weight").distinct())
-    slow_pairs = earlier_moves = 0
-    while True:
-        moves = 0
-        for downward in (True, False):
-            previous, state = state, _sweep(rated_arcs, state.rows, arcs.measures["weight"] or 0, downward)
-            previous.discard()
-            moves += state.measures["moves"]
-        slow_pairs += moves >= earlier_moves - progress.min_progress
-        if moves == 0 or slow_pairs > progress.slow_pairs:
-            arcs.discard()
-            return state.rows.drop("moved")
-        earlier_moves = moves
+    with Neighbourhoods(edges, layout, own_state=True) as graph:
+        states, stored = graph.vertices.selectExpr("vertex", "vertex AS community", "node_weight"), None
+        slow_pairs = earlier_moves = 0
+        while True:
+            moves = 0
+            for downward in (True, False):
+                previous, stored = stored, _sweep(graph, states, loops_hold, downward)
+                if previous:
+                    previous.discard()
+                states, moves = stored.rows.drop("moved"), moves + stored.measures["moves"]
+            slow_pairs += moves >= earlier_moves - progress.min_progress
+            if moves == 0 or slow_pairs > progress.slow_pairs:
+                return states
+            earlier_moves = moves
 
 
 def find_levels(edges: DataFrame, progress: Progress = Progress()) -> Iterator[Level]:
@@ -110,27 +108,28 @@ def _regroup(members: DataFrame | None, vertices: DataFrame) -> DataFrame:
     return materialize(merged.selectExpr("vertex", "merged AS community"))
 
 
-def _sweep(arcs: DataFrame, state: DataFrame, graph_weight: int, downward: bool) -> ScratchTable:
+def _sweep(graph: Neighbourhoods, states: DataFrame, loops_hold: bool, downward: bool) -> ScratchTable:
     """Move each vertex to its best-rated community, if that lies in the allowed direction."""
-    placed = with_group_totals(state, "community", F.sum("node_weight").alias("total"))
-    offers = lookup(arcs, placed.selectExpr("vertex AS src", "community", "total"), "src").selectExpr(
-        "dst AS vertex", "node_weight", "community", "total", "weight", "false AS is_own"
-    )
-    homes = state.selectExpr("vertex", "node_weight", "community", "node_weight", "0L", "true")
+    placed = with_group_totals(states, "community", F.sum("node_weight").alias("total")).drop("node_weight")
+    choices = graph.poll(placed, lambda offers: _best_community(offers, graph.weight, loops_hold))
+    moved = f"coalesce(best {'<' if downward else '>'} home, false)"
+    after = choices.selectExpr("vertex", f"if({moved}, best, home) AS community", "node_weight", f"{moved} AS moved")
+    return ScratchTable(after, moves=F.count_if("moved"))
+
+
+def _best_community(offers: DataFrame, graph_weight: int, loops_hold: bool) -> DataFrame:
+    """Return each vertex's present community as ``home``, and its ``best`` if any rates above zero."""
+    pull = "weight" if loops_hold else "if(src = dst, 0, weight)"
     exact = "bigint" if graph_weight**2 < 2**63 else "decimal(19, 0)"
     rating = f"cast(weight AS {exact}) * {graph_weight} - cast(node_weight AS {exact}) * others"
-    choices = (
-        offers.union(homes)
-        .groupBy("vertex", "node_weight", "community")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("max(total) AS total"), F.expr("max(is_own) AS is_own"))
+    return (
+        offers.groupBy("dst", "node_weight", "community")
+        .agg(F.expr(f"sum({pull}) AS weight"), F.expr("max(total) AS total"), F.expr("max(src = dst) AS is_own"))
         .selectExpr("*", "if(is_own, total - node_weight, total) AS others")
         .selectExpr("*", f"if(is_own AND others = 0, 0, {rating}) AS rating")
-        .groupBy("vertex", "node_weight")
+        .groupBy(F.col("dst").alias("vertex"), "node_weight")
         .agg(
             F.expr("max(if(is_own, community, null)) AS home"),
             F.expr("max(if(rating > 0, struct(rating, community), null)).community AS best"),
         )
     )
-    moved = f"coalesce(best {'<' if downward else '>'} home, false)"
-    after = choices.selectExpr("vertex", f"if({moved}, best, home) AS community", "node_weight", f"{moved} AS moved")
-    return ScratchTable(after, moves=F.count_if("moved"))

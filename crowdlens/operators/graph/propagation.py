@@ -14,24 +14,21 @@ from pyspark.sql import functions as F
 
 from crowdlens.kernels.graphs import late_labels
 from crowdlens.operators.graph.components import component_roots
-from crowdlens.operators.graph.edges import weighted_arcs
+from crowdlens.operators.graph.neighbourhoods import Layout, Neighbourhoods
 from crowdlens.operators.joins import lookup, with_group_totals
-from crowdlens.session import core_count
+from crowdlens.session import task_count
 from crowdlens.sources.scratch import ScratchTable, materialize
 
 VOTES = 4
 SMALL_COMPONENT_ARCS = 100_000
 
-_ARCS_PER_TASK = 1_000_000
-_ITERATIONS_PER_TABLE = 4
 
-
-def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
+def propagate_labels(edges: DataFrame, iterations: int, layout: Layout = Layout()) -> DataFrame:
     """Return each ``vertex``'s ``plain_label`` after ``iterations``, and its ``voted_label``.
 
     The vote is over that label and the next three; the vertex is ``stable`` if they are all equal.
     """
-    return _vote(_labels_by_joins(materialize(weighted_arcs(edges)), _voting(iterations)))
+    return _vote(_labels_by_joins(edges, _voting(iterations), layout))
 
 
 def propagate_labels_by_component(
@@ -43,16 +40,16 @@ def propagate_labels_by_component(
     all iterations without a shuffle, and only the larger ones pay for a join in every iteration.
     """
     voting, edges = _voting(iterations), materialize(edges)
-    rooted = lookup(weighted_arcs(edges), component_roots(edges).withColumnRenamed("vertex", "src"), "src")
-    arcs = ScratchTable(
-        with_group_totals(rooted, "root", (F.count("*") <= small_arcs).alias("is_small")),
+    rooted = lookup(edges, component_roots(edges).withColumnRenamed("vertex", "src"), "src")
+    sized = ScratchTable(
+        with_group_totals(rooted, "root", (2 * F.count("*") <= small_arcs).alias("is_small")),
         small=F.count_if("is_small"),
         large=F.count_if(~F.col("is_small")),
     )
-    labels = _labels_in_tasks(arcs.rows.where("is_small"), arcs.measures["small"], voting)
-    if arcs.measures["large"]:
-        large = materialize(arcs.rows.where("NOT is_small").select("src", "dst", "weight"))
-        labels = labels.unionByName(_labels_by_joins(large, voting))
+    labels = _labels_in_tasks(sized.rows.where("is_small"), sized.measures["small"], voting)
+    if sized.measures["large"]:
+        large = sized.rows.where("NOT is_small").select("src", "dst", "weight")
+        labels = labels.unionByName(_labels_by_joins(large, voting, Layout()))
     return _vote(labels)
 
 
@@ -62,32 +59,39 @@ def _voting(iterations: int) -> range:
     return range(iterations, iterations + VOTES)
 
 
-def _labels_in_tasks(arcs: DataFrame, arc_count: int, voting: range) -> DataFrame:
-    tasks = max(core_count(arcs.sparkSession), -(-arc_count // _ARCS_PER_TASK))
-    packed = arcs.select("src", "dst", "weight", F.pmod(F.xxhash64("root"), tasks).cast("int").alias("task"))
+def _labels_in_tasks(edges: DataFrame, edge_count: int, voting: range) -> DataFrame:
+    tasks = task_count(edges.sparkSession, edge_count, 5_000, 500_000)
+    packed = edges.select("src", "dst", "weight", F.pmod(F.xxhash64("root"), tasks).cast("int").alias("task"))
     names = [f"label_{iteration}" for iteration in voting]
     schema = ", ".join(f"{name} bigint" for name in ["vertex", *names])
     groups = packed.repartitionById(tasks, "task").groupBy("task")
-    labels = groups.applyInArrow(lambda own_arcs: late_labels(own_arcs, voting[0], voting[-1]), schema)
+    labels = groups.applyInArrow(lambda own_edges: late_labels(own_edges, voting[0], voting[-1]), schema)
     return labels.select("vertex", F.array(*names).alias("labels"))
 
 
-def _labels_by_joins(arcs: DataFrame, voting: range) -> DataFrame:
-    """Offers are summed before each shuffle, and a hub's best one is picked in two steps."""
-    offers, ballots, superseded = arcs.withColumn("label", F.col("src")), [], None
-    for iteration in range(1, voting.stop):
-        totals = offers.groupBy("dst", "label").agg(F.sum("weight").alias("weight"))
-        labels = totals.groupBy("dst").agg(F.max(F.struct("weight", "label"))["label"]).toDF("src", "label")
-        if iteration in voting or iteration % _ITERATIONS_PER_TABLE == 0:
-            stored = ScratchTable(labels)
-            if superseded:
-                superseded.discard()
-            labels, superseded = stored.rows, None if iteration in voting else stored
-        if iteration in voting:
-            ballots.append(labels.withColumn("iteration", F.lit(iteration)))
-        offers = lookup(arcs, labels, "src")
-    in_order = F.array(*[F.max(F.when(F.col("iteration") == at, F.col("label"))) for at in voting])
-    return reduce(DataFrame.union, ballots).groupBy(F.col("src").alias("vertex")).agg(in_order.alias("labels"))
+def _labels_by_joins(edges: DataFrame, voting: range, layout: Layout) -> DataFrame:
+    """Store the labels of each iteration, keeping the last four for the vote."""
+    recent: list[ScratchTable] = []
+    with Neighbourhoods(edges, layout) as graph:
+        labels = graph.vertices.selectExpr("vertex", "vertex AS label")
+        for _ in range(voting[-1]):
+            # Once all labels are as they were two iterations ago, they go on alternating.
+            if len(recent) > 2 and recent[-1].measures == recent[-3].measures:
+                recent.append(recent[-2])
+            else:
+                checksum = F.bit_xor(F.xxhash64("vertex", "label"))
+                recent.append(ScratchTable(graph.poll(labels, _heaviest_label), checksum=checksum))
+            labels = recent[-1].rows
+            if len(recent) > VOTES and (oldest := recent.pop(0)) not in recent:
+                oldest.discard()
+    ballots = [stored.rows.withColumn("ballot", F.lit(at)) for at, stored in enumerate(recent)]
+    in_order = F.array(*[F.max(F.when(F.col("ballot") == at, F.col("label"))) for at in range(VOTES)])
+    return reduce(DataFrame.union, ballots).groupBy("vertex").agg(in_order.alias("labels"))
+
+
+def _heaviest_label(offers: DataFrame) -> DataFrame:
+    totals = offers.groupBy("dst", "label").agg(F.sum("weight").alias("weight"))
+    return totals.groupBy("dst").agg(F.max(F.struct("weight", "label"))["label"]).toDF("vertex", "label")
 
 
 def _vote(labels: DataFrame) -> DataFrame:

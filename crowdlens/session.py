@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -46,3 +47,9 @@ def core_count(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """Return the partition count for a shuffle whose work is far larger than its bytes suggest."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+
+
+def task_count(spark: SparkSession, rows: int, fewest_per_task: int, most_per_task: int) -> int:
+    """Return how many tasks should share ``rows``: one per core, unless that makes them too small or large."""
+    worthwhile = min(core_count(spark), rows // fewest_per_task)
+    return max(1, worthwhile, math.ceil(rows / most_per_task))

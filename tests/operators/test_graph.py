@@ -10,12 +10,27 @@ from crowdlens.operators.graph.components import label_components
 from crowdlens.operators.graph.edges import weighted_degrees
 from crowdlens.operators.graph.louvain import Progress, find_levels, local_moves
 from crowdlens.operators.graph.modularity import collapse_communities, modularity_by_community
+from crowdlens.operators.graph.neighbourhoods import Layout, Neighbourhoods
 from crowdlens.operators.graph.propagation import propagate_labels, propagate_labels_by_component
 from crowdlens.operators.graph.triangles import count_triangles
-from tests.support import adjacency, assert_rows, distances_from, modularity, random_graphs, sequential_louvain_modularity
+from tests.support import (
+    adjacency,
+    assert_rows,
+    distances_from,
+    executed_plan,
+    modularity,
+    random_graphs,
+    sequential_louvain_modularity,
+)
 
 EDGES = random_graphs(seed=1, graphs=100)
 WEIGHTS = adjacency(EDGES)
+LAYOUTS = {
+    "broadcast": Layout(),
+    "broadcast with hubs": Layout(hub_arcs=3),
+    "shuffled": Layout(broadcast_vertices=0),
+    "shuffled with hubs": Layout(broadcast_vertices=0, hub_arcs=3),
+}
 
 
 @pytest.fixture
@@ -64,8 +79,23 @@ def voted_labels(weights, iterations):
         yield vertex, late[0], max(late, key=lambda label: (late.count(label), label)), len(set(late)) == 1
 
 
-def test_label_propagation(graph):
-    assert_rows(propagate_labels(graph(EDGES), 5), voted_labels(WEIGHTS, 5))
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_label_propagation(graph, layout):
+    assert_rows(propagate_labels(graph(EDGES), 5, LAYOUTS[layout]), voted_labels(WEIGHTS, 5))
+
+
+@pytest.mark.parametrize("iterations", [1_000, 1_001])
+def test_settled_labels_are_not_computed_again(graph, iterations):
+    edges = [(1, 2, 1), (3, 4, 1), (4, 5, 1), (3, 5, 1), (5, 6, 1)]
+    assert_rows(propagate_labels(graph(edges), iterations), voted_labels(adjacency(edges), iterations))
+
+
+@pytest.mark.parametrize("layout", ["broadcast", "shuffled"])
+def test_polling_needs_no_shuffle_beyond_those_of_its_layout(graph, layout):
+    with Neighbourhoods(graph(EDGES), LAYOUTS[layout]) as laid_out:
+        heard = laid_out.poll(laid_out.vertices.select("vertex"), lambda offers: offers.groupBy("dst").sum("weight"))
+        assert "ENSURE_REQUIREMENTS" not in executed_plan(heard).split("InMemoryRelation")[0]
+        assert_rows(heard, [(vertex, near.total()) for vertex, near in WEIGHTS.items()])
 
 
 @pytest.mark.parametrize("small_arcs", [20, 10_000], ids=["mixed", "all in tasks"])
@@ -116,16 +146,21 @@ def simultaneous_moves(weights, progress):
             return community
 
 
-@pytest.mark.parametrize(("progress", "scale"), [(Progress(), 1), (Progress(min_progress=20), 10**8)], ids=["plain", "heavy"])
-def test_local_moves(graph, progress, scale):
+@pytest.mark.parametrize(
+    ("progress", "scale", "layout"),
+    [(Progress(), 1, "broadcast"), (Progress(), 1, "shuffled with hubs"), (Progress(20), 10**8, "shuffled")],
+    ids=["plain", "with hubs", "heavy"],
+)
+def test_local_moves(graph, progress, scale, layout):
     edges = [(src, dst, weight * scale) for src, dst, weight in EDGES]
-    moved = local_moves(graph(edges), progress).select("vertex", "community")
+    moved = local_moves(graph(edges), progress, layout=LAYOUTS[layout]).select("vertex", "community")
     assert_rows(moved, simultaneous_moves(adjacency(edges), progress).items())
 
 
 def test_levels_are_nested_and_as_good_as_moving_one_vertex_at_a_time(graph):
     draw = random.Random(2)
-    edges = [(a, b, 1) for a, b in combinations(range(240), 2) if draw.random() < (0.4 if a // 12 == b // 12 else 0.004)]
+    pairs = combinations(range(240), 2)
+    edges = [(a, b, 1) for a, b in pairs if draw.random() < (0.4 if a // 12 == b // 12 else 0.004)]
     weights = adjacency(edges + [(0, 0, 3)])
     levels = [(level.modularity, dict(level.members.collect())) for level in find_levels(graph(edges + [(0, 0, 3)]))]
     for reported, members in levels:
