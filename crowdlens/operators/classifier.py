@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from crowdlens.operators.encoding import Encoding, Features
 from crowdlens.operators.evaluation import DECISION_THRESHOLD
 from crowdlens.operators.sampling import DEFAULT_SEED
+from crowdlens.session import core_count
 from crowdlens.sources import files
 from crowdlens.sources.scratch import ScratchTable, checkpoint, new_path
 from crowdlens.sources.tables import require_columns, small_table
@@ -23,6 +25,9 @@ from crowdlens.sources.tables import require_columns, small_table
 # Written after the MLlib stages, so it also marks a saved model as complete.
 _ENCODING_FILE = "encoding.json"
 
+# Vectors take many times the space of their compressed columns, so tasks are sized by rows, not by files.
+_EXAMPLES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -70,7 +75,7 @@ class Recipe:
         """
         training = self._store(rows)
         encoding = self.features.fit(training.rows)
-        preparation, examples = self._prepare(self._weighted(training.rows), encoding)
+        preparation, examples = self._prepare(self._weighted(training), encoding)
         training.discard()
         columns = {"labelCol": self.label, "weightCol": "weight", "featuresCol": examples.columns[-1]}
         learner = _without_summary(rows.sparkSession, self.learner.estimator().setParams(**columns).fit(examples))
@@ -87,11 +92,14 @@ class Recipe:
             raise ValueError(f"Cannot learn {self.label} from {stored.measures['size']} usable rows")
         return stored
 
-    def _weighted(self, rows: DataFrame) -> DataFrame:
+    def _weighted(self, training: ScratchTable) -> DataFrame:
         """Rows of categories alone repeat a lot, so the learner sees each once, weighted by its count."""
-        if self.features.numerics or self.features.lists or self.components:
-            return rows.withColumn("weight", F.lit(1))
-        return rows.groupBy(rows.columns).agg(F.count("*").alias("weight")).sortWithinPartitions(rows.columns)
+        rows, tasks = training.rows, math.ceil(training.measures["size"] / _EXAMPLES_PER_TASK)
+        if not (self.features.numerics or self.features.lists or self.components):
+            return rows.groupBy(rows.columns).agg(F.count("*").alias("weight")).sortWithinPartitions(rows.columns)
+        if tasks > core_count(rows.sparkSession):
+            rows = rows.repartition(tasks)
+        return rows.withColumn("weight", F.lit(1))
 
     def _prepare(self, rows: DataFrame, encoding: Encoding) -> tuple[list[Transformer], DataFrame]:
         """Fit the stages before the learner; return them and their output, with its vector last.

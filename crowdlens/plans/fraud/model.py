@@ -35,8 +35,8 @@ def train_fraud_model(workspace: Workspace, run_day: str) -> DataFrame:
     run, profiles = fit_fraud_model(workspace, run_day)
     scores = run.classifier.score(profiles, ["uid", F.col("dt").alias("profile_dt"), "label", "split"])
     published = workspace.table("fraud_training_score").replace(scores, run.day)
-    test = published.where(F.col("split") == "test")
-    run.report_quality(test=test)
+    train, test = (published.where(F.col("split") == split) for split in ("train", "test"))
+    run.report_quality(train=train, test=test)
     run.report("thresholds", confusion_at_thresholds(test, "label", "probability", ACTION_THRESHOLDS))
     run.report_importances()
     return published.drop("dt").withColumnRenamed("profile_dt", "dt")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +47,17 @@ class TrainingRun:
         return self.workspace.report(f"{self.model.name}_{subject}", self.day, rows)
 
     def report_quality(self, **scored_splits: DataFrame) -> DataFrame:
-        """Report counts, accuracy, precision, recall and AUC of the training rows and each named split."""
+        """Report counts, accuracy, precision, recall and AUC of each named split.
+
+        Unless it is named too, the split ``train`` holds the rows that the classifier was fitted on.
+        """
         label = self.model.recipe.label
-        scored = self.training_scores.select(label, "probability", "weight", F.lit("train").alias("split"))
-        for split, rows in scored_splits.items():
-            scored = scored.union(rows.select(label, "probability", F.lit(1), F.lit(split)))
-        return self.report("quality", classifier_quality(scored, label))
+        weighted = {split: rows.withColumn("weight", F.lit(1)) for split, rows in scored_splits.items()}
+        splits = [
+            rows.select(label, "probability", "weight", F.lit(split).alias("split"))
+            for split, rows in {"train": self.training_scores, **weighted}.items()
+        ]
+        return self.report("quality", classifier_quality(reduce(DataFrame.union, splits), label))
 
     def report_importances(self) -> DataFrame:
         """Report how much each input contributes to the trees."""
