@@ -6,12 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.plans.audience import creatives, preferences
 from crowdlens.plans.devices import activity, churn, reactivation
-from crowdlens.plans.follows import communities, ingest, seniority
+from crowdlens.plans.follows import communities, ingest, seniority, structure
 from crowdlens.plans.fraud import model as fraud
 from crowdlens.plans.identity import lasting_index, links, neighbours, one_id, risk_groups
 from crowdlens.plans.push import clicks, factors, histories, retention
@@ -24,6 +25,7 @@ from crowdlens.streaming.links import maintain_known_links
 from crowdlens.streaming.payers import maintain_daily_payers, score_arriving_payers
 
 JOBS: tuple[Callable[..., DataFrame | None], ...] = (
+    clicks.sample_offers,
     clicks.train_click_model,
     clicks.score_clicks,
     clicks.choose_best_pushes,
@@ -33,24 +35,36 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     factors.train_factors,
     factors.score_grid,
     factors.recommend_pushes,
+    histories.click_histories,
     histories.train_push_embeddings,
     histories.nearest_pushes,
     churn.snapshot_calendar,
+    churn.sample_snapshots,
+    churn.project_counters,
     churn.train_churn_model,
     churn.score_churn,
     churn.backfill_churn_scores,
+    reactivation.cohort_with_events,
+    reactivation.sample_by_exposure,
     reactivation.train_reactivation_model,
     reactivation.score_scenarios,
     reactivation.rank_by_uplift,
     activity.days_inactive,
     activity.weigh_apps,
+    activity.weigh_events,
+    activity.encode_channels,
     activity.design_matrix,
+    preferences.code_profiles,
     preferences.screen_tags,
     preferences.train_talk_model,
     preferences.train_balanced_talk_model,
     preferences.train_sing_model,
+    creatives.estimate_reach,
+    creatives.unmeasured_creatives,
+    creatives.counter_profiles,
     creatives.find_lookalikes,
     creatives.compare_with_retained,
+    creatives.rate_unmeasured_devices,
     fraud.train_fraud_model,
     fraud.score_payers,
     links.publish_vertex_index,
@@ -60,17 +74,27 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     risk_groups.compare_risk_groups,
     risk_groups.summarise_group_fraud,
     neighbours.publish_risk_neighbours,
+    neighbours.count_risk_neighbours,
     neighbours.publish_nickname_neighbours,
     neighbours.neighbours_from_csv,
     neighbours.indirect_phones,
+    neighbours.vertices_at_distance,
     neighbours.flag_payers_near_fraud,
     one_id.publish_identities,
     one_id.roll_up_viewing,
     ingest.ingest_edge_files,
     communities.detect_communities,
+    structure.weigh_follows,
+    structure.find_follow_components,
+    structure.count_follow_triangles,
+    structure.cluster_follows,
+    structure.find_follow_circles,
+    structure.summarise_cluster_fraud,
     seniority.count_older_followers,
+    nicknames.normalise_nicknames,
     nicknames.match_punished_nicknames,
     nicknames.publish_similar_nicknames,
+    nicknames.publish_nickname_rings,
     words.embed_documents,
     words.find_synonyms,
     vectors.find_near_seeds,
@@ -86,10 +110,11 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
 )
 
 _OPTION_KINDS = {
-    "int": {"type": int},
-    "float": {"type": float},
-    "bool": {"action": "store_true"},
-    "list[str]": {"nargs": "+"},
+    int: {"type": int},
+    int | None: {"type": int},
+    float: {"type": float},
+    bool: {"action": "store_true"},
+    list[str]: {"nargs": "+"},
 }
 
 
@@ -104,23 +129,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="folder of the source tables")
         command.add_argument("--output", required=True, help="folder for tables, models and reports")
         command.add_argument("--result", help="new folder for the job's result; by default it is previewed")
-        for parameter in _parameters(job):
-            required = parameter.default is inspect.Parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=required,
-                default=None if required else parameter.default,
-                help=None if required else "default: %(default)s",
-                **_OPTION_KINDS.get(parameter.annotation, {}),
-            )
+        _add_options(command, job)
         command.set_defaults(job=job)
     return parser
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that the parsed command line names."""
-    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
-    result = options.job(Workspace(spark, options.data, options.output), **arguments)
+    result = options.job(Workspace(spark, options.data, options.output), **_arguments(options.job, options))
     if result is None:
         return
     if options.result:
@@ -138,6 +154,32 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, options)
 
 
-def _parameters(job: Callable) -> list[inspect.Parameter]:
-    """Return the parameters that follow the workspace."""
-    return list(inspect.signature(job).parameters.values())[1:]
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    """Add an option per parameter; a dataclass of settings gives one per field."""
+    for parameter in _parameters(target):
+        if is_dataclass(parameter.annotation):
+            _add_options(command, parameter.annotation)
+            continue
+        required = parameter.default is inspect.Parameter.empty
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            required=required,
+            default=None if required else parameter.default,
+            help=None if required else "default: %(default)s",
+            **_OPTION_KINDS.get(parameter.annotation, {}),
+            **({"metavar": "yyyyMMdd"} if parameter.name.endswith("day") else {}),
+        )
+
+
+def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, object]:
+    def value(parameter: inspect.Parameter) -> object:
+        kind = parameter.annotation
+        return kind(**_arguments(kind, options)) if is_dataclass(kind) else getattr(options, parameter.name)
+
+    return {parameter.name: value(parameter) for parameter in _parameters(target)}
+
+
+def _parameters(target: Callable) -> list[inspect.Parameter]:
+    """Return all parameters but the workspace."""
+    parameters = inspect.signature(target, eval_str=True).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation is not Workspace]

@@ -30,6 +30,12 @@ def is_account_number(column: str) -> Column:
     return text.rlike(r"\A[0-9]+\z") & (text.try_cast("bigint") > 0)
 
 
+def canonical_number(column: str) -> Column:
+    """Return the 64-bit integer that text spells without padding or leading zeros; else null."""
+    number = F.col(column).try_cast("bigint")
+    return F.when(number.cast("string") == F.col(column), number)
+
+
 def exceeds(column: str, threshold: float) -> Column:
     """Return 1 where the value is above ``threshold`` and 0 elsewhere, also for null."""
     return F.when(F.col(column) > threshold, 1).otherwise(0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, MinMaxScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,13 @@ def principal_components(rows: DataFrame, vector: str, count: int, name: str) ->
     return projected.withColumn(name, vector_to_array(name)).drop("pca_input")
 
 
+def min_max_scaled(rows: DataFrame, vector: str, name: str) -> DataFrame:
+    """Add the MLlib vector ``name``: each entry of ``vector`` scaled to [0, 1], and a constant one to 0.5."""
+    if rows.isEmpty():
+        return rows.withColumn(name, F.col(vector))
+    return MinMaxScaler(inputCol=vector, outputCol=name).fit(rows).transform(rows)
+
+
 def scaled_means(rows: DataFrame, group: str, vector: str) -> DataFrame:
     """Return ``row_cnt`` and ``mean_scaled`` for each ``group`` and ``position`` of the vector.
 

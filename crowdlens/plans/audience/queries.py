@@ -82,3 +82,8 @@ def creative_lookalike_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def creative_target_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each candidate's audience is from the average retained device."""
     return creatives.compare_with_retained(Workspace.temporary(spark, data_dir), CREATIVE_RUN_DAY, *PERIOD)
+
+
+def device_target_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each device with unmeasured retention is from the average retained device."""
+    return creatives.rate_unmeasured_devices(Workspace.temporary(spark, data_dir), *PERIOD)

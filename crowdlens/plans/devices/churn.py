@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.functions.dates import compact_text, iso_day, iso_days, iso_text, strict_date
+from crowdlens.functions.dates import compact_day, compact_text, iso_day, iso_days, iso_text, strict_date
 from crowdlens.functions.values import constant, is_binary
 from crowdlens.operators.classifier import BoostedTrees, Recipe
 from crowdlens.operators.encoding import Features
@@ -64,7 +64,7 @@ def project_counters(workspace: Workspace, run_day: str, components: int = 50) -
     return principal_components(materialize(counters), "counters", components, "components").drop("counters")
 
 
-def mark_training_sample(workspace: Workspace, run_day: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_snapshots(workspace: Workspace, run_day: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Show which labelled snapshots pass each stage of the sampling, and report the counts."""
     rows = _training_snapshots(workspace, run_day).where(is_binary(LABEL)).select("hdid", "dt", LABEL)
     marked, rate = _sample_in_layers(materialize(key_each_row(rows)), seed)
@@ -102,9 +102,11 @@ def score_churn(workspace: Workspace, run_day: str) -> DataFrame:
 def backfill_churn_scores(workspace: Workspace, first_day: str, last_day: str, model_day: str) -> DataFrame:
     """Score each snapshot of a period with one saved model, skipping the days that are already complete.
 
-    Each day is its own write, so a stopped run loses at most the day that it was working on.
+    Each day is its own write, so a stopped run loses at most the day that it was working on. Each model
+    has its own table, so that another model's scores never pass for finished days.
     """
-    classifier, table = CHURN_MODEL.load(workspace, model_day), workspace.table("churn_backfill_score")
+    classifier = CHURN_MODEL.load(workspace, model_day)
+    table = workspace.table(f"churn_backfill_score_{compact_day(model_day)}")
     snapshots = workspace.period("device_day", first_day, last_day)
     days = sorted(row.dt for row in snapshots.select("dt").distinct().where(strict_date("dt").isNotNull()).collect())
     if not days:

@@ -53,7 +53,7 @@ def run_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layered_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn training snapshots, marked by the sampling stages that they pass."""
-    return churn.mark_training_sample(Workspace.temporary(spark, data_dir), CHURN_RUN_DAY)
+    return churn.sample_snapshots(Workspace.temporary(spark, data_dir), CHURN_RUN_DAY)
 
 
 def churn_pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort period's snapshots, marked by whether the stratified sample keeps them."""
-    return reactivation.mark_stratified_sample(Workspace.temporary(spark, data_dir), *COHORT_PERIOD)
+    return reactivation.sample_by_exposure(Workspace.temporary(spark, data_dir), *COHORT_PERIOD)
 
 
 def reactivation_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

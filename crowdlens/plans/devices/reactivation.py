@@ -53,9 +53,7 @@ def cohort_with_events(workspace: Workspace, first_day: str, last_day: str) -> D
     return lapsed_cohort(workspace, first_day, last_day, []).join(events, ["hdid", "dt"], "left").fillna("", names)
 
 
-def mark_stratified_sample(
-    workspace: Workspace, first_day: str, last_day: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def sample_by_exposure(workspace: Workspace, first_day: str, last_day: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Show which snapshots are ``kept`` at their cell's sampling rate, and report the cells' counts."""
     rows = _with_known_outcome(workspace.period("device_day", first_day, last_day)).select("hdid", "dt", *STRATA)
     marked = key_each_row(rows).withColumn("kept", in_stratified_sample(STRATA, SAMPLING_RATES, seed))

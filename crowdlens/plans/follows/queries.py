@@ -4,12 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdlens.operators.graph.components import label_components
-from crowdlens.operators.graph.edges import weighted_degrees
-from crowdlens.operators.graph.louvain import Progress, local_moves
-from crowdlens.operators.graph.propagation import propagate_labels
-from crowdlens.operators.graph.triangles import count_triangles
-from crowdlens.plans.follows import ingest, seniority
+from crowdlens.plans.follows import ingest, seniority, structure
 from crowdlens.sources.workspace import Workspace
 
 AS_OF_DAY = "20211130"
@@ -28,29 +23,29 @@ def older_followers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's total edge weight and number of neighbours."""
-    return weighted_degrees(_edges(spark, data_dir))
+    return structure.weigh_follows(Workspace.temporary(spark, data_dir))
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's connected component and its size."""
-    return label_components(_edges(spark, data_dir))
+    return structure.find_follow_components(Workspace.temporary(spark, data_dir))
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of triangles through each account."""
-    return count_triangles(_edges(spark, data_dir))
+    return structure.count_follow_triangles(Workspace.temporary(spark, data_dir))
 
 
 def label_propagation_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's cluster after five iterations of label propagation, before and after the vote."""
-    return propagate_labels(_edges(spark, data_dir), iterations=5)
+    return structure.cluster_follows(Workspace.temporary(spark, data_dir), iterations=5)
 
 
 def louvain_local_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's community after one level of Louvain moves."""
-    moved = local_moves(_edges(spark, data_dir), Progress(min_progress=2_000, slow_pairs=1))
-    return moved.select("vertex", "community")
+    return structure.find_follow_circles(Workspace.temporary(spark, data_dir), min_progress=2_000, slow_pairs=1)
 
 
-def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.follow_edges(Workspace.temporary(spark, data_dir))
+def follow_cluster_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of known fraud accounts in each cluster of the follow graph."""
+    return structure.summarise_cluster_fraud(Workspace.temporary(spark, data_dir), iterations=5)

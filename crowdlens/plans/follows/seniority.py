@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.dates import date_literal, days_between
+from crowdlens.functions.values import canonical_number
 from crowdlens.operators.graph.edges import with_end_values
 from crowdlens.plans.follows.ingest import follow_edges
 from crowdlens.sources.workspace import Workspace
@@ -13,10 +14,8 @@ from crowdlens.sources.workspace import Workspace
 
 def count_older_followers(workspace: Workspace, as_of_day: str) -> DataFrame:
     """Return each account's number of follows from older accounts, and their mean age in days."""
-    vertex = F.col("uid").try_cast("bigint")
-    profiles = workspace.source("risk_feature").where(vertex.cast("string") == F.col("uid"))
     age = days_between(F.min("regtime"), date_literal(as_of_day))
-    ages = profiles.groupBy(vertex.alias("vertex")).agg(age.alias("age"))
+    ages = workspace.source("risk_feature").groupBy(canonical_number("uid").alias("vertex")).agg(age.alias("age"))
     follows = with_end_values(follow_edges(workspace), ages, "age").where("src_age > dst_age")
     return follows.groupBy(F.col("dst").alias("vertex")).agg(
         F.count("*").alias("older_cnt"), F.avg("src_age").alias("avg_age_days")

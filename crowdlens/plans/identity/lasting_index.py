@@ -38,11 +38,9 @@ def merge_snapshots(workspace: Workspace, last_day: str | None = None) -> DataFr
 
 def _merge(index: DataFrame, links: DataFrame, next_id: int) -> DataFrame:
     sightings = link_ends(links, "dt AS first_dt", "dt AS last_dt")
-    vertices = materialize(
-        index.unionByName(sightings, allowMissingColumns=True)
-        .groupBy(VERTEX)
-        .agg(F.max("vertex_id").alias("vertex_id"), F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"))
-    )
+    both = index.unionByName(sightings, allowMissingColumns=True)
+    span = F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt")
+    vertices = materialize(both.groupBy(VERTEX).agg(F.max("vertex_id").alias("vertex_id"), *span))
     is_new = F.col("vertex_id").isNull()
     added = number_rows(vertices.where(is_new), ["first_dt", *VERTEX], "vertex_id", start=next_id)
     return vertices.where(~is_new).unionByName(added)

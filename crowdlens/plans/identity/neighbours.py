@@ -34,6 +34,18 @@ def publish_risk_neighbours(workspace: Workspace, run_day: str, max_hops: int =
     return workspace.table("risk_neighbour").replace(lists, iso_day(run_day)).drop("dt")
 
 
+def count_risk_neighbours(workspace: Workspace, run_day: str, max_hops: int = MAX_HOPS) -> DataFrame:
+    """Count each account's nearby accounts through phones and identity numbers, and name the nearest.
+
+    Unlike the lists, this stays one short row per account even if millions of accounts share a phone.
+    """
+    return _search_accounts(links_on(workspace, run_day, VERIFIED_TYPES), max_hops).summary().select(
+        _value("source").alias("uid"),
+        F.col("target_cnt").alias("neighbour_cnt"),
+        _value("nearest").alias("nearest_uid"),
+    )
+
+
 def publish_nickname_neighbours(workspace: Workspace, run_day: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """Publish the nickname graph's vertex index, and each account's nearby accounts in that graph."""
     links = links_on(workspace, run_day, ["nick"])
@@ -92,10 +104,14 @@ def flag_payers_near_fraud(
     )
 
 
-def _nearby_accounts(links: DataFrame, max_hops: int) -> DataFrame:
+def _search_accounts(links: DataFrame, max_hops: int) -> Reach:
     edges = _shared_edges(links)
     accounts = edges.select("dst").distinct()
-    return Reach.search(edges, accounts, accounts, max_hops).lists(INDIRECT).select(
+    return Reach.search(edges, accounts, accounts, max_hops)
+
+
+def _nearby_accounts(links: DataFrame, max_hops: int) -> DataFrame:
+    return _search_accounts(links, max_hops).lists(INDIRECT).select(
         _value("source").alias("uid"),
         F.array_join(F.transform("targets", _value), ",").alias("nlist"),
         F.size("targets").cast("bigint").alias("neighbour_cnt"),

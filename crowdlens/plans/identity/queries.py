@@ -50,6 +50,11 @@ def risk_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.publish_risk_neighbours(Workspace.temporary(spark, data_dir), RUN_DAY)
 
 
+def risk_neighbour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other accounts each account has within four hops, without listing them."""
+    return neighbours.count_risk_neighbours(Workspace.temporary(spark, data_dir), RUN_DAY)
+
+
 def nickname_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's other accounts within four hops through nicknames."""
     return neighbours.publish_nickname_neighbours(Workspace.temporary(spark, data_dir), RUN_DAY)

@@ -23,9 +23,8 @@ def publish_risk_groups(workspace: Workspace, run_day: str) -> DataFrame:
     roots = component_roots(with_vertex_ids(links, index)).toDF("vertex_id", "root")
     smallest_account = F.min(F.when(F.col("vertex_type") == ACCOUNT, F.col("vertex_value")))
     totals = smallest_account.alias("group_uid"), F.count("*").alias("group_size")
-    groups = with_group_totals(index.join(roots, "vertex_id"), "root", *totals)
-    published = workspace.table(GROUP_TABLE).replace(groups.select(*VERTEX, "group_uid", "group_size"), iso_day(run_day))
-    return published.drop("dt")
+    groups = with_group_totals(index.join(roots, "vertex_id"), "root", *totals).drop("vertex_id", "root")
+    return workspace.table(GROUP_TABLE).replace(groups, iso_day(run_day)).drop("dt")
 
 
 def compare_risk_groups(workspace: Workspace, previous_day: str, run_day: str) -> DataFrame:
@@ -34,10 +33,12 @@ def compare_risk_groups(workspace: Workspace, previous_day: str, run_day: str) -
     Links also vanish, so groups may split, and each day's groups are found from its own snapshot. Two
     groups hold the same accounts if their overlap is as large as each, so no member lists are needed.
     """
-    old, new = (
-        with_group_totals(_accounts(workspace, day), "group_uid", F.count("*")).toDF(f"{age}_group", "uid", f"{age}_size")
-        for age, day in (("old", previous_day), ("new", run_day))
-    )
+
+    def memberships(age: str, day: str) -> DataFrame:
+        sized = with_group_totals(_accounts(workspace, day), "group_uid", F.count("*").alias(f"{age}_size"))
+        return sized.withColumnRenamed("group_uid", f"{age}_group")
+
+    old, new = memberships("old", previous_day), memberships("new", run_day)
     both = materialize(old.join(new, "uid", "full"))
     compared = with_group_totals(both, ["old_group", "new_group"], F.count("*").alias("overlap"))
     status = (

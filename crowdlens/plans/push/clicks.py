@@ -38,7 +38,7 @@ VECTOR_MODEL = Model(
 )
 
 
-def mark_training_sample(workspace: Workspace, run_day: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_offers(workspace: Workspace, run_day: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Show which labelled offers are ``kept`` when unclicked ones are thinned, and report the counts."""
     offers = offers_on(workspace, run_day, TRAINING_OFFSETS)
     rows = offers.where(is_binary("label")).dropna(subset="title_length").select("hdid", "doc_id", "dt", "label")

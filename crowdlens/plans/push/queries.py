@@ -48,7 +48,7 @@ def one_hot_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training offers, marked by whether they are among the twenty negatives kept per click."""
-    return clicks.mark_training_sample(Workspace.temporary(spark, data_dir), RUN_DAY)
+    return clicks.sample_offers(Workspace.temporary(spark, data_dir), RUN_DAY)
 
 
 def push_ctr_train(spark: SparkSession, data_dir: str) -> DataFrame:

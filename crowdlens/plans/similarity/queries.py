@@ -9,6 +9,8 @@ from crowdlens.sources.workspace import Workspace
 
 FIRST_DAY = "20210601"
 RUN_DAY = "20211109"
+
+# Mean character vectors all lie within a few units of each other; only those this close read alike.
 NICKNAME_DISTANCE = 0.02
 EMBEDDING_DISTANCE = 1.1
 
@@ -29,6 +31,12 @@ def nickname_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return nicknames.publish_similar_nicknames(workspace, RUN_DAY, FIRST_DAY, NICKNAME_DISTANCE)
 
 
+def nickname_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published rings of punished accounts with similar nicknames."""
+    workspace = Workspace.temporary(spark, data_dir)
+    return nicknames.publish_nickname_rings(workspace, RUN_DAY, FIRST_DAY, NICKNAME_DISTANCE)
+
+
 def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text as the mean of its words' embeddings."""
     return words.embed_documents(Workspace.temporary(spark, data_dir))
@@ -44,6 +52,11 @@ def embedding_distance_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.find_near_seeds(Workspace.temporary(spark, data_dir), seed_label=0, radius=EMBEDDING_DISTANCE)
 
 
+def embedding_seed_search_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most of the vectors that are close to a seed vector, found by hashing."""
+    return vectors.find_most_near_seeds(Workspace.temporary(spark, data_dir), seed_label=0, radius=EMBEDDING_DISTANCE)
+
+
 def embedding_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most of the close pairs among all vectors."""
     return vectors.find_close_pairs(Workspace.temporary(spark, data_dir), EMBEDDING_DISTANCE)

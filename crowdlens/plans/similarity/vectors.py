@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.values import is_finite
-from crowdlens.operators.similarity import distance_join, similarity_self_join
+from crowdlens.operators.similarity import Hashing, distance_join, similarity_join, similarity_self_join
 from crowdlens.sources.workspace import Workspace
 
 WIDTH = 64
@@ -14,16 +14,28 @@ WIDTH = 64
 
 def find_near_seeds(workspace: Workspace, seed_label: int, radius: float) -> DataFrame:
     """Return exactly the pairs of a seed, marked by its label, and another vector within ``radius``."""
-    vectors, is_seed = _usable_vectors(workspace), F.col("label").eqNullSafe(seed_label)
-    return distance_join(vectors.where(~is_seed), vectors.where(is_seed), radius).toDF("vec_id", "seed_id", "dist")
+    return distance_join(*_candidates_and_seeds(workspace, seed_label), radius).toDF("vec_id", "seed_id", "dist")
+
+
+def find_most_near_seeds(workspace: Workspace, seed_label: int, radius: float, recall: float = 0.9) -> DataFrame:
+    """Return about the share ``recall``, or more, of the pairs of a seed and a vector within ``radius``.
+
+    This is the search for when the seeds are too many to compare with every vector.
+    """
+    pairs = similarity_join(*_candidates_and_seeds(workspace, seed_label), radius, Hashing(recall))
+    return pairs.toDF("vec_id", "seed_id", "dist")
 
 
 def find_close_pairs(workspace: Workspace, radius: float, recall: float = 0.9) -> DataFrame:
     """Return about the share ``recall``, or more, of all pairs of vectors within ``radius``."""
-    return similarity_self_join(_usable_vectors(workspace), radius, recall).toDF("vec_id1", "vec_id2", "dist")
+    return similarity_self_join(_usable_vectors(workspace), radius, Hashing(recall)).toDF("vec_id1", "vec_id2", "dist")
+
+
+def _candidates_and_seeds(workspace: Workspace, seed_label: int) -> tuple[DataFrame, DataFrame]:
+    vectors, is_seed = _usable_vectors(workspace), F.col("label").eqNullSafe(seed_label)
+    return vectors.where(~is_seed), vectors.where(is_seed)
 
 
 def _usable_vectors(workspace: Workspace) -> DataFrame:
     whole = (F.size("embedding") == WIDTH) & F.forall("embedding", is_finite)
-    rows = workspace.source("embeddings").where(whole)
-    return rows.selectExpr("vec_id AS id", "cast(embedding AS array<double>) AS vector", "label")
+    return workspace.source("embeddings").where(whole).selectExpr("vec_id AS id", "embedding AS vector", "label")

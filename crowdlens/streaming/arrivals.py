@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from crowdlens.sources.merged import MergedTable
 
-FILES_PER_BATCH = 1_000
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A folder that Parquet files arrive in, and the pace at which to read it.
 
-def merge_arrivals(
-    table: MergedTable,
-    input_path: str,
-    schema: str,
-    files_per_batch: int,
-    merge: Callable[[DataFrame, str], object],
-) -> DataFrame:
-    """Call ``merge(batch, step)`` for all files that earlier runs have not merged; return the table.
-
-    The stream's progress is kept inside the table's folder, next to the steps that are done, so the two
-    cannot be reset apart. A batch that is repeated after a stop has the same ``step`` as before.
+    With ``poll_seconds`` a job keeps watching the folder; without, it stops once it has caught up. A batch
+    rewrites the partitions that it touches, so a backlog is cheapest as one batch, which is the default.
+    ``files_per_batch`` cuts it into several, so that a stop loses less work.
     """
-    reader = table.spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch)
-    writer = reader.parquet(input_path).writeStream.option("checkpointLocation", f"{table.path}/_progress")
-    writer = writer.foreachBatch(lambda batch, number: merge(batch, f"batch-{number}"))
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return table.read()
+
+    input_path: str
+    files_per_batch: int | None = None
+    poll_seconds: int | None = None
+
+    def merge_into(self, table: MergedTable, schema: str, merge: Callable[[DataFrame, str], object]) -> DataFrame:
+        """Call ``merge(batch, step)`` for all files that earlier runs have not merged; return the table.
+
+        The stream's progress is kept inside the table's folder, next to the steps that are done, so the two
+        cannot be reset apart. A batch that is repeated after a stop has the same ``step`` as before.
+        """
+        reader = table.spark.readStream.schema(schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
+        writer = reader.parquet(self.input_path).writeStream.option("checkpointLocation", f"{table.path}/_progress")
+        writer = writer.foreachBatch(lambda batch, number: merge(batch, f"batch-{number}"))
+        writer.trigger(**trigger).start().awaitTermination()
+        return table.read()

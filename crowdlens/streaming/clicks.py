@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from crowdlens.functions.dates import iso_text
 from crowdlens.functions.values import is_finite
 from crowdlens.sources.workspace import Workspace
-from crowdlens.streaming.arrivals import FILES_PER_BATCH, merge_arrivals
+from crowdlens.streaming.arrivals import Arrivals
 
 CLICK_SCHEMA = "hdid string, doc_id string, score float, click_time timestamp_ntz, dt string"
 CLICK_DAY_SCHEMA = "hdid string, doc_id string, click_day string, score float, last_arrival_dt string"
 
 
-def maintain_click_days(workspace: Workspace, input_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def maintain_click_days(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
     """Merge arriving clicks into the days on which they happened, rewriting only those days."""
     table = workspace.merged_table("click_day", CLICK_DAY_SCHEMA, "click_day")
 
@@ -28,7 +28,7 @@ def maintain_click_days(workspace: Workspace, input_path: str, files_per_batch:
         )
         table.upsert(step, rows, _strongest_and_latest)
 
-    return merge_arrivals(table, input_path, CLICK_SCHEMA, files_per_batch, merge)
+    return arrivals.merge_into(table, CLICK_SCHEMA, merge)
 
 
 def _strongest_and_latest(rows: DataFrame) -> DataFrame:

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from crowdlens.plans.identity.links import usable
 from crowdlens.sources.workspace import Workspace
-from crowdlens.streaming.arrivals import FILES_PER_BATCH, merge_arrivals
+from crowdlens.streaming.arrivals import Arrivals
 
 LINK = ["uid", "link_type", "link_value"]
 SNAPSHOT_SCHEMA = "uid string, link_type string, link_value string, cnt bigint, dt string"
 KNOWN_LINK_SCHEMA = "uid string, link_type string, link_value string, first_dt string, last_dt string, cnt bigint"
 
 
-def maintain_known_links(workspace: Workspace, input_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def maintain_known_links(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
     """Merge arriving snapshots into the link table; a late one never overwrites a newer ``cnt``."""
     table = workspace.merged_table("known_link", KNOWN_LINK_SCHEMA, "link_type")
 
     def merge(links: DataFrame, step: str) -> None:
         table.upsert(step, usable(links).selectExpr(*LINK, "dt AS first_dt", "dt AS last_dt", "cnt"), _span)
 
-    return merge_arrivals(table, input_path, SNAPSHOT_SCHEMA, files_per_batch, merge)
+    return arrivals.merge_into(table, SNAPSHOT_SCHEMA, merge)
 
 
 def _span(sightings: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_dt", "cnt")).alias("latest")
-    return sightings.groupBy(LINK).agg(F.min("first_dt").alias("first_dt"), latest).select(*LINK, "first_dt", "latest.*")
+    spans = sightings.groupBy(LINK).agg(F.min("first_dt").alias("first_dt"), latest)
+    return spans.select(*LINK, "first_dt", "latest.*")

@@ -12,7 +12,7 @@ from crowdlens.operators.joins import lookup
 from crowdlens.plans.fraud.model import FRAUD_MODEL
 from crowdlens.plans.fraud.profiles import scorable, with_derived_inputs
 from crowdlens.sources.workspace import Workspace
-from crowdlens.streaming.arrivals import FILES_PER_BATCH, merge_arrivals
+from crowdlens.streaming.arrivals import Arrivals
 
 ORDER_SCHEMA = "order_id bigint, userid string, pay_time timestamp_ntz, dt string"
 LEDGER_SCHEMA = "dt string, order_id bigint, userid string, is_late boolean"
@@ -20,7 +20,7 @@ PAYER_SCHEMA = "dt string, userid string, order_cnt bigint, late_cnt bigint"
 SCORE_SCHEMA = "dt string, uid string, prediction double, probability double"
 
 
-def maintain_daily_payers(workspace: Workspace, input_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def maintain_daily_payers(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
     """Keep each day's order counts per payer current.
 
     A redelivered order is an exact copy and so falls on the same day. A ledger of distinct orders by day
@@ -36,21 +36,18 @@ def maintain_daily_payers(workspace: Workspace, input_path: str, files_per_batch
             counts = F.count("*").alias("order_cnt"), F.count_if("is_late").alias("late_cnt")
             payers.overwrite(ledger.read(days).groupBy("dt", "userid").agg(*counts))
 
-    merge_arrivals(ledger, input_path, ORDER_SCHEMA, files_per_batch, merge)
+    arrivals.merge_into(ledger, ORDER_SCHEMA, merge)
     return payers.read()
 
 
-def score_arriving_payers(
-    workspace: Workspace, input_path: str, model_day: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def score_arriving_payers(workspace: Workspace, arrivals: Arrivals, model_day: str) -> DataFrame:
     """Score each account once per day, on its first order, from the saved model's day on.
 
-    An account with several profiles for the day gets its highest probability.
+    An account with several profiles for the day gets its highest probability. One with none is tried again
+    on its next order, as each batch reads the profiles afresh.
     """
     classifier = FRAUD_MODEL.load(workspace, model_day)
     table = workspace.merged_table("payer_fraud_score", SCORE_SCHEMA, "dt")
-    profiles = with_derived_inputs(scorable(workspace.source("risk_feature").where(is_account_number("uid"))))
-    profiles = profiles.withColumn("dt", F.replace("dt", F.lit("-")))
 
     def merge(orders: DataFrame, step: str) -> None:
         payers = orders.where(F.col("dt") >= compact_day(model_day)).selectExpr("dt", "userid AS uid")
@@ -60,11 +57,18 @@ def score_arriving_payers(
         def with_new_scores() -> DataFrame:
             known = table.read(days)
             unscored = payers.distinct().join(known, ["dt", "uid"], "left_anti")
-            matched = lookup(profiles.where(F.col("dt").isin(days)), unscored, ["dt", "uid"], "left_semi")
+            matched = lookup(_profiles_on(workspace, days), unscored, ["dt", "uid"], "left_semi")
             scores = classifier.score(matched, ["dt", "uid"]).groupBy("dt", "uid")
             highest = scores.agg(F.max("probability").alias("probability"))
             return known.unionByName(highest.select("*", prediction()))
 
         table.change(step, with_new_scores)
 
-    return merge_arrivals(table, input_path, ORDER_SCHEMA, files_per_batch, merge)
+    return arrivals.merge_into(table, ORDER_SCHEMA, merge)
+
+
+def _profiles_on(workspace: Workspace, order_days: list[str]) -> DataFrame:
+    """Return the scorable profiles of some days, with ``dt`` written as the orders write it."""
+    order_day = F.replace("dt", F.lit("-"))
+    profiles = workspace.source("risk_feature").where(order_day.isin(order_days) & is_account_number("uid"))
+    return with_derived_inputs(scorable(profiles)).withColumn("dt", order_day)

@@ -7,7 +7,7 @@ import pytest
 from crowdlens.plans.audience import creatives, preferences
 from crowdlens.plans.audience.queries import PERIOD, PROVEN_CREATIVES
 from crowdlens.sources.workspace import Workspace
-from tests.support import assert_rows, checked_scores, is_plausible_draw, pairwise_auc, reported_auc, source_frame
+from tests.support import assert_rows, checked_scores, is_plausible_draw, pairwise_auc, records, reported_auc, source_frame
 
 DAY = "20210622"
 
@@ -107,5 +107,15 @@ def test_distances_to_the_retained_devices(odd, profiles):
     assert_rows(creatives.compare_with_retained(odd, DAY, *PERIOD).drop("dist"), expected)
 
 
+def test_distances_of_single_unmeasured_devices(odd, profiles):
+    devices, vectors = profiles
+    flags = devices[["is_low_cost_retain", "is_profit_retain"]].fillna(creatives.NOT_MEASURED)
+    distances = np.linalg.norm(vectors - vectors[flags.eq(1).any(axis=1)].mean(), axis=1)
+    unmeasured = devices.assign(distance=distances)[flags.eq(creatives.NOT_MEASURED).all(axis=1)]
+    rated = creatives.rate_unmeasured_devices(odd, *PERIOD)
+    assert_rows(rated.where("dist >= profile_dist").drop("dist"), records(unmeasured, "hdid", "mate_id", "distance"))
+
+
 def test_a_period_without_devices_gives_no_distances(odd):
     assert creatives.compare_with_retained(odd, DAY, "20200101", "20200102").count() == 0
+    assert creatives.rate_unmeasured_devices(odd, "20200101", "20200102").count() == 0

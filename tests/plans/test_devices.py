@@ -52,7 +52,7 @@ def test_churn_scoring_uses_the_model_of_46_days_earlier(churn_run):
 def test_a_backfill_skips_finished_days_and_redoes_a_half_written_one(churn_run):
     workspace, _ = churn_run
     first_run = churn.backfill_churn_scores(workspace, "20210530", "20210531", CHURN_DAY).collect()
-    folder = Path(workspace.table("churn_backfill_score").path.removeprefix("file:"))
+    folder = Path(workspace.table(f"churn_backfill_score_{CHURN_DAY}").path.removeprefix("file:"))
     finished, half_written = (set((folder / f"dt=2021-05-{day}").glob("*.parquet")) for day in (30, 31))
     (folder / "dt=2021-05-31" / "_SUCCESS").unlink()
 
@@ -64,7 +64,7 @@ def test_a_backfill_skips_finished_days_and_redoes_a_half_written_one(churn_run)
 
 
 def test_the_layered_sample_thins_negatives_inside_a_half(generated):
-    marked = churn.mark_training_sample(generated("sf0.1"), CHURN_DAY).toPandas()
+    marked = churn.sample_snapshots(generated("sf0.1"), CHURN_DAY).toPandas()
     half = marked[marked.in_half]
     positives, negatives = half[half.churn_label == 1], half[half.churn_label == 0]
     assert is_plausible_draw(len(half), len(marked), 0.5)
@@ -100,7 +100,7 @@ def test_uplift_compares_the_two_published_scenarios(reactivation_run):
 
 
 def test_each_exposure_cell_is_sampled_at_its_rate(generated):
-    marked = reactivation.mark_stratified_sample(generated("sf0.1"), "20210513", "20210601").toPandas()
+    marked = reactivation.sample_by_exposure(generated("sf0.1"), "20210513", "20210601").toPandas()
     for cell, kept in marked.groupby(["is_exposure", "return_label"]).kept:
         assert is_plausible_draw(kept.sum(), len(kept), reactivation.SAMPLING_RATES[cell])
 

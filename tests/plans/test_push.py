@@ -140,7 +140,7 @@ def test_every_numeric_is_screened_within_the_tolerance(spark, generated):
 
 def test_twenty_negatives_are_kept_per_click(generated):
     workspace = generated("sf0.1")
-    marked = clicks.mark_training_sample(workspace, DAY).toPandas()
+    marked = clicks.sample_offers(workspace, DAY).toPandas()
     positives, negatives = marked[marked.label == 1], marked[marked.label == 0]
     report = workspace.reports("push_ctr_sample").read().first()
     assert positives.kept.all()

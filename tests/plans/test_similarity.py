@@ -7,7 +7,7 @@ import pytest
 
 from crowdlens.plans.similarity import nicknames, queries, vectors, words
 from crowdlens.sources.workspace import Workspace
-from tests.support import assert_rows, source_frame
+from tests.support import adjacency, assert_rows, distances_from, source_frame
 
 FIRST_DAY = "20210601"
 
@@ -27,6 +27,21 @@ def test_similar_nicknames_are_exactly_the_close_pairs(spark, generated, odd_tab
     assert all(dist > 0 for (one, other), dist in distance.items() if set(tokens[one]) != set(tokens[other]))
 
 
+def test_nickname_rings_are_the_components_of_the_similar_pairs(generated):
+    workspace = generated("sf0.1")
+    pairs = nicknames.publish_similar_nicknames(workspace, "20211109", FIRST_DAY, max_distance=0.05).collect()
+    similar = adjacency(((row.uid1, row.nick1), (row.uid2, row.nick2), 1) for row in pairs)
+    expected, placed = [], set()
+    for first in sorted(similar):
+        if first not in placed:
+            ring = distances_from(similar, first)
+            placed.update(ring)
+            accounts = len({uid for uid, _ in ring})
+            expected += [(*member, *first, accounts) for member in ring if accounts > 1]
+    assert_rows(nicknames.publish_nickname_rings(workspace, "20211109", FIRST_DAY, max_distance=0.05), expected)
+    assert len({row[2:] for row in expected}) > 1
+
+
 @pytest.fixture
 def texts(table, workspace_of):
     contents = ["a b b", "b  a b a b b ", "A b\tb", "c " * 3_000 + "end", "", " ", None]
@@ -66,6 +81,10 @@ def test_embedding_joins_against_all_distances(spark, generated):
     close = np.argwhere(distances < 1.1).tolist()
     near_seeds = [(ids[i], ids[j], distances[i, j]) for i, j in close if is_seed[j] and not is_seed[i]]
     assert_rows(queries.embedding_distance_join(spark, workspace.data_dir), near_seeds)
+    hashed = queries.embedding_seed_search_approximate(spark, workspace.data_dir)
+    hits = {(row.vec_id, row.seed_id) for row in hashed.collect()}
+    assert_rows(hashed, [pair for pair in near_seeds if pair[:2] in hits])
+    assert len(hits) >= 0.85 * len(near_seeds)
 
     true = {(ids[i], ids[j]): distances[i, j] for i, j in close if ids[i] < ids[j]}
     found = {(a, b): dist for a, b, dist in queries.embedding_similarity_join(spark, workspace.data_dir).collect()}

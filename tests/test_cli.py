@@ -3,6 +3,7 @@
 import pytest
 
 from crowdlens import cli
+from crowdlens.streaming.payers import ORDER_SCHEMA
 
 
 def parse(command):
@@ -14,6 +15,10 @@ def test_the_help_lists_every_job():
     assert all(job.__name__.replace("_", "-") in text for job in cli.JOBS)
 
 
+def test_no_two_jobs_share_a_name():
+    assert len({job.__name__ for job in cli.JOBS}) == len(cli.JOBS)
+
+
 def test_options_follow_the_parameters_of_the_job():
     options = parse("find-lookalikes --data d --output o --run-day 1 --first-day 2 --last-day 3 --seeds a b")
     assert options.seeds == ["a", "b"]
@@ -33,3 +38,10 @@ def test_a_job_publishes_its_table_and_writes_its_result(spark, data_root, tmp_p
     cli.run(spark, parse(f"publish-vertex-index {folders} --run-day 20211116"))
     published = spark.read.parquet(str(tmp_path / "tables" / "identity_vertex_index" / "dt=2021-11-16"))
     assert published.count() == spark.read.parquet(str(tmp_path / "result")).count() > 0
+
+
+def test_a_streaming_job_takes_its_folder_and_pace_as_options(spark, table, tmp_path):
+    table([(1, "7", None, "20211101")], ORDER_SCHEMA).write.parquet(str(tmp_path / "inbox"))
+    folders = f"--data {tmp_path} --output {tmp_path} --result {tmp_path / 'result'}"
+    cli.run(spark, parse(f"maintain-daily-payers {folders} --input-path {tmp_path / 'inbox'} --files-per-batch 5"))
+    assert spark.read.parquet(str(tmp_path / "result")).collect() == [("20211101", "7", 1, 0)]

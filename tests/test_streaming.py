@@ -1,6 +1,8 @@
 """Streamed tables end up the same whatever arrives late, twice, or around a stop. All rows are made up."""
 
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from crowdlens.sources.merged import MergedTable
 from crowdlens.streaming import clicks, links, payers
+from crowdlens.streaming.arrivals import Arrivals
 from tests.support import assert_rows
 
 MONDAY, TUESDAY = datetime(2021, 11, 1, 23, 59), datetime(2021, 11, 2, 0, 1)
@@ -22,10 +25,10 @@ PAYERS = [("20211101", "7", 1, 0), ("20211102", "7", 2, 1), ("20211102", "07", 1
 
 @pytest.fixture
 def deliver(table, tmp_path):
-    def write(files, schema):
+    def write(files, schema, **pace):
         for rows in files:
             table(rows, schema).coalesce(1).write.parquet(str(tmp_path / "inbox"), mode="append")
-        return str(tmp_path / "inbox")
+        return Arrivals(str(tmp_path / "inbox"), **pace)
 
     return write
 
@@ -33,10 +36,24 @@ def deliver(table, tmp_path):
 def test_an_order_that_is_redelivered_after_a_restart_counts_once(workspace_of, deliver):
     workspace = workspace_of()
     for files in (ORDERS[:2], ORDERS[2:], []):
-        result = payers.maintain_daily_payers(workspace, deliver(files, payers.ORDER_SCHEMA), files_per_batch=1)
+        result = payers.maintain_daily_payers(workspace, deliver(files, payers.ORDER_SCHEMA, files_per_batch=1))
     assert_rows(result, PAYERS)
 
 
+def test_a_polling_job_merges_what_arrives_while_it_runs(spark, workspace_of, deliver):
+    inbox = deliver(ORDERS[:1], payers.ORDER_SCHEMA, poll_seconds=1)
+    with ThreadPoolExecutor() as threads:
+        job = threads.submit(payers.maintain_daily_payers, workspace_of(), inbox)
+        while not (job.done() or spark.streams.active):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            stream.processAllAvailable()
+            deliver(ORDERS[1:], payers.ORDER_SCHEMA)
+            stream.processAllAvailable()
+            stream.stop()
+        assert_rows(job.result(), PAYERS)
+
+
 @pytest.mark.parametrize("failing_table", ["order_ledger", "daily_payer"])
 def test_a_stop_in_the_middle_of_a_batch_is_made_good(workspace_of, deliver, monkeypatch, failing_table):
     workspace, overwrite = workspace_of(), MergedTable.overwrite
@@ -57,11 +74,12 @@ def test_a_stop_in_the_middle_of_a_batch_is_made_good(workspace_of, deliver, mon
 
 @pytest.mark.parametrize("direction", [1, -1], ids=["in order", "reversed"])
 def test_a_late_snapshot_never_overwrites_a_newer_count(workspace_of, deliver, direction):
-    older = [("1", "hdid", "p", 9, "2021-11-01"), ("1", "hdid", "q", 9, "2021-11-01"), ("1", "nick", "n", None, "2021-11-01")]
-    newer = [("1", "hdid", "p", 3, "2021-11-02"), ("1", "hdid", "q", None, "2021-11-02"), ("", "hdid", "p", 1, "2021-11-02")]
-    inbox = deliver([older, newer][::direction], links.SNAPSHOT_SCHEMA)
+    older = [("1", "hdid", "p", 9), ("1", "hdid", "q", 9), ("1", "nick", "n", None)]
+    newer = [("1", "hdid", "p", 3), ("1", "hdid", "q", None), ("", "hdid", "p", 1)]
+    snapshots = [[(*link, "2021-11-01") for link in older], [(*link, "2021-11-02") for link in newer]]
+    inbox = deliver(snapshots[::direction], links.SNAPSHOT_SCHEMA, files_per_batch=1)
     assert_rows(
-        links.maintain_known_links(workspace_of(), inbox, files_per_batch=1),
+        links.maintain_known_links(workspace_of(), inbox),
         [
             ("1", "hdid", "p", "2021-11-01", "2021-11-02", 3),
             ("1", "hdid", "q", "2021-11-01", "2021-11-02", None),
@@ -74,6 +92,6 @@ def test_a_late_click_updates_its_own_day(workspace_of, deliver):
     on_time = [("d", "p", 2.0, MONDAY, "2021-11-01"), (None, "p", 2.0, MONDAY, "2021-11-01")]
     late = [("d", "p", 1.0, MONDAY, "2021-11-04"), ("d", "p", math.nan, None, "2021-11-04")]
     assert_rows(
-        clicks.maintain_click_days(workspace_of(), deliver([on_time, late], clicks.CLICK_SCHEMA), files_per_batch=1),
+        clicks.maintain_click_days(workspace_of(), deliver([on_time, late], clicks.CLICK_SCHEMA, files_per_batch=1)),
         [("d", "p", "2021-11-01", 2.0, "2021-11-04"), ("d", "p", "2021-11-04", None, "2021-11-04")],
     )
