@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -28,6 +29,12 @@ _ENCODING_FILE = "encoding.json"
 # Vectors take many times the space of their compressed columns, so tasks are sized by rows, not by files.
 _EXAMPLES_PER_TASK = 250_000
 
+log = logging.getLogger(__name__)
+
+
+class TooFewRows(ValueError):
+    """There is nothing to learn from."""
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -82,6 +89,11 @@ class Recipe:
         scores = learner.transform(examples).select(self.label, *self.passthrough, "weight", _probability())
         return Classifier(encoding, PipelineModel([*preparation, learner])), scores
 
+    def undecided(self, rows: DataFrame) -> tuple[Classifier, DataFrame]:
+        """Stand in for ``fit`` where ``rows`` are too few, with a classifier that rates everything at 0.5."""
+        classifier = Classifier(self.features.fit(rows), PipelineModel([]))
+        return classifier, classifier.score(rows, [self.label, *self.passthrough, F.lit(1).alias("weight")])
+
     def _store(self, rows: DataFrame) -> ScratchTable:
         """Store the needed columns, evenly spread and in an order that the source's does not affect."""
         columns = [self.label, *self.passthrough, *self.features.columns]
@@ -89,7 +101,7 @@ class Recipe:
         shuffled = rows.select(columns).withColumn("order", F.xxhash64("*")).hint("rebalance", "order")
         stored = ScratchTable(shuffled.sortWithinPartitions("order").drop("order"), size=F.count("*"))
         if stored.measures["size"] < 2:
-            raise ValueError(f"Cannot learn {self.label} from {stored.measures['size']} usable rows")
+            raise TooFewRows(f"Cannot learn {self.label} from {stored.measures['size']} usable rows")
         return stored
 
     def _weighted(self, training: ScratchTable) -> DataFrame:
@@ -115,7 +127,8 @@ class Recipe:
         if self.passthrough:
             stages.append(VectorAssembler(inputCols=[inputs, *self.passthrough], outputCol="inputs"))
             inputs = "inputs"
-        examples = checkpoint(PipelineModel(stages).transform(vectors).select(*kept, inputs))
+        # Without metadata the trees split indicators as numbers, which works for any number of examples.
+        examples = checkpoint(PipelineModel(stages).transform(vectors).select(*kept, inputs).withMetadata(inputs, {}))
         vectors.unpersist()
         return stages, examples
 
@@ -130,23 +143,19 @@ class Classifier:
     def score(self, rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
         """Return the ``keep`` columns of every row with its ``prediction`` and ``probability`` of 1."""
         scored = self.model.transform(self.encoding.with_vector(rows, "features"))
-        return scored.withColumn("probability", _probability()).select(*keep, prediction(), "probability")
+        if self.model.stages:
+            probability = _probability()
+        else:
+            log.warning("Scoring with a classifier that had nothing to learn from")
+            probability = F.lit(DECISION_THRESHOLD)
+        return scored.withColumn("probability", probability).select(*keep, prediction(), "probability")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Rank the trees' inputs by their share of the impurity reduction.
 
         The entries of one category or list are added up; principal components stand for themselves.
         """
-        *preparation, trees = self.model.stages
-        inputs = [column for column, _ in self.encoding.entries]
-        for stage in preparation:
-            if isinstance(stage, PCAModel):
-                inputs = [f"component_{number:02}" for number in range(1, stage.getK() + 1)]
-            else:
-                inputs += stage.getInputCols()[1:]
-        shares: dict[str, float] = defaultdict(float)
-        for name, share in zip(inputs, trees.featureImportances.toArray().tolist(), strict=True):
-            shares[name] += share
+        shares = self._shares() if self.model.stages else dict.fromkeys(self.encoding.features.columns, 0.0)
         ranked = sorted(shares, key=lambda name: (-shares[name], name))
         records = [(name, shares[name], place) for place, name in enumerate(ranked, start=1)]
         return small_table(spark, records, "feature string, importance double, place int")
@@ -164,6 +173,19 @@ class Classifier:
         encoding = Encoding.from_json(files.read_text(spark, f"{path}/{_ENCODING_FILE}"))
         return cls(encoding, PipelineModel.load(path))
 
+    def _shares(self) -> dict[str, float]:
+        *preparation, trees = self.model.stages
+        inputs = [column for column, _ in self.encoding.entries]
+        for stage in preparation:
+            if isinstance(stage, PCAModel):
+                inputs = [f"component_{number:02}" for number in range(1, stage.getK() + 1)]
+            else:
+                inputs += stage.getInputCols()[1:]
+        shares: dict[str, float] = defaultdict(float)
+        for name, share in zip(inputs, trees.featureImportances.toArray().tolist(), strict=True):
+            shares[name] += share
+        return shares
+
 
 def prediction() -> Column:
     """The ``prediction`` that goes with a ``probability`` column: 1.0 above one half, else 0.0."""

@@ -45,7 +45,8 @@ class ImplicitFactorization:
             F.sum("pair_cnt"), F.max("pair_cnt"), F.max("entity_index")
         ).first()
         if not ends:
-            raise ValueError("Cannot learn factors without any feedback")
+            nobody = users.withColumn("factors", F.lit(None).cast("array<float>"))
+            return Factors(nobody, nobody, self.rank)
         pairs = _with_values(_with_values(feedback, "user", users, "entity_index"), "item", items, "entity_index")
         if hottest <= self.hot_pairs and last_index < 2**31:
             solved = self._solve_in_blocks(pairs, max(_FEWEST_BLOCKS, ends // 2 // _PAIRS_PER_BLOCK))

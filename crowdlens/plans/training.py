@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.dates import iso_day
-from crowdlens.operators.classifier import Classifier, Recipe
+from crowdlens.operators.classifier import Classifier, Recipe, TooFewRows
 from crowdlens.operators.evaluation import class_counts, classifier_quality
 from crowdlens.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -22,8 +25,15 @@ class Model:
     recipe: Recipe
 
     def fit(self, workspace: Workspace, run_day: str, rows: DataFrame) -> TrainingRun:
-        """Fit on ``rows`` and save the classifier under ``run_day``, replacing an earlier one."""
-        classifier, scores = self.recipe.fit(rows)
+        """Fit on ``rows`` and save the classifier under ``run_day``, replacing an earlier one.
+
+        A day without usable rows gets an undecided classifier and a warning, so later jobs can still run.
+        """
+        try:
+            classifier, scores = self.recipe.fit(rows)
+        except TooFewRows as shortage:
+            log.warning("%s; the %s model of %s rates everything at 0.5", shortage, self.name, run_day)
+            classifier, scores = self.recipe.undecided(rows)
         classifier.save(workspace.spark, workspace.model_path(self.name, iso_day(run_day)))
         return TrainingRun(workspace, self, iso_day(run_day), classifier, scores)
 

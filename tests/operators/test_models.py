@@ -10,6 +10,7 @@ from crowdlens.operators.embeddings import SkipGram, export_vectors, mean_vector
 from crowdlens.operators.encoding import Features
 from crowdlens.operators.factorization import ImplicitFactorization
 from crowdlens.operators.tfidf import HashedList
+from crowdlens.plans.training import Model
 from tests.support import assert_rows, pairwise_auc
 
 FEATURES = Features(("city",), ("signal", "fixed"), (HashedList("apps", "|", 3),))
@@ -62,6 +63,22 @@ def test_passthrough_columns_bypass_the_projection(spark, examples):
     assert [row.feature for row in classifier.importances(spark).orderBy("place").collect()] == ["shown", "component_01"]
 
 
+def test_trees_can_be_fitted_on_copies_of_one_row(spark):
+    rows = spark.range(50).selectExpr("'north' AS city", "0 AS label")
+    classifier, _ = Recipe("label", Features(("city",)), SMALL_TREES).fit(rows)
+    assert classifier.score(rows, []).where("probability < 0.5").count() == 50
+
+
+@pytest.mark.parametrize("usable", [0, 1])
+def test_a_day_with_nothing_to_learn_from_gets_an_undecided_model(examples, workspace_of, caplog, usable):
+    workspace, model = workspace_of(), Model("sparse", Recipe("label", FEATURES, SMALL_TREES, components=2))
+    run = model.fit(workspace, "20210501", examples.where(f"id < {usable}"))
+    assert f"from {usable} usable rows" in caplog.text
+    assert run.report_quality().count() == usable
+    assert run.report_importances().where("importance = 0").count() == len(FEATURES.columns)
+    assert_rows(model.load(workspace, "20210501").score(examples, []), [(0.0, 0.5)] * 1_000)
+
+
 def test_unusable_input_is_explained(spark, examples, tmp_path):
     with pytest.raises(ValueError, match="0 usable rows"):
         Recipe("label", FEATURES).fit(examples.where("id < 0"))
@@ -114,6 +131,11 @@ def test_factors_recommend_within_a_taste_and_agree_with_the_grid(feedback):
     assert all(int(user[1:]) % 2 == int(item[1:]) % 2 for user, _, item, _ in expected)
 
 
+def test_without_feedback_there_are_no_factors(feedback):
+    factors = ImplicitFactorization().fit(feedback.where("score > 99"))
+    assert factors.users.count() == factors.items.count() == factors.recommend(3).count() == 0
+
+
 @pytest.fixture(scope="module")
 def two_topics(table):
     """Sequences that keep to one of two vocabularies, one of them very long, and two degenerate ones."""
