@@ -9,6 +9,7 @@ are exact, as in landmark labelling (Akiba, Iwata and Yoshida, 2013).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,18 +154,20 @@ class Reach:
 def _breadth_first(starts: DataFrame, arcs: DataFrame, max_hops: int) -> DataFrame:
     """Return each ``source`` and ``ceiling`` with every ``target`` and its ``hops``, from 0 to ``max_hops``.
 
-    A search enters no vertex whose ``degree`` is above its ceiling.
+    A search enters no vertex whose ``degree`` is above its ceiling. A step leads to the next level or to one
+    of the last two, so only these are compared, and each level is stored once.
     """
-    reached = starts.selectExpr("source", "ceiling", "source AS target", "0 AS hops")
+    levels = [starts.selectExpr("source", "ceiling", "source AS target", "0 AS hops")]
     for hops in range(1, max_hops + 1):
-        frontier = reached.where(F.col("hops") == hops - 1).selectExpr("source", "ceiling", "target AS src")
-        onward = frontier.join(arcs, "src").where("degree <= ceiling AND dst != source")
-        reached = reached.union(onward.select("source", "ceiling", "dst", F.lit(hops)))
+        steps = levels[-1].withColumnRenamed("target", "src").join(arcs, "src")
+        level = steps.where("degree <= ceiling AND dst != source").selectExpr(
+            "source", "ceiling", "dst AS target", f"{hops} AS hops"
+        )
         if hops > 1:
-            reached = reached.groupBy("source", "ceiling", "target").agg(F.min("hops").alias("hops"))
-        if 1 < hops < max_hops:
-            reached = materialize(reached)
-    return reached
+            recent = reduce(DataFrame.union, levels[1:][-2:], level).groupBy("source", "ceiling", "target")
+            level = recent.agg(F.min("hops").alias("hops")).where(F.col("hops") == hops)
+        levels.append(materialize(level) if hops < max_hops else level)
+    return reduce(DataFrame.union, levels)
 
 
 def _classes(distances: DataFrame, vertex: str, hops: str) -> tuple[DataFrame, DataFrame]:

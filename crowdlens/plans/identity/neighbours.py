@@ -56,9 +56,15 @@ def publish_nickname_neighbours(workspace: Workspace, run_day: str, max_hops: in
 
 def neighbours_from_csv(workspace: Workspace, vertex_path: str, edge_path: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """List each account's nearby accounts in a graph from CSV files, ignoring edges to unknown vertices."""
-    vertices = read_csv(workspace.spark, vertex_path, VERTEX_SCHEMA).groupBy(F.col("vertices").alias("vertex"))
-    vertices = materialize(vertices.agg(F.bool_or(F.col("types") == ACCOUNT).alias("is_account")))
+    listed = read_csv(workspace.spark, vertex_path, VERTEX_SCHEMA)
     edges = read_csv(workspace.spark, edge_path, EDGE_SCHEMA)
+    mentions = listed.selectExpr("vertices AS vertex", f"types <=> '{ACCOUNT}' AS is_account", "0 AS edge_cnt").union(
+        edges.selectExpr("explode(array(src, dst))", "null", "1")
+    )
+    counted = mentions.groupBy("vertex").agg(F.bool_or("is_account").alias("is_account"), F.sum("edge_cnt"))
+    # A vertex that is no account matters only if a path can pass through it.
+    useful = counted.toDF(*mentions.columns).dropna().where("is_account OR edge_cnt > 1")
+    vertices = materialize(useful.drop("edge_cnt"))
     for end in ("src", "dst"):
         edges = lookup(edges, vertices.select(F.col("vertex").alias(end)), end, "left_semi")
     accounts = vertices.where("is_account").select("vertex")
@@ -68,10 +74,13 @@ def neighbours_from_csv(workspace: Workspace, vertex_path: str, edge_path: str,
 
 def indirect_phones(workspace: Workspace, run_day: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """List the phones, other than its own, that an account reaches over all links but devices."""
-    edges = named_edges(links_on(workspace, run_day, [*VERIFIED_TYPES, "nick"]))
-    phones = edges.where(F.col("link_type") == "mobile").select("src").distinct()
-    lists = Reach.search(edges, edges.select("dst").distinct(), phones, max_hops).lists(INDIRECT)
-    return lists.select(
+    links = links_on(workspace, run_day, [*VERIFIED_TYPES, "nick"])
+    shared = _shared_edges(links)
+    accounts = shared.select("dst").distinct()
+    phones = named_edges(links.where(F.col("link_type") == "mobile")).drop("link_type")
+    phones = materialize(lookup(phones, accounts, "dst", "left_semi"))
+    search = Reach.search(shared.unionByName(phones), accounts, phones.select("src").distinct(), max_hops)
+    return search.lists(INDIRECT).select(
         _value("source").alias("uid"),
         F.transform("targets", _value).alias("phones"),
         F.size("targets").cast("bigint").alias("phone_cnt"),
