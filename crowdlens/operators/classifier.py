@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,17 +17,13 @@ from pyspark.sql import functions as F
 from crowdlens.operators.encoding import Encoding, Features
 from crowdlens.operators.evaluation import DECISION_THRESHOLD
 from crowdlens.operators.sampling import DEFAULT_SEED
-from crowdlens.session import core_count
 from crowdlens.sources import files
-from crowdlens.sources.scratch import ScratchTable, checkpoint, new_path
+from crowdlens.sources.scratch import checkpoint, new_path
 from crowdlens.sources.tables import require_columns, small_table
 
 # Written after the MLlib stages, so it also marks a saved model as complete.
 _ENCODING_FILE = "encoding.json"
 
-# Vectors take many times the space of their compressed columns, so tasks are sized by rows, not by files.
-_EXAMPLES_PER_TASK = 250_000
-
 log = logging.getLogger(__name__)
 
 
@@ -81,9 +76,8 @@ class Recipe:
         number of rows that each stands for.
         """
         training = self._store(rows)
-        encoding = self.features.fit(training.rows)
+        encoding = self.features.fit(training)
         preparation, examples = self._prepare(self._weighted(training), encoding)
-        training.discard()
         columns = {"labelCol": self.label, "weightCol": "weight", "featuresCol": examples.columns[-1]}
         learner = _without_summary(rows.sparkSession, self.learner.estimator().setParams(**columns).fit(examples))
         scores = learner.transform(examples).select(self.label, *self.passthrough, "weight", _probability())
@@ -94,24 +88,21 @@ class Recipe:
         classifier = Classifier(self.features.fit(rows), PipelineModel([]))
         return classifier, classifier.score(rows, [self.label, *self.passthrough, F.lit(1).alias("weight")])
 
-    def _store(self, rows: DataFrame) -> ScratchTable:
+    def _store(self, rows: DataFrame) -> DataFrame:
         """Store the needed columns, evenly spread and in an order that the source's does not affect."""
         columns = [self.label, *self.passthrough, *self.features.columns]
         require_columns(rows, columns)
         shuffled = rows.select(columns).withColumn("order", F.xxhash64("*")).hint("rebalance", "order")
-        stored = ScratchTable(shuffled.sortWithinPartitions("order").drop("order"), size=F.count("*"))
-        if stored.measures["size"] < 2:
-            raise TooFewRows(f"Cannot learn {self.label} from {stored.measures['size']} usable rows")
+        stored = checkpoint(shuffled.sortWithinPartitions("order").drop("order"))
+        if (found := len(stored.select(self.label).take(2))) < 2:
+            raise TooFewRows(f"Cannot learn {self.label} from {found} usable rows")
         return stored
 
-    def _weighted(self, training: ScratchTable) -> DataFrame:
+    def _weighted(self, rows: DataFrame) -> DataFrame:
         """Rows of categories alone repeat a lot, so the learner sees each once, weighted by its count."""
-        rows, tasks = training.rows, math.ceil(training.measures["size"] / _EXAMPLES_PER_TASK)
-        if not (self.features.numerics or self.features.lists or self.components):
-            return rows.groupBy(rows.columns).agg(F.count("*").alias("weight")).sortWithinPartitions(rows.columns)
-        if tasks > core_count(rows.sparkSession):
-            rows = rows.repartition(tasks)
-        return rows.withColumn("weight", F.lit(1))
+        if self.features.numerics or self.features.lists or self.components:
+            return rows.withColumn("weight", F.lit(1))
+        return rows.groupBy(rows.columns).agg(F.count("*").alias("weight")).sortWithinPartitions(rows.columns)
 
     def _prepare(self, rows: DataFrame, encoding: Encoding) -> tuple[list[Transformer], DataFrame]:
         """Fit the stages before the learner; return them and their output, with its vector last.
@@ -123,7 +114,9 @@ class Recipe:
         vectors = encoding.with_vector(rows, inputs).select(*kept, inputs)
         if self.components:
             pca = PCA(k=min(self.components, len(encoding.entries)), inputCol=inputs, outputCol="components")
-            stages, inputs = [pca.fit(vectors.persist())], "components"
+            # PCA starts by asking for one row, which would leave a single task filling the cache.
+            vectors.persist().count()
+            stages, inputs = [pca.fit(vectors)], "components"
         if self.passthrough:
             stages.append(VectorAssembler(inputCols=[inputs, *self.passthrough], outputCol="inputs"))
             inputs = "inputs"

@@ -21,11 +21,9 @@ from crowdlens.operators.joins import TILE, cut_into_tiles, lookup
 from crowdlens.operators.ordering import number_rows
 from crowdlens.operators.sampling import DEFAULT_SEED
 from crowdlens.operators.similarity import BLOCK_ROWS, top_products
+from crowdlens.session import task_count
 from crowdlens.sources.scratch import ScratchTable, checkpoint, materialize
 
-_FEWEST_BLOCKS = 2
-_PAIRS_PER_BLOCK = 1_000_000
-
 
 @dataclass(frozen=True)
 class ImplicitFactorization:
@@ -49,7 +47,8 @@ class ImplicitFactorization:
             return Factors(nobody, nobody, self.rank)
         pairs = _with_values(_with_values(feedback, "user", users, "entity_index"), "item", items, "entity_index")
         if hottest <= self.hot_pairs and last_index < 2**31:
-            solved = self._solve_in_blocks(pairs, max(_FEWEST_BLOCKS, ends // 2 // _PAIRS_PER_BLOCK))
+            blocks = task_count(feedback.sparkSession, ends // 2, fewest_per_task=8_000, most_per_task=1_000_000)
+            solved = self._solve_in_blocks(pairs, blocks)
         else:
             solved = self._solve_by_sums(materialize(pairs), users)
         sides = (

@@ -51,7 +51,8 @@ class Neighbourhoods:
         self.vertices = self._vertices.rows.selectExpr("dst AS vertex", "node_weight")
         self.weight: int = self._vertices.measures["weight"] or 0
         self._broadcasts = self._vertices.measures["size"] <= layout.broadcast_vertices
-        self._tasks = task_count(edges.sparkSession, self._arcs.measures["size"], 10_000, 2_000_000)
+        arc_count = self._arcs.measures["size"]
+        self._tasks = task_count(edges.sparkSession, arc_count, fewest_per_task=10_000, most_per_task=2_000_000)
         self._parts = self._lay_out(own_state)
 
     def __enter__(self) -> Neighbourhoods:

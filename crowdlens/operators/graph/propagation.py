@@ -60,7 +60,7 @@ def _voting(iterations: int) -> range:
 
 
 def _labels_in_tasks(edges: DataFrame, edge_count: int, voting: range) -> DataFrame:
-    tasks = task_count(edges.sparkSession, edge_count, 5_000, 500_000)
+    tasks = task_count(edges.sparkSession, edge_count, fewest_per_task=5_000, most_per_task=500_000)
     packed = edges.select("src", "dst", "weight", F.pmod(F.xxhash64("root"), tasks).cast("int").alias("task"))
     names = [f"label_{iteration}" for iteration in voting]
     schema = ", ".join(f"{name} bigint" for name in ["vertex", *names])

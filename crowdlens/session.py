@@ -17,8 +17,9 @@ STARTUP_SETTINGS = {
 
 # Settings that can be added to a running session. They change plans, never results.
 PLANNER_SETTINGS = {
-    # The JVM does not compile methods over 8,000 bytes. Whole-stage code for the wide feature tables
-    # exceeds that and then runs several times slower than the smaller pieces that Spark falls back to.
+    # Whole-stage code for the wide feature tables has methods that the JVM compiles late or, beyond 8,000
+    # bytes, never. It then runs several times slower than the smaller pieces that Spark falls back to.
+    "spark.sql.codegen.maxFields": "40",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crowdlens-"))
+    context.setCheckpointDir(_own_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 
@@ -37,11 +37,7 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
-        folder = f"{shared.rstrip('/')}/crowdlens-{uuid4().hex}"
-        file_system, location = files.locate(spark, folder)
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-        _application_folders[key] = folder
+        _application_folders[key] = _own_folder(spark, shared)
     return f"{_application_folders[key]}/{purpose}-{uuid4().hex}"
 
 
@@ -76,3 +72,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent`` that lasts until the application ends."""
+    folder = f"{parent.rstrip('/')}/crowdlens-{uuid4().hex}"
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
