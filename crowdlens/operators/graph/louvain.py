@@ -8,6 +8,7 @@ ever, odd sweeps allow moves to smaller community names only, and even sweeps to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -21,6 +22,7 @@ from crowdlens.operators.joins import lookup, with_group_totals
 from crowdlens.sources.scratch import ScratchTable, materialize
 
 MIN_MODULARITY_GAIN = 0.001
+WORTHWHILE_GROWTH = 0.02
 
 
 @dataclass(frozen=True)
@@ -28,11 +30,13 @@ class Progress:
     """When a level's sweeps stop.
 
     Moves are counted per pair of sweeps. A pair is slow unless it has more than ``min_progress`` fewer
-    moves than the one before. Sweeps stop without moves, or with more than ``slow_pairs`` slow pairs.
+    moves than the one before. Sweeps stop without moves, or with more than ``slow_pairs`` slow pairs,
+    unless the last pair raised the modularity by more than the share ``worthwhile_growth``.
     """
 
     min_progress: int = 2_000
     slow_pairs: int = 1
+    worthwhile_growth: float = math.inf
 
 
 @dataclass(frozen=True)
@@ -51,34 +55,48 @@ class Level:
 
 
 def local_moves(
-    edges: DataFrame, progress: Progress = Progress(), loops_hold: bool = True, layout: Layout = Layout()
+    edges: DataFrame,
+    progress: Progress = Progress(),
+    loops_hold: bool = True,
+    seed: int | None = None,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Sweep until ``progress`` ends; return each ``vertex`` with its ``community`` and ``node_weight``.
 
     With ``loops_hold`` a vertex's loop counts towards its present community, and so holds it there.
+    Communities are named after the vertex that they start with, or with a ``seed`` after a hash of it.
     """
+    name = F.col("vertex") if seed is None else F.xxhash64(F.lit(seed), "vertex")
     with Neighbourhoods(edges, layout, own_state=True) as graph:
-        states, stored = graph.vertices.selectExpr("vertex", "vertex AS community", "node_weight"), None
-        slow_pairs = earlier_moves = 0
+        states, stored = graph.vertices.withColumn("community", name), None
+        slow_pairs = earlier_moves = earlier_modularity = 0
         while True:
             moves = 0
             for downward in (True, False):
                 previous, stored = stored, _sweep(graph, states, loops_hold, downward)
                 if previous:
                     previous.discard()
-                states, moves = stored.rows.drop("moved"), moves + stored.measures["moves"]
+                states = stored.rows.select("vertex", "community", "node_weight")
+                moves += stored.measures["moves"]
+            modularity = stored.measures["modularity"] or 0
+            is_growing = modularity - earlier_modularity > progress.worthwhile_growth * abs(modularity)
             slow_pairs += moves >= earlier_moves - progress.min_progress
-            if moves == 0 or slow_pairs > progress.slow_pairs:
+            if moves == 0 or (slow_pairs > progress.slow_pairs and not is_growing):
                 return states
-            earlier_moves = moves
+            earlier_moves, earlier_modularity = moves, modularity
 
 
-def find_levels(edges: DataFrame, progress: Progress = Progress()) -> Iterator[Level]:
-    """Yield levels for as long as each raises the modularity by more than ``MIN_MODULARITY_GAIN``."""
-    members, best = None, float("-inf")
+def find_levels(
+    edges: DataFrame, progress: Progress = Progress(worthwhile_growth=WORTHWHILE_GROWTH)
+) -> Iterator[Level]:
+    """Yield levels for as long as each raises the modularity by more than ``MIN_MODULARITY_GAIN``.
+
+    A loop moves along with its vertex, so the true gain in modularity leaves it out. Names are hashed, as
+    along a chain of ascending ids every tie would go the same way, and all would just move up by one.
+    """
+    members, best = None, -math.inf
     for number in count():
-        # A loop moves along with its vertex, so the true gain in modularity leaves it out.
-        moved = local_moves(edges, progress, loops_hold=False)
+        moved = local_moves(edges, progress, loops_hold=False, seed=number)
         totals = F.min("vertex").alias("name"), F.sum("node_weight").alias("community_weight")
         vertices = ScratchTable(
             with_group_totals(moved, "community", *totals).selectExpr(
@@ -109,27 +127,40 @@ def _regroup(members: DataFrame | None, vertices: DataFrame) -> DataFrame:
 
 
 def _sweep(graph: Neighbourhoods, states: DataFrame, loops_hold: bool, downward: bool) -> ScratchTable:
-    """Move each vertex to its best-rated community, if that lies in the allowed direction."""
+    """Move each vertex to its best-rated community, if that lies in the allowed direction.
+
+    The table measures the ``moves``, and the ``modularity`` as it was before them.
+    """
     placed = with_group_totals(states, "community", F.sum("node_weight").alias("total")).drop("node_weight")
     choices = graph.poll(placed, lambda offers: _best_community(offers, graph.weight, loops_hold))
     moved = f"coalesce(best {'<' if downward else '>'} home, false)"
-    after = choices.selectExpr("vertex", f"if({moved}, best, home) AS community", "node_weight", f"{moved} AS moved")
-    return ScratchTable(after, moves=F.count_if("moved"))
+    share = f"(inside - node_weight * (home_total / {graph.weight or 1})) / {graph.weight or 1}"
+    after = choices.selectExpr(
+        "vertex", f"if({moved}, best, home) AS community", "node_weight", f"{moved} AS moved", f"{share} AS share"
+    )
+    return ScratchTable(after, moves=F.count_if("moved"), modularity=F.sum("share"))
 
 
 def _best_community(offers: DataFrame, graph_weight: int, loops_hold: bool) -> DataFrame:
-    """Return each vertex's present community as ``home``, and its ``best`` if any rates above zero."""
+    """Return each vertex's ``best`` community, if any rates above zero, and how it sits in its ``home``."""
     pull = "weight" if loops_hold else "if(src = dst, 0, weight)"
     exact = "bigint" if graph_weight**2 < 2**63 else "decimal(19, 0)"
-    rating = f"cast(weight AS {exact}) * {graph_weight} - cast(node_weight AS {exact}) * others"
+    rating = f"cast(pull AS {exact}) * {graph_weight} - cast(node_weight AS {exact}) * others"
     return (
         offers.groupBy("dst", "node_weight", "community")
-        .agg(F.expr(f"sum({pull}) AS weight"), F.expr("max(total) AS total"), F.expr("max(src = dst) AS is_own"))
+        .agg(
+            F.expr(f"sum({pull}) AS pull"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("max(total) AS total"),
+            F.expr("max(src = dst) AS is_own"),
+        )
         .selectExpr("*", "if(is_own, total - node_weight, total) AS others")
         .selectExpr("*", f"if(is_own AND others = 0, 0, {rating}) AS rating")
         .groupBy(F.col("dst").alias("vertex"), "node_weight")
         .agg(
-            F.expr("max(if(is_own, community, null)) AS home"),
             F.expr("max(if(rating > 0, struct(rating, community), null)).community AS best"),
+            F.expr("max(if(is_own, community, null)) AS home"),
+            F.expr("max(if(is_own, weight, null)) AS inside"),
+            F.expr("max(if(is_own, total, null)) AS home_total"),
         )
     )

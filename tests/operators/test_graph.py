@@ -172,6 +172,11 @@ def test_levels_are_nested_and_as_good_as_moving_one_vertex_at_a_time(graph):
     assert levels[-1][0] >= 0.95 * sequential_louvain_modularity(weights)
 
 
+def test_a_chain_of_ascending_ids_shrinks_like_any_other_graph(graph):
+    first = next(find_levels(graph([(n, n + 1, 1) for n in range(3_000)])))
+    assert first.members.select("community").distinct().count() < 1_500
+
+
 @pytest.mark.parametrize("edges", [[], [(1, 2, 0)]], ids=["no edges", "no weight"])
 def test_degenerate_graphs(graph, edges):
     vertices = len(adjacency(edges))
