@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ SIDES = ("device", "push")
 
 _OWN_NAMES = {"user": "hdid", "item": "doc_id"}
 
+# Written last, so a stopped rerun never leaves factors that look complete beside another run's indexes.
+_SETTINGS_FILE = "_settings.json"
+
 
 def daily_feedback(workspace: Workspace, day: str) -> DataFrame:
     """Return the largest finite ``score`` of each device (``user``) and push (``item``) on a day."""
@@ -30,11 +36,11 @@ def daily_feedback(workspace: Workspace, day: str) -> DataFrame:
 def fit_factors(workspace: Workspace, run_day: str) -> Factors:
     """Fit the day's factors, and save them and both id indexes under the run day."""
     day = iso_day(run_day)
-    fitted = SETTINGS.fit(materialize(daily_feedback(workspace, day)))
+    fitted, path = SETTINGS.fit(materialize(daily_feedback(workspace, day))), workspace.model_path(MODEL, day)
+    _by_side(fitted).select("side", "entity_index", "factors").write.parquet(path, mode="overwrite")
     for side, entities in zip(SIDES, (fitted.users, fitted.items), strict=True):
         workspace.table(f"factor_{side}_index").replace(entities.drop("factors"), day)
-    model = _by_side(fitted).select("side", "entity_index", "factors")
-    model.write.parquet(workspace.model_path(MODEL, day), mode="overwrite")
+    files.write_text(workspace.spark, f"{path}/{_SETTINGS_FILE}", json.dumps(asdict(SETTINGS)))
     return fitted
 
 
@@ -42,15 +48,16 @@ def load_factors(workspace: Workspace, run_day: str) -> Factors:
     """Load the factors that were saved for a day; stop if the model or an index is missing."""
     day = iso_day(run_day)
     path = workspace.model_path(MODEL, day)
-    if not files.exists(workspace.spark, f"{path}/_SUCCESS"):
+    if not files.exists(workspace.spark, f"{path}/{_SETTINGS_FILE}"):
         raise FileNotFoundError(f"No factor model at {path}; run the factor training for that day first")
+    settings = json.loads(files.read_text(workspace.spark, f"{path}/{_SETTINGS_FILE}"))
     model = workspace.spark.read.parquet(path)
 
     def entities(side: str) -> DataFrame:
         index = workspace.table(f"factor_{side}_index").partition(day)
         return index.join(model.where(F.col("side") == side), "entity_index").drop("dt", "side")
 
-    return Factors(*map(entities, SIDES), SETTINGS.rank)
+    return Factors(*map(entities, SIDES), settings["rank"])
 
 
 def train_factors(workspace: Workspace, run_day: str) -> DataFrame:
