@@ -39,7 +39,11 @@ def test_auc_is_exact_across_slices_and_ties(table, as_if_large):
     scores = np.where(random.random(3_000) < 1 / 3, 0.0, np.round(random.normal(labels * 0.5), 2))
     rows = [("a", *pair) for pair in zip(labels.tolist(), scores.tolist())]
     rows += [("b", 1, 0.3), ("c", 1, -0.0), ("c", 0, 0.0)]
-    expected = [("a", labels.sum(), 3_000 - labels.sum(), pairwise_auc(labels, scores)), ("b", 1, 0, None), ("c", 1, 1, 0.5)]
+    expected = [
+        ("a", labels.sum(), 3_000 - labels.sum(), pairwise_auc(labels, scores)),
+        ("b", 1, 0, None),
+        ("c", 1, 1, 0.5),
+    ]
     assert_rows(evaluation.roc_auc(table(rows, SCORED), "label", "score", ["day"]), expected)
 
 

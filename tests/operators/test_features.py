@@ -80,7 +80,10 @@ def test_hashed_weights_ignore_case_and_order(table):
 
 @pytest.mark.parametrize(
     ("drop_rarest", "expected"),
-    [(False, [[1, 0, 0, 1], [0, 0, 1, 2], [0, 0, 0, 3], [0, 0, 0, 4]]), (True, [[1, 0, 1], [0, 0, 2], [0, 0, 3], [0, 0, 4]])],
+    [
+        (False, [[1, 0, 0, 1], [0, 0, 1, 2], [0, 0, 0, 3], [0, 0, 0, 4]]),
+        (True, [[1, 0, 1], [0, 0, 2], [0, 0, 3], [0, 0, 4]]),
+    ],
 )
 def test_vectors_hold_one_hot_blocks_and_numerics(table, drop_rarest, expected):
     schema = "city string, never string, n bigint"

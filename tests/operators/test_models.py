@@ -60,7 +60,8 @@ def test_passthrough_columns_bypass_the_projection(spark, examples):
     recipe = Recipe("label", Features(numerics=("signal", "fixed")), SMALL_TREES, 1, passthrough=("shown",))
     classifier, _ = recipe.fit(rows)
     assert classifier.score(rows, ["label"]).where("prediction != label").count() == 0
-    assert [row.feature for row in classifier.importances(spark).orderBy("place").collect()] == ["shown", "component_01"]
+    ranked = classifier.importances(spark).orderBy("place").collect()
+    assert [row.feature for row in ranked] == ["shown", "component_01"]
 
 
 def test_trees_can_be_fitted_on_copies_of_one_row(spark):

@@ -45,7 +45,8 @@ def test_draws_for_different_purposes_are_independent(rows):
 
 @pytest.mark.parametrize(("per_positive", "rate"), [(3, 900 / 8_700), (200, 1.0), (0, 0.0)])
 def test_thinning_keeps_all_positives(rows, per_positive, rate):
-    kept = Counter(row.label for row in sampling.thin_negatives(sampling.key_each_row(rows), "label", per_positive).collect())
+    sample = sampling.thin_negatives(sampling.key_each_row(rows), "label", per_positive)
+    kept = Counter(row.label for row in sample.collect())
     assert kept[1] == 300
     assert is_plausible_draw(kept[0], 8_700, rate)
 

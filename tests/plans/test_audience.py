@@ -7,7 +7,15 @@ import pytest
 from crowdlens.plans.audience import creatives, preferences
 from crowdlens.plans.audience.queries import PERIOD, PROVEN_CREATIVES
 from crowdlens.sources.workspace import Workspace
-from tests.support import assert_rows, checked_scores, is_plausible_draw, pairwise_auc, records, reported_auc, source_frame
+from tests.support import (
+    assert_rows,
+    checked_scores,
+    is_plausible_draw,
+    pairwise_auc,
+    records,
+    reported_auc,
+    source_frame,
+)
 
 DAY = "20210622"
 
@@ -21,7 +29,8 @@ def test_the_talk_model_ranks_its_test_rows(generated):
     scores = checked_scores(preferences.train_talk_model(workspace, DAY))
     test = scores[scores.split == "test"]
     assert len(scores) == len(tagged(workspace)) and is_plausible_draw(len(test), len(scores), 0.3)
-    assert 0.65 < reported_auc(workspace, "talk_preference")["test"] == pytest.approx(pairwise_auc(test.label, test.probability))
+    reported = reported_auc(workspace, "talk_preference")
+    assert 0.65 < reported["test"] == pytest.approx(pairwise_auc(test.label, test.probability))
     assert workspace.reports("talk_preference_importances").read().orderBy("place").first().feature == "bd_talk"
 
 
@@ -40,7 +49,8 @@ def test_the_singing_model_reaches_the_least_log_loss(generated):
 
     workspace = generated()
     viewers = tagged(workspace, "sing_dr > 0")
-    design, labels = pd.get_dummies(viewers[list(preferences.TAGS)]).to_numpy(float), (viewers.sing_dr > 300).to_numpy(float)
+    design = pd.get_dummies(viewers[list(preferences.TAGS)]).to_numpy(float)
+    labels = (viewers.sing_dr > 300).to_numpy(float)
     margins = np.zeros(len(labels))
     for _ in range(20):
         best = 1 / (1 + np.exp(-margins))

@@ -7,7 +7,15 @@ import pytest
 
 from crowdlens.plans.devices import activity, churn, reactivation
 from crowdlens.sources.workspace import Workspace
-from tests.support import assert_rows, checked_scores, is_plausible_draw, pairwise_auc, records, reported_auc, source_frame
+from tests.support import (
+    assert_rows,
+    checked_scores,
+    is_plausible_draw,
+    pairwise_auc,
+    records,
+    reported_auc,
+    source_frame,
+)
 
 CHURN_DAY = "20210529"
 REACTIVATION_DAY = "20210603"
@@ -35,13 +43,15 @@ def test_the_churn_model_ranks_the_snapshot_of_a_month_later(churn_run):
     expected = usable_snapshots(workspace, "dt = '2021-06-28' AND churn_label IN (0, 1)")
     assert_rows(published.select("hdid", "label", "dt"), records(expected, "hdid", "churn_label", "dt"))
     scores = checked_scores(published)
-    assert 0.6 < reported_auc(workspace, "churn")["holdout"] == pytest.approx(pairwise_auc(scores.label, scores.probability))
+    reported = reported_auc(workspace, "churn")
+    assert 0.6 < reported["holdout"] == pytest.approx(pairwise_auc(scores.label, scores.probability))
     assert workspace.reports("churn_importances").read().count() == 50
 
 
 def test_churn_scoring_uses_the_model_of_46_days_earlier(churn_run):
     workspace, _ = churn_run
-    scores, snapshots = checked_scores(churn.score_churn(workspace, SCORING_DAY)), usable_snapshots(workspace, "dt = '2021-07-14'")
+    scores = checked_scores(churn.score_churn(workspace, SCORING_DAY))
+    snapshots = usable_snapshots(workspace, "dt = '2021-07-14'")
     assert (len(scores), set(scores.model_dt)) == (len(snapshots), {"2021-05-29"})
     both = scores.dropna().merge(snapshots, on="hdid")
     assert both.probability.corr(both.active_days_d30) < 0
@@ -74,7 +84,8 @@ def test_the_layered_sample_thins_negatives_inside_a_half(generated):
 
 def test_projected_counters_hold_the_fifty_largest_variances(generated):
     workspace = generated()
-    counters = usable_snapshots(workspace, "dt IN ('2021-05-21', '2021-05-23', '2021-05-27', '2021-05-29')").iloc[:, 20:]
+    training_days = "dt IN ('2021-05-21', '2021-05-23', '2021-05-27', '2021-05-29')"
+    counters = usable_snapshots(workspace, training_days).iloc[:, 20:]
     variances = np.linalg.eigvalsh(counters.cov())[::-1][:50]
     components = np.array([row.components for row in churn.project_counters(workspace, CHURN_DAY).collect()])
     assert np.allclose(np.cov(components.T), np.diag(variances), atol=1e-9 * variances[0])
@@ -94,7 +105,8 @@ def test_uplift_compares_the_two_published_scenarios(reactivation_run):
     scenarios = checked_scores(workspace.table("reactivation_score", ("dt", "dtype")).read())
     means = scenarios.pivot_table("probability", "hdid", "dtype")
     assert np.allclose(ranking.uplift.sort_index(), means["1"] - means["0"])
-    assert ranking.sort_values(["uplift", "hdid"], ascending=[False, True]).place.tolist() == [*range(1, len(means) + 1)]
+    in_order = ranking.sort_values(["uplift", "hdid"], ascending=[False, True])
+    assert in_order.place.tolist() == [*range(1, len(means) + 1)]
     both = scenarios.dropna().merge(source_frame(workspace, "device_day", "dt = '2021-07-14'"), on="hdid")
     assert both.probability.corr(both.push_click_cnt_d30) > 0
 

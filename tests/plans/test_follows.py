@@ -21,7 +21,8 @@ def export(tmp_path):
 def test_each_line_lands_in_the_edge_table_or_the_quarantine(spark, workspace_of, export):
     workspace = workspace_of()
     ingest.ingest_edge_files(workspace, export(["1;2", "1;2", "2;2;0", "src;dst", "1,2"]), delimiter=";")
-    edges, quarantine = (spark.read.parquet(workspace.path("tables", name)) for name in (ingest.EDGE_TABLE, ingest.QUARANTINE_TABLE))
+    edges = spark.read.parquet(workspace.path("tables", ingest.EDGE_TABLE))
+    quarantine = spark.read.parquet(workspace.path("tables", ingest.QUARANTINE_TABLE))
     assert_rows(edges.select("src", "dst", "weight"), [(1, 2, 1), (1, 2, 1), (2, 2, 0)])
     assert_rows(quarantine.select("line_text", "status"), [("src;dst", "bad_number"), ("1,2", "field_count")])
 

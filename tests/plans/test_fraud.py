@@ -4,8 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdlens.plans.fraud import model, profiles, queries
+from crowdlens.streaming.arrivals import Arrivals
 from crowdlens.streaming.payers import score_arriving_payers
-from tests.support import assert_rows, checked_scores, is_plausible_draw, pairwise_auc, records, reported_auc, source_frame
+from tests.support import (
+    assert_rows,
+    checked_scores,
+    is_plausible_draw,
+    pairwise_auc,
+    records,
+    reported_auc,
+    source_frame,
+)
 
 TRAINING_DAY = "20211129"
 SCORING_DAY = "20211130"
@@ -13,7 +22,8 @@ SCORING_DAY = "20211130"
 
 def usable_profiles(workspace, condition):
     valid = "regexp_full_match(uid, '[0-9]+') AND try_cast(uid AS BIGINT) > 0"
-    return source_frame(workspace, "risk_feature", f"({condition}) AND {valid}", ["regtime", *profiles.FLAGS, *profiles.NUMERICS])
+    complete = ["regtime", *profiles.FLAGS, *profiles.NUMERICS]
+    return source_frame(workspace, "risk_feature", f"({condition}) AND {valid}", complete)
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +56,11 @@ def test_a_leading_input_separates_fraud_on_its_own(trained):
 def test_only_the_payers_of_the_day_are_scored(trained):
     workspace, _ = trained
     published = model.score_payers(workspace, SCORING_DAY, TRAINING_DAY)
-    expected = usable_profiles(workspace, "dt = '2021-11-30' AND uid IN (SELECT userid FROM pay_order WHERE dt = '20211130')")
+    has_paid = "uid IN (SELECT userid FROM pay_order WHERE dt = '20211130')"
+    expected = usable_profiles(workspace, f"dt = '2021-11-30' AND {has_paid}")
     assert_rows(published.select("uid", "dt"), records(expected, "uid", "dt"))
-    known = checked_scores(published).merge(usable_profiles(workspace, "dt = '2021-11-29' AND label IN (0, 1)"), on="uid")
+    labelled = usable_profiles(workspace, "dt = '2021-11-29' AND label IN (0, 1)")
+    known = checked_scores(published).merge(labelled, on="uid")
     assert pairwise_auc(known.label, known.probability) > 0.8
 
 
@@ -57,8 +69,9 @@ def test_streamed_scores_equal_batch_scores_despite_redelivery(trained, tmp_path
     orders = workspace.source("pay_order")
     for delivery in (orders.where("order_id % 2 = 0"), orders):
         delivery.write.parquet(inbox, mode="append")
-        streamed = score_arriving_payers(workspace, inbox, TRAINING_DAY)
-    batch = model.score_payers(workspace, TRAINING_DAY, TRAINING_DAY).union(model.score_payers(workspace, SCORING_DAY, TRAINING_DAY))
+        streamed = score_arriving_payers(workspace, Arrivals(inbox), TRAINING_DAY)
+    first_day, second_day = (model.score_payers(workspace, day, TRAINING_DAY) for day in (TRAINING_DAY, SCORING_DAY))
+    batch = first_day.union(second_day)
     highest = batch.groupBy(F.replace("dt", F.lit("-")), "uid").agg(F.max("prediction"), F.max("probability"))
     assert_rows(streamed, highest.collect())
 

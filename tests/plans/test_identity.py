@@ -21,7 +21,8 @@ def phones(day, ties):
 
 
 def test_an_account_number_typed_as_a_phone_is_not_that_account(with_links):
-    workspace = with_links([*phones(DAY_1, "12 23"), ("", "mobile", "2", None, DAY_1), ("4", "mobile", None, None, DAY_1)])
+    unusable = [("", "mobile", "2", None, DAY_1), ("4", "mobile", None, None, DAY_1)]
+    workspace = with_links([*phones(DAY_1, "12 23"), *unusable])
     for _ in range(2):
         risk_groups.publish_risk_groups(workspace, DAY_1)
     expected = [("uid", "1", "1", 2), ("mobile", "2", "1", 2), ("uid", "2", "2", 2), ("mobile", "3", "2", 2)]
@@ -61,7 +62,8 @@ def test_csv_edges_to_unknown_vertices_are_ignored(table, workspace_of, tmp_path
 
 def test_a_borrowed_device_does_not_merge_two_people(with_links):
     logins = [("a", "p", 30), ("b", "q", 30), ("a", "q", 2), ("c", "q", 1), ("d", "q", None)]
-    groups = one_id.publish_identities(with_links([(uid, "hdid", hdid, days, DAY_1) for uid, hdid, days in logins]), DAY_1)
+    workspace = with_links([(uid, "hdid", hdid, days, DAY_1) for uid, hdid, days in logins])
+    groups = one_id.publish_identities(workspace, DAY_1)
     assert_rows(groups.select("vertex_value", "group_value"), [("a", "a"), ("p", "a"), ("b", "b"), ("q", "b")])
 
 

@@ -7,7 +7,15 @@ import pytest
 
 from crowdlens.plans.push import clicks, factors, histories, offers, queries, retention
 from crowdlens.sources.workspace import Workspace
-from tests.support import assert_rows, checked_scores, is_plausible_draw, pairwise_auc, records, reported_auc, source_frame
+from tests.support import (
+    assert_rows,
+    checked_scores,
+    is_plausible_draw,
+    pairwise_auc,
+    records,
+    reported_auc,
+    source_frame,
+)
 
 DAY = "20210528"
 TRAINING_DAYS = "dt IN ('2021-05-01', '2021-05-08', '2021-05-15', '2021-05-22', '2021-05-28')"
@@ -83,7 +91,8 @@ def test_factors_rank_clicked_pairs_first(factored):
     assert all(sorted(numbers) == list(range(sizes[side])) for side, numbers in entities.groupby("side").entity_index)
     grid = factors.score_grid(workspace, DAY).select("score", "prediction").toArrow().to_pandas()
     assert len(grid) == sizes.device * sizes.push
-    assert grid.score.count() == entities.pair_cnt.sum() / 2 == workspace.reports("push_factors_quality").read().first()[0]
+    reported = workspace.reports("push_factors_quality").read().first()
+    assert grid.score.count() == entities.pair_cnt.sum() / 2 == reported.row_cnt
     assert pairwise_auc(grid.score > 0, grid.prediction) > 0.85
 
 
@@ -110,17 +119,21 @@ def test_pushes_clicked_in_succession_get_similar_vectors(generated):
     units = np.stack([vector / np.linalg.norm(vector) for vector in map(np.array, vectors.vector)])
     cosines, at = units @ units.T, {doc_id: number for number, doc_id in enumerate(vectors.doc_id)}
     np.fill_diagonal(cosines, np.nan)
-    steps = [cosines[at[a], at[b]] for row in histories.click_histories(workspace).collect() for a, b in pairwise(row.docs)]
+    sequences = histories.click_histories(workspace).collect()
+    steps = [cosines[at[a], at[b]] for row in sequences for a, b in pairwise(row.docs)]
     assert np.nanmean(steps) > np.nanmean(cosines) + 0.1
 
     best = {doc_id: np.argsort(-cosines[number])[:2] for doc_id, number in at.items()}
-    expected = [(doc_id, vectors.doc_id[two].tolist(), cosines[at[doc_id], two].tolist()) for doc_id, two in best.items()]
+    expected = [
+        (doc_id, vectors.doc_id[two].tolist(), cosines[at[doc_id], two].tolist()) for doc_id, two in best.items()
+    ]
     assert_rows(histories.nearest_pushes(workspace).drop("vector"), expected)
 
 
 def test_feature_vectors_match_a_plain_encoding(spark, odd_tables):
     workspace = Workspace.temporary(spark, str(odd_tables))
-    training, holdout = source_frame(workspace, "push_feature", TRAINING_DAYS), usable_offers(workspace, "dt = '2021-05-18'")
+    training = source_frame(workspace, "push_feature", TRAINING_DAYS)
+    holdout = usable_offers(workspace, "dt = '2021-05-18'")
     blocks = [
         holdout[name] == level
         for name in training.columns[5:16]

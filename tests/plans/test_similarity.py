@@ -20,7 +20,8 @@ def test_similar_nicknames_are_exactly_the_close_pairs(spark, generated, odd_tab
     distance = {(one, other): np.linalg.norm(vector[one] - vector[other]) for one in vector for other in vector}
     assert_rows(pairs.drop("vector1"), [(*one, *other, dist) for (one, other), dist in distance.items() if dist < 0.1])
 
-    suspects = nicknames.normalise_nicknames(workspace, FIRST_DAY).join(nicknames.punished_accounts(workspace, FIRST_DAY), "uid")
+    punished = nicknames.punished_accounts(workspace, FIRST_DAY)
+    suspects = nicknames.normalise_nicknames(workspace, FIRST_DAY).join(punished, "uid")
     tokens = {(row.uid, row.newnick): row.tokens for row in suspects.collect()}
     assert set(tokens) == set(vector)
     assert all(dist == 0 for (one, other), dist in distance.items() if tokens[one] == tokens[other])
@@ -63,7 +64,8 @@ def test_synonyms_of_a_chosen_word(texts):
 
 def test_synonyms_are_the_words_nearest_to_the_most_frequent(generated):
     workspace = generated("sf0.001")
-    counts = Counter(word for text in source_frame(workspace, "documents").text.dropna() for word in text.split(" ") if word)
+    contents = source_frame(workspace, "documents").text.dropna()
+    counts = Counter(word for text in contents for word in text.split(" ") if word)
     found = words.find_synonyms(workspace).toPandas().set_index("word")
     assert found.occurrences.to_dict() == counts
     probe = min(counts, key=lambda word: (-counts[word], word))

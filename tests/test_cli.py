@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from crowdlens import cli
@@ -45,3 +47,8 @@ def test_a_streaming_job_takes_its_folder_and_pace_as_options(spark, table, tmp_
     folders = f"--data {tmp_path} --output {tmp_path} --result {tmp_path / 'result'}"
     cli.run(spark, parse(f"maintain-daily-payers {folders} --input-path {tmp_path / 'inbox'} --files-per-batch 5"))
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [("20211101", "7", 1, 0)]
+
+
+def test_the_catalogue_describes_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [job.__name__ for job in cli.JOBS if f"`{job.__name__.replace('_', '-')}`" not in catalogue] == []
