@@ -98,6 +98,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     words.embed_documents,
     words.find_synonyms,
     vectors.find_near_seeds,
+    vectors.find_most_near_seeds,
     vectors.find_close_pairs,
     upkeep.load_clicks,
     upkeep.rerun_click_day,

@@ -9,7 +9,7 @@ from crowdlens.functions.dates import iso_day
 from crowdlens.operators.graph.components import component_roots
 from crowdlens.operators.joins import with_group_totals
 from crowdlens.plans.fraud.profiles import known_fraud
-from crowdlens.plans.identity.links import ACCOUNT, VERIFIED_TYPES, VERTEX, links_on, publish_index, with_vertex_ids
+from crowdlens.plans.identity.links import ACCOUNT, VERIFIED_TYPES, links_on, publish_index, with_vertex_ids
 from crowdlens.sources.scratch import materialize
 from crowdlens.sources.workspace import Workspace
 

@@ -3,12 +3,15 @@
 An upsert reads partitions that it then replaces, so a stop half-way could lose rows. Each change is
 therefore staged in full first, then copied over the table, and then marked as done. After a stop the
 staged copy is put in place again, and a change that is already done is skipped.
+
+Rows that never change need none of this: appending those that are ``missing`` can simply be repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ _STEP_FOLDER = "step="
 class MergedTable:
     """A table with a declared ``schema``, partitioned by the never-null text column ``key``.
 
-    It has one writer at a time.
+    It has one writer at a time, which either always appends or always replaces partitions.
     """
 
     spark: SparkSession
@@ -46,6 +49,19 @@ class MergedTable:
         """List the partitions that ``rows`` fall into."""
         return [row[0] for row in rows.select(self.key).distinct().collect()]
 
+    def missing(self, rows: DataFrame, partitions: list[str], identity: str) -> DataFrame:
+        """Return the distinct ``rows``, all of these ``partitions``, whose ``identity`` is not yet stored there."""
+        return rows.distinct().join(self.read(partitions), [self.key, identity], "left_anti")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` at a cost that does not grow with the table.
+
+        They get a new ``delivery`` folder in each partition. Spark's own append mode would also publish
+        whatever a killed write has left in the table's temporary folder.
+        """
+        deliveries = PartitionedTable(self.spark, self.path, (self.key, "delivery"))
+        deliveries.load(rows.withColumn("delivery", F.lit(uuid4().hex)))
+
     def upsert(self, step: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Merge ``rows`` into the partitions they touch, once per ``step``, and name those partitions.
 

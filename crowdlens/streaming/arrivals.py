@@ -14,7 +14,7 @@ from crowdlens.sources.merged import MergedTable
 class Arrivals:
     """A folder that Parquet files arrive in, and the pace at which to read it.
 
-    With ``poll_seconds`` a job keeps watching the folder; without, it stops once it has caught up. A batch
+    With ``poll_seconds`` a job keeps watching the folder; without, it stops once it has caught up. An upsert
     rewrites the partitions that it touches, so a backlog is cheapest as one batch, which is the default.
     ``files_per_batch`` cuts it into several, so that a stop loses less work.
     """

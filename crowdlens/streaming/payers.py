@@ -29,10 +29,11 @@ def maintain_daily_payers(workspace: Workspace, arrivals: Arrivals) -> DataFrame
     ledger = workspace.merged_table("order_ledger", LEDGER_SCHEMA, "dt")
     payers = workspace.merged_table("daily_payer", PAYER_SCHEMA, "dt")
 
-    def merge(orders: DataFrame, step: str) -> None:
+    def merge(orders: DataFrame, _step: str) -> None:
         is_late = compact_text(F.col("pay_time")) < F.col("dt")
         valid = orders.where(is_account_number("userid")).select("dt", "order_id", "userid", is_late.alias("is_late"))
-        if days := ledger.upsert(step, valid, lambda rows: rows.distinct()):
+        if days := ledger.partitions_of(valid):
+            ledger.append(ledger.missing(valid, days, "order_id"))
             counts = F.count("*").alias("order_cnt"), F.count_if("is_late").alias("late_cnt")
             payers.overwrite(ledger.read(days).groupBy("dt", "userid").agg(*counts))
 
@@ -49,20 +50,13 @@ def score_arriving_payers(workspace: Workspace, arrivals: Arrivals, model_day: s
     classifier = FRAUD_MODEL.load(workspace, model_day)
     table = workspace.merged_table("payer_fraud_score", SCORE_SCHEMA, "dt")
 
-    def merge(orders: DataFrame, step: str) -> None:
+    def merge(orders: DataFrame, _step: str) -> None:
         payers = orders.where(F.col("dt") >= compact_day(model_day)).selectExpr("dt", "userid AS uid")
-        if not (days := table.partitions_of(payers)):
-            return
-
-        def with_new_scores() -> DataFrame:
-            known = table.read(days)
-            unscored = payers.distinct().join(known, ["dt", "uid"], "left_anti")
+        if days := table.partitions_of(payers):
+            unscored = table.missing(payers, days, "uid")
             matched = lookup(_profiles_on(workspace, days), unscored, ["dt", "uid"], "left_semi")
             scores = classifier.score(matched, ["dt", "uid"]).groupBy("dt", "uid")
-            highest = scores.agg(F.max("probability").alias("probability"))
-            return known.unionByName(highest.select("*", prediction()))
-
-        table.change(step, with_new_scores)
+            table.append(scores.agg(F.max("probability").alias("probability")).select("*", prediction()))
 
     return arrivals.merge_into(table, ORDER_SCHEMA, merge)
 

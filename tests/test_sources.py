@@ -88,6 +88,15 @@ def test_a_stop_while_replacing_partitions_loses_nothing(spark, table, tmp_path,
     assert_rows(target.read(), [("a", 3, "01"), ("b", 1, "01")])
 
 
+def test_appending_what_is_missing_doubles_nothing_even_after_a_killed_write(spark, table, tmp_path):
+    target = MergedTable(spark, str(tmp_path / "t"), COUNTS, "dt")
+    rows = table([("a", 1, "01"), ("a", 1, "01"), ("a", 2, "02"), ("b", 3, "01")], COUNTS)
+    rows.write.partitionBy("dt").parquet(str(tmp_path / "t" / "_temporary" / "0" / "task_1"))
+    for arrived in (rows.where("total = 1"), rows, rows):
+        target.append(target.missing(arrived, ["01", "02"], "name"))
+    assert_rows(target.read(), [("a", 1, "01"), ("a", 2, "02"), ("b", 3, "01")])
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):
     stored = scratch.ScratchTable(spark.range(5), total=F.sum("id"))
     files = [Path(name.removeprefix("file://")) for name in stored.rows.inputFiles()]

@@ -54,20 +54,18 @@ def test_a_polling_job_merges_what_arrives_while_it_runs(spark, workspace_of, de
         assert_rows(job.result(), PAYERS)
 
 
-@pytest.mark.parametrize("failing_table", ["order_ledger", "daily_payer"])
-def test_a_stop_in_the_middle_of_a_batch_is_made_good(workspace_of, deliver, monkeypatch, failing_table):
-    workspace, overwrite = workspace_of(), MergedTable.overwrite
+@pytest.mark.parametrize("failing_write", ["append", "overwrite"], ids=["order_ledger", "daily_payer"])
+def test_a_stop_in_the_middle_of_a_batch_is_made_good(workspace_of, deliver, monkeypatch, failing_write):
+    workspace, write = workspace_of(), getattr(MergedTable, failing_write)
     payers.maintain_daily_payers(workspace, deliver(ORDERS[:1], payers.ORDER_SCHEMA))
     inbox = deliver(ORDERS[1:], payers.ORDER_SCHEMA)
 
     def stop_half_way(self, rows):
-        if not self.path.endswith(failing_table):
-            return overwrite(self, rows)
-        overwrite(self, rows.where("userid = '07'"))
+        write(self, rows.where("userid = '07'"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergedTable, "overwrite", stop_half_way)
+        patch.setattr(MergedTable, failing_write, stop_half_way)
         payers.maintain_daily_payers(workspace, inbox)
     assert_rows(payers.maintain_daily_payers(workspace, inbox), PAYERS)
 
