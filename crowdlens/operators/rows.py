@@ -26,7 +26,10 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of very few files over all cores before costly per-row work; leave others alone."""
-    cores = core_count(rows.sparkSession)
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a small scan over all cores before costly per-row work; leave a large one alone.
+
+    A small table often has few row groups, so that most of its splits are empty.
+    """
+    cores = core_count(scan.sparkSession)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -10,7 +10,7 @@ from crowdlens.functions.values import constant, is_binary
 from crowdlens.operators.classifier import BoostedTrees, Recipe
 from crowdlens.operators.encoding import Features
 from crowdlens.operators.projection import principal_components
-from crowdlens.operators.rows import complete_rows
+from crowdlens.operators.rows import complete_rows, use_all_cores
 from crowdlens.operators.sampling import (
     DEFAULT_SEED,
     ROW_KEY,
@@ -59,7 +59,7 @@ def snapshot_calendar(workspace: Workspace) -> DataFrame:
 
 def project_counters(workspace: Workspace, run_day: str, components: int = 50) -> DataFrame:
     """Reduce the counters of the training snapshots to their leading principal ``components``."""
-    rows = complete_rows(_training_snapshots(workspace, run_day), NUMERICS)
+    rows = use_all_cores(complete_rows(_training_snapshots(workspace, run_day), NUMERICS))
     counters = rows.select("hdid", "dt", F.array(*NUMERICS).cast("array<double>").alias("counters"))
     return principal_components(materialize(counters), "counters", components, "components").drop("counters")
 
@@ -111,7 +111,7 @@ def backfill_churn_scores(workspace: Workspace, first_day: str, last_day: str, m
     days = sorted(row.dt for row in snapshots.select("dt").distinct().where(strict_date("dt").isNotNull()).collect())
     if not days:
         return small_table(workspace.spark, [], "hdid string, prediction double, probability double, dt string")
-    scores = classifier.score(complete_rows(snapshots, NUMERICS), ["hdid", "dt"])
+    scores = classifier.score(use_all_cores(complete_rows(snapshots, NUMERICS)), ["hdid", "dt"])
     for day in days:
         if not table.is_complete(day):
             table.replace(scores.where(F.col("dt") == day), day)
@@ -123,7 +123,7 @@ def _training_snapshots(workspace: Workspace, run_day: str) -> DataFrame:
 
 
 def _scorable(workspace: Workspace, day: str) -> DataFrame:
-    return complete_rows(workspace.period("device_day", day), NUMERICS)
+    return use_all_cores(complete_rows(workspace.period("device_day", day), NUMERICS))
 
 
 def _sample_in_layers(keyed: DataFrame, seed: int) -> tuple[DataFrame, float]:

@@ -10,7 +10,7 @@ from crowdlens.functions.values import is_binary
 from crowdlens.operators.classifier import BoostedTrees, Recipe
 from crowdlens.operators.encoding import Features
 from crowdlens.operators.ordering import number_rows
-from crowdlens.operators.rows import complete_rows, top_per_key
+from crowdlens.operators.rows import complete_rows, top_per_key, use_all_cores
 from crowdlens.operators.sampling import DEFAULT_SEED, ROW_KEY, in_stratified_sample, key_by_content, key_each_row
 from crowdlens.operators.tfidf import HashedList
 from crowdlens.plans.devices.activity import EVENT_LISTS, LAPSED_AFTER_DAYS, SNAPSHOT_DEFAULTS
@@ -106,7 +106,8 @@ def rank_by_uplift(workspace: Workspace, run_day: str, model_day: str) -> DataFr
 
 
 def _scorable(workspace: Workspace, day: str) -> DataFrame:
-    return complete_rows(workspace.period("device_day", day).fillna(SNAPSHOT_DEFAULTS), FEATURES.columns)
+    snapshots = workspace.period("device_day", day).fillna(SNAPSHOT_DEFAULTS)
+    return use_all_cores(complete_rows(snapshots, FEATURES.columns))
 
 
 def _with_known_outcome(snapshots: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from crowdlens.functions.values import is_binary
 from crowdlens.operators.classifier import BoostedTrees, Recipe
 from crowdlens.operators.encoding import Features
 from crowdlens.operators.joins import lookup
+from crowdlens.operators.rows import use_all_cores
 from crowdlens.operators.sampling import (
     DEFAULT_SEED,
     ROW_KEY,
@@ -67,7 +68,7 @@ def score_clicks(
 ) -> DataFrame:
     """Score a day's offers with that day's saved click model, and publish them as its partition."""
     classifier = CLICK_MODEL.load(workspace, run_day)
-    offers = scorable(offers_on(workspace, run_day, source=source))
+    offers = use_all_cores(scorable(offers_on(workspace, run_day, source=source)))
     scores = classifier.score(offers, ["hdid", F.col("doc_id").alias("docid")])
     return workspace.table(target).replace(scores, iso_day(run_day))
 
@@ -75,7 +76,7 @@ def score_clicks(
 def choose_best_pushes(workspace: Workspace, run_day: str) -> DataFrame:
     """Score each device's unsent candidates with the saved click model and pick the likeliest."""
     unsent = offers_on(workspace, run_day).where(F.col("label").isNull()).dropna(subset=["hdid", "doc_id"])
-    scores = CLICK_MODEL.load(workspace, run_day).score(scorable(unsent), ["hdid", "doc_id"])
+    scores = CLICK_MODEL.load(workspace, run_day).score(use_all_cores(scorable(unsent)), ["hdid", "doc_id"])
     return (
         scores.groupBy("hdid", "doc_id")
         .agg(F.max("probability").alias("probability"))
@@ -105,7 +106,8 @@ def train_vector_model(workspace: Workspace, run_day: str) -> DataFrame:
 def score_clicks_with_vectors(workspace: Workspace, run_day: str) -> DataFrame:
     """Score a day's offers with its saved factors and enriched model, and publish them."""
     classifier = VECTOR_MODEL.load(workspace, run_day)
-    offers = _with_push_vectors(scorable(offers_on(workspace, run_day)), _push_vectors(workspace, run_day))
+    offers = use_all_cores(scorable(offers_on(workspace, run_day)))
+    offers = _with_push_vectors(offers, _push_vectors(workspace, run_day))
     scores = classifier.score(offers, ["hdid", F.col("doc_id").alias("docid"), "has_vector"])
     return workspace.table("push_ctr_vector_score").replace(scores, iso_day(run_day))
 
@@ -116,7 +118,7 @@ def _training_sample(workspace: Workspace, run_day: str) -> DataFrame:
 
 
 def _holdout(workspace: Workspace, run_day: str) -> DataFrame:
-    return labelled(offers_on(workspace, run_day, HOLDOUT_OFFSETS), "label")
+    return use_all_cores(labelled(offers_on(workspace, run_day, HOLDOUT_OFFSETS), "label"))
 
 
 def _push_vectors(workspace: Workspace, run_day: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdlens.functions.values import is_binary, is_finite
 from crowdlens.operators.categories import frequency_index
 from crowdlens.operators.evaluation import feature_aucs, rmse, roc_auc
+from crowdlens.operators.rows import use_all_cores
 from crowdlens.plans.push import clicks, factors, histories, offers, retention
 from crowdlens.sources.workspace import Workspace
 
@@ -42,7 +43,7 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout day's offers as feature vectors, encoded as on the training days."""
     training, holdout = _training_and_holdout(spark, data_dir)
-    vectors = offers.FEATURES.fit(training).with_array(offers.scorable(holdout), "features")
+    vectors = offers.FEATURES.fit(training).with_array(use_all_cores(offers.scorable(holdout)), "features")
     return vectors.select("hdid", "doc_id", "features")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crowdlens.operators.classifier import BoostedTrees, Recipe
+from crowdlens.operators.rows import use_all_cores
 from crowdlens.operators.sampling import chance, key_by_content
 from crowdlens.plans.push.offers import FEATURES, labelled, offers_on
 from crowdlens.plans.training import Model
@@ -20,7 +21,7 @@ def train_retention_model(workspace: Workspace, run_day: str) -> DataFrame:
     """Fit on half of four earlier snapshots, save and evaluate; return the run day's scores."""
     offers = labelled(offers_on(workspace, run_day, TRAINING_OFFSETS), "r_label").drop("label")
     run = RETENTION_MODEL.fit(workspace, run_day, key_by_content(offers).where(chance(0.5, "half")))
-    holdout = labelled(offers_on(workspace, run_day), "r_label")
+    holdout = use_all_cores(labelled(offers_on(workspace, run_day), "r_label"))
     scores = materialize(run.classifier.score(holdout, ["hdid", "doc_id", "r_label"]))
     run.report_quality(holdout=scores)
     return scores
