@@ -110,6 +110,47 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     maintain_click_days,
 )
 
+# A parameter means the same in every job that has it.
+_OPTION_HELP = {
+    "run_day": "the day to work on and to file the output under",
+    "model_day": "the run day of the saved model to use",
+    "first_day": "the first day of the period",
+    "last_day": "the last day of the period",
+    "previous_day": "the earlier snapshot to compare with",
+    "snapshot_day": "the identity snapshot to search in",
+    "as_of_day": "the day up to which days are counted",
+    "scan_day": "the day on which installed apps were scanned",
+    "vocabulary_day": "the day whose channels make up the vocabulary",
+    "day": "the day whose rows are encoded",
+    "source": "the source table",
+    "target": "the table to publish to",
+    "link_type": "the type of link to replace",
+    "input_path": "the file or folder to read",
+    "vertex_path": "the CSV files with the columns vertices and types",
+    "edge_path": "the CSV files with the columns src, dst and conn",
+    "delimiter": "what separates the fields of a line",
+    "strict": "stop at a malformed line",
+    "files_per_batch": "the most files to merge at once; by default all new ones",
+    "poll_seconds": "keep watching for files at this interval; by default stop when caught up",
+    "formula": "categorical terms, as in 'return_label ~ sex + age'",
+    "seed": "decides which rows are drawn",
+    "count": "how many of the best to return",
+    "components": "how many principal components to keep",
+    "width": "how many numbers a vector has",
+    "probe": "the word to compare with; by default the most frequent",
+    "seeds": "the ids of the proven creatives",
+    "seed_label": "the label that marks the seed vectors",
+    "radius": "the distance that pairs of vectors must stay below",
+    "max_distance": "the distance that pairs of nicknames must stay below, such as 0.02",
+    "recall": "the least chance that a close pair is found",
+    "hops": "the exact length of the shortest path",
+    "max_hops": "the longest path to follow; accounts that share a phone are two apart",
+    "iterations": "how often labels spread before the vote",
+    "min_progress": "a pair of sweeps is slow unless its moves fall by more than this",
+    "slow_pairs": "how many slow pairs of sweeps a level tolerates",
+    "worthwhile_growth": "keep sweeping while modularity grows by more than this share",
+}
+
 _OPTION_KINDS = {
     int: {"type": int},
     int | None: {"type": int},
@@ -162,11 +203,12 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
             _add_options(command, parameter.annotation)
             continue
         required = parameter.default is inspect.Parameter.empty
+        default = None if required else parameter.default
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=required,
-            default=None if required else parameter.default,
-            help=None if required else "default: %(default)s",
+            default=default,
+            help=_OPTION_HELP[parameter.name] + ("" if default is None else " (default: %(default)s)"),
             **_OPTION_KINDS.get(parameter.annotation, {}),
             **({"metavar": "yyyyMMdd"} if parameter.name.endswith("day") else {}),
         )
