@@ -8,6 +8,8 @@ folder of its own making, which goes away when the application ends.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from crowdlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -74,6 +77,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each shuffle as soon as its result is stored, not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _own_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside ``parent`` that lasts until the application ends."""
     folder = f"{parent.rstrip('/')}/crowdlens-{uuid4().hex}"
