@@ -37,6 +37,18 @@ def blockwise(kernel: Callable[..., dict], fields: pa.StructType, shared: Sequen
     return apply
 
 
+def row_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup a partition into tables of ``rows`` rows, and a last one with the rest."""
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+        while len(held) >= rows:
+            yield held[:rows]
+            held = held[rows:]
+    if held:
+        yield held
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by ``keys`` so that no key is divided. Groups must be small."""
     held = []
