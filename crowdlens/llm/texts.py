@@ -41,6 +41,15 @@ def fold_of(key: str, folds: int = 5) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def bounded_sample(rows: DataFrame, key: str, count: int, limit: int) -> DataFrame:
+    """Return, of ``count`` rows with distinct keys, the ``limit`` whose keys hash lowest.
+
+    A filter first leaves a little more than is needed, so that the tasks do not each send ``limit`` rows.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+    return rows.where(draw * count < 1.1 * limit + 100).orderBy(draw, key).limit(limit)
+
+
 def unused_name(purpose: str) -> str:
     """Return a name for a working column that no column of the caller's can have."""
     return f"{purpose}_{uuid4().hex}"
