@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from crowdlens.llm import stages
 from crowdlens.llm.decontamination import Benchmark
 from crowdlens.llm.kernels.identifiers import KINDS
+from crowdlens.llm.language_model import train_language_model
 from crowdlens.llm.licences import scan_licences
 from crowdlens.llm.mixing import count_words, topic_by_cues
+from crowdlens.llm.near_duplicates import group_near_duplicates
+from crowdlens.llm.neighbours import build_index
 from crowdlens.llm.personal_data import find_personal_data
+from crowdlens.llm.repeats import remove_repeats
+from crowdlens.llm.texts import fold_of
 from crowdlens.llm.token_counts import TokenCountCache, Tokenizer
 from crowdlens.operators.rows import use_all_cores
 from crowdlens.sources import scratch
@@ -19,6 +24,28 @@ from crowdlens.sources.tables import read_table
 CONTEXT_TOKENS = 4096
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model of four fifths of the documents."""
+    docs = _texts(spark, data_dir).withColumn("held_out", fold_of("doc_id").eqNullSafe(1))
+    model = train_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from four fifths of the labels."""
+    scored = stages.toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", stages.has_held_out_label().alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others found to have the largest inner product with it."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").toDF("id", "vector")
+    found = build_index(vectors).search(vectors.where("id % 20 = 0"), count=20)
+    return found.neighbours.withColumnRenamed("id", "vec_id")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for a more even mix of sources, languages and topics, with their probabilities."""
     docs = read_table(spark, data_dir, "documents")
@@ -27,6 +54,19 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "source", "lang", *described, "probability")
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeat of 100 bytes is removed, and a digest of what it keeps."""
+    n_spans = F.size("removed").cast("bigint").alias("n_spans")
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the first document that fingerprints within 3 bits lead to."""
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return group_near_duplicates(_texts(spark, data_dir)).select("doc_id", in_hex, "component_id")
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the licences that it states, if any."""
     return scan_licences(_texts(spark, data_dir)).select("doc_id", "licence", "dice", "matches")

@@ -5,18 +5,30 @@ Each takes ``(spark, docs, data_dir)``, works on all of ``docs``, and returns ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.llm.decontamination import Benchmark
 from crowdlens.llm.mixing import Mixture, Target, count_words, fit_mixture, topic_by_cues
+from crowdlens.llm.near_duplicates import drop_near_duplicates
 from crowdlens.llm.personal_data import redact_personal_data
-from crowdlens.llm.texts import unused_name
+from crowdlens.llm.texts import fold_of, unused_name
+from crowdlens.llm.toxicity import ToxicityModel, train_toxicity_model
 from crowdlens.sources.tables import read_table
 
 IDENTITY = ("doc_id", "text")
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that the ``toxicity_model`` rates at a half or more. A null text is rated as empty."""
+    return toxicity_model(spark, data_dir).remove_toxic(docs)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the first document of each SimHash group. Null and empty texts form one group together."""
+    return drop_near_duplicates(docs, shingle_words=3, max_bits=3)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more lies in passages of ``benchmark``. Null texts stay."""
     return Benchmark(read_table(spark, data_dir, "benchmark")).remove_documents(docs)
@@ -37,6 +49,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return even_mixture(docs).sample(docs, IDENTITY)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit a model to the stored ``documents`` and ``labels``, without the labels that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~has_held_out_label())
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def has_held_out_label() -> Column:
+    """True for the fifth of the documents whose labels are kept for judging the toxicity model."""
+    return fold_of("doc_id").eqNullSafe(0)
+
+
 def even_mixture(docs: DataFrame) -> Mixture:
     """Calibrate a sample that evens out the sources most, the languages less and the topics a little."""
     targets = [
