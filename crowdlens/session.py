@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings that must be in place when the application starts.
-STARTUP_SETTINGS = {
+# They change plans, never results. Jobs run in any session and leave its settings as they are.
+RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Keeps block sizes exact enough to notice hot keys in shuffles with thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
-# Settings that can be added to a running session. They change plans, never results.
-PLANNER_SETTINGS = {
-    # Whole-stage code for the wide feature tables has methods that the JVM compiles late or, beyond 8,000
-    # bytes, never. It then runs several times slower than the smaller pieces that Spark falls back to.
-    "spark.sql.codegen.maxFields": "40",
+    # Whole-stage code for the wide feature tables has methods of over 8,000 bytes, which the JVM never compiles.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -28,16 +23,23 @@ PLANNER_SETTINGS = {
 
 def build_session(app_name: str, master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``master`` defaults to that of spark-submit."""
-    settings = {**STARTUP_SETTINGS, **PLANNER_SETTINGS, **(overrides or {})}
+    settings = {**RECOMMENDED_SETTINGS, **(overrides or {})}
     builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_planner_defaults(spark: SparkSession) -> None:
-    """Add the ``PLANNER_SETTINGS`` that the session's owner has not chosen a value for."""
-    for name, value in PLANNER_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a ``with`` block."""
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 def core_count(spark: SparkSession) -> int:

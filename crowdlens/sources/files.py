@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes in a file or folder; 0 if it is missing."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file, such as a marker or a model's settings."""
     file_system, location = locate(spark, path)

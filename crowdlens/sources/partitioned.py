@@ -15,6 +15,14 @@ from crowdlens.sources.tables import read_with_text_keys
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
+def partition_name(keys: tuple[str, ...], values: tuple[str, ...]) -> str:
+    """Return the Hive-style name of a partition, such as ``dt=2021-05-01/dtype=1``."""
+    if len(values) != len(keys) or not all(values):
+        raise ValueError(f"Expected a non-empty value for each of {keys}, got {values}")
+    escaped = [_ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value) for value in values]
+    return "/".join(f"{key}={value}" for key, value in zip(keys, escaped))
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with one folder per combination of its text ``keys``."""
@@ -62,10 +70,7 @@ class PartitionedTable:
         writer.parquet(self.path, mode="overwrite")
 
     def _folder(self, values: tuple[str, ...]) -> str:
-        if len(values) != len(self.keys) or not all(values):
-            raise ValueError(f"Expected a non-empty value for each of {self.keys}, got {values}")
-        escaped = [_ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value) for value in values]
-        return "/".join([self.path, *(f"{key}={value}" for key, value in zip(self.keys, escaped))])
+        return f"{self.path}/{partition_name(self.keys, values)}"
 
     def _with_keys(self, rows: DataFrame, values: tuple[str, ...]) -> DataFrame:
         return rows.withColumns({key: F.lit(value) for key, value in zip(self.keys, values)})

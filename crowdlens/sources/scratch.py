@@ -8,17 +8,16 @@ folder of its own making, which goes away when the application ends.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from crowdlens.session import changed_setting
 from crowdlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -47,7 +46,7 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 class ScratchTable:
     """Rows that were computed once and stored, with aggregates measured while they were written."""
 
-    def __init__(self, rows: DataFrame, **measures: Column) -> None:
+    def __init__(self, rows: DataFrame, /, **measures: Column) -> None:
         spark = rows.sparkSession
         self._path = new_path(spark, "table")
         observation = Observation()
@@ -77,18 +76,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each shuffle as soon as its result is stored, not at some later garbage collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP, None)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if earlier is None:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+    return changed_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def _own_folder(spark: SparkSession, parent: str) -> str:

@@ -1,35 +1,40 @@
-"""The folders that a job reads from and publishes to."""
+"""The folders and databases that a job reads from and publishes to."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.dates import iso_day
-from crowdlens.session import apply_planner_defaults
-from crowdlens.sources import scratch
+from crowdlens.sources import files, scratch
+from crowdlens.sources.catalog import CatalogTable
 from crowdlens.sources.merged import MergedTable
 from crowdlens.sources.partitioned import PartitionedTable
-from crowdlens.sources.tables import read_table
+from crowdlens.sources.tables import read_table, read_with_text_keys
 
 LOGGED_REPORT_ROWS = 60
+CATALOG_PREFIX = "catalog:"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Source tables lie in ``data_dir``; ``output_dir`` gets ``tables``, ``models`` and ``reports``."""
+    """Source tables lie in ``data_dir``; ``output_dir`` gets ``tables``, ``models`` and ``reports``.
+
+    The session's catalog can stand in for either kind of table: a ``data_dir`` of ``catalog:<database>`` reads the
+    sources from that database, and tables that are published by partition go to the database ``publish_to``.
+    A single table is taken from the catalog if its name is qualified, as in ``warehouse.push_click``.
+    """
 
     spark: SparkSession
     data_dir: str
     output_dir: str
-
-    def __post_init__(self) -> None:
-        apply_planner_defaults(self.spark)
+    publish_to: str | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession, data_dir: str) -> Workspace:
@@ -38,8 +43,19 @@ class Workspace:
 
     def source(self, name: str) -> DataFrame:
         """Read a source table."""
+        if "." in name:
+            return self.spark.table(name)
+        if self.data_dir.startswith(CATALOG_PREFIX):
+            return self.spark.table(f"{self.data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
         return read_table(self.spark, self.data_dir, name)
 
+    def any_table(self, name: str) -> DataFrame:
+        """Read a path of Parquet files, a table that an earlier job wrote to the output folder, or a source."""
+        path = name if "/" in name else self.path("tables", name)
+        if "/" in name or files.exists(self.spark, path):
+            return read_with_text_keys(self.spark, path, ["dt"])
+        return self.source(name)
+
     def period(self, name: str, first_day: str, last_day: str | None = None) -> DataFrame:
         """Read one day, or a closed range of days, of a source table filed by ``yyyy-MM-dd``."""
         return self.source(name).where(F.col("dt").between(iso_day(first_day), iso_day(last_day or first_day)))
@@ -48,13 +64,15 @@ class Workspace:
         """Return a path inside the output folder."""
         return "/".join([self.output_dir.rstrip("/"), *parts])
 
-    def table(self, name: str, keys: tuple[str, ...] = ("dt",)) -> PartitionedTable:
+    def table(self, name: str, keys: tuple[str, ...] = ("dt",)) -> PartitionedTable | CatalogTable:
         """Return a published table."""
+        if "." in name or self.publish_to:
+            return CatalogTable(self.spark, name if "." in name else f"{self.publish_to}.{name}", keys)
         return PartitionedTable(self.spark, self.path("tables", name), keys)
 
-    def merged_table(self, name: str, schema: str, key: str) -> MergedTable:
+    def merged_table(self, name: str, schema: str, key: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
         """Return a published table that is kept current by upserts."""
-        return MergedTable(self.spark, self.path("tables", name), schema, key)
+        return MergedTable(self.spark, self.path("tables", name), schema, key, combine)
 
     def model_path(self, name: str, day: str) -> str:
         """Return the folder of the model that was trained for ``day``."""
