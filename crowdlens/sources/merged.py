@@ -1,16 +1,17 @@
-"""Plain Parquet tables that take upserts and survive a stop at any moment.
+"""Plain Parquet tables that take upserts at the cost of the batch, and survive a stop at any moment.
 
-An upsert reads partitions that it then replaces, so a stop half-way could lose rows. Each change is
-therefore staged in full first, then copied over the table, and then marked as done. After a stop the
-staged copy is put in place again, and a change that is already done is skipped.
+An upsert writes its rows as a delta of their own, which counts once it is marked as done. Reading combines the
+deltas with the settled partitions. When deltas pile up they are compacted: into one delta while they are small
+against the partitions that they touch, and into those partitions once that is worth rewriting them.
 
-Rows that never change need none of this: appending those that are ``missing`` can simply be repeated.
+A compaction reads what it replaces, so it is staged in full first and, after a stop, put in place again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,83 +21,92 @@ from crowdlens.sources import files
 from crowdlens.sources.partitioned import PartitionedTable
 from crowdlens.sources.tables import small_table
 
-_STEP_FOLDER = "step="
+# Deltas are worth settling from this share of the bytes of the partitions that they touch.
+_SETTLING_SHARE = 0.25
+_SETTLING = "settling"
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with a declared ``schema``, partitioned by the never-null text column ``key``.
+    """A table with a declared ``schema``, partitioned by the never-null text column ``key``, for one writer.
 
-    It has one writer at a time, which either always appends or always replaces partitions.
+    ``combine`` merges the versions of a row, which share their ``key``. It must give the same whether it sees
+    them at once or in stages, as sums, minima and maxima do.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: str
+    combine: Callable[[DataFrame], DataFrame]
+    max_deltas: int = 8
 
     def read(self, partitions: list[str] | None = None) -> DataFrame:
         """Read some or all partitions; a table that was never written is empty."""
-        empty = small_table(self.spark, [], self.schema)
-        if not any(name.startswith(f"{self.key}=") for name in files.list_names(self.spark, self.path)):
-            return empty.limit(0)
-        # Spark files empty text under its null partition.
-        rows = self.spark.read.schema(self.schema).parquet(self.path).fillna("", [self.key])
-        rows = rows.select(empty.columns)
-        return rows if partitions is None else rows.where(F.col(self.key).isin(partitions))
+        deltas = self._deltas()
+        rows = self._stored([self.path, *deltas])
+        rows = rows if partitions is None else rows.where(F.col(self.key).isin(partitions))
+        return self.combine(rows).select(rows.columns) if deltas else rows
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """List the partitions that ``rows`` fall into."""
         return [row[0] for row in rows.select(self.key).distinct().collect()]
 
-    def missing(self, rows: DataFrame, partitions: list[str], identity: str) -> DataFrame:
-        """Return the distinct ``rows``, all of these ``partitions``, whose ``identity`` is not yet stored there."""
-        return rows.distinct().join(self.read(partitions), [self.key, identity], "left_anti")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` at a cost that does not grow with the table.
-
-        They get a new ``delivery`` folder in each partition. Spark's own append mode would also publish
-        whatever a killed write has left in the table's temporary folder.
-        """
-        deliveries = PartitionedTable(self.spark, self.path, (self.key, "delivery"))
-        deliveries.load(rows.withColumn("delivery", F.lit(uuid4().hex)))
-
-    def upsert(self, step: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Merge ``rows`` into the partitions they touch, once per ``step``, and name those partitions.
-
-        ``combine`` receives the stored and the new rows together and returns what is to be stored.
-        """
-        touched = self.partitions_of(rows)
-        if touched:
-            self.change(step, lambda: combine(self.read(touched).unionByName(rows)))
-        return touched
-
-    def change(self, step: str, build: Callable[[], DataFrame]) -> None:
-        """Replace the partitions in ``build()``, which may read this table, unless ``step`` is done."""
+    def upsert(self, step: str, rows: DataFrame) -> None:
+        """Merge ``rows`` into the table, unless that ``step`` is done. Rows made from the table need ``recover``."""
         self.recover()
-        if self._is_done(step):
+        if not self._is_done(step):
+            self._replace(f"{self.path}/_deltas/step={step}", self.combine(rows), self.key)
+            self._mark_done(step)
+        if len(self._deltas()) > self.max_deltas:
+            self.compact()
+
+    def compact(self, settle: bool = False) -> None:
+        """Merge the deltas; with ``settle`` into the partitions in any case, so that any Parquet reader sees all."""
+        self.recover()
+        if not (deltas := self._deltas()):
             return
-        writer = build().withColumn("step", F.lit(step)).write.partitionBy("step")
-        writer.option("partitionOverwriteMode", "static").parquet(self._staging, mode="overwrite")
+        touched = {f"{self.path}/{name}" for delta in deltas for name in self._partition_folders(delta)}
+        delta_bytes, settled_bytes = (sum(files.size(self.spark, path) for path in paths) for paths in (deltas, touched))
+        step, rows = f"merging-{uuid4().hex}", self.combine(self._stored(deltas))
+        if settle or delta_bytes >= _SETTLING_SHARE * settled_bytes:
+            step, rows = f"{_SETTLING}-{uuid4().hex}", self.read(self.partitions_of(rows))
+        self._replace(f"{self.path}/_staged", rows)
+        files.write_text(self.spark, f"{self.path}/_staged/_step-{step}")
         self.recover()
 
     def recover(self) -> None:
-        """Put the staged change in place, if there is one that is complete but not done."""
-        names = files.list_names(self.spark, self._staging)
-        steps = [name.removeprefix(_STEP_FOLDER) for name in names if name.startswith(_STEP_FOLDER)]
-        if "_SUCCESS" in names and steps and not self._is_done(steps[0]):
-            staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/{_STEP_FOLDER}{steps[0]}")
-            self.overwrite(staged)
-            files.write_text(self.spark, f"{self.path}/_done/{steps[0]}")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions in ``rows`` directly; safe for rows that can be computed again."""
-        PartitionedTable(self.spark, self.path, (self.key,)).load(rows)
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staged"
+        """Put the staged compaction in place, if there is one that is complete but not done."""
+        names = files.list_names(self.spark, f"{self.path}/_staged")
+        step = next((name.removeprefix("_step-") for name in names if name.startswith("_step-")), None)
+        if step is None or self._is_done(step):
+            return
+        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged")
+        if step.startswith(_SETTLING):
+            PartitionedTable(self.spark, self.path, (self.key,)).load(staged)
+            staged = staged.limit(0)
+        self._replace(f"{self.path}/_deltas", staged.withColumn("step", F.lit(step)), "step", self.key)
+        self._mark_done(step)
+
+    def _deltas(self) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/_deltas")
+        steps = [name.removeprefix("step=") for name in names if name.startswith("step=")]
+        return [f"{self.path}/_deltas/step={step}" for step in steps if self._is_done(step)]
+
+    def _stored(self, folders: list[str]) -> DataFrame:
+        empty = small_table(self.spark, [], self.schema).limit(0)
+        parts = [self.spark.read.schema(self.schema).parquet(path) for path in folders if self._partition_folders(path)]
+        # Spark files empty text under its null partition.
+        return reduce(DataFrame.unionByName, parts, empty).fillna("", [self.key])
+
+    def _partition_folders(self, folder: str) -> list[str]:
+        return [name for name in files.list_names(self.spark, folder) if name.startswith(f"{self.key}=")]
+
+    def _replace(self, folder: str, rows: DataFrame, *keys: str) -> None:
+        rows.write.partitionBy(*keys).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
 
     def _is_done(self, step: str) -> bool:
         return files.exists(self.spark, f"{self.path}/_done/{step}")
+
+    def _mark_done(self, step: str) -> None:
+        files.write_text(self.spark, f"{self.path}/_done/{step}")

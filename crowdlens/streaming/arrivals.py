@@ -14,14 +14,15 @@ from crowdlens.sources.merged import MergedTable
 class Arrivals:
     """A folder that Parquet files arrive in, and the pace at which to read it.
 
-    With ``poll_seconds`` a job keeps watching the folder; without, it stops once it has caught up. An upsert
-    rewrites the partitions that it touches, so a backlog is cheapest as one batch, which is the default.
-    ``files_per_batch`` cuts it into several, so that a stop loses less work.
+    With ``poll_seconds`` a job keeps watching the folder; without, it stops once it has caught up. A backlog is
+    one batch unless ``files_per_batch`` cuts it into several, so that a stop loses less work. With ``settle`` a
+    job that stops leaves no deltas, so that its table can be read as plain Parquet.
     """
 
     input_path: str
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    settle: bool = False
 
     def merge_into(self, table: MergedTable, schema: str, merge: Callable[[DataFrame, str], object]) -> DataFrame:
         """Call ``merge(batch, step)`` for all files that earlier runs have not merged; return the table.
@@ -29,6 +30,7 @@ class Arrivals:
         The stream's progress is kept inside the table's folder, next to the steps that are done, so the two
         cannot be reset apart. A batch that is repeated after a stop has the same ``step`` as before.
         """
+        table.recover()
         reader = table.spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -36,4 +38,6 @@ class Arrivals:
         writer = reader.parquet(self.input_path).writeStream.option("checkpointLocation", f"{table.path}/_progress")
         writer = writer.foreachBatch(lambda batch, number: merge(batch, f"batch-{number}"))
         writer.trigger(**trigger).start().awaitTermination()
+        if self.settle:
+            table.compact(settle=True)
         return table.read()

@@ -15,8 +15,8 @@ CLICK_DAY_SCHEMA = "hdid string, doc_id string, click_day string, score float, l
 
 
 def maintain_click_days(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
-    """Merge arriving clicks into the days on which they happened, rewriting only those days."""
-    table = workspace.merged_table("click_day", CLICK_DAY_SCHEMA, "click_day")
+    """Merge arriving clicks into the days on which they happened, however late they come."""
+    table = workspace.merged_table("click_day", CLICK_DAY_SCHEMA, "click_day", _strongest_and_latest)
 
     def merge(clicks: DataFrame, step: str) -> None:
         rows = clicks.dropna(subset=["hdid", "doc_id"]).select(
@@ -26,7 +26,7 @@ def maintain_click_days(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
             F.when(is_finite("score"), F.col("score")).alias("score"),
             F.col("dt").alias("last_arrival_dt"),
         )
-        table.upsert(step, rows, _strongest_and_latest)
+        table.upsert(step, rows)
 
     return arrivals.merge_into(table, CLICK_SCHEMA, merge)
 

@@ -16,10 +16,10 @@ KNOWN_LINK_SCHEMA = "uid string, link_type string, link_value string, first_dt s
 
 def maintain_known_links(workspace: Workspace, arrivals: Arrivals) -> DataFrame:
     """Merge arriving snapshots into the link table; a late one never overwrites a newer ``cnt``."""
-    table = workspace.merged_table("known_link", KNOWN_LINK_SCHEMA, "link_type")
+    table = workspace.merged_table("known_link", KNOWN_LINK_SCHEMA, "link_type", _span)
 
     def merge(links: DataFrame, step: str) -> None:
-        table.upsert(step, usable(links).selectExpr(*LINK, "dt AS first_dt", "dt AS last_dt", "cnt"), _span)
+        table.upsert(step, usable(links).selectExpr(*LINK, "dt AS first_dt", "dt AS last_dt", "cnt"))
 
     return arrivals.merge_into(table, SNAPSHOT_SCHEMA, merge)
 

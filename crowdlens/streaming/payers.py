@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +26,22 @@ def maintain_daily_payers(workspace: Workspace, arrivals: Arrivals) -> DataFrame
     """Keep each day's order counts per payer current.
 
     A redelivered order is an exact copy and so falls on the same day. A ledger of distinct orders by day
-    therefore catches it however late it comes, and only the days that a batch touches are counted anew.
+    therefore catches it however late it comes, and only the payers of a batch are counted anew.
     """
-    ledger = workspace.merged_table("order_ledger", LEDGER_SCHEMA, "dt")
-    payers = workspace.merged_table("daily_payer", PAYER_SCHEMA, "dt")
+    ledger = workspace.merged_table("order_ledger", LEDGER_SCHEMA, "dt", DataFrame.distinct)
+    payers = workspace.merged_table("daily_payer", PAYER_SCHEMA, "dt", _largest("dt", "userid"))
 
-    def merge(orders: DataFrame, _step: str) -> None:
+    def merge(orders: DataFrame, step: str) -> None:
         is_late = compact_text(F.col("pay_time")) < F.col("dt")
         valid = orders.where(is_account_number("userid")).select("dt", "order_id", "userid", is_late.alias("is_late"))
         if days := ledger.partitions_of(valid):
-            ledger.append(ledger.missing(valid, days, "order_id"))
+            ledger.upsert(step, valid)
+            own_orders = lookup(ledger.read(days), valid.select("dt", "userid").distinct(), ["dt", "userid"])
             counts = F.count("*").alias("order_cnt"), F.count_if("is_late").alias("late_cnt")
-            payers.overwrite(ledger.read(days).groupBy("dt", "userid").agg(*counts))
+            payers.upsert(step, own_orders.groupBy("dt", "userid").agg(*counts))
 
-    arrivals.merge_into(ledger, ORDER_SCHEMA, merge)
-    return payers.read()
+    ledger.recover()
+    return arrivals.merge_into(payers, ORDER_SCHEMA, merge)
 
 
 def score_arriving_payers(workspace: Workspace, arrivals: Arrivals, model_day: str) -> DataFrame:
@@ -48,19 +51,24 @@ def score_arriving_payers(workspace: Workspace, arrivals: Arrivals, model_day: s
     on its next order, as each batch reads the profiles afresh.
     """
     classifier = FRAUD_MODEL.load(workspace, model_day)
-    table = workspace.merged_table("payer_fraud_score", SCORE_SCHEMA, "dt")
+    table = workspace.merged_table("payer_fraud_score", SCORE_SCHEMA, "dt", _largest("dt", "uid"))
 
-    def merge(orders: DataFrame, _step: str) -> None:
+    def merge(orders: DataFrame, step: str) -> None:
         payers = orders.where(F.col("dt") >= compact_day(model_day)).selectExpr("dt", "userid AS uid")
         if days := table.partitions_of(payers):
-            unscored = table.missing(payers, days, "uid")
+            unscored = payers.distinct().join(table.read(days), ["dt", "uid"], "left_anti")
             matched = lookup(_profiles_on(workspace, days), unscored, ["dt", "uid"], "left_semi")
             scores = classifier.score(matched, ["dt", "uid"]).groupBy("dt", "uid")
-            table.append(scores.agg(F.max("probability").alias("probability")).select("*", prediction()))
+            table.upsert(step, scores.agg(F.max("probability").alias("probability")).select("*", prediction()))
 
     return arrivals.merge_into(table, ORDER_SCHEMA, merge)
 
 
+def _largest(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge the versions of a row by their largest values, which for counts are the latest."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])
+
+
 def _profiles_on(workspace: Workspace, order_days: list[str]) -> DataFrame:
     """Return the scorable profiles of some days, with ``dt`` written as the orders write it."""
     order_day = F.replace("dt", F.lit("-"))

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
+from crowdlens.plans.devices.queries import class_balance
+from crowdlens.session import RECOMMENDED_SETTINGS
 from crowdlens.sources import csv_graph, edge_files, scratch
 from crowdlens.sources.merged import MergedTable
 from crowdlens.sources.partitioned import PartitionedTable
@@ -61,40 +63,70 @@ def test_a_partitioned_source_is_pruned_and_keeps_its_days_as_text(spark, table,
     assert "ReadSchema: struct<n:int>" in executed_plan(day)
 
 
+def data_files(folder):
+    return {path: path.stat().st_size for path in folder.rglob("*.parquet") if "_staged" not in path.parts}
+
+
 def test_an_upsert_counts_once_per_step_and_touches_only_its_partitions(spark, table, tmp_path):
-    target = MergedTable(spark, str(tmp_path / "t"), COUNTS, "dt")
+    target = MergedTable(spark, str(tmp_path / "t"), COUNTS, "dt", add_up, max_deltas=0)
     assert target.read().count() == 0
-    target.upsert("first", table([("a", 1, "01"), ("a", 1, "02"), ("a", 1, "")], COUNTS), add_up)
+    target.upsert("first", table([("a", 1, "01"), ("a", 1, "02"), ("a", 1, "")], COUNTS))
     untouched = sorted((tmp_path / "t" / "dt=01").iterdir())
     for _ in range(2):
-        target.upsert("second", table([("a", 2, "02"), ("b", 5, ""), ("a", 3, "")], COUNTS), add_up)
+        target.upsert("second", table([("a", 2, "02"), ("b", 5, ""), ("a", 3, "")], COUNTS))
     assert_rows(target.read(), [("a", 1, "01"), ("a", 3, "02"), ("a", 4, ""), ("b", 5, "")])
     assert sorted((tmp_path / "t" / "dt=01").iterdir()) == untouched
 
 
+def test_small_batches_leave_a_large_table_untouched_and_are_compacted(spark, tmp_path):
+    def names(count):
+        return spark.range(count).selectExpr("md5(string(id)) AS name", "1L AS total", "'01' AS dt")
+
+    target = MergedTable(spark, str(tmp_path), COUNTS, "dt", add_up, max_deltas=2)
+    target.upsert("load", names(50_000))
+    target.compact(settle=True)
+    settled = data_files(tmp_path)
+    for batch in range(5):
+        target.upsert(f"batch-{batch}", names(10))
+    now = data_files(tmp_path)
+    assert settled.items() <= now.items() and len(now) == len(settled) + 1
+    assert sum(now.values()) < 1.01 * sum(settled.values())
+    assert_rows(target.read().groupBy("total").count(), [(1, 49_990), (6, 10)])
+
+
 def test_a_stop_while_replacing_partitions_loses_nothing(spark, table, tmp_path, monkeypatch):
-    target = MergedTable(spark, str(tmp_path / "t"), COUNTS, "dt")
-    target.upsert("first", table([("a", 1, "01"), ("b", 1, "01")], COUNTS), add_up)
-    overwrite = MergedTable.overwrite
+    target = MergedTable(spark, str(tmp_path / "t"), COUNTS, "dt", add_up, max_deltas=0)
+    target.upsert("first", table([("a", 1, "01"), ("b", 1, "01")], COUNTS))
+    load = PartitionedTable.load
 
     def stop_half_way(self, rows):
-        overwrite(self, rows.where("name = 'a'"))
+        load(self, rows.where("name = 'a'"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MergedTable, "overwrite", stop_half_way)
-        target.upsert("second", table([("a", 2, "01")], COUNTS), add_up)
-    target.upsert("second", table([("a", 2, "01")], COUNTS), add_up)
+        patch.setattr(PartitionedTable, "load", stop_half_way)
+        target.upsert("second", table([("a", 2, "01")], COUNTS))
+    target.upsert("second", table([("a", 2, "01")], COUNTS))
     assert_rows(target.read(), [("a", 3, "01"), ("b", 1, "01")])
 
 
-def test_appending_what_is_missing_doubles_nothing_even_after_a_killed_write(spark, table, tmp_path):
-    target = MergedTable(spark, str(tmp_path / "t"), COUNTS, "dt")
+def test_a_delta_counts_only_once_it_is_complete(spark, table, tmp_path):
+    target = MergedTable(spark, str(tmp_path / "t"), COUNTS, "dt", add_up)
     rows = table([("a", 1, "01"), ("a", 1, "01"), ("a", 2, "02"), ("b", 3, "01")], COUNTS)
-    rows.write.partitionBy("dt").parquet(str(tmp_path / "t" / "_temporary" / "0" / "task_1"))
-    for arrived in (rows.where("total = 1"), rows, rows):
-        target.append(target.missing(arrived, ["01", "02"], "name"))
-    assert_rows(target.read(), [("a", 1, "01"), ("a", 2, "02"), ("b", 3, "01")])
+    rows.write.partitionBy("dt").parquet(str(tmp_path / "t" / "_deltas" / "step=killed"))
+    assert target.read().isEmpty()
+    target.upsert("killed", rows)
+    assert_rows(target.read(), [("a", 2, "01"), ("a", 2, "02"), ("b", 3, "01")])
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, data_root):
+    session = spark.newSession()
+    for name in RECOMMENDED_SETTINGS:
+        if session.conf.isModifiable(name):
+            session.conf.unset(name)
+    before = session.conf.getAll
+    assert class_balance(session, str(data_root / "sf0.001")).count()
+    assert session.conf.getAll == before
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):

@@ -54,18 +54,20 @@ def test_a_polling_job_merges_what_arrives_while_it_runs(spark, workspace_of, de
         assert_rows(job.result(), PAYERS)
 
 
-@pytest.mark.parametrize("failing_write", ["append", "overwrite"], ids=["order_ledger", "daily_payer"])
-def test_a_stop_in_the_middle_of_a_batch_is_made_good(workspace_of, deliver, monkeypatch, failing_write):
-    workspace, write = workspace_of(), getattr(MergedTable, failing_write)
+@pytest.mark.parametrize("failing_table", ["order_ledger", "daily_payer"])
+def test_a_stop_in_the_middle_of_a_batch_is_made_good(workspace_of, deliver, monkeypatch, failing_table):
+    workspace, write = workspace_of(), MergedTable._replace
     payers.maintain_daily_payers(workspace, deliver(ORDERS[:1], payers.ORDER_SCHEMA))
     inbox = deliver(ORDERS[1:], payers.ORDER_SCHEMA)
 
-    def stop_half_way(self, rows):
-        write(self, rows.where("userid = '07'"))
+    def stop_half_way(self, folder, rows, *keys):
+        if not self.path.endswith(failing_table):
+            return write(self, folder, rows, *keys)
+        write(self, folder, rows.where("userid = '07'"), *keys)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergedTable, failing_write, stop_half_way)
+        patch.setattr(MergedTable, "_replace", stop_half_way)
         payers.maintain_daily_payers(workspace, inbox)
     assert_rows(payers.maintain_daily_payers(workspace, inbox), PAYERS)
 
@@ -89,7 +91,10 @@ def test_a_late_snapshot_never_overwrites_a_newer_count(workspace_of, deliver, d
 def test_a_late_click_updates_its_own_day(workspace_of, deliver):
     on_time = [("d", "p", 2.0, MONDAY, "2021-11-01"), (None, "p", 2.0, MONDAY, "2021-11-01")]
     late = [("d", "p", 1.0, MONDAY, "2021-11-04"), ("d", "p", math.nan, None, "2021-11-04")]
+    workspace, inbox = workspace_of(), deliver([on_time, late], clicks.CLICK_SCHEMA, files_per_batch=1, settle=True)
     assert_rows(
-        clicks.maintain_click_days(workspace_of(), deliver([on_time, late], clicks.CLICK_SCHEMA, files_per_batch=1)),
+        clicks.maintain_click_days(workspace, inbox),
         [("d", "p", "2021-11-01", 2.0, "2021-11-04"), ("d", "p", "2021-11-04", None, "2021-11-04")],
     )
+    plain = workspace.spark.read.parquet(workspace.path("tables", "click_day", "click_day=2021-11-01"))
+    assert_rows(plain, [("d", "p", 2.0, "2021-11-04")])
