@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from crowdlens.functions.dates import iso_day
 from crowdlens.operators.ordering import number_rows
 from crowdlens.plans.identity.links import VERTEX, link_ends, usable
+from crowdlens.sources import files
 from crowdlens.sources.scratch import materialize
 from crowdlens.sources.workspace import Workspace
 
@@ -18,29 +20,32 @@ SCHEMA = "vertex_type string, vertex_value string, vertex_id bigint, first_dt st
 
 
 def merge_snapshots(workspace: Workspace, last_day: str | None = None) -> DataFrame:
-    """Merge the snapshots that are newer than the stored index, up to ``last_day``; return the index.
+    """Merge the snapshots up to ``last_day`` that are not merged yet, however late they came; return the index.
 
     New vertices get the next free ids by first day, type and value. That is the order which merging day
-    by day gives, so any backlog is merged in one pass. The index's latest ``last_dt`` records the progress.
+    by day gives, so any backlog is merged in one pass. Only the vertices of these days are written.
     """
-    table = workspace.merged_table(TABLE, SCHEMA, "vertex_type")
+    table = workspace.merged_table(TABLE, SCHEMA, "vertex_type", _span)
     table.recover()
-    merged_until, next_id = table.read().agg(F.max("last_dt"), F.count("*")).first()
-    links = usable(workspace.source("identity_link"))
-    if merged_until is not None:
-        links = links.where(F.col("dt") > merged_until)
+    links = workspace.source("identity_link")
     if last_day is not None:
         links = links.where(F.col("dt") <= iso_day(last_day))
-    if not links.isEmpty():
-        table.change(uuid4().hex, lambda: _merge(table.read(), links, next_id))
+    markers = {row.dt: f"{table.path}/_merged/day-{quote(row.dt, '')}" for row in links.select("dt").distinct().collect()}
+    if days := [day for day, marker in markers.items() if not files.exists(workspace.spark, marker)]:
+        table.upsert(uuid4().hex, _with_ids(usable(links.where(F.col("dt").isin(days))), table.read()))
+    for day in days:
+        files.write_text(workspace.spark, markers[day])
     return table.read()
 
 
-def _merge(index: DataFrame, links: DataFrame, next_id: int) -> DataFrame:
-    sightings = link_ends(links, "dt AS first_dt", "dt AS last_dt")
-    both = index.unionByName(sightings, allowMissingColumns=True)
-    span = F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt")
-    vertices = materialize(both.groupBy(VERTEX).agg(F.max("vertex_id").alias("vertex_id"), *span))
+def _with_ids(links: DataFrame, index: DataFrame) -> DataFrame:
+    sightings = _span(link_ends(links, "NULL AS vertex_id", "dt AS first_dt", "dt AS last_dt")).drop("vertex_id")
+    vertices = materialize(sightings.join(index.select(*VERTEX, "vertex_id"), VERTEX, "left"))
     is_new = F.col("vertex_id").isNull()
-    added = number_rows(vertices.where(is_new), ["first_dt", *VERTEX], "vertex_id", start=next_id)
+    added = number_rows(vertices.where(is_new), ["first_dt", *VERTEX], "vertex_id", start=index.count())
     return vertices.where(~is_new).unionByName(added)
+
+
+def _span(sightings: DataFrame) -> DataFrame:
+    days = F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt")
+    return sightings.groupBy(VERTEX).agg(F.max("vertex_id").alias("vertex_id"), *days)
