@@ -58,7 +58,7 @@ def multi_hot(rows: DataFrame, tokens: str, vocabulary_rows: DataFrame) -> DataF
 
 @dataclass(frozen=True)
 class Formula:
-    """An additive model formula over categorical columns, written ``label ~ term + term``."""
+    """An additive model formula, written ``label ~ term + term``."""
 
     label: str
     terms: tuple[str, ...]

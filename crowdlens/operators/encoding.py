@@ -4,19 +4,31 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
+from typing import Literal
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.values import constant
 from crowdlens.operators.categories import level_counts
+from crowdlens.operators.joins import lookup
+from crowdlens.operators.ordering import number_within
 from crowdlens.operators.tfidf import HashedList, fit_idf, weighted_counts, with_bucket_counts
-from crowdlens.sources.tables import require_columns
+from crowdlens.sources import files
+from crowdlens.sources.scratch import ScratchTable, materialize
+from crowdlens.sources.tables import require_columns, small_table
 
-# The widest vector whose covariance MLlib can compute.
-MAX_LEVELS = 65_535
+# Up to this many values, searching a list that starts with the most frequent beats a join.
+INLINE_LEVELS = 128
+
+# What becomes of a row whose category is null or was not seen in training.
+Unseen = Literal["keep", "skip", "error"]
+
+_LEVEL = "feature string, category string, count bigint, place bigint"
+# Written last, so it also marks a saved encoding as complete.
+_SETTINGS_FILE = "encoding.json"
 
 
 @dataclass(frozen=True)
@@ -33,81 +45,137 @@ class Features:
         """The names of all input columns."""
         return [*self.categories, *self.numerics, *(each.column for each in self.lists)]
 
-    def fit(self, rows: DataFrame) -> Encoding:
-        """Learn the categories' values, most frequent first, and the lists' IDF weights from ``rows``."""
-        counts = level_counts(rows, self.categories).take(MAX_LEVELS + 1) if self.categories else []
-        if len(counts) > MAX_LEVELS:
-            raise ValueError(f"{self.categories} hold over {MAX_LEVELS} values, too many to encode one-hot")
-        levels: dict[str, list[str]] = {name: [] for name in self.categories}
-        for feature, category, _ in sorted(counts, key=lambda row: (-row["count"], row["category"])):
-            levels[feature].append(category)
-        if self.drop_rarest:
-            levels = {name: values[:-1] for name, values in levels.items()}
-        return Encoding(self, levels, fit_idf(rows, self.lists))
+    def fit(self, rows: DataFrame, inline_levels: int = INLINE_LEVELS) -> Encoding:
+        """Learn the categories' values, most frequent first, and the lists' IDF weights from ``rows``.
+
+        The values of a category with more than ``inline_levels`` stay in a table, which changes only the plan.
+        """
+        idf = fit_idf(rows, self.lists)
+        if not self.categories:
+            return Encoding(self, {}, {}, None, idf)
+        sizes = {name: F.count_if(F.col("feature") == name) for name in self.categories}
+        counts = ScratchTable(level_counts(rows, self.categories), **sizes)
+        inline = {name: [] for name, size in counts.measures.items() if size <= inline_levels}
+        is_inline = F.col("feature").isin(list(inline))
+        for feature, *level in sorted(counts.rows.where(is_inline).collect(), key=lambda row: (-row[2], row[1])):
+            inline[feature].append(level)
+        table = None
+        if len(inline) < len(self.categories):
+            order = [F.desc("count"), "category"]
+            table = materialize(number_within(counts.rows.where(~is_inline), "feature", order, "place"))
+        counts.discard()
+        return Encoding(self, counts.measures, inline, table, idf)
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """Fitted ``Features``. A vector holds the one-hot blocks, then the numerics, then the lists."""
+    """Fitted ``Features``. A vector holds the one-hot blocks, then the numerics, then the lists.
+
+    ``sizes`` counts each category's values. These are listed with their counts ``inline``, or in the ``table``.
+    """
 
     features: Features
-    levels: dict[str, list[str]]
+    sizes: dict[str, int]
+    inline: dict[str, list[list]]
+    table: DataFrame | None
     idf: dict[str, list[float]]
 
     @property
-    def entries(self) -> list[tuple[str, str]]:
-        """For each entry of a vector, the input column that it comes from and its own name."""
-        spec = self.features
-        return [
-            *((name, f"{name}={level}") for name in spec.categories for level in self.levels[name]),
-            *((name, name) for name in spec.numerics),
-            *((each.column, f"{each.column}#{at}") for each in spec.lists for at in range(each.buckets)),
-        ]
-
-    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the MLlib vector ``name``, sparse where that is smaller. A null or unseen category gives zeros."""
+    def widths(self) -> dict[str, int]:
+        """How many consecutive entries of a vector come from each input column."""
         spec = self.features
+        return {
+            **{name: max(self.sizes[name] - spec.drop_rarest, 0) for name in spec.categories},
+            **dict.fromkeys(spec.numerics, 1),
+            **{each.column: each.buckets for each in spec.lists},
+        }
+
+    def levels(self, spark: SparkSession) -> DataFrame:
+        """Return each ``feature`` and ``category`` with its training ``count`` and its ``place`` from 0."""
+        listed = [(name, *level, place) for name, own in self.inline.items() for place, level in enumerate(own)]
+        rows = small_table(spark, listed, _LEVEL)
+        return rows if self.table is None else rows.unionByName(self.table)
+
+    def with_vector(self, rows: DataFrame, name: str, unseen: Unseen = "keep") -> DataFrame:
+        """Add the MLlib vector ``name``, sparse where that is smaller.
+
+        A null or ``unseen`` category is kept as zeros, skipped with its row, or named in an error.
+        """
+        spec, widths = self.features, self.widths
         require_columns(rows, spec.columns)
-        categories = [category for category in spec.categories if self.levels[category]]
+        places = {category: f"{category}_place" for category in spec.categories}
+        placed = _handle_unseen(self._with_places(rows, places), places, unseen)
+        categories = [category for category in spec.categories if widths[category]]
         indexes, blocks = ([f"{category}_{part}" for category in categories] for part in ("index", "block"))
         weights = {f"{each.column}_tfidf": each for each in spec.lists}
-        parts = with_bucket_counts(rows, spec.lists).select(
+        parts = with_bucket_counts(placed, spec.lists).select(
             "*",
-            *[self._index(category, alias) for category, alias in zip(categories, indexes, strict=True)],
+            *[_index(places[category], widths[category], alias) for category, alias in zip(categories, indexes)],
             *[self._weights(each, alias) for alias, each in weights.items()],
         )
         if categories:
             parts = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(parts).transform(parts)
         assembler = VectorAssembler(inputCols=[*blocks, *spec.numerics, *weights], outputCol=name, handleInvalid="keep")
-        return assembler.transform(parts).drop(*indexes, *blocks, *weights, *[each.counts for each in spec.lists])
+        working = [*places.values(), *indexes, *blocks, *weights, *[each.counts for each in spec.lists]]
+        return assembler.transform(parts).drop(*working)
 
     def with_array(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the vector as a plain array of doubles."""
         return self.with_vector(rows, name).withColumn(name, vector_to_array(name))
 
-    def to_json(self) -> str:
-        """Write the encoding as text that ``from_json`` restores exactly."""
-        return json.dumps(asdict(self), indent=1)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the encoding into a model's folder, as the last thing there."""
+        if self.table is not None:
+            self.table.write.parquet(f"{folder}/levels", mode="overwrite")
+        settings = {"features": asdict(self.features), "sizes": self.sizes, "inline": self.inline, "idf": self.idf}
+        files.write_text(spark, f"{folder}/{_SETTINGS_FILE}", json.dumps(settings, indent=1))
 
     @classmethod
-    def from_json(cls, text: str) -> Encoding:
-        """Read an encoding that ``to_json`` wrote."""
-        saved = json.loads(text)
+    def load(cls, spark: SparkSession, folder: str) -> Encoding:
+        """Read an encoding that ``save`` wrote; stop if there is none or it is half written."""
+        if not files.exists(spark, f"{folder}/{_SETTINGS_FILE}"):
+            raise FileNotFoundError(f"No trained model at {folder}; run the training job for that day first")
+        saved = json.loads(files.read_text(spark, f"{folder}/{_SETTINGS_FILE}"))
         spec = saved["features"]
         lists = tuple(HashedList(**each) for each in spec["lists"])
         features = Features(tuple(spec["categories"]), tuple(spec["numerics"]), lists, spec["drop_rarest"])
-        return cls(features, saved["levels"], saved["idf"])
-
-    def _index(self, category: str, alias: str) -> Column:
-        """Null and unseen values share the last index, which one-hot encoding drops.
-
-        Declaring sizes in the metadata spares MLlib the passes in which it would look for them.
-        """
-        levels = self.levels[category]
-        place = F.coalesce(F.array_position(constant(levels, "array<string>"), F.col(category)), F.lit(0))
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
-        return F.pmod(place - 1, len(levels) + 1).alias(alias, metadata=nominal)
+        table = spark.read.parquet(f"{folder}/levels") if len(saved["inline"]) < len(saved["sizes"]) else None
+        return cls(features, saved["sizes"], saved["inline"], table, saved["idf"])
+
+    def _with_places(self, rows: DataFrame, places: dict[str, str]) -> DataFrame:
+        """Add each category's place among its values; null for a null or unseen value."""
+        searched = {}
+        for category, alias in places.items():
+            value = F.col(category).cast("string")
+            if category in self.inline:
+                listed = constant([level for level, _ in self.inline[category]], "array<string>")
+                searched[alias] = F.nullifzero(F.array_position(listed, value)) - 1
+            else:
+                key, own = f"{category}_level", self.table.where(F.col("feature") == category)
+                numbered = own.select(F.col("category").alias(key), F.col("place").alias(alias))
+                rows = lookup(rows.withColumn(key, value), numbered, key, "left").drop(key)
+        return rows.withColumns(searched)
 
     def _weights(self, each: HashedList, alias: str) -> Column:
         vector = array_to_vector(weighted_counts(each, self.idf[each.column]))
         return vector.alias(alias, metadata={"ml_attr": {"num_attrs": each.buckets}})
+
+
+def _handle_unseen(placed: DataFrame, places: dict[str, str], unseen: Unseen) -> DataFrame:
+    if unseen == "skip":
+        return placed.dropna(subset=list(places.values())) if places else placed
+    if unseen == "error":
+        named = [F.when(F.isnull(at), F.format_string(f"{name} = %s", name)) for name, at in places.items()]
+        if unknown := placed.select(F.coalesce(*named, F.lit(None).cast("string"))).dropna().first():
+            raise ValueError(f"The training rows had no {unknown[0]}")
+    elif unseen != "keep":
+        raise ValueError(f"Expected keep, skip or error for unseen values, got {unseen!r}")
+    return placed
+
+
+def _index(place: str, width: int, alias: str) -> Column:
+    """Values without an entry share the last index, which one-hot encoding drops.
+
+    Declaring sizes in the metadata spares MLlib the passes in which it would look for them.
+    """
+    return F.least(place, F.lit(width)).alias(alias, metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}})

@@ -85,14 +85,25 @@ def test_hashed_weights_ignore_case_and_order(table):
         (True, [[1, 0, 1], [0, 0, 2], [0, 0, 3], [0, 0, 4]]),
     ],
 )
-def test_vectors_hold_one_hot_blocks_and_numerics(table, drop_rarest, expected):
+@pytest.mark.parametrize("inline_levels", [128, 2], ids=["inline", "joined"])
+def test_vectors_hold_one_hot_blocks_and_numerics(spark, table, tmp_path, drop_rarest, expected, inline_levels):
     schema = "city string, never string, n bigint"
     train = table([(city, None, 0) for city in ("", "", "a", "b", None)], schema)
-    fitted = Features(("city", "never"), ("n",), drop_rarest=drop_rarest).fit(train)
+    fitted = Features(("city", "never"), ("n",), drop_rarest=drop_rarest).fit(train, inline_levels)
     rows = table([("", "x", 1), ("b", None, 2), ("new", None, 3), (None, None, 4)], schema)
-    vectors = Encoding.from_json(fitted.to_json()).with_array(rows, "vector").select("vector")
+    fitted.save(spark, str(tmp_path))
+    vectors = Encoding.load(spark, str(tmp_path)).with_array(rows, "vector").select("vector")
     assert_rows(vectors, [(vector,) for vector in expected])
-    assert len(fitted.entries) == len(expected[0])
+    assert sum(fitted.widths.values()) == len(expected[0])
+    assert_rows(fitted.with_vector(rows, "vector", unseen="skip"), [])
+    with pytest.raises(ValueError, match="never = x"):
+        fitted.with_vector(rows.where("n = 1"), "vector", unseen="error")
+
+
+def test_seventy_thousand_levels_are_encoded(spark):
+    rows = spark.range(70_000).selectExpr("id", "lpad(string(id), 5, '0') AS city")
+    vectors = Features(("city",)).fit(rows).with_vector(rows.where("id % 9999 = 0"), "vector").collect()
+    assert {(row.vector.size, *row.vector.indices) for row in vectors} == {(70_000, n) for n in range(0, 70_000, 9_999)}
 
 
 def test_principal_components_are_uncorrelated_and_hold_the_largest_variances(table):
