@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -13,18 +12,21 @@ from pyspark.ml.feature import PCA, PCAModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from crowdlens.operators.encoding import Encoding, Features
+from crowdlens.functions.values import constant
+from crowdlens.operators.categories import Formula
+from crowdlens.operators.encoding import Encoding, Features, Unseen
 from crowdlens.operators.evaluation import DECISION_THRESHOLD
 from crowdlens.operators.sampling import DEFAULT_SEED
-from crowdlens.sources import files
 from crowdlens.sources.scratch import checkpoint, new_path
 from crowdlens.sources.tables import require_columns, small_table
 
-# Written after the MLlib stages, so it also marks a saved model as complete.
-_ENCODING_FILE = "encoding.json"
+# The widest vector whose covariance MLlib can compute.
+MAX_PROJECTED_WIDTH = 65_535
 
-log = logging.getLogger(__name__)
+_IMPORTANCES = "feature string, importance double, place int"
+_EFFECTS = "term string, level string, is_baseline boolean, row_cnt bigint, coefficient double"
 
 
 class TooFewRows(ValueError):
@@ -69,6 +71,14 @@ class Recipe:
     components: int | None = None
     passthrough: tuple[str, ...] = ()
 
+    @classmethod
+    def of(cls, formula: Formula, rows: DataFrame, learner: BoostedTrees | Logistic) -> Recipe:
+        """Read a formula against ``rows``: numeric terms enter as they are, others against their rarest level."""
+        require_columns(rows, [formula.label, *formula.terms])
+        numerics = tuple(term for term in formula.terms if isinstance(rows.schema[term].dataType, NumericType))
+        categories = tuple(term for term in formula.terms if term not in numerics)
+        return cls(formula.label, Features(categories, numerics, drop_rarest=True), learner)
+
     def fit(self, rows: DataFrame) -> tuple[Classifier, DataFrame]:
         """Fit on ``rows``; return the classifier and its scores for these rows.
 
@@ -83,11 +93,6 @@ class Recipe:
         scores = learner.transform(examples).select(self.label, *self.passthrough, "weight", _probability())
         return Classifier(encoding, PipelineModel([*preparation, learner])), scores
 
-    def undecided(self, rows: DataFrame) -> tuple[Classifier, DataFrame]:
-        """Stand in for ``fit`` where ``rows`` are too few, with a classifier that rates everything at 0.5."""
-        classifier = Classifier(self.features.fit(rows), PipelineModel([]))
-        return classifier, classifier.score(rows, [self.label, *self.passthrough, F.lit(1).alias("weight")])
-
     def _store(self, rows: DataFrame) -> DataFrame:
         """Store the needed columns, evenly spread and in an order that the source's does not affect."""
         columns = [self.label, *self.passthrough, *self.features.columns]
@@ -113,7 +118,9 @@ class Recipe:
         stages, inputs = [], "features"
         vectors = encoding.with_vector(rows, inputs).select(*kept, inputs)
         if self.components:
-            pca = PCA(k=min(self.components, len(encoding.entries)), inputCol=inputs, outputCol="components")
+            if (width := sum(encoding.widths.values())) > MAX_PROJECTED_WIDTH:
+                raise ValueError(f"Principal components take {MAX_PROJECTED_WIDTH} inputs at most, not {width}")
+            pca = PCA(k=min(self.components, width), inputCol=inputs, outputCol="components")
             # PCA starts by asking for one row, which would leave a single task filling the cache.
             vectors.persist().count()
             stages, inputs = [pca.fit(vectors)], "components"
@@ -133,51 +140,75 @@ class Classifier:
     encoding: Encoding
     model: PipelineModel
 
-    def score(self, rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
-        """Return the ``keep`` columns of every row with its ``prediction`` and ``probability`` of 1."""
-        scored = self.model.transform(self.encoding.with_vector(rows, "features"))
-        if self.model.stages:
-            probability = _probability()
-        else:
-            log.warning("Scoring with a classifier that had nothing to learn from")
-            probability = F.lit(DECISION_THRESHOLD)
-        return scored.withColumn("probability", probability).select(*keep, prediction(), "probability")
+    def score(self, rows: DataFrame, keep: Sequence[str | Column], unseen: Unseen = "keep") -> DataFrame:
+        """Return the ``keep`` columns of the rows with their ``prediction`` and ``probability`` of 1."""
+        scored = self.model.transform(self.encoding.with_vector(rows, "features", unseen))
+        return scored.withColumn("probability", _probability()).select(*keep, prediction(), "probability")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Rank the trees' inputs by their share of the impurity reduction.
 
         The entries of one category or list are added up; principal components stand for themselves.
         """
-        shares = self._shares() if self.model.stages else dict.fromkeys(self.encoding.features.columns, 0.0)
+        shares = self._shares()
         ranked = sorted(shares, key=lambda name: (-shares[name], name))
         records = [(name, shares[name], place) for place, name in enumerate(ranked, start=1)]
-        return small_table(spark, records, "feature string, importance double, place int")
+        return small_table(spark, records, _IMPORTANCES)
+
+    def effects(self, spark: SparkSession, row_cnt: int) -> DataFrame:
+        """Return the log-odds that a logistic model of ``row_cnt`` rows gives each numeric term and each level."""
+        (learner,), widths = self.model.stages, self.encoding.widths
+        weights, starts = learner.coefficients.toArray().tolist(), _starts(widths)
+        numerics = {name: weights[starts[name]] for name in self.encoding.features.numerics}
+        plain = [(name, "", False, row_cnt, own) for name, own in {"(intercept)": learner.intercept, **numerics}.items()]
+        start, width = (constant(by_term, "map<string,int>")[F.col("feature")] for by_term in (starts, widths))
+        is_baseline = F.col("place") >= width
+        own_weight = constant(weights, "array<double>")[start + F.col("place")]
+        coefficient = F.when(is_baseline, 0.0).otherwise(own_weight)
+        levels = self.encoding.levels(spark).select("feature", "category", is_baseline, "count", coefficient)
+        return small_table(spark, plain, _EFFECTS).union(levels)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the classifier, replacing an earlier one."""
         self.model.write().overwrite().save(path)
-        files.write_text(spark, f"{path}/{_ENCODING_FILE}", self.encoding.to_json())
+        self.encoding.save(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """Load a saved classifier; stop if there is none or it is half written."""
-        if not files.exists(spark, f"{path}/{_ENCODING_FILE}"):
-            raise FileNotFoundError(f"No trained model at {path}; run the training job for that day first")
-        encoding = Encoding.from_json(files.read_text(spark, f"{path}/{_ENCODING_FILE}"))
-        return cls(encoding, PipelineModel.load(path))
+        return cls(Encoding.load(spark, path), PipelineModel.load(path))
 
     def _shares(self) -> dict[str, float]:
         *preparation, trees = self.model.stages
-        inputs = [column for column, _ in self.encoding.entries]
+        widths = self.encoding.widths
         for stage in preparation:
             if isinstance(stage, PCAModel):
-                inputs = [f"component_{number:02}" for number in range(1, stage.getK() + 1)]
+                widths = {f"component_{number:02}": 1 for number in range(1, stage.getK() + 1)}
             else:
-                inputs += stage.getInputCols()[1:]
-        shares: dict[str, float] = defaultdict(float)
-        for name, share in zip(inputs, trees.featureImportances.toArray().tolist(), strict=True):
-            shares[name] += share
-        return shares
+                widths |= dict.fromkeys(stage.getInputCols()[1:], 1)
+        shares = trees.featureImportances.toArray()
+        return {name: float(shares[start : start + widths[name]].sum()) for name, start in _starts(widths).items()}
+
+
+@dataclass(frozen=True)
+class MissingClassifier:
+    """Marks that there is no classifier, and why. It lets a day without rows pass, but never scores a row."""
+
+    reason: Exception
+
+    def score(self, rows: DataFrame, keep: Sequence[str | Column], unseen: Unseen = "keep") -> DataFrame:
+        """Raise the ``reason`` unless there is nothing to score."""
+        if not rows.isEmpty():
+            raise self.reason
+        return rows.limit(0).withColumn("probability", F.lit(0.0)).select(*keep, prediction(), "probability")
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Return no rows."""
+        return small_table(spark, [], _IMPORTANCES)
+
+    def effects(self, spark: SparkSession, row_cnt: int) -> DataFrame:
+        """Return no rows."""
+        return small_table(spark, [], _EFFECTS)
 
 
 def prediction() -> Column:
@@ -189,6 +220,10 @@ def _probability() -> Column:
     return vector_to_array("probability")[1].alias("probability")
 
 
+def _starts(widths: dict[str, int]) -> dict[str, int]:
+    return dict(zip(widths, accumulate(widths.values(), initial=0)))
+
+
 def _without_summary(spark: SparkSession, learner: Model) -> Model:
     """Drop a linear model's training summary, which holds the session and so cannot be sent to tasks."""
     if not getattr(learner, "hasSummary", False):

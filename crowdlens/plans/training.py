@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.dates import iso_day
-from crowdlens.operators.classifier import Classifier, Recipe, TooFewRows
+from crowdlens.operators.classifier import Classifier, MissingClassifier, Recipe, TooFewRows
 from crowdlens.operators.evaluation import class_counts, classifier_quality
 from crowdlens.sources.workspace import Workspace
 
@@ -27,19 +27,22 @@ class Model:
     def fit(self, workspace: Workspace, run_day: str, rows: DataFrame) -> TrainingRun:
         """Fit on ``rows`` and save the classifier under ``run_day``, replacing an earlier one.
 
-        A day without usable rows gets an undecided classifier and a warning, so later jobs can still run.
+        A day with nothing to learn from saves nothing and logs a warning. Its run fails at the first row that
+        it is asked to score.
         """
         try:
             classifier, scores = self.recipe.fit(rows)
         except TooFewRows as shortage:
-            log.warning("%s; the %s model of %s rates everything at 0.5", shortage, self.name, run_day)
-            classifier, scores = self.recipe.undecided(rows)
-        classifier.save(workspace.spark, workspace.model_path(self.name, iso_day(run_day)))
+            log.warning("%s; no %s model is saved for %s", shortage, self.name, run_day)
+            classifier, kept = MissingClassifier(shortage), [self.recipe.label, *self.recipe.passthrough]
+            scores = classifier.score(rows.limit(0), [*kept, F.lit(1).alias("weight")])
+        else:
+            classifier.save(workspace.spark, workspace.model_path(self.name, iso_day(run_day)))
         return TrainingRun(workspace, self, iso_day(run_day), classifier, scores)
 
-    def load(self, workspace: Workspace, model_day: str) -> Classifier:
+    def load(self, workspace: Workspace, model_day: str) -> Classifier | MissingClassifier:
         """Load the classifier that was saved under ``model_day``."""
-        return Classifier.load(workspace.spark, workspace.model_path(self.name, iso_day(model_day)))
+        return load_classifier(workspace, self.name, model_day)
 
 
 @dataclass(frozen=True)
@@ -49,11 +52,13 @@ class TrainingRun:
     workspace: Workspace
     model: Model
     day: str
-    classifier: Classifier
+    classifier: Classifier | MissingClassifier
     training_scores: DataFrame
 
     def report(self, subject: str, rows: DataFrame) -> DataFrame:
-        """File ``rows`` as this run's report ``<model>_<subject>``."""
+        """File ``rows`` as this run's report ``<model>_<subject>``; an earlier model keeps its reports."""
+        if isinstance(self.classifier, MissingClassifier):
+            return rows
         return self.workspace.report(f"{self.model.name}_{subject}", self.day, rows)
 
     def report_quality(self, **scored_splits: DataFrame) -> DataFrame:
@@ -74,6 +79,14 @@ class TrainingRun:
         return self.report("importances", self.classifier.importances(self.workspace.spark))
 
 
+def load_classifier(workspace: Workspace, name: str, model_day: str) -> Classifier | MissingClassifier:
+    """Load a saved classifier. If there is none, scoring fails as soon as there is a row to score."""
+    try:
+        return Classifier.load(workspace.spark, workspace.model_path(name, iso_day(model_day)))
+    except FileNotFoundError as absence:
+        return MissingClassifier(absence)
+
+
 def report_thinning(workspace: Workspace, name: str, day: str, marked: DataFrame, label: str, rate: float) -> None:
     """Report the class counts of the ``kept`` rows and the rate at which negatives were kept."""
     counts = class_counts(marked.where("kept"), label).withColumn("negative_rate", F.lit(rate))
