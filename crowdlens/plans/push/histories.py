@@ -11,7 +11,7 @@ from crowdlens.operators.similarity import top_products
 from crowdlens.sources import files
 from crowdlens.sources.workspace import Workspace
 
-SETTINGS = SkipGram(width=5, window=5)
+SETTINGS = SkipGram(width=5, window=5, epochs=10)
 MODEL = "push_embeddings"
 
 
