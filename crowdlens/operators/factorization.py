@@ -1,22 +1,24 @@
 """Matrix factorisation of implicit feedback (Hu, Koren and Volinsky, 2008) for text ids.
 
-MLlib solves it while every user's and item's feedback fits one task. A broadcast push soon outgrows that,
-and then the same equations are summed by grouping, which needs no id's feedback in one place.
+No task ever holds all the feedback of an item, which for a push that went to everybody would not fit. While the
+items are few enough to broadcast their factors, the feedback is grouped by user once and never moves again: in each
+round a task solves its users and sums up its part of the items' equations. With more items the same equations are
+summed by joining and grouping. Both plans start from the same factors and agree up to rounding.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.vectors import dot
 from crowdlens.kernels.arrays import to_lists, to_matrix
-from crowdlens.kernels.vectors import solve_symmetric
+from crowdlens.kernels.factors import item_sums, solve_sums, solve_symmetric, user_factors
 from crowdlens.operators.joins import TILE, cut_into_tiles, lookup
 from crowdlens.operators.ordering import number_rows
 from crowdlens.operators.sampling import DEFAULT_SEED
@@ -24,6 +26,9 @@ from crowdlens.operators.similarity import BLOCK_ROWS, top_products
 from crowdlens.session import task_count
 from crowdlens.sources.scratch import ScratchTable, checkpoint, materialize
 
+# The tasks' partial sums are added up by a shuffle once they make more rows than this.
+_COLLECTED_SUMS = 20_000
+
 
 @dataclass(frozen=True)
 class ImplicitFactorization:
@@ -34,46 +39,58 @@ class ImplicitFactorization:
     regularisation: float = 0.01
     iterations: int = 20
     seed: int = DEFAULT_SEED
-    hot_pairs: int = 5_000_000
+    broadcast_items: int = 100_000
 
     def fit(self, feedback: DataFrame) -> Factors:
         """Fit on one ``score`` per ``user`` and ``item``. Ids are numbered by joins, never collected."""
         users, items = _index(feedback, "user"), _index(feedback, "item")
-        ends, hottest, last_index = users.union(items).agg(
-            F.sum("pair_cnt"), F.max("pair_cnt"), F.max("entity_index")
-        ).first()
-        if not ends:
+        item_count, pair_count = items.agg(F.count("*"), F.sum("pair_cnt")).first()
+        if not item_count:
             nobody = users.withColumn("factors", F.lit(None).cast("array<float>"))
             return Factors(nobody, nobody, self.rank)
         pairs = _with_values(_with_values(feedback, "user", users, "entity_index"), "item", items, "entity_index")
-        if hottest <= self.hot_pairs and last_index < 2**31:
-            blocks = task_count(feedback.sparkSession, ends // 2, fewest_per_task=8_000, most_per_task=1_000_000)
-            solved = self._solve_in_blocks(pairs, blocks)
+        pairs = pairs.withColumn("score", F.col("score").cast("double"))
+        noise = [F.xxhash64(F.lit(self.seed), F.lit(at), "entity_id") / 2.0**63 for at in range(self.rank)]
+        start = items.select("entity_index", F.array(*noise)).toDF("item", "factors")
+        if item_count <= self.broadcast_items:
+            solved = self._solve_by_user(pairs, pair_count, start)
         else:
-            solved = self._solve_by_sums(materialize(pairs), users)
+            solved = self._solve_by_joins(materialize(pairs), start)
         sides = (
             index.join(factors.toDF("entity_index", "factors"), "entity_index")
             for index, factors in zip((users, items), solved, strict=True)
         )
-        return Factors(*map(materialize, sides), self.rank)
-
-    def _solve_in_blocks(self, pairs: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
-        estimator = ALS(
-            implicitPrefs=True,
-            rank=self.rank,
-            alpha=self.alpha,
-            regParam=self.regularisation,
-            maxIter=self.iterations,
-            seed=self.seed,
-            ratingCol="score",
-        )
-        model = estimator.setNumBlocks(blocks).fit(checkpoint(pairs))
-        return model.userFactors, model.itemFactors
-
-    def _solve_by_sums(self, pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-        noise = [F.xxhash64(F.lit(self.seed), F.lit(at), "entity_index") / 2.0**63 for at in range(self.rank)]
-        solved = {"user": ScratchTable(users.select("entity_index", F.array(*noise)).toDF("user", "factors"))}
-        for side, other in [("item", "user"), ("user", "item")] * self.iterations:
+        as_floats = F.col("factors").cast("array<float>")
+        return Factors(*[materialize(side.withColumn("factors", as_floats)) for side in sides], self.rank)
+
+    def _solve_by_user(self, pairs: DataFrame, pair_count: int, start: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A user's row is bounded here, as it has one entry per item at most."""
+        spark, settings = pairs.sparkSession, (self.alpha, self.regularisation)
+        tasks = task_count(spark, pair_count, fewest_per_task=4_000, most_per_task=2_000_000)
+        by_user = pairs.repartition(tasks, "user").groupBy("user")
+        feedback = F.sort_array(F.collect_list(F.struct("item", "score"))).alias("feedback")
+        users = checkpoint(by_user.agg(feedback).sortWithinPartitions("user"))
+
+        def with_items(kernel: Callable, factors: np.ndarray, schema: str) -> DataFrame:
+            shared = spark.sparkContext.broadcast(factors)
+            return users.mapInArrow(lambda batches: kernel(batches, shared.value, *settings), schema)
+
+        items = to_matrix(start.toArrow().sort_by("item")["factors"])
+        width = self.rank * (self.rank + 3) // 2 + 1
+        for _ in range(self.iterations):
+            parts = with_items(item_sums, items, "item bigint, sums array<double>")
+            if tasks * len(items) > _COLLECTED_SUMS:
+                parts = parts.groupBy("item").agg(F.array(*[F.sum(F.col("sums")[at]) for at in range(width)]))
+            item, part = parts.toArrow().columns
+            sums = np.zeros((len(items) + 1, width))
+            np.add.at(sums, np.asarray(item), to_matrix(part) if len(part) else 0)
+            items = solve_sums(sums[:-1], sums[-1, : -self.rank - 1], self.regularisation)
+        solved_items = spark.createDataFrame(pa.table({"item": np.arange(len(items)), "factors": to_lists(items)}))
+        return with_items(user_factors, items, "`user` bigint, factors array<double>"), solved_items
+
+    def _solve_by_joins(self, pairs: DataFrame, start: DataFrame) -> tuple[DataFrame, DataFrame]:
+        solved = {"item": ScratchTable(start)}
+        for side, other in [("user", "item"), *[("item", "user"), ("user", "item")] * self.iterations]:
             improved = ScratchTable(self._least_squares(pairs, side, other, solved[other].rows))
             if side in solved:
                 solved[side].discard()

@@ -1,12 +1,15 @@
 """Classifiers, factors and embeddings recover a pattern that the test plants."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from crowdlens.kernels import skipgram
+from crowdlens.operators import factorization
 from crowdlens.operators.classifier import BoostedTrees, Classifier, Logistic, Recipe
-from crowdlens.operators.embeddings import SkipGram, export_vectors, mean_vectors
+from crowdlens.operators.embeddings import SkipGram, cut_into_pieces, export_vectors, mean_vectors
 from crowdlens.operators.encoding import Features
 from crowdlens.operators.factorization import ImplicitFactorization
 from crowdlens.operators.tfidf import HashedList
@@ -71,13 +74,25 @@ def test_trees_can_be_fitted_on_copies_of_one_row(spark):
 
 
 @pytest.mark.parametrize("usable", [0, 1])
-def test_a_day_with_nothing_to_learn_from_gets_an_undecided_model(examples, workspace_of, caplog, usable):
+def test_a_day_with_nothing_to_learn_from_saves_no_model_and_scores_no_row(examples, workspace_of, caplog, usable):
     workspace, model = workspace_of(), Model("sparse", Recipe("label", FEATURES, SMALL_TREES, components=2))
     run = model.fit(workspace, "20210501", examples.where(f"id < {usable}"))
     assert f"from {usable} usable rows" in caplog.text
-    assert run.report_quality().count() == usable
-    assert run.report_importances().where("importance = 0").count() == len(FEATURES.columns)
-    assert_rows(model.load(workspace, "20210501").score(examples, []), [(0.0, 0.5)] * 1_000)
+    assert run.report_quality().isEmpty() and run.report_importances().isEmpty()
+    with pytest.raises(ValueError, match="usable rows"):
+        run.classifier.score(examples, [])
+    with pytest.raises(FileNotFoundError, match="No trained model"):
+        model.load(workspace, "20210501").score(examples, [])
+    nothing = model.load(workspace, "20210501").score(examples.where("id < 0"), ["id"])
+    assert nothing.isEmpty()
+    assert nothing.dtypes == [("id", "bigint"), ("prediction", "double"), ("probability", "double")]
+
+
+def test_a_rerun_without_labels_keeps_the_earlier_model(examples, workspace_of):
+    workspace, model = workspace_of(), Model("kept", Recipe("label", Features(numerics=("signal",)), SMALL_TREES))
+    expected = model.fit(workspace, "20210501", examples).classifier.score(examples, ["id"]).collect()
+    model.fit(workspace, "20210501", examples.where("id < 0"))
+    assert_rows(model.load(workspace, "20210501").score(examples, ["id"]), expected)
 
 
 def test_unusable_input_is_explained(spark, examples, tmp_path):
@@ -104,10 +119,13 @@ def factor_dicts(factors):
     return [{row.entity_id: np.array(row.factors) for row in side.collect()} for side in (factors.users, factors.items)]
 
 
-@pytest.mark.parametrize("hot_pairs", [0, 1_000], ids=["by sums", "in blocks"])
-def test_both_solvers_give_each_user_its_weighted_least_squares_factors(feedback, table, hot_pairs):
+def test_both_plans_give_each_user_the_same_weighted_least_squares_factors(feedback, table):
     feedback = feedback.union(table([("indifferent", "i0", 0.0)], "`user` string, item string, score float"))
-    users, items = factor_dicts(ImplicitFactorization(rank=2, iterations=3, hot_pairs=hot_pairs).fit(feedback))
+    users, items = factor_dicts(ImplicitFactorization(rank=2, iterations=3).fit(feedback))
+    by_joins = factor_dicts(ImplicitFactorization(rank=2, iterations=3, broadcast_items=0).fit(feedback))
+    for own, other in zip((users, items), by_joins):
+        assert own.keys() == other.keys()
+        assert all(own[name] == pytest.approx(other[name], abs=1e-5) for name in own)
     given, fixed = {(user, item): score for user, item, score in feedback.collect()}, np.stack(list(items.values()))
     for user, found in users.items():
         scores = np.array([given.get((user, item), 0.0) for item in items])
@@ -118,6 +136,14 @@ def test_both_solvers_give_each_user_its_weighted_least_squares_factors(feedback
     assert pairwise_auc(*zip(*grid)) > 0.85
 
 
+def test_sums_from_many_tasks_give_the_factors_of_one(feedback, monkeypatch):
+    _, expected = factor_dicts(ImplicitFactorization(rank=2, iterations=2).fit(feedback))
+    monkeypatch.setattr(factorization, "task_count", lambda *_, **__: 5)
+    monkeypatch.setattr(factorization, "_COLLECTED_SUMS", 0)
+    _, found = factor_dicts(ImplicitFactorization(rank=2, iterations=2).fit(feedback))
+    assert all(found[name] == pytest.approx(expected[name], abs=1e-6) for name in expected)
+
+
 def test_factors_recommend_within_a_taste_and_agree_with_the_grid(feedback):
     feedback = feedback.where("score > 0")
     factors = ImplicitFactorization(rank=2, iterations=5).fit(feedback)
@@ -155,6 +181,19 @@ def test_embeddings_separate_topics_and_cover_every_token(two_topics):
     assert min(cosines[:10, :10].min(), cosines[10:, 10:].min()) > cosines[:10, 10:].max() + 0.2
 
 
+@pytest.mark.parametrize("length", [7, 2_003])
+def test_every_pair_of_the_window_trains_once_per_epoch_across_cuts_and_shards(table, length):
+    pieces = cut_into_pieces(table([(1, list(range(length)))], "id int, tokens array<int>"), window=5).toArrow()
+    trained = Counter()
+    for shard in (pieces[:1], pieces[1:]):
+        tokens = np.array(sum(shard["tokens"].to_pylist(), []))
+        for span, weights in skipgram.batches(shard, window=5, epochs=3):
+            for shift, centre in np.argwhere(weights):
+                trained[tokens[span[centre + 5]], tokens[span[centre + shift]]] += weights[shift, centre]
+    pairs = [(a, b) for a in range(length) for b in range(max(a - 5, 0), min(a + 6, length)) if a != b]
+    assert dict(trained) == pytest.approx({(a, b): 3 * (6 - abs(a - b)) / 5 for a, b in pairs})
+
+
 def test_embeddings_ignore_the_layout(two_topics):
     assert_rows(SkipGram(width=3).fit(two_topics.repartition(5)), SkipGram(width=3).fit(two_topics).collect())
 
