@@ -10,8 +10,7 @@ from crowdlens.sources.workspace import Workspace
 FIRST_DAY = "20210601"
 RUN_DAY = "20211109"
 
-# Mean character vectors all lie within a few units of each other; only those this close read alike.
-NICKNAME_DISTANCE = 0.02
+NICKNAME_LIMIT = 10.0
 EMBEDDING_DISTANCE = 1.1
 
 
@@ -28,13 +27,13 @@ def punished_nickname_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def nickname_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published pairs of similar nicknames among punished accounts."""
     workspace = Workspace.temporary(spark, data_dir)
-    return nicknames.publish_similar_nicknames(workspace, RUN_DAY, FIRST_DAY, NICKNAME_DISTANCE)
+    return nicknames.publish_similar_nicknames(workspace, RUN_DAY, FIRST_DAY, NICKNAME_LIMIT)
 
 
 def nickname_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rings of punished accounts with similar nicknames."""
     workspace = Workspace.temporary(spark, data_dir)
-    return nicknames.publish_nickname_rings(workspace, RUN_DAY, FIRST_DAY, NICKNAME_DISTANCE)
+    return nicknames.publish_nickname_rings(workspace, RUN_DAY, FIRST_DAY, nicknames.ALIKE_DISTANCE)
 
 
 def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ FIRST_DAY = "20210601"
 @pytest.mark.parametrize("tables", ["generated", "odd"])
 def test_similar_nicknames_are_exactly_the_close_pairs(spark, generated, odd_tables, tables):
     workspace = generated() if tables == "generated" else Workspace.temporary(spark, str(odd_tables))
-    pairs = nicknames.publish_similar_nicknames(workspace, "20211109", FIRST_DAY, max_distance=0.1)
+    pairs = nicknames.publish_similar_nicknames(workspace, "20211109", FIRST_DAY, max_distance=0.1, recall_radius=0.1)
     vector = {(row.uid1, row.nick1): np.array(row.vector1) for row in pairs.collect()}
     distance = {(one, other): np.linalg.norm(vector[one] - vector[other]) for one in vector for other in vector}
     assert_rows(pairs.drop("vector1"), [(*one, *other, dist) for (one, other), dist in distance.items() if dist < 0.1])
@@ -28,9 +28,15 @@ def test_similar_nicknames_are_exactly_the_close_pairs(spark, generated, odd_tab
     assert all(dist > 0 for (one, other), dist in distance.items() if set(tokens[one]) != set(tokens[other]))
 
 
+def test_a_limit_that_excludes_nothing_does_not_ask_for_all_pairs(spark, data_root):
+    pairs = queries.nickname_similarity_join(spark, str(data_root / "sf0.1")).toPandas()
+    assert len(pairs) < len(pairs.drop_duplicates(["uid1", "nick1"])) ** 2 / 5
+    assert (pairs.dist > nicknames.ALIKE_DISTANCE).any()
+
+
 def test_nickname_rings_are_the_components_of_the_similar_pairs(generated):
     workspace = generated("sf0.1")
-    pairs = nicknames.publish_similar_nicknames(workspace, "20211109", FIRST_DAY, max_distance=0.05).collect()
+    pairs = nicknames.publish_similar_nicknames(workspace, "20211109", FIRST_DAY, 0.05, recall_radius=0.05).collect()
     similar = adjacency(((row.uid1, row.nick1), (row.uid2, row.nick2), 1) for row in pairs)
     expected, placed = [], set()
     for first in sorted(similar):
