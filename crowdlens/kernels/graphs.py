@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +44,43 @@ def late_labels(edges: pa.Table, first: int, last: int) -> pa.Table:
     labels, result = np.arange(size), {"vertex": vertices}
     for iteration in range(1, last + 1):
         offers, offer_of_arc = np.unique(receivers * size + labels[senders], return_inverse=True)
-        totals = np.zeros(len(offers), dtype=np.int64)
-        np.add.at(totals, offer_of_arc, weights)
+        totals = _sums(offer_of_arc, weights, len(offers))
         receiver, label = np.divmod(offers, size)
         best_last = np.lexsort((label, totals, receiver))
         labels = label[best_last][np.cumsum(np.bincount(receiver)) - 1]
         if iteration >= first:
             result[f"label_{iteration}"] = vertices[labels]
     return pa.table(result)
+
+
+def has_levelled_off(modularities: Sequence[float], min_gain: float, slow_pairs: int) -> bool:
+    """Tell from the modularity before each sweep whether over ``slow_pairs`` pairs gained ``min_gain`` at most."""
+    return np.count_nonzero(np.diff(modularities[::2]) <= min_gain) > slow_pairs
+
+
+def alternating_moves(arcs: pa.Table, min_gain: float, slow_pairs: int) -> pa.Table:
+    """Sweep a whole small graph by the rule of the operator of this name. Arcs carry the ``name`` of ``dst``."""
+    vertices, first, dst = np.unique(arcs["dst"], return_index=True, return_inverse=True)
+    src, weight, size = np.searchsorted(vertices, arcs["src"]), np.asarray(arcs["weight"]), len(vertices)
+    names, everyone = np.asarray(arcs["name"])[first], np.arange(size)
+    src, dst, weight = np.append(src, everyone), np.append(dst, everyone), np.append(weight, 0 * everyone)
+    degree, whole = _sums(dst, weight, size), weight.sum() or 1
+    community, modularities = np.argsort(np.argsort(names)), []
+    while True:
+        total = _sums(community, degree, size)
+        modularities.append(weight[community[src] == community[dst]].sum() / whole - ((total / whole) ** 2).sum())
+        if has_levelled_off(modularities, min_gain, slow_pairs):
+            return pa.table({"vertex": vertices, "community": np.sort(names)[community], "node_weight": degree})
+        offers, offer_of_arc = np.unique(dst * size + community[src], return_inverse=True)
+        vertex, offered = np.divmod(offers, size)
+        others = total[offered] - degree[vertex] * (offered == community[vertex])
+        rating = _sums(offer_of_arc, weight * (src != dst), len(offers)) * whole - degree[vertex] * others
+        best = np.lexsort((offered, rating, vertex))[np.cumsum(np.bincount(vertex)) - 1]
+        pair, turn = divmod(len(modularities) - 1, 2)
+        community = np.where((rating[best] > 0) & ((names >> pair % 64 & 1) == turn), offered[best], community)
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    totals = np.zeros(size, dtype=np.int64)
+    np.add.at(totals, groups, values)
+    return totals

@@ -2,8 +2,9 @@
 
 In a sweep every vertex rates the communities that its edges reach by ``w * M - k * S``: its edge weight
 into the community times the weight of the graph, less its own weight times the community's. Ratings are
-exact integers, so results do not depend on the partitioning. To keep neighbours from swapping places for
-ever, odd sweeps allow moves to smaller community names only, and even sweeps to larger ones.
+exact integers, so results do not depend on the partitioning. Neighbours that move at once could swap places for
+ever. ``local_moves`` prevents that by alternating the direction of moves, and ``alternating_moves``, which finds
+better communities, by alternating the half of the vertices that may move.
 """
 
 from __future__ import annotations
@@ -13,30 +14,38 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.kernels import graphs
+from crowdlens.operators.graph.edges import both_directions
 from crowdlens.operators.graph.modularity import collapse_communities
 from crowdlens.operators.graph.neighbourhoods import Layout, Neighbourhoods
 from crowdlens.operators.joins import lookup, with_group_totals
 from crowdlens.sources.scratch import ScratchTable, materialize
 
 MIN_MODULARITY_GAIN = 0.001
-WORTHWHILE_GROWTH = 0.02
+SMALL_GRAPH_EDGES = 50_000
 
 
 @dataclass(frozen=True)
 class Progress:
-    """When a level's sweeps stop.
+    """When ``local_moves`` stops.
 
     Moves are counted per pair of sweeps. A pair is slow unless it has more than ``min_progress`` fewer
-    moves than the one before. Sweeps stop without moves, or with more than ``slow_pairs`` slow pairs,
-    unless the last pair raised the modularity by more than the share ``worthwhile_growth``.
+    moves than the one before. Sweeps stop without moves, or with more than ``slow_pairs`` slow pairs.
     """
 
     min_progress: int = 2_000
     slow_pairs: int = 1
-    worthwhile_growth: float = math.inf
+
+
+@dataclass(frozen=True)
+class Gain:
+    """A level's sweeps stop when more than ``slow_pairs`` pairs of them gained ``min_gain`` in modularity at most."""
+
+    min_gain: float = MIN_MODULARITY_GAIN
+    slow_pairs: int = 2
 
 
 @dataclass(frozen=True)
@@ -54,49 +63,65 @@ class Level:
     members: DataFrame
 
 
-def local_moves(
-    edges: DataFrame,
-    progress: Progress = Progress(),
-    loops_hold: bool = True,
-    seed: int | None = None,
-    layout: Layout = Layout(),
-) -> DataFrame:
+def local_moves(edges: DataFrame, progress: Progress = Progress(), layout: Layout = Layout()) -> DataFrame:
     """Sweep until ``progress`` ends; return each ``vertex`` with its ``community`` and ``node_weight``.
 
-    With ``loops_hold`` a vertex's loop counts towards its present community, and so holds it there.
-    Communities are named after the vertex that they start with, or with a ``seed`` after a hash of it.
+    Communities are named after the vertex that they start with. Odd sweeps allow moves to smaller names only,
+    and even sweeps to larger ones. A vertex's loop counts towards its present community, and so holds it there.
     """
-    name = F.col("vertex") if seed is None else F.xxhash64(F.lit(seed), "vertex")
     with Neighbourhoods(edges, layout, own_state=True) as graph:
-        states, stored = graph.vertices.withColumn("community", name), None
-        slow_pairs = earlier_moves = earlier_modularity = 0
+        states, stored = graph.vertices.withColumn("community", F.col("vertex")), None
+        slow_pairs = earlier_moves = 0
         while True:
             moves = 0
-            for downward in (True, False):
-                previous, stored = stored, _sweep(graph, states, loops_hold, downward)
+            for direction in ("best < home", "best > home"):
+                previous, stored = stored, _sweep(graph, states, F.expr(direction), loops_hold=True)
                 if previous:
                     previous.discard()
                 states = stored.rows.select("vertex", "community", "node_weight")
                 moves += stored.measures["moves"]
-            modularity = stored.measures["modularity"] or 0
-            is_growing = modularity - earlier_modularity > progress.worthwhile_growth * abs(modularity)
             slow_pairs += moves >= earlier_moves - progress.min_progress
-            if moves == 0 or (slow_pairs > progress.slow_pairs and not is_growing):
+            if moves == 0 or slow_pairs > progress.slow_pairs:
                 return states
-            earlier_moves, earlier_modularity = moves, modularity
+            earlier_moves = moves
 
 
-def find_levels(
-    edges: DataFrame, progress: Progress = Progress(worthwhile_growth=WORTHWHILE_GROWTH)
-) -> Iterator[Level]:
-    """Yield levels for as long as each raises the modularity by more than ``MIN_MODULARITY_GAIN``.
+def alternating_moves(
+    edges: DataFrame, seed: int, gain: Gain = Gain(), small_edges: int = SMALL_GRAPH_EDGES
+) -> DataFrame:
+    """Sweep until the ``gain`` ends; return each ``vertex`` with its ``community`` and ``node_weight``.
 
-    A loop moves along with its vertex, so the true gain in modularity leaves it out. Names are hashed, as
-    along a chain of ascending ids every tie would go the same way, and all would just move up by one.
+    Communities are named after a hash of the vertex that they start with, and each pair of sweeps halves the
+    vertices by another bit of that hash. A loop moves along with its vertex, so ratings leave it out. A graph of
+    up to ``small_edges``, as the upper levels are, takes all its sweeps in one task, with the same result.
     """
+    size, weight = edges.agg(F.count("*"), 2 * F.zeroifnull(F.sum("weight"))).first()
+    if size <= small_edges and weight**2 < 2**63:
+        arcs = both_directions(edges).withColumn("name", F.xxhash64(F.lit(seed), "dst"))
+        settings = gain.min_gain, gain.slow_pairs
+        moved = arcs.coalesce(1).groupBy().applyInArrow(
+            lambda own: graphs.alternating_moves(own, *settings), "vertex bigint, community bigint, node_weight bigint"
+        )
+        return materialize(moved)
+
+    name, modularities = F.xxhash64(F.lit(seed), "vertex"), []
+    with Neighbourhoods(edges, own_state=True) as graph:
+        states, stored = graph.vertices.withColumn("community", name), None
+        while not graphs.has_levelled_off(modularities, gain.min_gain, gain.slow_pairs):
+            pair, turn = divmod(len(modularities), 2)
+            previous, stored = stored, _sweep(graph, states, F.getbit(name, F.lit(pair % 64)) == turn, loops_hold=False)
+            if previous:
+                previous.discard()
+            states = stored.rows.select("vertex", "community", "node_weight")
+            modularities.append(stored.measures["modularity"] or 0.0)
+    return stored.rows.selectExpr("vertex", "home AS community", "node_weight")
+
+
+def find_levels(edges: DataFrame, gain: Gain = Gain()) -> Iterator[Level]:
+    """Yield levels for as long as each raises the modularity by more than ``MIN_MODULARITY_GAIN``."""
     members, best = None, -math.inf
     for number in count():
-        moved = local_moves(edges, progress, loops_hold=False, seed=number)
+        moved = alternating_moves(edges, number, gain)
         totals = F.min("vertex").alias("name"), F.sum("node_weight").alias("community_weight")
         vertices = ScratchTable(
             with_group_totals(moved, "community", *totals).selectExpr(
@@ -126,17 +151,16 @@ def _regroup(members: DataFrame | None, vertices: DataFrame) -> DataFrame:
     return materialize(merged.selectExpr("vertex", "merged AS community"))
 
 
-def _sweep(graph: Neighbourhoods, states: DataFrame, loops_hold: bool, downward: bool) -> ScratchTable:
-    """Move each vertex to its best-rated community, if that lies in the allowed direction.
+def _sweep(graph: Neighbourhoods, states: DataFrame, may_move: Column, loops_hold: bool) -> ScratchTable:
+    """Move each vertex from its ``home`` to its ``best`` community, if it ``may_move``.
 
     The table measures the ``moves``, and the ``modularity`` as it was before them.
     """
     placed = with_group_totals(states, "community", F.sum("node_weight").alias("total")).drop("node_weight")
     choices = graph.poll(placed, lambda offers: _best_community(offers, graph.weight, loops_hold))
-    moved = f"coalesce(best {'<' if downward else '>'} home, false)"
     share = f"(inside - node_weight * (home_total / {graph.weight or 1})) / {graph.weight or 1}"
-    after = choices.selectExpr(
-        "vertex", f"if({moved}, best, home) AS community", "node_weight", f"{moved} AS moved", f"{share} AS share"
+    after = choices.withColumn("moved", (may_move & F.expr("best != home")).eqNullSafe(True)).selectExpr(
+        "vertex", "home", "if(moved, best, home) AS community", "node_weight", "moved", f"{share} AS share"
     )
     return ScratchTable(after, moves=F.count_if("moved"), modularity=F.sum("share"))
 

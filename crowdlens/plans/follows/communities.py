@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.operators.graph.louvain import WORTHWHILE_GROWTH, Level, Progress, find_levels
+from crowdlens.operators.graph.louvain import Gain, Level, find_levels
 from crowdlens.sources.edge_files import accepted_edges, parse_lines, read_lines, rejected_lines
 from crowdlens.sources.scratch import materialize
 from crowdlens.sources.tables import small_table
@@ -18,14 +18,7 @@ MEMBER_SCHEMA = "level int, vertex bigint, community bigint, modularity double"
 log = logging.getLogger(__name__)
 
 
-def detect_communities(
-    workspace: Workspace,
-    input_path: str,
-    delimiter: str = ",",
-    min_progress: int = Progress.min_progress,
-    slow_pairs: int = Progress.slow_pairs,
-    worthwhile_growth: float = WORTHWHILE_GROWTH,
-) -> DataFrame:
+def detect_communities(workspace: Workspace, input_path: str, delimiter: str = ",", gain: Gain = Gain()) -> DataFrame:
     """Find Louvain communities in edge files; return each vertex's community at each level.
 
     The output folder gets, under ``communities``, the ``malformed`` lines and the tables ``vertices``,
@@ -40,7 +33,7 @@ def detect_communities(
 
     undirected = accepted_edges(parsed).selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "weight")
     edges = materialize(undirected.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    for level in find_levels(edges, Progress(min_progress, slow_pairs, worthwhile_growth)):
+    for level in find_levels(edges, gain):
         _save(spark, level, output_dir)
         log.info("Level %d has modularity %.6f", level.number, level.modularity)
     members = spark.read.schema(MEMBER_SCHEMA).parquet(f"{output_dir}/members")

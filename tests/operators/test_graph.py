@@ -1,14 +1,13 @@
 """Graph algorithms against plain Python on many small random graphs, planned as for a large one."""
 
 import random
-from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 
 from crowdlens.operators.graph.components import label_components
 from crowdlens.operators.graph.edges import weighted_degrees
-from crowdlens.operators.graph.louvain import Progress, find_levels, local_moves
+from crowdlens.operators.graph.louvain import Gain, Progress, alternating_moves, find_levels, local_moves
 from crowdlens.operators.graph.modularity import collapse_communities, modularity_by_community
 from crowdlens.operators.graph.neighbourhoods import Layout, Neighbourhoods
 from crowdlens.operators.graph.propagation import propagate_labels, propagate_labels_by_component
@@ -21,6 +20,8 @@ from tests.support import (
     modularity,
     random_graphs,
     sequential_louvain_modularity,
+    simultaneous_moves,
+    voted_labels,
 )
 
 EDGES = random_graphs(seed=1, graphs=100)
@@ -43,13 +44,15 @@ def test_weighted_degrees(graph):
     assert_rows(weighted_degrees(graph(EDGES)), expected)
 
 
-def test_components_with_a_long_chain_and_a_hub(graph):
+@pytest.mark.parametrize("block_edges", [50, 10**6], ids=["several blocks per task", "one block per task"])
+def test_components_with_a_long_chain_and_a_hub(graph, settings, block_edges):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     chain = [(-n, -n - 1, 1) for n in range(1, 400)]
     star = [(2**62, 10_000 + n, 1) for n in range(700)]
     weights = adjacency(EDGES + chain + star)
     reached = {vertex: distances_from(weights, vertex) for vertex in weights}
     expected = [(vertex, min(others), len(others)) for vertex, others in reached.items()]
-    assert_rows(label_components(graph(EDGES + chain + star)), expected)
+    assert_rows(label_components(graph(EDGES + chain + star), block_edges), expected)
 
 
 def test_triangles(graph):
@@ -65,20 +68,6 @@ def test_triangles_around_a_hub_whose_neighbour_pairs_are_too_many_to_list(spark
     assert count_triangles(spokes.union(rim)).where("vertex = 0").first().triangle_cnt == 99_999
 
 
-def voted_labels(weights, iterations):
-    history = [{vertex: vertex for vertex in weights}]
-    for _ in range(iterations + 3):
-        history.append({})
-        for vertex, neighbours in weights.items():
-            offers = Counter()
-            for other, weight in neighbours.items():
-                offers[history[-2][other]] += weight
-            history[-1][vertex] = max(offers, key=lambda label: (offers[label], label))
-    for vertex in weights:
-        late = [labels[vertex] for labels in history[-4:]]
-        yield vertex, late[0], max(late, key=lambda label: (late.count(label), label)), len(set(late)) == 1
-
-
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_label_propagation(graph, layout):
     assert_rows(propagate_labels(graph(EDGES), 5, LAYOUTS[layout]), voted_labels(WEIGHTS, 5))
@@ -117,35 +106,6 @@ def test_modularity_adds_up_and_survives_collapsing(graph, table):
     assert modularity(collapsed, {name: name for name in collapsed}) == pytest.approx(modularity(WEIGHTS, community))
 
 
-def simultaneous_moves(weights, progress):
-    degree = {vertex: near.total() for vertex, near in weights.items()}
-    whole, community = sum(degree.values()), {vertex: vertex for vertex in weights}
-
-    def best(vertex, totals):
-        links, ratings = Counter(), [(0, None)]
-        for other, weight in weights[vertex].items():
-            links[community[other]] += weight
-        for name, weight in links.items():
-            others = totals[name] - degree[vertex] * (name == community[vertex])
-            rating = 0 if name == community[vertex] and not others else weight * whole - degree[vertex] * others
-            ratings += [(rating, name)] * (rating > 0)
-        return community[vertex] if len(ratings) == 1 else max(ratings)[1]
-
-    slow = earlier = 0
-    while True:
-        moves = 0
-        for direction in (min, max):
-            totals = Counter()
-            for vertex in weights:
-                totals[community[vertex]] += degree[vertex]
-            after = {vertex: direction(community[vertex], best(vertex, totals)) for vertex in weights}
-            moves += sum(after[vertex] != community[vertex] for vertex in weights)
-            community = after
-        slow, earlier = slow + (moves >= earlier - progress.min_progress), moves
-        if not moves or slow > progress.slow_pairs:
-            return community
-
-
 @pytest.mark.parametrize(
     ("progress", "scale", "layout"),
     [(Progress(), 1, "broadcast"), (Progress(), 1, "shuffled with hubs"), (Progress(20), 10**8, "shuffled")],
@@ -172,6 +132,18 @@ def test_levels_are_nested_and_as_good_as_moving_one_vertex_at_a_time(graph):
     assert levels[-1][0] >= 0.95 * sequential_louvain_modularity(weights)
 
 
+def test_levels_are_as_good_as_that_also_without_clear_circles(graph):
+    draw = random.Random(1)
+    edges = [(draw.randrange(2_000), draw.randrange(2_000), 1) for _ in range(10_000)]
+    *_, last = find_levels(graph(edges))
+    assert last.modularity >= 0.95 * sequential_louvain_modularity(adjacency(edges))
+
+
+def test_sweeps_by_joins_and_inside_one_task_agree(graph):
+    by_joins, in_one_task = (alternating_moves(graph(EDGES), 3, Gain(0.02, 1), limit) for limit in (0, len(EDGES)))
+    assert_rows(by_joins, in_one_task.collect())
+
+
 def test_a_chain_of_ascending_ids_shrinks_like_any_other_graph(graph):
     first = next(find_levels(graph([(n, n + 1, 1) for n in range(3_000)])))
     assert first.members.select("community").distinct().count() < 1_500

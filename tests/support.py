@@ -65,6 +65,13 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark) -> int:
+    """Return how many bytes the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def is_plausible_draw(drawn: int, total: int, rate: float) -> bool:
     return abs(drawn - total * rate) <= 5 * math.sqrt(total * rate * (1 - rate))
 
@@ -137,6 +144,49 @@ def sequential_louvain_modularity(weights: dict) -> float:
     return sequential_louvain_modularity(collapsed)
 
 
+def voted_labels(weights, iterations):
+    history = [{vertex: vertex for vertex in weights}]
+    for _ in range(iterations + 3):
+        history.append({})
+        for vertex, neighbours in weights.items():
+            offers = Counter()
+            for other, weight in neighbours.items():
+                offers[history[-2][other]] += weight
+            history[-1][vertex] = max(offers, key=lambda label: (offers[label], label))
+    for vertex in weights:
+        late = [labels[vertex] for labels in history[-4:]]
+        yield vertex, late[0], max(late, key=lambda label: (late.count(label), label)), len(set(late)) == 1
+
+
+def simultaneous_moves(weights, progress):
+    degree = {vertex: near.total() for vertex, near in weights.items()}
+    whole, community = sum(degree.values()), {vertex: vertex for vertex in weights}
+
+    def best(vertex, totals):
+        links, ratings = Counter(), [(0, None)]
+        for other, weight in weights[vertex].items():
+            links[community[other]] += weight
+        for name, weight in links.items():
+            others = totals[name] - degree[vertex] * (name == community[vertex])
+            rating = 0 if name == community[vertex] and not others else weight * whole - degree[vertex] * others
+            ratings += [(rating, name)] * (rating > 0)
+        return community[vertex] if len(ratings) == 1 else max(ratings)[1]
+
+    slow = earlier = 0
+    while True:
+        moves = 0
+        for direction in (min, max):
+            totals = Counter()
+            for vertex in weights:
+                totals[community[vertex]] += degree[vertex]
+            after = {vertex: direction(community[vertex], best(vertex, totals)) for vertex in weights}
+            moves += sum(after[vertex] != community[vertex] for vertex in weights)
+            community = after
+        slow, earlier = slow + (moves >= earlier - progress.min_progress), moves
+        if not moves or slow > progress.slow_pairs:
+            return community
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         return 1, [_order(entry) for entry in value]
