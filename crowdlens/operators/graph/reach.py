@@ -67,30 +67,46 @@ class Reach:
         return cls(max_hops, direct, _Hubs(materialize(gates), materialize(beyond)))
 
     def lists(self, min_hops: int) -> DataFrame:
-        """Return each ``source`` that has any with its ascending ``targets`` at ``min_hops`` or more."""
-        parts = self.direct.select("source", "hops", F.array("target").alias("targets"))
-        if self.hubs:
-            rings = self.hubs.beyond.groupBy("hub", "hops_out").agg(F.collect_list("target").alias("targets"))
-            parts = parts.unionByName(self._through_hubs(rings, 0).select(parts.columns))
+        """Return each ``source`` that has any with its ascending ``targets`` at ``min_hops`` or more.
 
-        def targets_where(condition: Column) -> Column:
-            return F.flatten(F.collect_list(F.when(condition, F.col("targets"))))
+        What lies beyond hubs is listed once per class of sources with the same gates, and copied to the sources
+        after the last shuffle.
+        """
 
-        far = F.array_except(targets_where(F.col("hops") >= min_hops), targets_where(F.col("hops") < min_hops))
-        return parts.groupBy("source").agg(F.sort_array(far).alias("targets")).where(F.size("targets") > 0)
+        def gathered(parts: DataFrame, key: str) -> DataFrame:
+            is_far = F.col("hops") >= min_hops
+            far, near = (F.flatten(F.collect_list(F.when(side, F.col("targets")))) for side in (is_far, ~is_far))
+            return parts.groupBy(key).agg(F.array_except(far, near).alias("far"), near.alias("near"))
+
+        lists = gathered(self.direct.withColumn("targets", F.array("target")), "source")
+        if self.hubs:
+            members, entrances = _classes(self.hubs.gates, "source", "hops_in")
+            rings = self.hubs.beyond.groupBy("hub", "hops_out").agg(F.collect_list("target").alias("targets"))
+            shared = gathered(self._through_hubs(entrances, rings, 0), "source_class")
+            nothing = {name: F.coalesce(name, F.array()) for name in ("far", "near")}
+            own = materialize(lists.join(members, "source", "full").withColumns(nothing))
+            both = fan_out(own, shared.toDF("source_class", "hub_far", "hub_near"), "source_class", spread_by="source")
+            far = F.array_except(F.concat("far", "hub_far"), F.concat("near", "hub_near"))
+            lists = own.where("source_class IS NULL").select("source", "far").union(both.select("source", far))
+        # As a generator, the test for an empty list does not build each list a second time.
+        unless_empty = F.filter(F.array(F.sort_array("far")), lambda targets: F.size(targets) > 0)
+        return lists.select("source", F.explode(unless_empty).alias("targets"))
 
     def farthest_pairs(self) -> DataFrame:
-        """Return each ``source`` and ``target`` whose shortest path has exactly ``max_hops`` edges."""
-        pair = ["source", "target"]
-        at_limit = F.col("hops") == self.max_hops
+        """Return each ``source`` and ``target`` whose shortest path has exactly ``max_hops`` edges.
+
+        The pairs through hubs are found per class of sources, and expanded after the last shuffle.
+        """
+        direct = self.direct.where(F.col("hops") == self.max_hops).select("source", "target")
         if not self.hubs:
-            return self.direct.where(at_limit).select(pair)
-        joined = self._through_hubs(self.hubs.beyond, self.max_hops).select(self.direct.columns)
-        shortest = self.direct.union(joined).groupBy(pair).agg(F.min("hops").alias("hops"))
-        candidates = materialize(shortest.where(at_limit).select(pair))
-        routes = lookup(candidates.join(self.hubs.gates, "source"), self.hubs.beyond, ["hub", "target"])
-        shortcuts = routes.where(F.col("hops_in") + F.col("hops_out") < self.max_hops)
-        return candidates.join(shortcuts, pair, "left_anti")
+            return direct
+        members, entrances = _classes(self.hubs.gates, "source", "hops_in")
+        reached = self._through_hubs(entrances, self.hubs.beyond, self.max_hops).select("source_class", "target")
+        shared = self._without_shortcuts(reached.distinct(), entrances)
+        known = self.direct.groupBy("source").agg(F.collect_list("target").alias("known"))
+        expanded = fan_out(materialize(members.join(known, "source", "left")), shared, "source_class", "source")
+        new = expanded.where(~F.array_contains("known", F.col("target")).eqNullSafe(True))
+        return self._without_shortcuts(direct, self.hubs.gates).union(new.select("source", "target"))
 
     def summary(self) -> DataFrame:
         """Return each ``source`` that reaches other targets with their ``target_cnt`` and the closest.
@@ -102,7 +118,8 @@ class Reach:
         if self.hubs:
             # The second-closest target of a hub serves the source that is itself the closest.
             closest = top_per_key(self.hubs.beyond, ["hub"], [F.col("hops_out"), F.col("target")], 2)
-            paths = paths.union(self._through_hubs(closest, 0).where("source != target").select(paths.columns))
+            through_hubs = self._through_hubs(self.hubs.gates, closest, 0).where("source != target")
+            paths = paths.union(through_hubs.select(paths.columns))
             counts = counts.union(self._hub_counts())
         nearest = paths.select("source", F.struct("hops", F.col("target").alias("nearest")).alias("best"))
         return (
@@ -113,14 +130,20 @@ class Reach:
             .select("source", "target_cnt", "best.*")
         )
 
-    def _through_hubs(self, beyond: DataFrame, min_hops: int) -> DataFrame:
-        """Join gates to what lies ``beyond`` their hub, where the ``hops`` add up to the wanted range."""
+    def _without_shortcuts(self, pairs: DataFrame, gates: DataFrame) -> DataFrame:
+        """Keep the pairs of a source, or a class, and a target that no hub links in under ``max_hops``."""
+        pairs = materialize(pairs)
+        routes = lookup(pairs.join(gates, pairs.columns[0]), self.hubs.beyond, ["hub", "target"])
+        return pairs.join(routes.where(F.col("hops_in") + F.col("hops_out") < self.max_hops), pairs.columns, "left_anti")
+
+    def _through_hubs(self, gates: DataFrame, beyond: DataFrame, min_hops: int) -> DataFrame:
+        """Join ``gates`` to what lies ``beyond`` their hub, where the ``hops`` add up to the wanted range."""
         rest = self.max_hops - F.col("hops_out")
         fitting = F.sequence(F.greatest(rest - (self.max_hops - min_hops), F.lit(0)), rest)
         onward = beyond.withColumn("hops_in", F.explode(fitting))
         gate = F.struct("hub", "hops_in")
-        sides = (side.withColumn("gate", gate).drop("hub", "hops_in") for side in (self.hubs.gates, onward))
-        joined = fan_out(*sides, "gate", spread_by="source")
+        sides = (side.withColumn("gate", gate).drop("hub", "hops_in") for side in (gates, onward))
+        joined = fan_out(*sides, "gate", spread_by=gates.columns[0])
         return joined.withColumn("hops", F.col("gate.hops_in") + F.col("hops_out"))
 
     def _hub_counts(self) -> DataFrame:
@@ -136,7 +159,8 @@ class Reach:
         gates = rings.groupBy("source_class", "hub", "hops_in").agg(F.sum("count").alias("found"))
         widest = materialize(top_per_key(gates, ["source_class"], [F.desc("found"), F.col("hub")], 1))
         narrower = entrances.join(widest, ["source_class", "hub"], "left_anti")
-        matches = materialize(narrower.join(exits, "hub").where(in_range).select(classes).distinct())
+        meetings = fan_out(materialize(narrower), exits, "hub", spread_by="source_class")
+        matches = materialize(meetings.where(in_range).select(classes).distinct())
 
         def mark_counted(pairs: DataFrame) -> DataFrame:
             routes = lookup(lookup(pairs, widest, "source_class"), exits, ["hub", "target_class"], "left")

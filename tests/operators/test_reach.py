@@ -1,9 +1,10 @@
 """Hop searches give the results of a plain breadth-first search, whichever vertices count as hubs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdlens.operators.graph.reach import Reach
-from tests.support import adjacency, assert_rows, distances_from, random_graphs
+from tests.support import adjacency, assert_rows, distances_from, random_graphs, shuffled_bytes
 
 EDGES = random_graphs(seed=3, graphs=100, size=16)
 SOURCES = [vertex for vertex in range(-1, 1_600) if vertex % 3]
@@ -57,3 +58,10 @@ def test_small_hubs_do_not_search_past_a_large_one(spark):
     reach = Reach.search(accounts.selectExpr("id AS src", "0L AS dst").union(offices), accounts, accounts, max_hops=4)
     assert reach.hubs.beyond.count() == 200_000
     assert_rows(reach.summary().groupBy("target_cnt", "nearest").count(), [(99_999, 1, 99_999), (99_999, 2, 1)])
+
+
+def test_the_lists_around_a_hub_are_complete_but_never_shuffled(spark):
+    accounts, before = spark.range(5_000).selectExpr("xxhash64(id) AS src"), shuffled_bytes(spark)
+    lists = Reach.search(accounts.withColumn("dst", F.lit(0)), accounts, accounts, max_hops=2).lists(min_hops=2)
+    assert_rows(lists.groupBy(F.size("targets")).count(), [(4_999, 5_000)])
+    assert 0 < shuffled_bytes(spark) - before < 8 * 5_000 * 4_999 / 50
