@@ -2,19 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.sources.edge_files import accepted_edges, parse_lines, read_lines, rejected_lines, require_well_formed
+from crowdlens.sources.tables import require_columns
 from crowdlens.sources.workspace import Workspace
 
 EDGE_TABLE = "follow_edge"
 QUARANTINE_TABLE = "follow_edge_quarantine"
 
 
-def follow_edges(workspace: Workspace) -> DataFrame:
-    """Return the well-formed edges of the ``edge_line`` table; ``src`` follows ``dst``."""
-    return accepted_edges(parse_lines(workspace.source("edge_line")))
+@dataclass(frozen=True)
+class EdgeSource:
+    """A typed ``edge_table`` with integer ids and weights; without one, the text lines of ``edge_line``.
+
+    An empty ``weight_column`` or a null weight counts as 1, and an edge that lacks an end is left out.
+    """
+
+    edge_table: str | None = None
+    src_column: str = "src"
+    dst_column: str = "dst"
+    weight_column: str = "weight"
+
+
+def follow_edges(workspace: Workspace, edges: EdgeSource = EdgeSource()) -> DataFrame:
+    """Return the well-formed ``edges`` with their ``weight``; ``src`` follows ``dst``."""
+    if edges.edge_table is None:
+        return accepted_edges(parse_lines(workspace.source("edge_line")))
+    rows = workspace.any_table(edges.edge_table)
+    require_columns(rows, filter(None, [edges.src_column, edges.dst_column, edges.weight_column]))
+    weight = F.coalesce(edges.weight_column, F.lit(1)) if edges.weight_column else F.lit(1)
+    typed = [column.cast("bigint") for column in (F.col(edges.src_column), F.col(edges.dst_column), weight)]
+    return rows.select(typed).toDF("src", "dst", "weight").dropna()
 
 
 def ingest_edge_files(workspace: Workspace, input_path: str, delimiter: str = ",", strict: bool = False) -> DataFrame:

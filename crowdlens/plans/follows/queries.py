@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdlens.operators.graph.louvain import Progress
 from crowdlens.plans.follows import ingest, seniority, structure
 from crowdlens.sources.workspace import Workspace
 
@@ -43,9 +44,17 @@ def label_propagation_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def louvain_local_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's community after one level of Louvain moves."""
-    return structure.find_follow_circles(Workspace.temporary(spark, data_dir), min_progress=2_000, slow_pairs=1)
+    progress = Progress(min_progress=2_000, slow_pairs=1)
+    return structure.find_follow_circles(Workspace.temporary(spark, data_dir), progress)
 
 
 def follow_cluster_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of known fraud accounts in each cluster of the follow graph."""
     return structure.summarise_cluster_fraud(Workspace.temporary(spark, data_dir), iterations=5)
+
+
+def edge_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, triangles and clusters of each component, from the typed table that the ingest writes."""
+    workspace = Workspace.temporary(spark, data_dir)
+    ingest.ingest_lines(workspace, workspace.source("edge_line"))
+    return structure.profile_components(workspace, iterations=5, edges=ingest.EdgeSource(ingest.EDGE_TABLE))

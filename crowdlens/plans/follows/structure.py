@@ -14,42 +14,58 @@ from crowdlens.operators.graph.edges import weighted_degrees
 from crowdlens.operators.graph.louvain import Progress, local_moves
 from crowdlens.operators.graph.propagation import propagate_labels
 from crowdlens.operators.graph.triangles import count_triangles
-from crowdlens.plans.follows.ingest import follow_edges
+from crowdlens.plans.follows.ingest import EdgeSource, follow_edges
 from crowdlens.plans.fraud.profiles import known_fraud
 from crowdlens.sources.workspace import Workspace
 
 
-def weigh_follows(workspace: Workspace) -> DataFrame:
+def weigh_follows(workspace: Workspace, edges: EdgeSource = EdgeSource()) -> DataFrame:
     """Return each account's total edge weight and number of neighbours."""
-    return weighted_degrees(follow_edges(workspace))
+    return weighted_degrees(follow_edges(workspace, edges))
 
 
-def find_follow_components(workspace: Workspace) -> DataFrame:
+def find_follow_components(workspace: Workspace, edges: EdgeSource = EdgeSource()) -> DataFrame:
     """Return each account's connected component, named after its smallest account, and its size."""
-    return label_components(follow_edges(workspace))
+    return label_components(follow_edges(workspace, edges))
 
 
-def count_follow_triangles(workspace: Workspace) -> DataFrame:
+def count_follow_triangles(workspace: Workspace, edges: EdgeSource = EdgeSource()) -> DataFrame:
     """Count, for each account, the pairs of its neighbours that are neighbours themselves."""
-    return count_triangles(follow_edges(workspace))
+    return count_triangles(follow_edges(workspace, edges))
 
 
-def cluster_follows(workspace: Workspace, iterations: int = 5) -> DataFrame:
+def cluster_follows(workspace: Workspace, iterations: int = 5, edges: EdgeSource = EdgeSource()) -> DataFrame:
     """Cluster the accounts by label propagation; return their labels before and after the closing vote."""
-    return propagate_labels(follow_edges(workspace), iterations)
+    return propagate_labels(follow_edges(workspace, edges), iterations)
 
 
 def find_follow_circles(
-    workspace: Workspace, min_progress: int = Progress.min_progress, slow_pairs: int = Progress.slow_pairs
+    workspace: Workspace, progress: Progress = Progress(), edges: EdgeSource = EdgeSource()
 ) -> DataFrame:
     """Return each account's small ``community`` after one level of Louvain moves."""
-    return local_moves(follow_edges(workspace), Progress(min_progress, slow_pairs)).select("vertex", "community")
+    return local_moves(follow_edges(workspace, edges), progress).select("vertex", "community")
+
+
+def profile_components(workspace: Workspace, iterations: int = 5, edges: EdgeSource = EdgeSource()) -> DataFrame:
+    """Describe each component by size, triangles and clusters, which tells closed rings from chains and crowds."""
+    graph, degree = follow_edges(workspace, edges), F.col("neighbour_cnt")
+    vertices = label_components(graph)
+    for measured in (weighted_degrees(graph), count_triangles(graph), propagate_labels(graph, iterations)):
+        vertices = vertices.join(measured, "vertex")
+    return vertices.groupBy("component").agg(
+        F.count("*").alias("vertex_cnt"),
+        F.expr("sum(neighbour_cnt) DIV 2 AS pair_cnt"),
+        F.expr("sum(triangle_cnt) DIV 3 AS triangle_cnt"),
+        F.expr("sum(node_weight) DIV 2 AS total_weight"),
+        F.try_divide(F.sum("triangle_cnt"), F.sum(degree / 2 * (degree - 1))).alias("transitivity"),
+        F.count_distinct("voted_label").alias("cluster_cnt"),
+    )
 
 
-def summarise_cluster_fraud(workspace: Workspace, iterations: int = 5) -> DataFrame:
+def summarise_cluster_fraud(workspace: Workspace, iterations: int = 5, edges: EdgeSource = EdgeSource()) -> DataFrame:
     """Return the known fraud of each follow cluster, which finds rings that share no phone or identity."""
     fraud = known_fraud(workspace).select(canonical_number("uid").alias("vertex"), F.lit(True).alias("is_fraud"))
-    accounts = cluster_follows(workspace, iterations).join(fraud, "vertex", "left")
+    accounts = cluster_follows(workspace, iterations, edges).join(fraud, "vertex", "left")
     return accounts.groupBy(F.col("voted_label").alias("cluster")).agg(
         F.count("*").alias("account_cnt"),
         F.count("is_fraud").alias("fraud_cnt"),

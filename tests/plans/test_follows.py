@@ -1,10 +1,13 @@
-"""The follow graph jobs that read files. The malformed lines are made up."""
+"""The follow graph jobs. The malformed lines are made up."""
+
+from itertools import combinations
 
 import pytest
 
-from crowdlens.plans.follows import ingest
+from crowdlens.operators.graph.louvain import Progress
+from crowdlens.plans.follows import ingest, queries, structure
 from crowdlens.plans.follows.communities import detect_communities
-from tests.support import assert_rows
+from tests.support import adjacency, assert_rows, distances_from, simultaneous_moves, voted_labels
 
 TWO_TRIANGLES = ["1;2", "1;3", "2;3", "4;5", "4;6", "5;6", "3;4"]
 
@@ -47,3 +50,32 @@ def test_a_rerun_of_community_detection_leaves_no_earlier_level(spark, workspace
     assert_rows(saved("modularity"), [(5 / 14, 0)])
     assert_rows(saved("malformed").select("line_text"), [("oops",)])
     assert (saved("vertices").count(), saved("edges").count()) == (6, 7)
+
+
+def test_one_level_of_moves_follows_its_rule_exactly(spark, generated):
+    workspace = generated("sf0.001")
+    expected = simultaneous_moves(adjacency(ingest.follow_edges(workspace).collect()), Progress(2_000, 1))
+    assert_rows(queries.louvain_local_moves(spark, workspace.data_dir), expected.items())
+
+
+def test_the_profile_of_the_ingested_table(spark, generated):
+    workspace = generated("sf0.01")
+    weights = adjacency(ingest.follow_edges(workspace).collect())
+    cluster = {vertex: voted for vertex, _, voted, _ in voted_labels(weights, 5)}
+    expected, left = [], set(weights)
+    while left:
+        members = set(distances_from(weights, min(left)))
+        others = [set(weights[vertex]) - {vertex} for vertex in members]
+        closed = [b in weights[a] for own in others for a, b in combinations(own, 2)]
+        sizes = len(members), sum(map(len, others)) // 2, sum(closed) // 3, sum(weights[v].total() for v in members) // 2
+        transitivity = sum(closed) / len(closed) if closed else None
+        expected.append((min(members), *sizes, transitivity, len({cluster[vertex] for vertex in members})))
+        left -= members
+    assert_rows(queries.edge_table_profile(spark, workspace.data_dir), expected)
+
+
+def test_jobs_take_any_edge_table_by_the_names_of_its_columns(table, workspace_of):
+    workspace = workspace_of(gifts=table([(1, 2, 5), (2, 1, None), (None, 3, 1)], "giver int, taker int, coins int"))
+    for weight_column, total in (("coins", 6), ("", 2)):
+        edges = ingest.EdgeSource("gifts", "giver", "taker", weight_column)
+        assert_rows(structure.weigh_follows(workspace, edges), [(1, total, 1), (2, total, 1)])
