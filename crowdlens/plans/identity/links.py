@@ -22,6 +22,7 @@ VERTEX = ["vertex_type", "vertex_value"]
 
 # Phones and identity numbers are hard to come by, so sharing one is strong evidence.
 VERIFIED_TYPES = ("mobile", "idnum")
+LINK_TYPES = (*VERIFIED_TYPES, "hdid", "nick")
 MIN_LOGIN_DAYS = 2
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.dates import iso_day
+from crowdlens.operators.graph.paths import paths_to_nearest
 from crowdlens.operators.graph.reach import Reach
 from crowdlens.operators.joins import lookup
 from crowdlens.plans.fraud.profiles import known_fraud, payers
-from crowdlens.plans.identity.links import ACCOUNT, VERIFIED_TYPES, links_on, publish_index
+from crowdlens.plans.identity.links import ACCOUNT, LINK_TYPES, VERIFIED_TYPES, links_on, publish_index
 from crowdlens.sources.csv_graph import EDGE_SCHEMA, VERTEX_SCHEMA, read_csv
 from crowdlens.sources.scratch import materialize
 from crowdlens.sources.workspace import Workspace
@@ -99,6 +100,26 @@ def vertices_at_distance(workspace: Workspace, run_day: str, hops: int = 3) -> D
     )
 
 
+def list_typed_neighbours(
+    workspace: Workspace, run_day: str, source_type: str, target_type: str, max_hops: int = MAX_HOPS
+) -> DataFrame:
+    """List for each vertex of one type the vertices of another that it reaches, over links of any type."""
+    edges = materialize(named_edges(links_on(workspace, run_day, LINK_TYPES)))
+    sources, targets = (_vertices_of_type(edges, wanted) for wanted in (source_type, target_type))
+    return Reach.search(edges, sources, targets, max_hops).lists(min_hops=1)
+
+
+def trace_typed_paths(
+    workspace: Workspace, run_day: str, source_type: str, target_type: str, max_hops: int = MAX_HOPS
+) -> DataFrame:
+    """Trace the shortest chain of links from each vertex of one type to the nearest vertex of another."""
+    edges = named_edges(links_on(workspace, run_day, LINK_TYPES))
+    paths = paths_to_nearest(edges, _vertices_of_type(edges, target_type), max_hops)
+    types = F.lit(source_type).alias("source_type"), F.lit(target_type).alias("target_type")
+    from_sources = paths.where(_type("vertex") == source_type)
+    return from_sources.select(*types, F.col("vertex").alias("source"), "target", "hops", "path")
+
+
 def flag_payers_near_fraud(
     workspace: Workspace, run_day: str, snapshot_day: str, max_hops: int = MAX_HOPS
 ) -> DataFrame:
@@ -133,6 +154,13 @@ def _shared_edges(links: DataFrame) -> DataFrame:
     return materialize(lookup(edges, edges.groupBy("src").count().where("count > 1"), "src", "left_semi"))
 
 
+def _vertices_of_type(edges: DataFrame, vertex_type: str) -> DataFrame:
+    if vertex_type not in (ACCOUNT, *LINK_TYPES):
+        raise ValueError(f"Expected one of {', '.join([ACCOUNT, *LINK_TYPES])} as a vertex type, got {vertex_type!r}")
+    own = edges.select("dst") if vertex_type == ACCOUNT else edges.where(F.col("link_type") == vertex_type).select("src")
+    return materialize(own.distinct())
+
+
 def _account_name() -> Column:
     return F.concat(F.lit(f"{ACCOUNT}:"), "uid")
 

@@ -70,6 +70,13 @@ def exact_three_hop_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.vertices_at_distance(Workspace.temporary(spark, data_dir), RUN_DAY, hops=3)
 
 
+def typed_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest chains from each device to an identity number, and from each nickname to a phone."""
+    workspace = Workspace.temporary(spark, data_dir)
+    from_devices = neighbours.trace_typed_paths(workspace, RUN_DAY, "hdid", "idnum")
+    return from_devices.union(neighbours.trace_typed_paths(workspace, RUN_DAY, "nick", "mobile"))
+
+
 def payers_near_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payers of 30 November who are within four hops of a known fraud account."""
     return neighbours.flag_payers_near_fraud(Workspace.temporary(spark, data_dir), PAYMENT_DAY, RUN_DAY)

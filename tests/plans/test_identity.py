@@ -74,3 +74,18 @@ def test_lasting_ids_survive_later_snapshots_and_reruns(with_links):
     later = [("uid", "c", 2, DAY_2, DAY_2), ("mobile", "1", 3, DAY_3, DAY_3), ("uid", "a", 4, DAY_3, DAY_3)]
     for _ in range(2):
         assert_rows(lasting_index.merge_snapshots(workspace), [("mobile", "2", 0, DAY_1, DAY_2), first[1], *later])
+
+
+def test_a_snapshot_that_comes_late_gets_ids_too(with_links):
+    on_time = phones(DAY_1, "a1") + phones(DAY_3, "c1")
+    lasting_index.merge_snapshots(with_links(on_time))
+    known = [("mobile", "1", 0, DAY_1, DAY_3), ("uid", "a", 1, DAY_1, DAY_1), ("uid", "c", 2, DAY_2, DAY_3)]
+    index = lasting_index.merge_snapshots(with_links(on_time + phones(DAY_2, "b1 c1")))
+    assert_rows(index, [*known, ("uid", "b", 3, DAY_2, DAY_2)])
+
+
+def test_neighbours_between_chosen_types(with_links):
+    workspace = with_links([*phones(DAY_1, "a1 b1 b2 c3"), ("a", "hdid", "p", 1, DAY_1)])
+    assert_rows(neighbours.list_typed_neighbours(workspace, DAY_1, "hdid", "mobile"), [("hdid:p", ["mobile:1", "mobile:2"])])
+    with pytest.raises(ValueError, match="vertex type"):
+        neighbours.trace_typed_paths(workspace, DAY_1, "hdid", "fax")
