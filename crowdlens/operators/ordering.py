@@ -1,15 +1,15 @@
-"""Gapless numbering of rows in sort order, without sorting them all in one task."""
+"""Gapless numbering and running totals of rows in sort order, without sorting them all in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdlens.functions.values import constant
-from crowdlens.operators.joins import with_group_totals
+from crowdlens.operators.joins import lookup, with_group_totals
 from crowdlens.sources.scratch import materialize
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
@@ -34,3 +34,21 @@ def number_within(rows: DataFrame, group: str, order_by: Sequence[Column | str],
     numbered = number_rows(rows, [group, *order_by], name)
     rebased = with_group_totals(numbered, group, F.min(name).alias("group_start"))
     return rebased.withColumn(name, F.col(name) - F.col("group_start")).drop("group_start")
+
+
+def with_total_before(rows: DataFrame, group: str, order: str, amount: str) -> DataFrame:
+    """Add the sums of ``amount`` over the group's earlier rows, ``total_before``, and over all, ``group_total``.
+
+    ``order`` must be unique within a group. A task sees one range of a group, or one row per range.
+    """
+
+    def before(keys: Sequence[str], place: str) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(amount).over(so_far) - F.col(amount)
+
+    ranged = materialize(rows.repartitionByRange(group, order).withColumn("range", F.spark_partition_id()))
+    ranges = ranged.groupBy(group, "range").agg(F.sum(amount).alias(amount))
+    totals = {"range_start": before([group], "range"), "group_total": F.sum(amount).over(Window.partitionBy(group))}
+    placed = lookup(ranged, ranges.withColumns(totals).drop(amount), [group, "range"])
+    total_before = F.col("range_start") + before([group, "range"], order)
+    return placed.withColumn("total_before", total_before).drop("range", "range_start")

@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 from crowdlens.functions.dates import compact_day, compact_text, iso_day, iso_days, iso_text, strict_date
 from crowdlens.functions.values import constant, is_binary
 from crowdlens.operators.classifier import BoostedTrees, Recipe
+from crowdlens.operators.drift import population_stability
 from crowdlens.operators.encoding import Features
 from crowdlens.operators.projection import principal_components
 from crowdlens.operators.rows import complete_rows, use_all_cores
-from crowdlens.operators.sampling import (
-    DEFAULT_SEED,
-    ROW_KEY,
-    chance,
-    key_by_content,
-    key_each_row,
-    negative_rate,
-    survives_thinning,
-)
+from crowdlens.operators.sampling import DEFAULT_SEED, ROW_KEY, chance, key_each_row, negative_rate, survives_thinning
 from crowdlens.plans.training import Model, TrainingRun, report_thinning
 from crowdlens.sources.scratch import materialize
 from crowdlens.sources.tables import DEVICE_CATEGORIES, rolling, small_table
@@ -41,6 +34,11 @@ MODEL_OFFSET = -46
 NEGATIVES_PER_POSITIVE = 0.8
 
 
+def training_snapshots(workspace: Workspace, run_day: str) -> DataFrame:
+    """Return the snapshots that the model of a run day learns from."""
+    return workspace.source("device_day").where(F.col("dt").isin(iso_days(run_day, TRAINING_OFFSETS)))
+
+
 def snapshot_calendar(workspace: Workspace) -> DataFrame:
     """For each possible run day, list the days that its jobs need and how many rows they have."""
     needs = [*((days, "train") for days in TRAINING_OFFSETS), (HOLDOUT_OFFSET, "holdout"), (MODEL_OFFSET, "model")]
@@ -59,14 +57,14 @@ def snapshot_calendar(workspace: Workspace) -> DataFrame:
 
 def project_counters(workspace: Workspace, run_day: str, components: int = 50) -> DataFrame:
     """Reduce the counters of the training snapshots to their leading principal ``components``."""
-    rows = use_all_cores(complete_rows(_training_snapshots(workspace, run_day), NUMERICS))
+    rows = use_all_cores(complete_rows(training_snapshots(workspace, run_day), NUMERICS))
     counters = rows.select("hdid", "dt", F.array(*NUMERICS).cast("array<double>").alias("counters"))
     return principal_components(materialize(counters), "counters", components, "components").drop("counters")
 
 
 def sample_snapshots(workspace: Workspace, run_day: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Show which labelled snapshots pass each stage of the sampling, and report the counts."""
-    rows = _training_snapshots(workspace, run_day).where(is_binary(LABEL)).select("hdid", "dt", LABEL)
+    rows = training_snapshots(workspace, run_day).where(is_binary(LABEL)).select("hdid", "dt", LABEL)
     marked, rate = _sample_in_layers(materialize(key_each_row(rows)), seed)
     report_thinning(workspace, "churn_sample", run_day, marked, LABEL, rate)
     return marked
@@ -74,9 +72,9 @@ def sample_snapshots(workspace: Workspace, run_day: str, seed: int = DEFAULT_SEE
 
 def fit_churn_model(workspace: Workspace, run_day: str) -> TrainingRun:
     """Fit the churn model and save it under the run day."""
-    rows = complete_rows(_training_snapshots(workspace, run_day).where(is_binary(LABEL)), NUMERICS)
-    inputs = rows.select("hdid", "dt", LABEL, *CHURN_MODEL.recipe.features.columns)
-    marked, _ = _sample_in_layers(key_by_content(inputs), DEFAULT_SEED)
+    rows = complete_rows(training_snapshots(workspace, run_day).where(is_binary(LABEL)), NUMERICS)
+    inputs = rows.select(LABEL, *CHURN_MODEL.recipe.features.columns)
+    marked, _ = _sample_in_layers(materialize(key_each_row(inputs)), DEFAULT_SEED)
     return CHURN_MODEL.fit(workspace, run_day, marked.where("kept"))
 
 
@@ -99,6 +97,13 @@ def score_churn(workspace: Workspace, run_day: str) -> DataFrame:
     return workspace.table("churn_score").replace(scores.withColumn("model_dt", F.lit(model_day)), iso_day(run_day))
 
 
+def measure_churn_drift(workspace: Workspace, run_day: str) -> DataFrame:
+    """Report how far each input has moved between the run day and the snapshots that its model learned from."""
+    base = training_snapshots(workspace, iso_day(run_day, MODEL_OFFSET))
+    drift = population_stability(base, workspace.period("device_day", run_day), NUMERICS, DEVICE_CATEGORIES)
+    return workspace.report("churn_drift", iso_day(run_day), drift).drop("dt")
+
+
 def backfill_churn_scores(workspace: Workspace, first_day: str, last_day: str, model_day: str) -> DataFrame:
     """Score each snapshot of a period with one saved model, skipping the days that are already complete.
 
@@ -118,10 +123,6 @@ def backfill_churn_scores(workspace: Workspace, first_day: str, last_day: str, m
     return table.read().where(F.col("dt").between(days[0], days[-1]))
 
 
-def _training_snapshots(workspace: Workspace, run_day: str) -> DataFrame:
-    return workspace.source("device_day").where(F.col("dt").isin(iso_days(run_day, TRAINING_OFFSETS)))
-
-
 def _scorable(workspace: Workspace, day: str) -> DataFrame:
     return use_all_cores(complete_rows(workspace.period("device_day", day), NUMERICS))
 

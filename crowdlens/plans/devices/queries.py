@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.functions.dates import iso_day, iso_days
 from crowdlens.operators.evaluation import class_counts
-from crowdlens.plans.devices import activity, churn, reactivation
+from crowdlens.plans.devices import activity, churn, formulas, reactivation
 from crowdlens.sources.workspace import Workspace
 
 CHURN_RUN_DAY = "20210529"
@@ -18,6 +18,7 @@ APP_SCAN_DAY = "20210616"
 SCORING_DAY = "20210714"
 COHORT_PERIOD = tuple(iso_days(REACTIVATION_RUN_DAY, reactivation.COHORT_OFFSETS))
 RETURN_FORMULA = "return_label ~ sex + age + city_level + sjp + sys + bd_consum + bd_marriage + bd_subconsum + bd_age"
+CHURN_FORMULA = "churn_label ~ sex+age+city_level+sys+bd_consum+active_days_d30+consume_cnt_d30+live_cnt"
 
 
 def device_recency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,16 @@ def churn_score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.backfill_churn_scores(workspace, first_day, "99991231", CHURN_RUN_DAY)
 
 
+def churn_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population stability index of each churn input, from the training snapshots to the scoring day."""
+    return churn.measure_churn_drift(Workspace.temporary(spark, data_dir), SCORING_DAY)
+
+
+def formula_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-odds of churn for each term and level of a logistic formula model."""
+    return formulas.train_formula_model(Workspace.temporary(spark, data_dir), CHURN_RUN_DAY, CHURN_FORMULA)
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returning and not returning devices per day and reward exposure, the basis of sampling rates."""
     snapshots = Workspace.temporary(spark, data_dir).source("device_day")
