@@ -30,11 +30,24 @@ def iso_days(day: str, offsets: Iterable[int]) -> list[str]:
     return [iso_day(day, offset) for offset in offsets]
 
 
+def days_from(first_day: str, last_day: str) -> list[str]:
+    """Return every day of a closed period as ``yyyy-MM-dd``."""
+    length = (date.fromisoformat(iso_day(last_day)) - date.fromisoformat(iso_day(first_day))).days + 1
+    if length < 1:
+        raise ValueError(f"The period from {first_day} to {last_day} has no days")
+    return iso_days(first_day, range(length))
+
+
 def compact_day(day: str, offset: int = 0) -> str:
     """Return ``day`` plus ``offset`` days as ``yyyyMMdd``."""
     return iso_day(day, offset).replace("-", "")
 
 
+def day_text(moment: Column, offset: int, pattern: str) -> Column:
+    """Write the day ``offset`` days after a date or timestamp in a Spark ``pattern``, such as ``dd.MM.yyyy``."""
+    return F.date_format(F.date_add(moment.cast("date"), offset), pattern)
+
+
 def date_literal(day: str) -> Column:
     """Return a job's day argument as a date column."""
     return F.lit(iso_day(day)).cast("date")

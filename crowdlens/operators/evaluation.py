@@ -85,6 +85,16 @@ def rmse(rows: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -
     return rows.groupBy(*by).agg(F.count("*").alias("row_cnt"), F.sqrt(F.avg(error * error)).alias("rmse"))
 
 
+def ranking_measures(ranked: Column, truth: Column, length: int) -> tuple[Column, Column]:
+    """Return how many entries of a ``ranked`` list are in a non-empty ``truth``, and its NDCG at ``length``."""
+
+    def gain(places: Column) -> Column:
+        return F.aggregate(places, F.lit(0.0), lambda total, place: total + 1 / F.log2(place + 1))
+
+    hits = F.array_compact(F.transform(ranked, lambda entry, at: F.when(F.array_contains(truth, entry), at + 1)))
+    return F.size(hits).cast("bigint"), gain(hits) / gain(F.sequence(F.lit(1), F.least(F.size(truth), F.lit(length))))
+
+
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:
     """Return class counts, confusion measures and AUC for each ``split``, from one pass over the rows.
 

@@ -11,15 +11,7 @@ from crowdlens.operators.classifier import BoostedTrees, Recipe
 from crowdlens.operators.encoding import Features
 from crowdlens.operators.joins import lookup
 from crowdlens.operators.rows import use_all_cores
-from crowdlens.operators.sampling import (
-    DEFAULT_SEED,
-    ROW_KEY,
-    key_by_content,
-    key_each_row,
-    negative_rate,
-    survives_thinning,
-    thin_negatives,
-)
+from crowdlens.operators.sampling import DEFAULT_SEED, ROW_KEY, key_each_row, negative_rate, survives_thinning
 from crowdlens.plans.push import factors
 from crowdlens.plans.push.offers import CATEGORIES, FEATURES, NUMERICS, SOURCE, labelled, offers_on, scorable
 from crowdlens.plans.training import Model, TrainingRun, report_thinning
@@ -50,9 +42,16 @@ def sample_offers(workspace: Workspace, run_day: str, seed: int = DEFAULT_SEED)
     return marked
 
 
+def training_sample(workspace: Workspace, run_day: str) -> DataFrame:
+    """Return the label and inputs of all clicked offers and of some others, each copy with a draw of its own."""
+    offers = labelled(offers_on(workspace, run_day, TRAINING_OFFSETS), "label")
+    rate = negative_rate(offers, "label", NEGATIVES_PER_CLICK)
+    return key_each_row(offers.select("label", *FEATURES.columns)).where(survives_thinning("label", rate))
+
+
 def fit_click_model(workspace: Workspace, run_day: str) -> TrainingRun:
     """Fit the click model and save it under the run day."""
-    return CLICK_MODEL.fit(workspace, run_day, _training_sample(workspace, run_day))
+    return CLICK_MODEL.fit(workspace, run_day, training_sample(workspace, run_day))
 
 
 def train_click_model(workspace: Workspace, run_day: str) -> DataFrame:
@@ -90,7 +89,7 @@ def choose_best_pushes(workspace: Workspace, run_day: str) -> DataFrame:
 def fit_vector_model(workspace: Workspace, run_day: str) -> tuple[TrainingRun, DataFrame]:
     """Fit and save the click model that also sees the day's saved push factors; return these too."""
     vectors = _push_vectors(workspace, run_day)
-    sample = _with_push_vectors(_training_sample(workspace, run_day), vectors)
+    sample = _with_push_vectors(training_sample(workspace, run_day), vectors)
     return VECTOR_MODEL.fit(workspace, run_day, sample), vectors
 
 
@@ -112,11 +111,6 @@ def score_clicks_with_vectors(workspace: Workspace, run_day: str) -> DataFrame:
     return workspace.table("push_ctr_vector_score").replace(scores, iso_day(run_day))
 
 
-def _training_sample(workspace: Workspace, run_day: str) -> DataFrame:
-    offers = labelled(offers_on(workspace, run_day, TRAINING_OFFSETS), "label")
-    return thin_negatives(key_by_content(offers.drop("r_label")), "label", NEGATIVES_PER_CLICK)
-
-
 def _holdout(workspace: Workspace, run_day: str) -> DataFrame:
     return use_all_cores(labelled(offers_on(workspace, run_day, HOLDOUT_OFFSETS), "label"))
 

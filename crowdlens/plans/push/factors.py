@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.dates import iso_day
-from crowdlens.functions.values import is_finite
-from crowdlens.operators.evaluation import rmse
+from crowdlens.functions.values import constant, is_finite
+from crowdlens.operators.evaluation import ranking_measures, rmse
 from crowdlens.operators.factorization import Factors, ImplicitFactorization
 from crowdlens.sources import files
 from crowdlens.sources.scratch import materialize
@@ -26,9 +26,9 @@ _OWN_NAMES = {"user": "hdid", "item": "doc_id"}
 _SETTINGS_FILE = "_settings.json"
 
 
-def daily_feedback(workspace: Workspace, day: str) -> DataFrame:
-    """Return the largest finite ``score`` of each device (``user``) and push (``item``) on a day."""
-    clicks = workspace.source("push_click").where((F.col("dt") == iso_day(day)) & is_finite("score"))
+def daily_feedback(workspace: Workspace, day: str, last_day: str | None = None) -> DataFrame:
+    """Return the largest finite ``score`` of each device (``user``) and push (``item``) on a day or in a period."""
+    clicks = workspace.period("push_click", day, last_day).where(is_finite("score"))
     pairs = clicks.selectExpr("hdid AS `user`", "doc_id AS item", "score").dropna()
     return pairs.groupBy("user", "item").agg(F.max("score").alias("score"))
 
@@ -79,6 +79,34 @@ def recommend_pushes(workspace: Workspace, run_day: str, count: int = 10) -> Dat
     return load_factors(workspace, run_day).recommend(count).withColumnsRenamed(_OWN_NAMES)
 
 
+def backtest_recommendations(
+    workspace: Workspace, first_day: str, last_day: str, run_day: str, count: int = 10
+) -> DataFrame:
+    """Rate the recommendations learned from a period by the run day's clicks, beside the most popular pushes.
+
+    Returns a row for each known device that liked a push on the run day, and reports the means of both lists.
+    """
+    factors = SETTINGS.fit(materialize(daily_feedback(workspace, first_day, last_day)))
+    liked = daily_feedback(workspace, run_day).where("score > 0")
+    truths = materialize(liked.groupBy("user").agg(F.collect_list("item").alias("truth")))
+    judged = factors.users.join(truths, F.col("entity_id") == F.col("user"), "left_semi")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
+    lists = replace(factors, users=judged).recommend(count).groupBy("user").agg(in_order.alias("docs"))
+    popular = [row.entity_id for row in factors.items.orderBy(F.desc("pair_cnt"), "entity_id").take(count)]
+    own, baseline = (
+        ranking_measures(ranked, F.col("truth"), count) for ranked in (F.col("docs"), constant(popular, "array<string>"))
+    )
+    rated = lists.join(truths, "user").select("user", F.size("truth").cast("bigint"), "docs", *own, *baseline)
+    rated = materialize(rated.toDF("hdid", "truth_cnt", "docs", "hit_cnt", "ndcg", "popular_hit_cnt", "popular_ndcg"))
+    by_list = rated.selectExpr(
+        "truth_cnt", "stack(2, 'factors', hit_cnt, ndcg, 'popular', popular_hit_cnt, popular_ndcg) AS (list, hits, ndcg)"
+    )
+    measures = {"precision": F.col("hits") / count, "recall": F.col("hits") / F.col("truth_cnt"), "ndcg": F.col("ndcg")}
+    means = by_list.groupBy("list").agg(*[F.avg(measure).alias(name) for name, measure in measures.items()])
+    workspace.report(f"{MODEL}_backtest", iso_day(run_day), means)
+    return rated
+
+
 def _by_side(factors: Factors) -> DataFrame:
     devices, pushes = (
         entities.select(F.lit(side).alias("side"), "entity_id", "entity_index", "pair_cnt", "factors")

@@ -91,6 +91,11 @@ def push_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.recommend_pushes(_workspace_with_factors(spark, data_dir), RUN_DAY, count=10)
 
 
+def push_recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well ten recommendations from the 13 days before, and the ten most popular pushes, fit the run day."""
+    return factors.backtest_recommendations(Workspace.temporary(spark, data_dir), "20210515", "20210527", RUN_DAY)
+
+
 def push_ctr_vector_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor-enriched click model's scores on its holdout day."""
     return clicks.train_vector_model(_workspace_with_factors(spark, data_dir), RUN_DAY)

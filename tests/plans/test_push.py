@@ -159,3 +159,30 @@ def test_twenty_negatives_are_kept_per_click(generated):
     assert positives.kept.all()
     assert (report.negative_rate, report.negative_cnt) == (20 * len(positives) / len(negatives), negatives.kept.sum())
     assert is_plausible_draw(negatives.kept.sum(), len(negatives), report.negative_rate)
+
+
+def test_a_much_repeated_offer_is_sampled_at_its_rate(spark, workspace_of):
+    constants = [f"1 AS {name}" for name in ("hdid", "doc_id", *offers.FEATURES.columns)]
+    rows = spark.range(10_100).selectExpr("int(id < 100) AS label", "'2021-05-28' AS dt", *constants)
+    sample = clicks.training_sample(workspace_of(push_feature=rows), DAY)
+    assert is_plausible_draw(sample.where("label = 0").count(), 10_000, 0.2)
+
+
+def test_recommendations_beat_the_most_popular_pushes_in_the_backtest(spark, generated):
+    workspace = generated("sf0.1")
+    usable = source_frame(workspace, "push_click", "hdid IS NOT NULL AND doc_id IS NOT NULL", ["score"])
+    earlier = usable[usable.dt.between("2021-05-15", "2021-05-27")].drop_duplicates(["hdid", "doc_id"])
+    truths = usable[(usable.dt == "2021-05-28") & (usable.score > 0)].groupby("hdid").doc_id.agg(set)
+    popular = [push for _, push in sorted((-count, push) for push, count in earlier.doc_id.value_counts().items())[:10]]
+
+    def rating(pushes, truth):
+        gains = [1 / np.log2(place + 2) for place in range(10)]
+        hits = [gain for gain, push in zip(gains, pushes, strict=True) if push in truth]
+        return len(hits), sum(hits) / sum(gains[: len(truth)])
+
+    rated = queries.push_recommendation_backtest(spark, workspace.data_dir).collect()
+    assert sorted(row.hdid for row in rated) == sorted(set(truths.index) & set(earlier.hdid))
+    for hdid, truth_cnt, pushes, *measures in rated:
+        truth = truths[hdid]
+        assert [truth_cnt, *measures] == pytest.approx([len(truth), *rating(pushes, truth), *rating(popular, truth)])
+    assert np.mean([row.ndcg - row.popular_ndcg for row in rated]) > 0

@@ -82,3 +82,8 @@ def test_chi_square_tail_agrees_with_the_closed_forms(table):
     rows = table([*cases, (0.0, 0)], "statistic double, dof int")
     result = rows.withColumn("tail", chi_square_tail(F.col("statistic"), F.col("dof")))
     assert_rows(result, [*((x, dof, closed_form(x, dof)) for x, dof in cases), (0.0, 0, 1.0)])
+
+
+def test_a_shifted_day_in_any_pattern(table):
+    days = table([(datetime(2021, 2, 28, 23, 59),), (None,)], "moment timestamp_ntz")
+    assert_rows(days.select(dates.day_text(F.col("moment"), 1, "dd.MM.yy")), [("01.03.21",), (None,)])
