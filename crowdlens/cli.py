@@ -11,11 +11,11 @@ from dataclasses import is_dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.plans.audience import creatives, preferences
-from crowdlens.plans.devices import activity, churn, reactivation
+from crowdlens.plans.devices import activity, churn, formulas, reactivation
 from crowdlens.plans.follows import communities, ingest, seniority, structure
 from crowdlens.plans.fraud import model as fraud
 from crowdlens.plans.identity import lasting_index, links, neighbours, one_id, risk_groups
-from crowdlens.plans.push import clicks, factors, histories, retention
+from crowdlens.plans.push import clicks, counters, factors, histories, retention
 from crowdlens.plans.similarity import nicknames, vectors, words
 from crowdlens.plans.snapshots import upkeep
 from crowdlens.session import build_session
@@ -35,6 +35,8 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     factors.train_factors,
     factors.score_grid,
     factors.recommend_pushes,
+    factors.backtest_recommendations,
+    counters.publish_click_counters,
     histories.click_histories,
     histories.train_push_embeddings,
     histories.nearest_pushes,
@@ -44,6 +46,9 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     churn.train_churn_model,
     churn.score_churn,
     churn.backfill_churn_scores,
+    churn.measure_churn_drift,
+    formulas.train_formula_model,
+    formulas.score_formula_model,
     reactivation.cohort_with_events,
     reactivation.sample_by_exposure,
     reactivation.train_reactivation_model,
@@ -79,6 +84,8 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     neighbours.neighbours_from_csv,
     neighbours.indirect_phones,
     neighbours.vertices_at_distance,
+    neighbours.list_typed_neighbours,
+    neighbours.trace_typed_paths,
     neighbours.flag_payers_near_fraud,
     one_id.publish_identities,
     one_id.roll_up_viewing,
@@ -89,6 +96,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     structure.count_follow_triangles,
     structure.cluster_follows,
     structure.find_follow_circles,
+    structure.profile_components,
     structure.summarise_cluster_fraud,
     seniority.count_older_followers,
     nicknames.normalise_nicknames,
@@ -122,8 +130,14 @@ _OPTION_HELP = {
     "scan_day": "the day on which installed apps were scanned",
     "vocabulary_day": "the day whose channels make up the vocabulary",
     "day": "the day whose rows are encoded",
-    "source": "the source table",
-    "target": "the table to publish to",
+    "source": "the source table; database.table for one in the catalog",
+    "target": "the table to publish to; database.table for one in the catalog",
+    "edge_table": "a typed edge table by name or path, such as follow_edge; by default the lines of edge_line",
+    "src_column": "the edge table's column of followers",
+    "dst_column": "the edge table's column of the followed",
+    "weight_column": "the edge table's column of weights; empty if it has none",
+    "source_type": "the type of the vertices to start from: uid, mobile, idnum, hdid or nick",
+    "target_type": "the type of the vertices to look for",
     "link_type": "the type of link to replace",
     "input_path": "the file or folder to read",
     "vertex_path": "the CSV files with the columns vertices and types",
@@ -132,7 +146,11 @@ _OPTION_HELP = {
     "strict": "stop at a malformed line",
     "files_per_batch": "the most files to merge at once; by default all new ones",
     "poll_seconds": "keep watching for files at this interval; by default stop when caught up",
-    "formula": "categorical terms, as in 'return_label ~ sex + age'",
+    "settle": "merge all deltas into the table before stopping, for readers of plain Parquet",
+    "formula": "a label and its terms, as in 'return_label ~ sex + age'",
+    "learner": "logistic or trees",
+    "model_name": "the name under which the model is filed",
+    "unseen": "what to do about a level that training did not see: skip, error or keep",
     "seed": "decides which rows are drawn",
     "count": "how many of the best to return",
     "components": "how many principal components to keep",
@@ -141,14 +159,15 @@ _OPTION_HELP = {
     "seeds": "the ids of the proven creatives",
     "seed_label": "the label that marks the seed vectors",
     "radius": "the distance that pairs of vectors must stay below",
-    "max_distance": "the distance that pairs of nicknames must stay below, such as 0.02",
+    "max_distance": "the distance that pairs of nicknames must stay below",
+    "recall_radius": "the distance within which no pair is missed; the cost grows with it",
     "recall": "the least chance that a close pair is found",
     "hops": "the exact length of the shortest path",
     "max_hops": "the longest path to follow; accounts that share a phone are two apart",
     "iterations": "how often labels spread before the vote",
     "min_progress": "a pair of sweeps is slow unless its moves fall by more than this",
     "slow_pairs": "how many slow pairs of sweeps a level tolerates",
-    "worthwhile_growth": "keep sweeping while modularity grows by more than this share",
+    "min_gain": "a pair of sweeps is slow unless it raises the modularity by more than this",
 }
 
 _OPTION_KINDS = {
@@ -168,8 +187,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
-        command.add_argument("--data", required=True, help="folder of the source tables")
+        command.add_argument("--data", required=True, help="folder of the source tables, or catalog:<database>")
         command.add_argument("--output", required=True, help="folder for tables, models and reports")
+        command.add_argument("--publish-to", help="database of the catalog that gets the tables instead")
         command.add_argument("--result", help="new folder for the job's result; by default it is previewed")
         _add_options(command, job)
         command.set_defaults(job=job)
@@ -178,7 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that the parsed command line names."""
-    result = options.job(Workspace(spark, options.data, options.output), **_arguments(options.job, options))
+    workspace = Workspace(spark, options.data, options.output, options.publish_to)
+    result = options.job(workspace, **_arguments(options.job, options))
     if result is None:
         return
     if options.result:
