@@ -91,7 +91,9 @@ def train_language_model(
     lexicon = _lexicon(vocabulary.rows, lexicon_words, own_symbols)
 
     encoded = computed(markov.encode, [F.col("text")], "symbols binary", [share(docs.sparkSession, lexicon)])
-    sequences = ScratchTable(texts.select(encoded["symbols"].alias("symbols")).sortWithinPartitions(F.length("symbols")))
+    # Texts of like length take their steps together.
+    by_length = texts.select(encoded["symbols"].alias("symbols")).sortWithinPartitions(F.length("symbols"))
+    sequences = ScratchTable(by_length)
     parameters = _first_guess(lexicon, states, seed)
     for _ in range(rounds):
         parameters = baum_welch_round(sequences.rows, parameters, lexicon)

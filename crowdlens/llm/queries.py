@@ -69,7 +69,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the licences that it states, if any."""
-    return scan_licences(_texts(spark, data_dir)).select("doc_id", "licence", "dice", "matches")
+    return scan_licences(read_table(spark, data_dir, "documents")).select("doc_id", "licence", "dice", "matches")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +104,5 @@ def _count_of(kind: str, spans: str) -> Column:
 
 
 def _listed(spans: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")

@@ -43,13 +43,15 @@ def test_random_texts_against_one_shard_or_several(corpus, table, shard_bytes):
     draw = random.Random(1)
 
     def text(most):
-        return "".join(draw.choice("aAbcdéÉ7") + draw.choice([" ", ", ", "_", "\n"]) for _ in range(draw.randint(3, most)))
+        words = draw.choices("aAbcdéÉ7", k=draw.randint(3, most))
+        return "".join(word + draw.choice([" ", ", ", "_", "\n"]) for word in words)
 
     items = [*((number, text(9)) for number in range(30)), (3, text(9)), (None, "a a"), (40, None), (41, "?")]
     items += items[:5]
     texts = [None, "", "a", "a", *(text(120) for _ in range(150))]
     found = Benchmark(table(items, ITEMS), window_words=4, shard_bytes=shard_bytes).find_in(corpus(texts))
-    assert by_id(found, "n_words", "hit_words", "items", "contaminated") == dict(enumerate(brute_force(texts, items, 4)))
+    expected = dict(enumerate(brute_force(texts, items, 4)))
+    assert by_id(found, "n_words", "hit_words", "items", "contaminated") == expected
 
 
 def test_colliding_hashes_are_told_apart(monkeypatch):
@@ -60,7 +62,8 @@ def test_colliding_hashes_are_told_apart(monkeypatch):
 
 def test_removing_documents_or_passages(corpus, table):
     item = prose(13, 0)
-    texts = [f"{prose(247, 1)} {item}", f"{prose(248, 1)} {item}", f"é: {item.upper()}, {item}. Fin", None, prose(90_000, 2)]
+    texts = [f"{prose(247, 1)} {item}", f"{prose(248, 1)} {item}", f"é: {item.upper()}, {item}. Fin"]
+    texts += [None, prose(90_000, 2)]
     benchmark = Benchmark(table([(1, item)], ITEMS))
     kept = benchmark.remove_documents(corpus(texts))
     assert by_id(kept, "text") == {number: texts[number] for number in (1, 3, 4)}

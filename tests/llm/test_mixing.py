@@ -77,7 +77,8 @@ def test_nulls_and_unnamed_values(table):
 def test_word_counts_and_topics(corpus):
     texts = corpus([None, " a\tb\n c ", "MIT License, x = 1", "a | b"])
     described = texts.withColumns({"words": count_words("text"), "topic": topic_by_cues("text")})
-    assert by_id(described, "words", "topic") == {0: (0, "general"), 1: (3, "tabular"), 2: (5, "legal"), 3: (3, "tabular")}
+    expected = [(0, "general"), (3, "tabular"), (5, "legal"), (3, "tabular")]
+    assert by_id(described, "words", "topic") == dict(enumerate(expected))
 
 
 def test_the_query_evens_out_the_languages_without_python(spark, data_dir, stored):

@@ -31,7 +31,8 @@ def checked_lists(rows, vectors):
 def recall(lists, vectors, count):
     assert set(lists) == {key for key in vectors if key % 20 == 0}
     assert {len(found) for found in lists.values()} == {count}
-    return np.mean([len(set(found) & set(brute_force(vectors, query, count))) for query, found in lists.items()]) / count
+    hits = [len(set(found) & set(brute_force(vectors, query, count))) for query, found in lists.items()]
+    return np.mean(hits) / count
 
 
 def clustered(count, seed):
@@ -72,7 +73,8 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(table):
     sound = {0: [1.0, 0.0], 1: [-1.0, 0.5], 2: [2.0, 2.0], -20: [0.0, -0.25], 3: [1.0, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = table([*sound.items(), *sound.items(), *enumerate(odd, 10), (None, [1.0, 1.0])], SCHEMA)
-    lists = checked_lists(build_index(rows).search(rows.selectExpr("*", "1 AS cell", "2 AS score"), 20).neighbours, sound)
+    rows = rows.selectExpr("*", "1 AS cell", "2 AS score")
+    lists = checked_lists(build_index(rows).search(rows, 20).neighbours, sound)
     assert lists == {query: brute_force(sound, query, 20) for query in sound}
 
 

@@ -13,11 +13,12 @@ from crowdlens.llm.personal_data import homoglyphs, redact_personal_data
 from tests.llm.support import by_id, sha256
 
 CARD = "4111111111111111"
-PIECES = ["@", ".", " ", "-", "+", "(", "a", "b.c", "1", "25", "256", "007", "é", CARD, "1.2.3.4", "+1 555", " at ", " dot "]
+PIECES = [*"@. -+(a1é", "b.c", "25", "256", "007", CARD, "1.2.3.4", "+1 555", " at ", " dot "]
 
 
 def passes_luhn(digits):
-    return sum(int(d) if at % 2 == 0 else int(d) * 2 % 9 + 9 * (d == "9") for at, d in enumerate(digits[::-1])) % 10 == 0
+    doubled = "".join(str(int(digit) * (1 + place % 2)) for place, digit in enumerate(reversed(digits)))
+    return sum(map(int, doubled)) % 10 == 0
 
 
 def plain_spans(text):

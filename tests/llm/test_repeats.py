@@ -78,7 +78,8 @@ def test_repeated_and_missing_keys(table):
 
 def test_the_query_on_generated_documents(spark, data_dir, stored):
     texts, settings = stored(), spark.conf.getAll
-    expected = [(size, size - len(kept), len(spans), sha256(kept)) for size, spans, kept in brute_force(texts.values(), 100)]
+    results = brute_force(texts.values(), 100)
+    expected = [(size, size - len(kept), len(spans), sha256(kept)) for size, spans, kept in results]
     found = by_id(queries.repeat_removal(spark, data_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert found == dict(zip(texts, expected))
     assert spark.conf.getAll == settings

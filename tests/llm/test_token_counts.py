@@ -12,7 +12,7 @@ from crowdlens.llm.token_counts import TokenCountCache, Tokenizer
 from tests.llm.support import by_id, prose
 
 PIECES, BYTES = "piece_bpe_32k.model", "byte_bpe_50k.json"
-TEXTS = [None, "", " ", "a  b\n", "a b", "a b", "<s> <|endoftext|>", "é", "e\N{COMBINING ACUTE ACCENT}", prose(9_000, 0)]
+TEXTS = [None, "", " ", "a  b\n", "a b", "a b", "<s> <|endoftext|>", "ñ", "n\N{COMBINING TILDE}", prose(9_000, 0)]
 
 
 def direct_count(name):
