@@ -51,7 +51,9 @@ def item_sums(
     yield pa.record_batch({"item": used, "sums": to_lists(sums[used])})
 
 
-def _solved_users(batches: Iterator[pa.RecordBatch], items: np.ndarray, alpha: float, regularisation: float) -> Iterator:
+def _solved_users(
+    batches: Iterator[pa.RecordBatch], items: np.ndarray, alpha: float, regularisation: float
+) -> Iterator[tuple]:
     shared = _gram(items)
     for batch in batches:
         user = np.asarray(pc.list_parent_indices(batch["feedback"]))

@@ -159,8 +159,8 @@ class Classifier:
         """Return the log-odds that a logistic model of ``row_cnt`` rows gives each numeric term and each level."""
         (learner,), widths = self.model.stages, self.encoding.widths
         weights, starts = learner.coefficients.toArray().tolist(), _starts(widths)
-        numerics = {name: weights[starts[name]] for name in self.encoding.features.numerics}
-        plain = [(name, "", False, row_cnt, own) for name, own in {"(intercept)": learner.intercept, **numerics}.items()]
+        numerics = [(name, weights[starts[name]]) for name in self.encoding.features.numerics]
+        plain = [(name, "", False, row_cnt, own) for name, own in [("(intercept)", learner.intercept), *numerics]]
         start, width = (constant(by_term, "map<string,int>")[F.col("feature")] for by_term in (starts, widths))
         is_baseline = F.col("place") >= width
         own_weight = constant(weights, "array<double>")[start + F.col("place")]

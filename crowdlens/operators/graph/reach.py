@@ -134,7 +134,8 @@ class Reach:
         """Keep the pairs of a source, or a class, and a target that no hub links in under ``max_hops``."""
         pairs = materialize(pairs)
         routes = lookup(pairs.join(gates, pairs.columns[0]), self.hubs.beyond, ["hub", "target"])
-        return pairs.join(routes.where(F.col("hops_in") + F.col("hops_out") < self.max_hops), pairs.columns, "left_anti")
+        shortcuts = routes.where(F.col("hops_in") + F.col("hops_out") < self.max_hops)
+        return pairs.join(shortcuts, pairs.columns, "left_anti")
 
     def _through_hubs(self, gates: DataFrame, beyond: DataFrame, min_hops: int) -> DataFrame:
         """Join ``gates`` to what lies ``beyond`` their hub, where the ``hops`` add up to the wanted range."""

@@ -30,7 +30,8 @@ def merge_snapshots(workspace: Workspace, last_day: str | None = None) -> DataFr
     links = workspace.source("identity_link")
     if last_day is not None:
         links = links.where(F.col("dt") <= iso_day(last_day))
-    markers = {row.dt: f"{table.path}/_merged/day-{quote(row.dt, '')}" for row in links.select("dt").distinct().collect()}
+    delivered = [row.dt for row in links.select("dt").distinct().collect()]
+    markers = {day: f"{table.path}/_merged/day-{quote(day, safe='')}" for day in delivered}
     if days := [day for day, marker in markers.items() if not files.exists(workspace.spark, marker)]:
         table.upsert(uuid4().hex, _with_ids(usable(links.where(F.col("dt").isin(days))), table.read()))
     for day in days:

@@ -157,8 +157,8 @@ def _shared_edges(links: DataFrame) -> DataFrame:
 def _vertices_of_type(edges: DataFrame, vertex_type: str) -> DataFrame:
     if vertex_type not in (ACCOUNT, *LINK_TYPES):
         raise ValueError(f"Expected one of {', '.join([ACCOUNT, *LINK_TYPES])} as a vertex type, got {vertex_type!r}")
-    own = edges.select("dst") if vertex_type == ACCOUNT else edges.where(F.col("link_type") == vertex_type).select("src")
-    return materialize(own.distinct())
+    values = edges.where(F.col("link_type") == vertex_type).select("src")
+    return materialize((edges.select("dst") if vertex_type == ACCOUNT else values).distinct())
 
 
 def _account_name() -> Column:

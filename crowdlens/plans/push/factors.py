@@ -93,14 +93,12 @@ def backtest_recommendations(
     in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
     lists = replace(factors, users=judged).recommend(count).groupBy("user").agg(in_order.alias("docs"))
     popular = [row.entity_id for row in factors.items.orderBy(F.desc("pair_cnt"), "entity_id").take(count)]
-    own, baseline = (
-        ranking_measures(ranked, F.col("truth"), count) for ranked in (F.col("docs"), constant(popular, "array<string>"))
-    )
+    own = ranking_measures(F.col("docs"), F.col("truth"), count)
+    baseline = ranking_measures(constant(popular, "array<string>"), F.col("truth"), count)
     rated = lists.join(truths, "user").select("user", F.size("truth").cast("bigint"), "docs", *own, *baseline)
     rated = materialize(rated.toDF("hdid", "truth_cnt", "docs", "hit_cnt", "ndcg", "popular_hit_cnt", "popular_ndcg"))
-    by_list = rated.selectExpr(
-        "truth_cnt", "stack(2, 'factors', hit_cnt, ndcg, 'popular', popular_hit_cnt, popular_ndcg) AS (list, hits, ndcg)"
-    )
+    both = "stack(2, 'factors', hit_cnt, ndcg, 'popular', popular_hit_cnt, popular_ndcg) AS (list, hits, ndcg)"
+    by_list = rated.selectExpr("truth_cnt", both)
     measures = {"precision": F.col("hits") / count, "recall": F.col("hits") / F.col("truth_cnt"), "ndcg": F.col("ndcg")}
     means = by_list.groupBy("list").agg(*[F.avg(measure).alias(name) for name, measure in measures.items()])
     workspace.report(f"{MODEL}_backtest", iso_day(run_day), means)

@@ -64,7 +64,7 @@ class CatalogTable:
         """Return the table's columns in its own order, after creating it like ``rows`` if need be."""
         if not self.spark.catalog.tableExists(self.name):
             rows.limit(0).write.partitionBy(*self.keys).saveAsTable(self.name, format="parquet")
-        partitioned_by = tuple(column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition)
-        if partitioned_by != self.keys:
-            raise ValueError(f"{self.name} is partitioned by {partitioned_by}, not by {self.keys}")
+        keys = tuple(column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition)
+        if keys != self.keys:
+            raise ValueError(f"{self.name} is partitioned by {keys}, not by {self.keys}")
         return self.read().columns

@@ -53,7 +53,7 @@ class MergedTable:
         return [row[0] for row in rows.select(self.key).distinct().collect()]
 
     def upsert(self, step: str, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table, unless that ``step`` is done. Rows made from the table need ``recover``."""
+        """Merge ``rows`` into the table, unless that ``step`` is done. ``recover`` before reading for them."""
         self.recover()
         if not self._is_done(step):
             self._replace(f"{self.path}/_deltas/step={step}", self.combine(rows), self.key)
@@ -67,7 +67,8 @@ class MergedTable:
         if not (deltas := self._deltas()):
             return
         touched = {f"{self.path}/{name}" for delta in deltas for name in self._partition_folders(delta)}
-        delta_bytes, settled_bytes = (sum(files.size(self.spark, path) for path in paths) for paths in (deltas, touched))
+        delta_bytes = sum(files.size(self.spark, path) for path in deltas)
+        settled_bytes = sum(files.size(self.spark, path) for path in touched)
         step, rows = f"merging-{uuid4().hex}", self.combine(self._stored(deltas))
         if settle or delta_bytes >= _SETTLING_SHARE * settled_bytes:
             step, rows = f"{_SETTLING}-{uuid4().hex}", self.read(self.partitions_of(rows))

@@ -67,7 +67,8 @@ def test_the_profile_of_the_ingested_table(spark, generated):
         members = set(distances_from(weights, min(left)))
         others = [set(weights[vertex]) - {vertex} for vertex in members]
         closed = [b in weights[a] for own in others for a, b in combinations(own, 2)]
-        sizes = len(members), sum(map(len, others)) // 2, sum(closed) // 3, sum(weights[v].total() for v in members) // 2
+        weight = sum(weights[vertex].total() for vertex in members) // 2
+        sizes = len(members), sum(map(len, others)) // 2, sum(closed) // 3, weight
         transitivity = sum(closed) / len(closed) if closed else None
         expected.append((min(members), *sizes, transitivity, len({cluster[vertex] for vertex in members})))
         left -= members

@@ -86,6 +86,7 @@ def test_a_snapshot_that_comes_late_gets_ids_too(with_links):
 
 def test_neighbours_between_chosen_types(with_links):
     workspace = with_links([*phones(DAY_1, "a1 b1 b2 c3"), ("a", "hdid", "p", 1, DAY_1)])
-    assert_rows(neighbours.list_typed_neighbours(workspace, DAY_1, "hdid", "mobile"), [("hdid:p", ["mobile:1", "mobile:2"])])
+    reached = neighbours.list_typed_neighbours(workspace, DAY_1, "hdid", "mobile")
+    assert_rows(reached, [("hdid:p", ["mobile:1", "mobile:2"])])
     with pytest.raises(ValueError, match="vertex type"):
         neighbours.trace_typed_paths(workspace, DAY_1, "hdid", "fax")

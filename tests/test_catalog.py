@@ -38,7 +38,8 @@ def test_a_table_that_is_not_partitioned_is_never_overwritten(spark, table, data
 
 def test_counters_from_one_named_table_into_another(spark, table, database, tmp_path):
     def publish(clicks, first_day, last_day):
-        table(clicks, "hdid string, doc_id string, dt string").write.saveAsTable(f"{database}.push_click", mode="overwrite")
+        source = table(clicks, "hdid string, doc_id string, dt string")
+        source.write.saveAsTable(f"{database}.push_click", mode="overwrite")
         publish_click_counters(Workspace(spark, f"catalog:{database}", str(tmp_path), database), first_day, last_day)
         return spark.table(f"{database}.click_counter").select("dt", "push_click_cnt_d1", "push_click_cnt_d30")
 
