@@ -108,6 +108,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     vectors.find_near_seeds,
     vectors.find_most_near_seeds,
     vectors.find_close_pairs,
+    vectors.find_lookalike_viewers,
     upkeep.load_clicks,
     upkeep.rerun_click_day,
     upkeep.load_links,

@@ -12,6 +12,7 @@ RUN_DAY = "20211109"
 
 NICKNAME_LIMIT = 10.0
 EMBEDDING_DISTANCE = 1.1
+TASTE_DISTANCE = 0.5
 
 
 def nickname_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,8 @@ def embedding_seed_search_approximate(spark: SparkSession, data_dir: str) -> Dat
 def embedding_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most of the close pairs among all vectors."""
     return vectors.find_close_pairs(Workspace.temporary(spark, data_dir), EMBEDDING_DISTANCE)
+
+
+def audience_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewers outside the seed audience whose taste is close to a seed's, found by hashing."""
+    return vectors.find_lookalike_viewers(Workspace.temporary(spark, data_dir), TASTE_DISTANCE)

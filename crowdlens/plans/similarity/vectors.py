@@ -1,4 +1,4 @@
-"""Range searches in the ``embeddings`` table."""
+"""Range searches in the ``embeddings`` and ``audience_vector`` tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.values import is_finite
-from crowdlens.operators.similarity import Hashing, distance_join, similarity_join, similarity_self_join
+from crowdlens.operators.similarity import (
+    Hashing,
+    distance_join,
+    nearest_partners,
+    similarity_join,
+    similarity_self_join,
+)
 from crowdlens.sources.workspace import Workspace
 
 WIDTH = 64
@@ -31,11 +37,21 @@ def find_close_pairs(workspace: Workspace, radius: float, recall: float = 0.9) -
     return similarity_self_join(_usable_vectors(workspace), radius, Hashing(recall)).toDF("vec_id1", "vec_id2", "dist")
 
 
+def find_lookalike_viewers(workspace: Workspace, radius: float, recall: float = 0.9) -> DataFrame:
+    """Extend a seed audience by the viewers whose taste lies within ``radius`` of a seed's.
+
+    Each gets one row, with the number of such seeds found and the nearest of them.
+    """
+    viewers, is_seed = _usable_vectors(workspace, "audience_vector"), F.col("is_seed").eqNullSafe(1)
+    found = nearest_partners(viewers.where(~is_seed), viewers.where(is_seed), radius, Hashing(recall))
+    return found.toDF("vec_id", "seed_cnt", "seed_id", "dist")
+
+
 def _candidates_and_seeds(workspace: Workspace, seed_label: int) -> tuple[DataFrame, DataFrame]:
     vectors, is_seed = _usable_vectors(workspace), F.col("label").eqNullSafe(seed_label)
     return vectors.where(~is_seed), vectors.where(is_seed)
 
 
-def _usable_vectors(workspace: Workspace) -> DataFrame:
+def _usable_vectors(workspace: Workspace, table: str = "embeddings") -> DataFrame:
     whole = (F.size("embedding") == WIDTH) & F.forall("embedding", is_finite)
-    return workspace.source("embeddings").where(whole).selectExpr("vec_id AS id", "embedding AS vector", "label")
+    return workspace.source(table).where(whole).withColumnsRenamed({"vec_id": "id", "embedding": "vector"})

@@ -100,6 +100,23 @@ def test_embedding_joins_against_all_distances(spark, generated):
     assert len(found) >= 0.85 * len(true)
 
 
+def test_lookalike_viewers_against_all_distances(spark, generated):
+    workspace = generated("sf0.1")
+    whole = "len(list_filter(embedding, lambda x: isfinite(x))) = 64 AND len(embedding) = 64"
+    seeds, others = (
+        source_frame(workspace, "audience_vector", f"{whole} AND is_seed {test} 1").set_index("vec_id").embedding
+        for test in ("=", "IS DISTINCT FROM")
+    )
+    xs, ys = (np.stack(side).astype(float) for side in (others, seeds))
+    squares = (xs * xs).sum(axis=1)[:, None] + (ys * ys).sum(axis=1) - 2 * xs @ ys.T
+    counts = dict(zip(others.index, (squares < 0.25).sum(axis=1)))
+    found = queries.audience_lookalikes(spark, workspace.data_dir).collect()
+    for vec_id, seed_cnt, seed_id, dist in found:
+        assert 0 < seed_cnt <= counts[vec_id]
+        assert 0.5 > dist == pytest.approx(np.linalg.norm(others[vec_id].astype(float) - seeds[seed_id]))
+    assert sum(row.seed_cnt for row in found) >= 0.9 * sum(counts.values()) > 100
+
+
 def test_malformed_embeddings_are_skipped(table, workspace_of):
     good = [0.5] * 64
     embeddings = [good, good, good[1:], [None, *good[1:]], [float("nan"), *good[1:]], None]
