@@ -82,7 +82,9 @@ class Reach:
         if self.hubs:
             members, entrances = _classes(self.hubs.gates, "source", "hops_in")
             rings = self.hubs.beyond.groupBy("hub", "hops_out").agg(F.collect_list("target").alias("targets"))
-            shared = gathered(self._through_hubs(entrances, rings, 0), "source_class")
+            # The entrances list no targets, but give a row to each class whose hubs lead to none.
+            reached = self._through_hubs(entrances, rings, 0).unionByName(entrances, allowMissingColumns=True)
+            shared = gathered(reached, "source_class")
             nothing = {name: F.coalesce(name, F.array()) for name in ("far", "near")}
             own = materialize(lists.join(members, "source", "full").withColumns(nothing))
             both = fan_out(own, shared.toDF("source_class", "hub_far", "hub_near"), "source_class", spread_by="source")
