@@ -172,7 +172,7 @@ def two_topics(table):
 
 
 def test_embeddings_separate_topics_and_cover_every_token(two_topics):
-    learned = {row.token: row for row in SkipGram(width=4, shard_tokens=600).fit(two_topics).collect()}
+    learned = {row.token: row for row in SkipGram(width=4, epochs=48, shard_tokens=600).fit(two_topics).collect()}
     assert sum(row.occurrences for row in learned.values()) == 2_500 + 599 * 8 + 1
     assert any(learned["lonely"].vector)
     vectors = np.array([learned[f"{topic}{n}"].vector for topic in "ab" for n in range(10)])
