@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def maintain_daily_payers(workspace: Workspace, arrivals: Arrivals) -> DataFrame
         is_late = compact_text(F.col("pay_time")) < F.col("dt")
         valid = orders.where(is_account_number("userid")).select("dt", "order_id", "userid", is_late.alias("is_late"))
         if days := ledger.partitions_of(valid):
-            ledger.upsert(step, valid)
+            # Entering an order twice does no harm, so the ledger does not depend on the stream's progress.
+            ledger.upsert(uuid4().hex, valid)
             own_orders = lookup(ledger.read(days), valid.select("dt", "userid").distinct(), ["dt", "userid"])
             counts = F.count("*").alias("order_cnt"), F.count_if("is_late").alias("late_cnt")
             payers.upsert(step, own_orders.groupBy("dt", "userid").agg(*counts))

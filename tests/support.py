@@ -66,10 +66,10 @@ def executed_plan(rows) -> str:
 
 
 def shuffled_bytes(spark) -> int:
-    """Return how many bytes the application has written to shuffles so far."""
+    """Return how many bytes the local application has written to shuffles so far."""
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
 def is_plausible_draw(drawn: int, total: int, rate: float) -> bool:
