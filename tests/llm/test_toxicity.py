@@ -18,7 +18,8 @@ SLURS = ["gorbling", "snarfle", "blatherskite", "ouaouaron"]
 
 def features_of(*texts):
     lexicon = tone.Lexicon(pa.array(["snarfle", "gorb "]), np.array([2.0, 3.0]))
-    return [dict(zip(tone.FEATURES, row, strict=True)) for row in tone.features(pa.array(texts), lexicon)["features"].to_pylist()]
+    rows = tone.features(pa.array(texts), lexicon)["features"].to_pylist()
+    return [dict(zip(tone.FEATURES, row, strict=True)) for row in rows]
 
 
 def test_features():
