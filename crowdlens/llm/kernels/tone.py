@@ -14,7 +14,6 @@ from crowdlens.llm.kernels.blocks import changes, lists_by_owner
 from crowdlens.llm.kernels.words import binary_column, flat_bytes, split_words, word_alphabet
 
 FEATURES = (
-    "log_words",
     "insults",
     "insult_density",
     "learned_words",
@@ -95,8 +94,7 @@ def features(texts: pa.Array, lexicon: Lexicon) -> dict:
     def total(per_token: np.ndarray) -> np.ndarray:
         return np.bincount(tokens.text, per_token[tokens.token], len(texts))
 
-    n_words = np.bincount(tokens.text, minlength=len(texts))
-    words, size = np.maximum(n_words, 1), np.maximum(pc.binary_length(texts), 1)
+    words, size = np.bincount(tokens.text, minlength=len(texts)).clip(1), np.maximum(pc.binary_length(texts), 1)
     is_insult, is_you = (np.asarray(pc.is_in(tokens.plain, pa.array(known))) for known in (INSULTS, SECOND_PERSON))
     word_weight, stem_weight = (_weights(form, lexicon) for form in (tokens.plain, tokens.stem))
     is_abusive = is_insult | (word_weight > 0) | (stem_weight > 0)
@@ -104,7 +102,6 @@ def features(texts: pa.Array, lexicon: Lexicon) -> dict:
     classes = string.ascii_uppercase, string.ascii_lowercase, string.punctuation, "!?"
     capitals, small, punctuation, exclamations = (_bytes_among(tokens.written, among) for among in classes)
     columns = [
-        np.log1p(n_words),
         *(insults, insults / words),
         *(learned, learned / words, total(word_weight)),
         *(stems, stems / words, total(stem_weight)),

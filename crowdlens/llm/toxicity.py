@@ -12,6 +12,7 @@ their output is then calibrated. Scoring is one pass over whole texts, without a
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -88,7 +89,8 @@ def train_toxicity_model(
     verdicts = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
     examples = _examples(texts, verdicts, max_examples)
     *fold_lexicons, lexicon = _learn_lexicons(examples)
-    classes = examples.groupBy("label").agg(F.count_if(F.col("fold") == 0), F.count_if(F.col("fold") > 0)).collect()
+    by_label = examples.groupBy("label").agg(F.count_if(F.col("fold") == 0), F.count_if(F.col("fold") > 0))
+    classes = [counts for _, *counts in by_label.collect()]
     if len(classes) < 2:
         log.warning("The labels do not hold both classes; texts will be scored by the built-in insults alone")
         return ToxicityModel(lexicon)
@@ -101,9 +103,12 @@ def train_toxicity_model(
     tasks = task_count(spark, described.measures["count"], 20_000, 500_000)
     in_order = described.rows.orderBy("example").coalesce(tasks)
     rows = checkpoint(in_order.withColumn("features", array_to_vector("features")))
-    can_spare_a_fold = all(in_first and in_others for _, in_first, in_others in classes)
+    can_spare_a_fold = all(map(all, classes))
     for_trees, for_calibration = (rows.where("fold > 0"), rows.where("fold = 0")) if can_spare_a_fold else (rows, rows)
-    trees = GBTClassifier(maxIter=tree_count, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0).fit(for_trees)
+    # Leaves of single examples would learn the punctuation of the few toxic texts that no lexicon explains.
+    leaf_size = math.ceil(math.sqrt(min(map(sum, classes))))
+    booster = GBTClassifier(maxIter=tree_count, maxDepth=depth, minInstancesPerNode=leaf_size, maxBins=64, seed=0)
+    trees = booster.fit(for_trees)
     rated = _with_raw_score(for_calibration, trees, "features", "raw")
     return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="raw").fit(rated))
 
