@@ -43,10 +43,10 @@ def sample_offers(workspace: Workspace, run_day: str, seed: int = DEFAULT_SEED)
 
 
 def training_sample(workspace: Workspace, run_day: str) -> DataFrame:
-    """Return the label and inputs of all clicked offers and of some others, each copy with a draw of its own."""
+    """Return push, label and inputs of all clicked offers and of some others; each copy has its own draw."""
     offers = labelled(offers_on(workspace, run_day, TRAINING_OFFSETS), "label")
     rate = negative_rate(offers, "label", NEGATIVES_PER_CLICK)
-    return key_each_row(offers.select("label", *FEATURES.columns)).where(survives_thinning("label", rate))
+    return key_each_row(offers.select("doc_id", "label", *FEATURES.columns)).where(survives_thinning("label", rate))
 
 
 def fit_click_model(workspace: Workspace, run_day: str) -> TrainingRun:
