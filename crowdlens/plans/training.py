@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from crowdlens.functions.dates import iso_day
 from crowdlens.operators.classifier import Classifier, MissingClassifier, Recipe, TooFewRows
 from crowdlens.operators.evaluation import class_counts, classifier_quality
+from crowdlens.sources import files
 from crowdlens.sources.workspace import Workspace
 
+_NOTE_SUFFIX = ".untrained"
+
 log = logging.getLogger(__name__)
 
 
@@ -27,17 +30,19 @@ class Model:
     def fit(self, workspace: Workspace, run_day: str, rows: DataFrame) -> TrainingRun:
         """Fit on ``rows`` and save the classifier under ``run_day``, replacing an earlier one.
 
-        A day with nothing to learn from saves nothing and logs a warning. Its run fails at the first row that
-        it is asked to score.
+        A day with nothing to learn from saves no model, only a note of the reason, and logs a warning. Its
+        run fails at the first row that it is asked to score.
         """
+        path = workspace.model_path(self.name, iso_day(run_day))
         try:
             classifier, scores = self.recipe.fit(rows)
         except TooFewRows as shortage:
             log.warning("%s; no %s model is saved for %s", shortage, self.name, run_day)
+            files.write_text(workspace.spark, path + _NOTE_SUFFIX, str(shortage))
             classifier, kept = MissingClassifier(shortage), [self.recipe.label, *self.recipe.passthrough]
             scores = classifier.score(rows.limit(0), [*kept, F.lit(1).alias("weight")])
         else:
-            classifier.save(workspace.spark, workspace.model_path(self.name, iso_day(run_day)))
+            classifier.save(workspace.spark, path)
         return TrainingRun(workspace, self, iso_day(run_day), classifier, scores)
 
     def load(self, workspace: Workspace, model_day: str) -> Classifier | MissingClassifier:
@@ -80,11 +85,14 @@ class TrainingRun:
 
 
 def load_classifier(workspace: Workspace, name: str, model_day: str) -> Classifier | MissingClassifier:
-    """Load a saved classifier. If there is none, scoring fails as soon as there is a row to score."""
+    """Load a saved classifier, or stop. If its training found nothing to learn, only scoring a row stops."""
+    path = workspace.model_path(name, iso_day(model_day))
     try:
-        return Classifier.load(workspace.spark, workspace.model_path(name, iso_day(model_day)))
+        return Classifier.load(workspace.spark, path)
     except FileNotFoundError as absence:
-        return MissingClassifier(absence)
+        if files.exists(workspace.spark, path + _NOTE_SUFFIX):
+            return MissingClassifier(absence)
+        raise
 
 
 def report_thinning(workspace: Workspace, name: str, day: str, marked: DataFrame, label: str, rate: float) -> None:
