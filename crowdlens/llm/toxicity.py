@@ -12,7 +12,6 @@ their output is then calibrated. Scoring is one pass over whole texts, without a
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,11 +29,14 @@ from crowdlens.operators.joins import lookup
 from crowdlens.operators.rows import top_per_key
 from crowdlens.session import core_count, task_count
 from crowdlens.sources.scratch import ScratchTable, checkpoint, materialize
+from crowdlens.sources.tables import small_table
 
 _FOLDS = 4
 _TERMS_PER_EXAMPLE = 3
 _LEAST_PRECISION = 0.8
 _LONGEST_TERM = 40
+# Leaves of single examples would learn the punctuation of the few toxic texts that no lexicon explains.
+_LEAF_EXAMPLES = 3
 
 log = logging.getLogger(__name__)
 
@@ -75,8 +77,8 @@ def train_toxicity_model(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 20_000,
-    tree_count: int = 20,
-    depth: int = 3,
+    tree_count: int = 30,
+    depth: int = 2,
 ) -> ToxicityModel:
     """Fit a model to the texts of at most ``max_examples`` labelled keys, chosen by a hash of the key.
 
@@ -99,16 +101,18 @@ def train_toxicity_model(
         examples.where(F.col("fold") == fold).withColumn("features", _features(spark, F.col("text"), own)).drop("text")
         for fold, own in enumerate(fold_lexicons)
     ]
+    # One invented example per fold says that a text without any sign at all is harmless.
+    blanks = [(fold, fold, 0.0, [0.0] * len(FEATURES)) for fold in range(_FOLDS)]
+    by_fold.append(small_table(spark, blanks, "example bigint, fold bigint, label double, features array<double>"))
     described = ScratchTable(reduce(DataFrame.unionByName, by_fold), count=F.count("*"))
     tasks = task_count(spark, described.measures["count"], 20_000, 500_000)
     in_order = described.rows.orderBy("example").coalesce(tasks)
     rows = checkpoint(in_order.withColumn("features", array_to_vector("features")))
     can_spare_a_fold = all(map(all, classes))
     for_trees, for_calibration = (rows.where("fold > 0"), rows.where("fold = 0")) if can_spare_a_fold else (rows, rows)
-    # Leaves of single examples would learn the punctuation of the few toxic texts that no lexicon explains.
-    leaf_size = math.ceil(math.sqrt(min(map(sum, classes))))
-    booster = GBTClassifier(maxIter=tree_count, maxDepth=depth, minInstancesPerNode=leaf_size, maxBins=64, seed=0)
-    trees = booster.fit(for_trees)
+    # Splits choose among a third of the features, so that no one of the overlapping lexicons decides alone.
+    booster = GBTClassifier(maxIter=tree_count, maxDepth=depth, stepSize=0.3, featureSubsetStrategy="onethird", seed=0)
+    trees = booster.setMinInstancesPerNode(min(_LEAF_EXAMPLES, *map(sum, classes))).setMaxBins(64).fit(for_trees)
     rated = _with_raw_score(for_calibration, trees, "features", "raw")
     return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="raw").fit(rated))
 
