@@ -29,6 +29,7 @@ from crowdlens.llm.kernels.words import binary_column, flat_bytes
 
 RUN = pa.schema({"doc": pa.int64(), "offset": pa.int32(), "length": pa.int32(), "rank": pa.int64()})
 
+_BY_POSITION = [("doc", "ascending"), ("offset", "ascending")]
 _PARTITION_BITS = 44
 _PIECE_BYTES = 1 << 16
 _PLACE_MASK = np.uint64((1 << 24) - 1)
@@ -131,26 +132,35 @@ def spell_pairs(runs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def rerank(batches: Batches, spell: Callable, block_runs: int) -> Batches:
     """Rank each position of runs sorted by ``key`` with the first position that ``spell`` spells alike.
 
-    First occurrences are left out. A block's first and last key may go on in other blocks, so their positions
-    are returned one by one instead, with their spelling as ``pending``.
+    First occurrences are left out. A block's first and last key may go on in other blocks, so their ranks are
+    provisional: these runs name their ``block``, and its first occurrences come too, spelled as ``pending``.
     """
     for block in row_blocks(batches, block_runs):
-        runs = block.sort_by([("doc", "ascending"), ("offset", "ascending")]).combine_chunks().to_batches()[0]
+        runs = block.sort_by(_BY_POSITION).combine_chunks().to_batches()[0]
         key, doc, offset = columns_of(runs, "key", "doc", "offset")
         length, spelled = spell(runs)
         position, doc = ranges(doc + offset, length), np.repeat(doc, length)
         rank = position[first_equal_row(spelled)]
         is_open = np.repeat((key == key.min()) | (key == key.max()), length)
+        is_first, name = rank == position, pa.scalar(position[0])
 
-        later = np.flatnonzero((rank != position) & ~is_open)
-        first, count = runs_of(position[later] - rank[later], position[later] - np.arange(len(later)))
-        at = later[first]
-        settled = pa.record_batch([doc[at], position[at] - doc[at], count, rank[at]], schema=RUN)
-        yield settled.append_column("pending", pa.nulls(len(at), pa.binary()))
+        for chosen, block_name in ((~is_first & ~is_open, pa.scalar(None, pa.int64())), (~is_first & is_open, name)):
+            later = _as_runs(doc[chosen], position[chosen], rank[chosen])
+            later = later.append_column("block", pa.repeat(block_name, len(later)))
+            yield later.append_column("pending", pa.nulls(len(later), pa.binary()))
+        at = np.flatnonzero(is_first & is_open)
+        firsts = pa.record_batch([doc[at], position[at] - doc[at], np.ones_like(at), rank[at]], schema=RUN)
+        firsts = firsts.append_column("block", pa.repeat(name, len(at)))
+        yield firsts.append_column("pending", binary_column(spelled[at], np.full(len(at), spelled[0].nbytes)))
 
-        at = np.flatnonzero(is_open)
-        singles = pa.record_batch([doc[at], position[at] - doc[at], np.ones_like(at), rank[at]], schema=RUN)
-        yield singles.append_column("pending", binary_column(spelled[at], np.full(len(at), spelled[0].nbytes)))
+
+def follow_ranks(batches: Batches) -> Batches:
+    """Where a rank points to a position that has a run of its own in the same ``block``, take that one's rank."""
+    for runs in whole_groups(batches, ["block"]):
+        doc, offset, length, rank = columns_of(runs.sort_by(_BY_POSITION), *RUN.names)
+        position, rank = ranges(doc + offset, length), ranges(rank, length)
+        at = np.searchsorted(position, rank)
+        yield _as_runs(np.repeat(doc, length), position, np.where(position[at] == rank, rank[at], rank))
 
 
 def cut_repeats(texts: pa.Array, runs: pa.Array, min_bytes: int) -> dict:
@@ -166,6 +176,11 @@ def cut_repeats(texts: pa.Array, runs: pa.Array, min_bytes: int) -> dict:
     }
 
 
+def _as_runs(doc: np.ndarray, position: np.ndarray, rank: np.ndarray) -> pa.RecordBatch:
+    at, length = runs_of(position - rank, position - np.arange(len(position)))
+    return pa.record_batch([doc[at], position[at] - doc[at], length, rank[at]], schema=RUN)
+
+
 def _minimizer_runs(data: np.ndarray, offsets: np.ndarray, size: int, gram: int) -> Iterator[list[np.ndarray]]:
     """Yield text, start, length and hash of the runs of ``size``-byte strings that share their minimizer.
 

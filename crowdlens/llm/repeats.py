@@ -13,7 +13,7 @@ Two things make this affordable without changing the result:
 * Inside a repeat, ranks count up with the positions, so one row stands for a whole run of suffixes.
 
 Sorts are by ranges with ties broken by position, so a passage in a third of the texts spreads over many tasks.
-What straddles two blocks of a sort is ranked by a grouping that combines before its shuffle.
+Where a key straddles blocks of a sort, each block names its own first occurrences, and only these are compared.
 """
 
 from __future__ import annotations
@@ -127,15 +127,17 @@ def _candidate_regions(texts: DataFrame, layout: DataFrame, min_bytes: int) -> S
 
 def _rerank(runs: DataFrame, spell: Callable, block_runs: int) -> ScratchTable:
     rerank = partial(suffixes.rerank, spell=spell, block_runs=block_runs)
-    return ScratchTable(_sorted_by_key(runs).mapInArrow(rerank, f"{_RUN}, pending binary"))
+    return ScratchTable(_sorted_by_key(runs).mapInArrow(rerank, f"{_RUN}, block bigint, pending binary"))
 
 
 def _settled(ranked: DataFrame) -> DataFrame:
-    """Give the pending positions the least rank that any block found for them; drop first occurrences."""
-    pending = ranked.where("pending IS NOT NULL")
+    """Give each block's pending positions the least rank that any block found, and pass it on to their repeats."""
+    pending, later = ranked.where("pending IS NOT NULL"), ranked.where("pending IS NULL")
     firsts = pending.groupBy("pending").agg(F.min("rank").alias("rank"))
-    later = lookup(pending.drop("rank"), firsts, "pending").where("rank < doc + offset")
-    return ranked.where("pending IS NULL").unionByName(later).drop("pending")
+    overtaken = lookup(pending.drop("rank"), firsts, "pending").where("rank < doc + offset")
+    provisional = later.where("block IS NOT NULL").unionByName(overtaken).drop("pending")
+    corrected = provisional.repartition("block").sortWithinPartitions("block").mapInArrow(suffixes.follow_ranks, _RUN)
+    return later.where("block IS NULL").select(corrected.columns).union(corrected)
 
 
 def _sorted_by_key(runs: DataFrame) -> DataFrame:
