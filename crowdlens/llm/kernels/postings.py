@@ -10,10 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from crowdlens.kernels.arrays import to_matrix
-from crowdlens.llm.kernels.blocks import changes, lists_by_owner, ranges, row_blocks, runs_of
+from crowdlens.llm.kernels.blocks import changes, lists_by_owner, owners, ranges, row_blocks, runs_of
 
 _POINTS_PER_STEP = 256
 _PAIRS_PER_STEP = 1 << 15
+_BLOCK_ROWS = 2048
 
 
 class CentroidGraph(NamedTuple):
@@ -73,8 +74,12 @@ class Selection(NamedTuple):
 
 
 def build_graph(sample: np.ndarray, lists: int, longest: float, degree: int = 12) -> CentroidGraph:
-    """Fit about ``lists`` centroids to equal shares of a sample, and link each with its nearest both ways."""
-    centroids = np.unique(_balanced_means(_lifted(sample, longest), lists, np.random.default_rng(0)), axis=0)
+    """Fit about ``lists`` centroids to equal shares of a sample, and link each with its nearest both ways.
+
+    Centroids keep the order in which the sample was halved, so those with close numbers tend to lie close.
+    """
+    means = _balanced_means(_lifted(sample, longest), lists, np.random.default_rng(0))
+    centroids = means[np.sort(np.unique(means, axis=0, return_index=True)[1])]
     size, squares = len(centroids), (centroids * centroids).sum(axis=1)
     count = min(degree + 1, size)
     steps = np.array_split(centroids, size // _POINTS_PER_STEP + 1)
@@ -101,13 +106,38 @@ def select_lists(vectors: np.ndarray, graph: CentroidGraph, rule: Selection) ->
     return np.append(row, short), np.append(cell, np.full_like(short, rule.is_full.argmax()))
 
 
-def route(batches: Iterator[pa.RecordBatch], graph: CentroidGraph, rule: Selection) -> Iterator[pa.RecordBatch]:
-    """Repeat each row of ``id`` and ``vector`` for every list that it goes to, as ``cell``."""
+def route(
+    batches: Iterator[pa.RecordBatch], graph: CentroidGraph, rule: Selection, cell_lists: int
+) -> Iterator[pa.RecordBatch]:
+    """Repeat each row of ``id`` and ``vector`` once per ``cell`` that it goes to, with its ``lists`` in that cell.
+
+    A cell is ``cell_lists`` consecutive lists.
+    """
     for block in row_blocks(batches, _POINTS_PER_STEP):
-        row, cell = select_lists(to_matrix(block["vector"]), graph, rule)
-        for start in range(0, len(row), _PAIRS_PER_STEP):
+        row, chosen = select_lists(to_matrix(block["vector"]), graph, rule)
+        order = np.lexsort((chosen, row))
+        row, cell, chosen = row[order], chosen[order] // cell_lists, chosen[order].astype(np.int32)
+        firsts, lengths = runs_of(row, cell)
+        lists = lists_by_owner(chosen, owners(lengths), len(firsts))
+        for start in range(0, len(firsts), _PAIRS_PER_STEP):
             step = slice(start, start + _PAIRS_PER_STEP)
-            yield from block.take(row[step]).append_column("cell", pa.array(cell[step])).to_batches()
+            copies = block.take(row[firsts[step]]).append_column("cell", pa.array(cell[firsts[step]]))
+            yield from copies.append_column("lists", lists[step]).to_batches()
+
+
+def best_in_tile(queries: pa.Table, entries: pa.Table, count: int) -> pa.Table:
+    """Apply ``best_in_block`` to the queries and entries of each of their ``lists``; return one row per query."""
+    posted, entries = _rows_by_list(entries), entries.select(["id", "vector"]).combine_chunks()
+    best = [best_in_block(queries[:0], entries[:0], count)]
+    for block in row_blocks(queries.to_batches(), _BLOCK_ROWS):
+        found = [
+            best_in_block(block.take(readers), entries.take(posted[number][start : start + _BLOCK_ROWS]), count)
+            for number, readers in _rows_by_list(block).items()
+            for start in range(0, len(posted.get(number, ())), _BLOCK_ROWS)
+        ]
+        if found:
+            best.append(_merged(found, count))
+    return pa.concat_tables(best)
 
 
 def best_in_block(queries: pa.Table, entries: pa.Table, count: int) -> pa.Table:
@@ -133,7 +163,7 @@ def best_in_block(queries: pa.Table, entries: pa.Table, count: int) -> pa.Table:
 def scan_everything(batches: Iterator[pa.RecordBatch], queries: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
     """Apply ``best_in_block`` to a few queries and a whole partition of entries."""
     best = []
-    for block in row_blocks(batches, 8 * _POINTS_PER_STEP):
+    for block in row_blocks(batches, _BLOCK_ROWS):
         best = [_merged([*best, best_in_block(queries, block, count)], count)]
     for table in best:
         yield from table.to_batches()
@@ -150,6 +180,14 @@ def merge_best(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.Rec
         yield from table.to_batches()
 
 
+def _rows_by_list(rows: pa.Table) -> dict[int, np.ndarray]:
+    lists = rows["lists"].combine_chunks()
+    number, row = np.asarray(lists.flatten()), np.asarray(pc.list_parent_indices(lists))
+    order = np.argsort(number, kind="stable")
+    starts, _ = runs_of(number[order])
+    return dict(zip(number[order][starts].tolist(), np.split(row[order], starts[1:])))
+
+
 def _merged(tables: list[pa.Table], count: int) -> pa.Table:
     query = np.concatenate([np.repeat(table["query_id"], pc.list_value_length(table["ids"])) for table in tables])
     ids, scores = (np.concatenate([pc.list_flatten(table[name]) for table in tables]) for name in ("ids", "scores"))

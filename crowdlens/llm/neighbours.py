@@ -5,8 +5,11 @@ Each vector is posted to its nearest centroid's list and, if it lies near a boun
 the graph and reads only the lists whose centroids are within a ratio of its nearest centroid's distance.
 
 How wide that ratio must be depends on the data, so a search measures it: some of its queries are answered by brute
-force, and the narrowest ratio that reaches the wanted recall on them serves all. Lists and their queries meet in
-tiles of bounded size, so a vector that fills a third of the rows is spread over many tasks.
+force, and the narrowest ratio that reaches the wanted recall on them serves all.
+
+Neighbouring lists are stored together as a cell. A vector or query travels once per cell, however many of its lists
+it needs, and cells meet their queries in tiles of bounded size. Of a vector that fills a third of the rows, a
+search compares only the few copies that ties can favour.
 """
 
 from __future__ import annotations
@@ -26,15 +29,20 @@ from crowdlens.llm.kernels import postings
 from crowdlens.llm.kernels.postings import CentroidGraph, Selection
 from crowdlens.llm.texts import bounded_sample, share
 from crowdlens.operators.joins import TILE, cut_into_tiles
+from crowdlens.operators.rows import top_per_key
+from crowdlens.session import task_count
 from crowdlens.sources.scratch import ScratchTable, materialize
 from crowdlens.sources.tables import small_table
 
-TILE_ROWS = 2048
+# The components of all vectors on one side of a tile.
+TILE_NUMBERS = 1 << 22
 
-_ENTRY = "id bigint, vector {vector}, cell bigint"
+_ENTRY = "id bigint, vector {vector}, cell bigint, lists array<int>"
 _BEST = "query_id bigint, ids array<bigint>, scores array<double>"
 _RATIOS = (*(1 + 0.005 * 1.15**step for step in range(50)), math.inf)
 _FEWEST_LISTS = 3
+# Lists are balanced, so one of so many times the mean size is likely to hold copies.
+_CROWDING = 4
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +58,16 @@ class SearchResult:
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """All usable ``vectors``, and their ``entries`` in the lists. Without any, there is no ``graph``."""
+    """All usable ``vectors``, and their ``entries``: one per cell of ``cell_lists`` lists that a vector is posted to.
+
+    Without any vectors, there is no ``graph``.
+    """
 
     vectors: DataFrame
     entries: DataFrame
     graph: CentroidGraph | None
     list_sizes: np.ndarray
+    cell_lists: int = 1
 
     def search(
         self,
@@ -63,36 +75,51 @@ class PostingIndex:
         count: int,
         recall: float = 0.96,
         trial_queries: int = 256,
-        tile_rows: int = TILE_ROWS,
+        tile_rows: int | None = None,
     ) -> SearchResult:
         """Find for each query (``id``, ``vector``) the ``count`` vectors of other ids with the largest products.
 
         A query gets that many unless the index has fewer. Scores are exact, in double precision, and ties go to
         the smaller id. Queries that ``build_index`` would not take as vectors get no rows. The ``recall`` is
-        measured on at most ``trial_queries``.
+        measured on at most ``trial_queries``. ``tile_rows`` changes only the plan.
         """
-        usable = _usable(queries, self.graph.centroids.shape[1] - 1 if self.graph else 0)
+        width = self.graph.centroids.shape[1] - 1 if self.graph else 0
+        usable = _usable(queries, width)
         if not usable.measures["count"]:
             return SearchResult(_ranked(small_table(queries.sparkSession, [], _BEST)), 1.0, 1.0)
         trial = bounded_sample(usable.rows, "id", usable.measures["count"], trial_queries).toArrow()
         rule, measured = self._calibrate(trial, count, recall)
         log.info("Lists within %.3f of the nearest give a recall of %.3f", rule.ratio, measured)
-        probes, entries = cut_into_tiles(_route(usable.rows, self.graph, rule), self.entries, tile_rows)
+        routed = _route(usable.rows, self.graph, rule, self.cell_lists)
+        probes, entries = cut_into_tiles(routed, self.contenders(count), tile_rows or _tile_rows(width))
         tiles = probes.groupBy(*TILE).cogroup(entries.groupBy(*TILE))
-        found = tiles.applyInArrow(lambda left, right: postings.best_in_block(left, right, count), _BEST)
+        found = tiles.applyInArrow(lambda left, right: postings.best_in_tile(left, right, count), _BEST)
         return SearchResult(_ranked(_merged(found, count)), rule.ratio, measured)
 
+    def contenders(self, count: int) -> DataFrame:
+        """Return the entries without the copies in crowded lists that cannot be among any query's best ``count``.
+
+        Equal vectors tie, so only their ``count`` smallest ids can win, and one more in case the query is among them.
+        """
+        crowded_lists = np.flatnonzero(self.list_sizes * len(self.list_sizes) > _CROWDING * self.list_sizes.sum())
+        if not len(crowded_lists):
+            return self.entries
+        is_crowded = F.col("cell").isin(np.unique(crowded_lists // self.cell_lists).tolist())
+        firsts = top_per_key(self.entries.where(is_crowded), ["vector", "lists"], [F.col("id")], count + 1)
+        return self.entries.where(~is_crowded).union(materialize(firsts.drop("place")))
+
     def _calibrate(self, trial: pa.Table, count: int, recall: float) -> tuple[Selection, float]:
         """Return the narrowest selection that reads enough of the trial's true neighbours, and their share."""
         scanned = self.vectors.mapInArrow(partial(postings.scan_everything, queries=trial, count=count), _BEST)
         truth = materialize(_ranked(_merged(scanned, count)).select("query_id", "id"))
-        homes = self.entries.join(truth, "id").groupBy("query_id", "id").agg(F.collect_list("cell")).collect()
+        posted = self.entries.join(truth, "id").groupBy("query_id", "id")
+        homes = posted.agg(F.flatten(F.collect_list("lists"))).collect()
         ids, vectors, is_full = np.asarray(trial["id"]), to_matrix(trial["vector"]), self.list_sizes > count
         for ratio in _RATIOS if is_full.any() else [math.inf]:
             rule = Selection(True, ratio, _FEWEST_LISTS, len(is_full), is_full)
-            row, cell = postings.select_lists(vectors, self.graph, rule)
-            read = set(zip(ids[row].tolist(), cell.tolist()))
-            missed = sum(all((query, cell) not in read for cell in cells) for query, _, cells in homes)
+            row, chosen = postings.select_lists(vectors, self.graph, rule)
+            read = set(zip(ids[row].tolist(), chosen.tolist()))
+            missed = sum(all((query, home) not in read for home in lists) for query, _, lists in homes)
             measured = 1 - missed / max(len(homes), 1)
             if measured >= recall:
                 break
@@ -119,15 +146,22 @@ def build_index(
     usable = _usable(vectors, common.width if common else 0)
     size = usable.measures["count"]
     if not size:
-        return PostingIndex(usable.rows, usable.rows.withColumn("cell", F.lit(0)), None, np.zeros(0))
+        no_entries = small_table(vectors.sparkSession, [], _ENTRY.format(**dict(usable.rows.dtypes)))
+        return PostingIndex(usable.rows, no_entries, None, np.zeros(0))
     sample = bounded_sample(usable.rows, "id", size, sample_rows).toArrow()
     lists = min(math.isqrt(size), most_lists)
     graph = postings.build_graph(to_matrix(sample["vector"]), lists, math.sqrt(usable.measures["longest"]))
-    entries = _route(usable.rows, graph, Selection(False, boundary_ratio, 1, replicas))
+    cells = task_count(vectors.sparkSession, size * replicas, 1_000, _tile_rows(common.width))
+    cell_lists = math.ceil(len(graph.centroids) / cells)
+    entries = _route(usable.rows, graph, Selection(False, boundary_ratio, 1, replicas), cell_lists)
     list_sizes = np.zeros(len(graph.centroids), dtype=np.int64)
-    for cell, entry_count in entries.groupBy("cell").count().collect():
-        list_sizes[cell] = entry_count
-    return PostingIndex(usable.rows, entries, graph, list_sizes)
+    for number, entry_count in entries.select(F.explode("lists").alias("list")).groupBy("list").count().collect():
+        list_sizes[number] = entry_count
+    return PostingIndex(usable.rows, entries, graph, list_sizes, cell_lists)
+
+
+def _tile_rows(width: int) -> int:
+    return math.ceil(TILE_NUMBERS / width)
 
 
 def _squared_length() -> Column:
@@ -144,10 +178,11 @@ def _usable(vectors: DataFrame, width: int) -> ScratchTable:
     return ScratchTable(once, count=F.count("*"), longest=F.max(_squared_length()))
 
 
-def _route(vectors: DataFrame, graph: CentroidGraph, rule: Selection) -> DataFrame:
+def _route(vectors: DataFrame, graph: CentroidGraph, rule: Selection, cell_lists: int) -> DataFrame:
     shared = share(vectors.sparkSession, graph)
     schema = _ENTRY.format(**dict(vectors.dtypes))
-    return materialize(vectors.mapInArrow(lambda batches: postings.route(batches, shared.value, rule), schema))
+    routed = vectors.mapInArrow(lambda batches: postings.route(batches, shared.value, rule, cell_lists), schema)
+    return materialize(routed)
 
 
 def _merged(found: DataFrame, count: int) -> DataFrame:

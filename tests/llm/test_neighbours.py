@@ -69,6 +69,20 @@ def test_copies_tie_in_favour_of_smaller_ids(table):
     assert lists == {query: brute_force(vectors, query, 5) for query in range(0, 600, 60)}
 
 
+def test_a_vector_in_a_third_of_the_rows_is_indexed_whole_but_compared_a_few_times(table):
+    points = clustered(3_000, 3).astype(np.float32)
+    points[::3] = 3 * points[0]
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(list(vectors.items()), SCHEMA)
+    index = build_index(rows)
+    assert index.entries.select("id").distinct().count() == 3_000
+    assert index.entries.count() == index.entries.select("id", "cell").distinct().count() < index.list_sizes.sum()
+    compared = {row.id for row in index.contenders(5).select("id").collect()}
+    assert compared == {key for key in vectors if key % 3 or key <= 15}
+    lists = checked_lists(index.search(rows.where("id IN (0, 9, 15, 18, 2997)"), 5).neighbours, vectors)
+    assert lists == {query: brute_force(vectors, query, 5) for query in (0, 9, 15, 18, 2997)}
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(table):
     sound = {0: [1.0, 0.0], 1: [-1.0, 0.5], 2: [2.0, 2.0], -20: [0.0, -0.25], 3: [1.0, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
