@@ -32,21 +32,31 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small UTF-8 file, such as a marker or a model's settings."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, such as a model's parameters."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small UTF-8 file, such as a marker or a model's settings."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
