@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crowdlens.session import shuffle_width
 
 TILE = ["cell", "left_block", "right_block"]
+FILTER_WORDS = 1 << 20
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +30,20 @@ def with_group_totals(rows: DataFrame, on: str | Sequence[str], *totals: Column)
     return lookup(rows, rows.groupBy(on).agg(*totals), on, "left")
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, on: str, words: int = FILTER_WORDS) -> DataFrame:
+    """Keep every row whose ``on`` occurs in ``keys``, and some others, without shuffling the rows.
+
+    This goes before an exact join, and ``on`` must have one type on both sides. The keys are broadcast as a
+    Bloom filter of at most ``words`` 64-bit words, a power of two. It lets about a tenth of the other rows
+    through at twelve keys per word, and more beyond.
+    """
+    word = F.xxhash64(on).bitwiseAND(words - 1).alias("filter_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({salt}, `{on}`) & 63))" for salt in range(3)))
+    summary = keys.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
+    probed = rows.select("*", word).join(F.broadcast(summary), "filter_word")
+    return probed.where(F.col("filter_bits").bitwiseAND(bits) == bits).drop("filter_word", "filter_bits")
+
+
 def fan_out(many: DataFrame, other: DataFrame, on: str, spread_by: str, block_rows: int = 256) -> DataFrame:
     """Inner join for results far larger than their inputs, which Spark's size-based splitting misses.
 

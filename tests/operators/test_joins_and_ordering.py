@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from crowdlens.operators.joins import TILE, cut_into_tiles, fan_out, lookup, with_group_totals
+from crowdlens.operators.joins import TILE, cut_into_tiles, fan_out, lookup, possibly_among, with_group_totals
 from crowdlens.operators.ordering import number_rows, number_within
 from crowdlens.operators.rows import complete_rows, top_per_key
 from tests.support import assert_rows, executed_plan
@@ -75,3 +75,13 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 def test_complete_rows_have_finite_numbers(table):
     rows = [(1.0, 1, ""), (math.nan, 1, "a"), (-math.inf, 1, "a"), (1.0, None, "a"), (1.0, 1, None)]
     assert_rows(complete_rows(table(rows, "x double, n int, s string"), ["x", "n", "s"]), rows[:1])
+
+
+def test_the_bloom_filter_keeps_every_key_however_full_it_is(spark):
+    rows = spark.range(20_000).selectExpr("id", "nullif(string(id), '0') AS name")
+    keys = rows.where("id < 768").select("name")
+    for words, most_others in ((1, 20_000), (64, 2_500), (4_096, 20)):
+        kept = possibly_among(rows, keys.union(keys), "name", words)
+        ids = sorted(row.id for row in kept.collect())
+        assert kept.columns == rows.columns and ids[:768] == list(range(768)) and len(ids) - 768 <= most_others
+    assert possibly_among(rows, keys.limit(0), "name").isEmpty()
