@@ -3,6 +3,9 @@
 A count is stored under the SHA-256 of the normalised text and a digest of the tokenizer's version. A run joins
 the digests of its texts to the cache, encodes one copy of each text that is missing, and appends those counts.
 Normalising does only what cannot change a count: null reads as empty, and broken UTF-8 as U+FFFD.
+
+Once the cache holds anything, Bloom filters of bounded size keep the unneeded entries and the known texts out of
+the shuffles. They save less beyond some ten million digests, and never change a result.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.llm.kernels import tokens
 from crowdlens.llm.texts import computed, share, text_bytes, unused_name, valid_text
-from crowdlens.operators.joins import lookup
+from crowdlens.operators.joins import lookup, possibly_among
 from crowdlens.sources import files
 from crowdlens.sources.scratch import ScratchTable, materialize
 from crowdlens.sources.tables import small_table
@@ -86,13 +89,19 @@ class TokenCountCache:
         key = unused_name("digest")
         sizes = {key: _digest(text), "n_bytes": F.length(text_bytes(text)).cast("bigint")}
         digests = materialize(docs.withColumns(sizes).drop(text, "n_tokens"))
-        wanted = digests.select(F.col(key).alias("digest")).distinct()
-        missing = ScratchTable(wanted.join(self.entries(), "digest", "left_anti"), texts=F.count("*"))
+        wanted, is_warm = digests.select(F.col(key).alias("digest")), files.exists(self.spark, self.path)
+
+        def narrowed(rows: DataFrame, needed: DataFrame) -> DataFrame:
+            return possibly_among(rows, needed, "digest") if is_warm else rows
+
+        unknown = wanted.distinct().join(narrowed(self.entries(), wanted), "digest", "left_anti")
+        missing = ScratchTable(unknown, texts=F.count("*"))
         if missing.measures["texts"]:
-            self._append(docs.select(_digest(text).alias("digest"), valid_text(text).alias("text")), missing.rows)
+            texts = docs.select(_digest(text).alias("digest"), valid_text(text).alias("text"))
+            self._append(narrowed(texts, missing.rows), missing.rows)
         missing.discard()
-        counts = self.entries().groupBy(F.col("digest").alias(key)).agg(F.min("n_tokens").alias("n_tokens"))
-        return lookup(digests, counts, key).drop(key)
+        by_digest = narrowed(self.entries(), wanted).groupBy(F.col("digest").alias(key))
+        return lookup(digests, by_digest.agg(F.min("n_tokens").alias("n_tokens")), key).drop(key)
 
     def _append(self, texts: DataFrame, missing: DataFrame) -> None:
         # Copies collapse before the shuffle, so a text that fills a third of the rows leaves each task once.

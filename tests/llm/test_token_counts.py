@@ -10,6 +10,7 @@ import tokenizers
 from crowdlens.llm import queries
 from crowdlens.llm.token_counts import TokenCountCache, Tokenizer
 from tests.llm.support import by_id, prose
+from tests.support import shuffled_bytes
 
 PIECES, BYTES = "piece_bpe_32k.model", "byte_bpe_50k.json"
 TEXTS = [None, "", " ", "a  b\n", "a b", "a b", "<s> <|endoftext|>", "ñ", "n\N{COMBINING TILDE}", prose(9_000, 0)]
@@ -43,6 +44,15 @@ def test_only_misses_are_encoded_and_a_doubled_entry_does_no_harm(spark, corpus,
     assert second.entries().count() == 3
 
 
+def test_known_texts_are_not_shuffled_for_the_sake_of_one_miss(spark, corpus, tmp_path, as_if_large):
+    cache = TokenCountCache(spark, str(tmp_path), Tokenizer.load(PIECES))
+    texts = [prose(1_000, number) for number in range(100)]
+    cache.count(corpus(texts[:-1]))
+    before = shuffled_bytes(spark)
+    assert by_id(cache.count(corpus(texts)), "n_tokens") == dict(enumerate(map(direct_count(PIECES), texts)))
+    assert shuffled_bytes(spark) - before < sum(map(len, texts)) / 5
+
+
 def test_other_kinds_of_files_are_refused():
     with pytest.raises(ValueError, match="tiktoken"):
         Tokenizer.load("byte_bpe_50k.tiktoken")
