@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from crowdlens.functions.values import constant
 from crowdlens.llm.licence_templates import TEMPLATES
 from crowdlens.llm.texts import unused_name, valid_text
+from crowdlens.sources import files
 from crowdlens.sources.tables import small_table
 
+TEMPLATE_BYTES = 1 << 20
+
 _MATCHES = "array<struct<licence:string,dice:double>>"
 _ROUNDING = 1e-9
 
@@ -47,6 +50,17 @@ def scan_licences(
     return docs.withColumn(name, matcher.matches(valid_text(text))).withColumns(found).drop(name)
 
 
+def read_templates(spark: SparkSession, folder: str, most_bytes: int = TEMPLATE_BYTES) -> list[tuple[str, str]]:
+    """Read a folder of licence texts as templates, each named as its file without ``.txt``.
+
+    Templates become constants of the plan, so a folder of over ``most_bytes`` is refused.
+    """
+    if not 0 < (size := files.size(spark, folder)) <= most_bytes:
+        raise ValueError(f"Templates must have 1 to {most_bytes} bytes together, but {folder} holds {size}")
+    names = files.list_names(spark, folder)
+    return [(name.removesuffix(".txt"), files.read_text(spark, f"{folder}/{name}")) for name in names]
+
+
 class _Matcher:
     """Builds the expressions that compare a text with a list of templates."""
 

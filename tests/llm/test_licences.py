@@ -8,7 +8,7 @@ import pytest
 
 from crowdlens.llm import queries
 from crowdlens.llm.licence_templates import FULL_TEXTS, TEMPLATES
-from crowdlens.llm.licences import scan_licences
+from crowdlens.llm.licences import read_templates, scan_licences
 from tests.llm.support import by_id, prose
 from tests.support import executed_plan
 
@@ -51,6 +51,19 @@ def test_licences_inside_longer_texts(corpus):
     assert 0.9 < found[0][0].dice < 1
 
 
+def test_long_licences_from_a_folder(spark, corpus, tmp_path):
+    # Two made-up versions of a licence, which share half of their clauses.
+    clauses = [textwrap.fill(prose(100, number)) for number in range(30)]
+    (tmp_path / "Long-1.0.txt").write_text("\n\n".join(clauses[:20]))
+    (tmp_path / "Long-2.0").write_text("\n\n".join(clauses[10:]))
+    texts = ["\n\n".join([prose(3_000, 98), *own, prose(3_000, 99)]) for own in (clauses[:19], clauses[10:20])]
+    templates = [*TEMPLATES, *read_templates(spark, str(tmp_path))]
+    found = scan_licences(corpus([*texts, " ".join(clauses[10:]).upper()]), templates=templates)
+    assert by_id(found, "licence") == {0: "Long-1.0", 1: None, 2: "Long-2.0"}
+    with pytest.raises(ValueError, match="bytes"):
+        read_templates(spark, str(tmp_path), most_bytes=1_000)
+
+
 def test_the_query_finds_the_notices_without_python(spark, data_dir, stored):
     cues = {"MIT License": "MIT", "Apache License": "Apache-2.0", "GNU General": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"}
     cues["All rights reserved"] = "All-Rights-Reserved"
