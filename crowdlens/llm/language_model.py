@@ -16,12 +16,14 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.kernels.arrays import to_matrix
 from crowdlens.llm.kernels import markov
 from crowdlens.llm.kernels.markov import END, PRIOR_COUNT, Lexicon, Parameters
+from crowdlens.llm.saved import load_parameters, require_unused, save_parameters
 from crowdlens.llm.texts import computed, share, text_bytes, unused_name
 from crowdlens.operators.joins import lookup
 from crowdlens.sources.scratch import ScratchTable, materialize
@@ -67,6 +69,24 @@ class HiddenMarkovModel:
         }
         return scored.join(by_table, row, "left").withColumns(results).drop(row, own, rare)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder, where it outlasts the application."""
+        require_unused(spark, folder)
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        lexicon = self.lexicon._asdict() | {"words": self.lexicon.words.to_pylist()}
+        sizes = {"train_tokens": self.train_tokens, "distinct_tokens": self.distinct_tokens}
+        save_parameters(spark, folder, **sizes, **lexicon, **self.parameters._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> HiddenMarkovModel:
+        """Read a saved model; stop if there is none or it is half written."""
+        saved = load_parameters(spark, folder)
+        words = pa.array(saved["words"], pa.binary())
+        lexicon = Lexicon(words, np.array(saved["counts"], np.int64), np.array(saved["symbol_counts"]))
+        parameters = Parameters(*[np.array(saved[name]) for name in Parameters._fields])
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        return cls(vocabulary, saved["train_tokens"], saved["distinct_tokens"], lexicon, parameters)
+
 
 def train_language_model(
     docs: DataFrame,

@@ -21,12 +21,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.kernels.arrays import to_matrix
 from crowdlens.llm.kernels import postings
 from crowdlens.llm.kernels.postings import CentroidGraph, Selection
+from crowdlens.llm.saved import load_parameters, require_unused, save_parameters
 from crowdlens.llm.texts import bounded_sample, share
 from crowdlens.operators.joins import TILE, cut_into_tiles
 from crowdlens.operators.rows import top_per_key
@@ -108,6 +109,24 @@ class PostingIndex:
         firsts = top_per_key(self.entries.where(is_crowded), ["vector", "lists"], [F.col("id")], count + 1)
         return self.entries.where(~is_crowded).union(materialize(firsts.drop("place")))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the index into a new folder, where it outlasts the application."""
+        require_unused(spark, folder)
+        self.vectors.write.parquet(f"{folder}/vectors")
+        self.entries.write.parquet(f"{folder}/entries")
+        graph = self.graph._asdict() if self.graph else {}
+        save_parameters(spark, folder, list_sizes=self.list_sizes, cell_lists=self.cell_lists, **graph)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PostingIndex:
+        """Read a saved index; stop if there is none or it is half written."""
+        saved, graph = load_parameters(spark, folder), None
+        if "centroids" in saved:
+            centroids, starts, links = (np.array(saved[name]) for name in ("centroids", "starts", "links"))
+            graph = CentroidGraph(centroids, starts, links, saved["longest"])
+        vectors, entries = (spark.read.parquet(f"{folder}/{name}") for name in ("vectors", "entries"))
+        return cls(vectors, entries, graph, np.array(saved["list_sizes"], np.int64), saved["cell_lists"])
+
     def _calibrate(self, trial: pa.Table, count: int, recall: float) -> tuple[Selection, float]:
         """Return the narrowest selection that reads enough of the trial's true neighbours, and their share."""
         scanned = self.vectors.mapInArrow(partial(postings.scan_everything, queries=trial, count=count), _BEST)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.llm.kernels import tone
 from crowdlens.llm.kernels.tone import FEATURES, Lexicon
+from crowdlens.llm.saved import load_parameters, require_unused, save_parameters
 from crowdlens.llm.texts import bounded_sample, computed, share, unused_name, valid_text
 from crowdlens.operators.joins import lookup
 from crowdlens.operators.rows import top_per_key
@@ -69,6 +71,26 @@ class ToxicityModel:
         score = unused_name("score")
         return self.score(docs, text, score).where(F.col(score) < threshold).drop(score)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder, so that later corpora are judged alike without their own labels."""
+        require_unused(spark, folder)
+        has_trees = self.trees is not None
+        if has_trees:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+        terms, weights = self.lexicon
+        save_parameters(spark, folder, terms=terms.to_pylist(), weights=weights, has_trees=has_trees)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """Read a saved model; stop if there is none or it is half written."""
+        saved = load_parameters(spark, folder)
+        lexicon = Lexicon(pa.array(saved["terms"], pa.string()), np.array(saved["weights"]))
+        if not saved["has_trees"]:
+            return cls(lexicon)
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(lexicon, trees, IsotonicRegressionModel.load(f"{folder}/calibration"))
+
 
 def train_toxicity_model(
     docs: DataFrame,
