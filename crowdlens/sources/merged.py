@@ -41,11 +41,17 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     max_deltas: int = 8
 
-    def read(self, partitions: list[str] | None = None) -> DataFrame:
-        """Read some or all partitions; a table that was never written is empty."""
+    def read(
+        self, partitions: list[str] | None = None, choose: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Read some or all partitions; a table that was never written is empty.
+
+        ``choose`` narrows the rows before they are shuffled for merging. It must keep all versions of a row or none.
+        """
         deltas = self._deltas()
         rows = self._stored([self.path, *deltas])
         rows = rows if partitions is None else rows.where(F.col(self.key).isin(partitions))
+        rows = choose(rows).select(rows.columns) if choose else rows
         return self.combine(rows).select(rows.columns) if deltas else rows
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -38,7 +38,8 @@ def maintain_daily_payers(workspace: Workspace, arrivals: Arrivals) -> DataFrame
         if days := ledger.partitions_of(valid):
             # Entering an order twice does no harm, so the ledger does not depend on the stream's progress.
             ledger.upsert(uuid4().hex, valid)
-            own_orders = lookup(ledger.read(days), valid.select("dt", "userid").distinct(), ["dt", "userid"])
+            arrived = valid.select("dt", "userid").distinct()
+            own_orders = ledger.read(days, lambda entries: lookup(entries, arrived, ["dt", "userid"]))
             counts = F.count("*").alias("order_cnt"), F.count_if("is_late").alias("late_cnt")
             payers.upsert(step, own_orders.groupBy("dt", "userid").agg(*counts))
 
