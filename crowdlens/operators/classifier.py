@@ -83,53 +83,50 @@ class Recipe:
         """Fit on ``rows``; return the classifier and its scores for these rows.
 
         The scores hold the label, the passthrough columns, the ``probability``, and as ``weight`` the
-        number of rows that each stands for.
+        number of rows that each stands for. All inputs are read once, and the label, categories and lists once
+        more, so rows that are costly to compute should be stored first.
         """
-        training = self._store(rows)
-        encoding = self.features.fit(training)
-        preparation, examples = self._prepare(self._weighted(training), encoding)
+        needed = [self.label, *self.passthrough, *self.features.columns]
+        require_columns(rows, needed)
+        if (found := len(rows.select(self.label).take(2))) < 2:
+            raise TooFewRows(f"Cannot learn {self.label} from {found} usable rows")
+        encoding = self.features.fit(rows.select(needed))
+        preparation, examples = self._prepare(self._vectors(rows.select(needed), encoding), encoding)
         columns = {"labelCol": self.label, "weightCol": "weight", "featuresCol": examples.columns[-1]}
         learner = _without_summary(rows.sparkSession, self.learner.estimator().setParams(**columns).fit(examples))
         scores = learner.transform(examples).select(self.label, *self.passthrough, "weight", _probability())
         return Classifier(encoding, PipelineModel([*preparation, learner])), scores
 
-    def _store(self, rows: DataFrame) -> DataFrame:
-        """Store the needed columns, evenly spread and in an order that the source's does not affect."""
-        columns = [self.label, *self.passthrough, *self.features.columns]
-        require_columns(rows, columns)
-        shuffled = rows.select(columns).withColumn("order", F.xxhash64("*")).hint("rebalance", "order")
-        stored = checkpoint(shuffled.sortWithinPartitions("order").drop("order"))
-        if (found := len(stored.select(self.label).take(2))) < 2:
-            raise TooFewRows(f"Cannot learn {self.label} from {found} usable rows")
-        return stored
+    def _vectors(self, rows: DataFrame, encoding: Encoding) -> DataFrame:
+        """Encode the rows as ``features``, evenly spread and in an order that the source's does not affect."""
+        encoded = encoding.with_vector(self._weighted(rows).withColumn("order", F.xxhash64("*")), "features")
+        narrow = encoded.select(self.label, *self.passthrough, "weight", "features", "order")
+        return narrow.hint("rebalance", "order").sortWithinPartitions("order").drop("order")
 
     def _weighted(self, rows: DataFrame) -> DataFrame:
         """Rows of categories alone repeat a lot, so the learner sees each once, weighted by its count."""
         if self.features.numerics or self.features.lists or self.components:
             return rows.withColumn("weight", F.lit(1))
-        return rows.groupBy(rows.columns).agg(F.count("*").alias("weight")).sortWithinPartitions(rows.columns)
+        return rows.groupBy(rows.columns).agg(F.count("*").alias("weight"))
 
-    def _prepare(self, rows: DataFrame, encoding: Encoding) -> tuple[list[Transformer], DataFrame]:
+    def _prepare(self, vectors: DataFrame, encoding: Encoding) -> tuple[list[Transformer], DataFrame]:
         """Fit the stages before the learner; return them and their output, with its vector last.
 
         Each level of each tree is a Spark job that ships its input's lineage, so that is cut here.
         """
-        kept = [self.label, *self.passthrough, "weight"]
-        stages, inputs = [], "features"
-        vectors = encoding.with_vector(rows, inputs).select(*kept, inputs)
+        *kept, inputs = vectors.columns
+        stages = []
         if self.components:
             if (width := sum(encoding.widths.values())) > MAX_PROJECTED_WIDTH:
                 raise ValueError(f"Principal components take {MAX_PROJECTED_WIDTH} inputs at most, not {width}")
             pca = PCA(k=min(self.components, width), inputCol=inputs, outputCol="components")
-            # PCA starts by asking for one row, which would leave a single task filling the cache.
-            vectors.persist().count()
+            vectors = checkpoint(vectors)
             stages, inputs = [pca.fit(vectors)], "components"
         if self.passthrough:
             stages.append(VectorAssembler(inputCols=[inputs, *self.passthrough], outputCol="inputs"))
             inputs = "inputs"
         # Without metadata the trees split indicators as numbers, which works for any number of examples.
         examples = checkpoint(PipelineModel(stages).transform(vectors).select(*kept, inputs).withMetadata(inputs, {}))
-        vectors.unpersist()
         return stages, examples
 
 

@@ -67,7 +67,8 @@ def fit_reactivation_model(workspace: Workspace, run_day: str) -> TrainingRun:
     """Fit the reactivation model on a stratified sample of the cohort and save it under the run day."""
     cohort = lapsed_cohort(workspace, *iso_days(run_day, COHORT_OFFSETS), FEATURES.columns)
     usable = key_by_content(complete_rows(cohort, FEATURES.columns))
-    return REACTIVATION_MODEL.fit(workspace, run_day, usable.where(in_stratified_sample(STRATA, SAMPLING_RATES)))
+    sample = materialize(usable.where(in_stratified_sample(STRATA, SAMPLING_RATES)))
+    return REACTIVATION_MODEL.fit(workspace, run_day, sample)
 
 
 def train_reactivation_model(workspace: Workspace, run_day: str) -> DataFrame:

@@ -46,7 +46,8 @@ def training_sample(workspace: Workspace, run_day: str) -> DataFrame:
     """Return push, label and inputs of all clicked offers and of some others; each copy has its own draw."""
     offers = labelled(offers_on(workspace, run_day, TRAINING_OFFSETS), "label")
     rate = negative_rate(offers, "label", NEGATIVES_PER_CLICK)
-    return key_each_row(offers.select("doc_id", "label", *FEATURES.columns)).where(survives_thinning("label", rate))
+    keyed = key_each_row(offers.select("doc_id", "label", *FEATURES.columns))
+    return materialize(keyed.where(survives_thinning("label", rate)).drop(ROW_KEY))
 
 
 def fit_click_model(workspace: Workspace, run_day: str) -> TrainingRun:

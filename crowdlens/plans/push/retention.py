@@ -10,6 +10,7 @@ from crowdlens.operators.sampling import chance, key_each_row
 from crowdlens.plans.push.offers import FEATURES, labelled, offers_on
 from crowdlens.plans.training import Model
 from crowdlens.sources.scratch import materialize
+from crowdlens.sources.scratch import materialize
 from crowdlens.sources.workspace import Workspace
 
 # The snapshots to learn from, relative to the run day, which is the holdout.
@@ -20,7 +21,7 @@ RETENTION_MODEL = Model("push_retention", Recipe("r_label", FEATURES, BoostedTre
 def train_retention_model(workspace: Workspace, run_day: str) -> DataFrame:
     """Fit on half of four earlier snapshots, save and evaluate; return the run day's scores."""
     offers = labelled(offers_on(workspace, run_day, TRAINING_OFFSETS), "r_label").select("r_label", *FEATURES.columns)
-    run = RETENTION_MODEL.fit(workspace, run_day, key_each_row(offers).where(chance(0.5, "half")))
+    run = RETENTION_MODEL.fit(workspace, run_day, materialize(key_each_row(offers).where(chance(0.5, "half"))))
     holdout = use_all_cores(labelled(offers_on(workspace, run_day), "r_label"))
     scores = materialize(run.classifier.score(holdout, ["hdid", "doc_id", "r_label"]))
     run.report_quality(holdout=scores)
