@@ -3,7 +3,8 @@
 Tokens are summed per cell, that is per combination of the dimensions. Iterative proportional fitting then
 rakes the cells' weights: it scales them to meet the targets of one dimension after the other until all are met.
 A document is drawn with its cell's weight as its probability. Weights count as 1 at most while raking, so what a
-cell cannot supply is made up by the others and no document is repeated.
+cell cannot supply is made up by the others and no document is repeated. Likewise a value that is too scarce for its
+share is taken whole and the other values make up the rest, so a rare value does not shrink the sample.
 
 Everything is a DataFrame operation. The texts are read twice and, unless the cells are too many to broadcast,
 never shuffled.
@@ -24,6 +25,7 @@ from crowdlens.operators.joins import lookup, with_group_totals
 from crowdlens.sources.scratch import ScratchTable, materialize
 
 CELLS_IN_ONE_TASK = 200_000
+BUDGET_SHARE = 0.55
 # The weight of a cell that can never supply its share would otherwise grow until it overflows.
 _LARGEST_WEIGHT = 1e100
 
@@ -83,7 +85,8 @@ class Mixture:
     """Sampling probabilities that were calibrated to some ``targets``.
 
     ``cells`` has one ``key_<n>`` per target, ``tokens`` and ``probability``. ``misfit`` is the share of the
-    ``budget`` by which the expected tokens miss the targets, in the worst dimension.
+    ``budget`` by which the expected tokens miss the targets, in the worst dimension. What other values make up
+    for a scarce one is no miss.
     """
 
     targets: Sequence[Target]
@@ -112,31 +115,44 @@ def fit_mixture(
     targets: Sequence[Target],
     tokens: Column,
     budget: float | None = None,
-    fill: float = 0.8,
+    fill: float | None = None,
     tolerance: float = 1e-4,
     max_sweeps: int = 50,
     cells_in_one_task: int = CELLS_IN_ONE_TASK,
+    budget_share: float = BUDGET_SHARE,
 ) -> Mixture:
     """Rake the ``tokens`` of all documents to the ``targets``, for a sample of ``budget`` tokens.
 
-    By default the budget uses up the share ``fill`` of the value that is scarcest for its target. Targets that
-    contradict each other, or ask for more than there is, are met as far as possible and logged as a warning.
-    Null token counts are 0, and a corpus without tokens gives a mixture that draws nothing.
+    By default the budget is ``budget_share`` of all tokens that no target rules out. Values that cannot supply
+    their share of it are taken whole, and the others share the rest in proportion to their targets. Where exact
+    shares matter more than size, ``fill`` instead sets the budget that uses up this share of the scarcest value.
+
+    Targets that contradict each other, or ask for more than there is, are met as far as possible and logged as a
+    warning. Null token counts are 0, and a corpus without tokens gives a mixture that draws nothing.
     """
+    if not 0 < budget_share <= 1:
+        raise ValueError("The budget's share must lie above 0 and be 1 at most")
     keys = [target.key().alias(f"key_{number}") for number, target in enumerate(targets)]
     summed = docs.groupBy(*keys).agg(F.sum(tokens).cast("double").alias("tokens")).where("tokens > 0")
     counted = ScratchTable(summed, cells=F.count("*"))
     raking = _Raking(len(targets), counted.measures["cells"] <= cells_in_one_task)
-    state, largest_budget = raking.start(counted.rows, targets)
-    budget = fill * largest_budget if budget is None else budget
+    state = raking.start(counted.rows, targets)
+    stock, reach = (state.measures[name] or 0.0 for name in ("stock", "reach"))
+    if budget is None:
+        budget = budget_share * stock if fill is None else fill * reach
+    state = raking.set_goals(state.rows, budget)
+    lacking = max(amount or 0.0 for amount in state.measures.values()) / (budget or 1.0)
+    if lacking > 10 * tolerance:
+        log.warning("Scarce values are taken whole, and still lack %.2f%% of the budget", 100 * lacking)
     misfit = 0.0
     for _ in range(max_sweeps):
-        earlier, state = state, raking.sweep(state.rows, budget)
+        earlier, state = state, raking.sweep(state.rows)
         earlier.discard()
         shares = {name: (amount or 0.0) / (budget or 1.0) for name, amount in state.measures.items()}
         moved, misfit = shares.pop("moved"), max(shares.values())
         if misfit <= tolerance or moved <= tolerance / 10:
             break
+    misfit += max(budget - stock, 0.0) / (budget or 1.0)
     if misfit > 10 * tolerance:
         log.warning("The mixture misses its targets by %.2f%% of the budget", 100 * misfit)
     cells = state.rows.select(*summed.columns, _probability().alias("probability"))
@@ -147,6 +163,28 @@ def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
+def _sum_over_values(amount: Column, dimension: int) -> Column:
+    """Sum an amount that all cells of a value repeat, counting each value once."""
+    return F.sum(amount * F.col("tokens") / F.col(f"supply_{dimension}"))
+
+
+def _goal(cells: DataFrame, dimension: int, budget: float) -> Column:
+    """Return the tokens to draw of a value: its share of a level, or its whole stock if that is less.
+
+    The level rises from the budget until the goals add up to the budget. Every step but the last uses up more values.
+    """
+    share, stock = F.col(f"share_{dimension}"), F.col(f"stock_{dimension}")
+    level, used_up = budget, 0
+    while True:
+        is_scarce = stock <= level * share
+        amounts = F.when(is_scarce, stock), F.when(~is_scarce, share)
+        totals = [_sum_over_values(amount, dimension) for amount in amounts]
+        scarce, taken, open_share = cells.agg(F.count_if(is_scarce), *totals).first()
+        if scarce == used_up or not open_share:
+            return F.least(stock, level * share)
+        level, used_up = max(level, (budget - taken) / open_share), scarce
+
+
 @dataclass(frozen=True)
 class _Raking:
     """The steps on the table of cells. Few cells are raked by windows in one task, many by grouping and joining."""
@@ -154,8 +192,11 @@ class _Raking:
     dimensions: int
     fits_one_task: bool
 
-    def start(self, cells: DataFrame, targets: Sequence[Target]) -> tuple[ScratchTable, float]:
-        """Give each cell the ``share_<n>`` of its values, and return the budget at which a value runs out."""
+    def start(self, cells: DataFrame, targets: Sequence[Target]) -> ScratchTable:
+        """Give each cell the ``share_<n>`` of its values and their ``stock_<n>``: the tokens that may be drawn.
+
+        Measures the whole ``stock``, and as ``reach`` the budget at which a value runs out.
+        """
         wishes = {}
         for number, target in enumerate(targets):
             supply, wish = f"supply_{number}", f"share_{number}"
@@ -165,21 +206,35 @@ class _Raking:
         wished = ScratchTable(cells, **wishes)
         shares = {name: F.col(name) / (total or 1.0) for name, total in wished.measures.items()}
         reach = [F.try_divide(f"supply_{number}", f"share_{number}") for number in range(self.dimensions)]
-        cells = wished.rows.withColumns({**shares, "weight": F.lit(1.0)})
-        state = ScratchTable(cells, reach=F.min(F.array_min(F.array(*reach))))
-        return state, state.measures["reach"] or 0.0
+        is_wanted = F.array_min(F.array(*shares)) > 0
+        cells = wished.rows.withColumns(shares).withColumn("weight", is_wanted.cast("double"))
+        stock = F.col("tokens") * F.col("weight")
+        for number in range(self.dimensions):
+            cells = self._with_total(cells, number, stock, f"stock_{number}")
+        return ScratchTable(cells, stock=F.sum(stock), reach=F.min(F.array_min(F.array(*reach))))
+
+    def set_goals(self, cells: DataFrame, budget: float) -> ScratchTable:
+        """Give each cell the ``goal_<n>`` of its values. Measures the tokens that scarce values lack, by dimension."""
+        goals, lacking = {}, {}
+        for number in range(self.dimensions):
+            goals[f"goal_{number}"] = _goal(cells, number, budget)
+            gap = budget * F.col(f"share_{number}") - F.col(f"stock_{number}")
+            lacking[f"lacking_{number}"] = _sum_over_values(F.greatest(gap, F.lit(0.0)), number)
+        return ScratchTable(cells.withColumns(goals), **lacking)
 
-    def sweep(self, cells: DataFrame, budget: float) -> ScratchTable:
+    def sweep(self, cells: DataFrame) -> ScratchTable:
         """Meet each dimension in turn. Measures the tokens that moved, and those each dimension was off by."""
         expected = F.col("tokens") * _probability()
         cells = cells.withColumn("before", expected)
         measures = {"moved": F.sum(F.abs(expected - F.col("before")))}
         for number in range(self.dimensions):
-            drawn, goal = f"drawn_{number}", budget * F.col(f"share_{number}")
+            drawn, goal = f"drawn_{number}", F.col(f"goal_{number}")
             cells = self._with_total(cells.drop(drawn), number, expected, drawn)
             scaled = F.col("weight") * F.coalesce(F.try_divide(goal, drawn), F.lit(0.0))
-            cells = cells.withColumn("weight", F.least(scaled, F.lit(_LARGEST_WEIGHT)))
-            measures[f"miss_{number}"] = F.sum(F.abs(F.col(drawn) - goal) * F.col("tokens") / F.col(f"supply_{number}"))
+            is_taken_whole = (goal >= F.col(f"stock_{number}")) & (F.col("weight") > 0)
+            weight = F.when(is_taken_whole, _LARGEST_WEIGHT).otherwise(F.least(scaled, F.lit(_LARGEST_WEIGHT)))
+            cells = cells.withColumn("weight", weight)
+            measures[f"miss_{number}"] = _sum_over_values(F.abs(F.col(drawn) - goal), number)
         return ScratchTable(cells, **measures)
 
     def _with_total(self, cells: DataFrame, dimension: int, amount: Column, name: str) -> DataFrame:

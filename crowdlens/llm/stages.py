@@ -61,7 +61,10 @@ def has_held_out_label() -> Column:
 
 
 def even_mixture(docs: DataFrame) -> Mixture:
-    """Calibrate a sample that evens out the sources most, the languages less and the topics a little."""
+    """Calibrate a sample that evens out the sources most, the languages less and the topics a little.
+
+    It holds the default ``BUDGET_SHARE`` of all tokens; values too rare for their target are taken whole.
+    """
     targets = [
         Target(F.col("source"), exponent=0.5),
         Target(F.col("lang"), exponent=0.7),

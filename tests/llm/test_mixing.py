@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crowdlens.llm import queries
+from crowdlens.llm import queries, stages
 from crowdlens.llm.mixing import Target, count_words, fit_mixture, topic_by_cues
 from tests.llm.support import by_id
 from tests.support import executed_plan, is_plausible_draw
@@ -61,6 +61,29 @@ def test_other_cells_make_up_for_one_that_runs_out_and_the_draw_follows(docs):
     assert sorted(drawn.collect()) == sorted(mixture.sample(docs.repartition(5), ["doc_id"]).collect())
 
 
+@pytest.mark.parametrize(
+    "stray", [("word", "new", "en"), ("word", None, "en"), ("word", "a", None), ("x=1", "a", "en")]
+)
+def test_one_stray_row_barely_changes_the_sample(spark, table, stray):
+    rows = [(number, "word " * 20, "aaab"[number % 4], "en") for number in range(2_000)]
+    schema = "doc_id bigint, text string, source string, lang string"
+    plain, mixed = (
+        set(by_id(stages.mix_sources(spark, table(own, schema), ""), "text")) for own in (rows, [*rows, (-1, *stray)])
+    )
+    assert -1 in mixed and len(plain ^ mixed) < 0.01 * len(plain)
+
+
+@pytest.mark.parametrize("cells_in_one_task", [100, 0])
+def test_scarce_values_are_taken_whole_and_the_others_make_up_for_them(table, caplog, cells_in_one_task):
+    sizes = {"a": 10, "b": 280, "c": 710, "d": 1_000}
+    rows = table([(0, name, lang, 0, size) for name, size in sizes.items() for lang in ("de", "en")], SCHEMA)
+    even_english = [Target(F.col("lang"), {"en": 1}), Target(F.col("source"), exponent=0)]
+    mixture = fit_mixture(rows, even_english, F.col("tokens"), budget=1_000, cells_in_one_task=cells_in_one_task)
+    expected = [row.tokens * row.probability for row in sorted(mixture.cells.collect())]
+    assert expected == pytest.approx([0, 0, 0, 0, 10, 280, 355, 355], rel=1e-3)
+    assert mixture.misfit < 1e-3 and "taken whole" in caplog.text
+
+
 def test_contradicting_targets_are_reported(table, caplog):
     rows = table([(0, "a", "en", 0, 100), (1, "b", "de", 0, 100)], SCHEMA)
     mixture = fit_mixture(rows, targets({"source": {"a": 9, "b": 1}, "lang": {"en": 1, "de": 9}}), F.col("tokens"))
