@@ -35,6 +35,7 @@ from crowdlens.sources.tables import small_table
 
 _FOLDS = 4
 _TERMS_PER_EXAMPLE = 3
+_FIRM_SUPPORT = 4
 _LEAST_PRECISION = 0.8
 _LONGEST_TERM = 40
 # Leaves of single examples would learn the punctuation of the few toxic texts that no lexicon explains.
@@ -153,8 +154,9 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     """Return one lexicon without each fold, and a last one from all.
 
-    A term qualifies if it stands in several toxic examples and few clean ones. Each toxic example then names
-    only its best supported terms, which keeps out the harmless words of a much copied text and bounds the size.
+    A term qualifies if it stands in several toxic examples and few clean ones, and is always kept if those toxic
+    examples are ``_FIRM_SUPPORT`` or more. Harmless words often share fewer by chance, so such a term is kept only
+    if it is among the best supported ones of some example.
     """
     listed = computed(tone.terms, [F.col("text")], "terms array<string>")["terms"]
     uses = examples.select("example", "fold", "label", F.explode(listed).alias("term"))
@@ -174,7 +176,9 @@ def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     named = top_per_key(
         offers.where("fold != left_out"), ["example", "left_out"], [F.desc("toxic"), F.col("term")], _TERMS_PER_EXAMPLE
     )
-    entries = named.select("left_out", "term", F.log("toxic").alias("weight")).distinct().toArrow()
+    firm = by_term.select("term", F.inline("support")).where(F.col("toxic") >= _FIRM_SUPPORT)
+    kept = firm.unionByName(named.select(*firm.columns))
+    entries = kept.select("left_out", "term", F.log("toxic").alias("weight")).distinct().toArrow()
     versions = [entries.filter(np.asarray(entries["left_out"]) == left_out) for left_out in range(_FOLDS + 1)]
     return [Lexicon(own["term"].combine_chunks(), np.asarray(own["weight"])) for own in versions]
 

@@ -48,6 +48,14 @@ def test_unknown_slurs_are_learned_from_a_bounded_sample(corpus, table):
     assert scores[200] == scores[201]
 
 
+def test_well_supported_slurs_are_kept_beside_commoner_ones(corpus, table):
+    abuse = [SLURS] * 4 + [SLURS[:2]] * 4 + [[]] * 8
+    texts = [" ".join([prose(10, number), *own]) for number, own in enumerate(abuse)]
+    labels = [(number, int(bool(own))) for number, own in enumerate(abuse)]
+    model = train_toxicity_model(corpus(texts), table(labels, LABELS), tree_count=1)
+    assert set(model.lexicon.terms.to_pylist()) == {*SLURS, *(f"{slur[:4]} " for slur in SLURS)}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, None)]])
 def test_without_both_classes_the_built_in_list_decides(corpus, table, caplog, labels):
     docs = corpus(["take out the trash", None, "you stupid moron"])
