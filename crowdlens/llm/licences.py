@@ -3,6 +3,7 @@
 Texts and templates are normalised alike: lower case, one spelling of "licence", and only letters and digits.
 A licence is usually a small part of a document, so the document is compared passage by passage: as a whole,
 by paragraph, line and sentence, and by each stretch of lines that are mostly in the templates' words.
+Each template is also compared with every window of as many words as it has, which finds it amid other words.
 
 A Dice coefficient of ``t`` needs the smaller set, and the overlap, to hold ``t / (2 - t)`` of the larger set.
 That size bound prunes the templates for each passage. It also means that a match must contain one of any
@@ -28,6 +29,8 @@ from crowdlens.sources.tables import small_table
 TEMPLATE_BYTES = 1 << 20
 
 _MATCHES = "array<struct<licence:string,dice:double>>"
+_RATINGS = "array<struct<negated:double,licence:string>>"
+_WINDOWS = "array<struct<start:int,end:int,rating:struct<negated:double,licence:string>>>"
 _ROUNDING = 1e-9
 
 
@@ -40,6 +43,8 @@ def scan_licences(
     that reaches ``threshold``. ``matches`` holds each such licence once with its highest ``dice``, best first;
     ties go to the smaller name. Without a match, as for null, empty and one-word texts, it is empty and the other
     two are null. Every row stays, repeats included, and columns that have the new ones' names are replaced.
+
+    A window gives way to a better one that covers most of it, so a licence does not bring in its near relatives.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and be 1 at most")
@@ -66,18 +71,20 @@ class _Matcher:
 
     def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> None:
         wordings = small_table(spark, templates, "licence string, wording string")
-        sets = wordings.select("licence", F.array_distinct(_bigrams(F.col("wording"))).alias("bigrams")).collect()
+        own = _bigrams(F.col("wording"))
+        sets = wordings.select("licence", F.array_distinct(own).alias("bigrams"), F.size(own).alias("span")).collect()
         self._threshold = threshold
         self._least_share = threshold / (2 - threshold) - _ROUNDING
         usable = [row.asDict() for row in sets if row.bigrams]
-        self._templates = constant(usable, "array<struct<licence:string,bigrams:array<string>>>")
+        self._templates = constant(usable, "array<struct<licence:string,bigrams:array<string>,span:int>>")
         self._known = sorted({bigram for row in sets for bigram in row.bigrams})
         self._telling = sorted({bigram for row in sets for bigram in self._unavoidable(row.bigrams)})
 
     def matches(self, text: Column) -> Column:
         """Return the licences of a text with their best coefficients, best first."""
         is_candidate = F.exists(_bigrams(text), lambda bigram: bigram.isin(self._telling))
-        ranked = F.sort_array(F.array_compact(F.transform(self._passages(text), self._best_template)))
+        by_passage = F.array_compact(F.transform(self._passages(text), self._best_template))
+        ranked = F.sort_array(F.concat(by_passage, _unbeaten(_let(_bigrams(text), self._windows))))
         none = constant([], _MATCHES)
 
         def add_if_new(found: Column, match: Column) -> Column:
@@ -112,8 +119,7 @@ class _Matcher:
                 return F.least(*sizes) >= self._least_share * F.greatest(*sizes)
 
             def rated(template: Column) -> Column:
-                shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-                dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+                dice = _dice(bigrams, template["bigrams"])
                 match = F.struct((-dice).alias("negated"), template["licence"].alias("licence"))
                 return F.when(dice >= self._threshold, match)
 
@@ -121,6 +127,72 @@ class _Matcher:
 
         return _let(F.array_distinct(_bigrams(passage)), best)
 
+    def _windows(self, bigrams: Column) -> Column:
+        """Return the ``start``, ``end`` and ``rating`` of all windows that fit a template, by their start."""
+
+        def search(places: Column) -> Column:
+            def within_reach(present: Column) -> Column:
+                return F.filter(
+                    self._templates, lambda own: F.size(F.array_intersect(own["bigrams"], present)) >= self._needed(own)
+                )
+
+            templates = _let(F.array_distinct(F.transform(places, lambda place: bigrams[place])), within_reach)
+            return F.flatten(F.transform(templates, lambda template: self._windows_of(template, bigrams, places)))
+
+        known = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(self._known), place))
+        return F.sort_array(_let(F.array_compact(known), search))
+
+    def _windows_of(self, template: Column, bigrams: Column, places: Column) -> Column:
+        """Rate the windows that hold enough of one template's bigrams, all of which stand among ``places``."""
+        span, needed = F.least(template["span"], F.size(bigrams)), self._needed(template)
+
+        def starts(hits: Column) -> Column:
+            def with_first_hit(hit: Column, number: Column) -> Column:
+                last_needed = F.get(hits, number + needed - 1)
+                earliest = F.greatest(F.get(hits, number - 1) + 1, last_needed - span + 1, F.lit(0))
+                latest = F.least(hit, F.size(bigrams) - span)
+                return F.when(last_needed.isNotNull() & (earliest <= latest), F.sequence(earliest, latest))
+
+            return F.flatten(F.array_compact(F.transform(hits, with_first_hit)))
+
+        def rated(start: Column) -> Column:
+            def if_fitting(own: Column) -> Column:
+                dice = _dice(own, template["bigrams"])
+                rating = F.struct((-dice).alias("negated"), template["licence"].alias("licence"))
+                window = F.struct(start.alias("start"), (start + span).alias("end"), rating.alias("rating"))
+                return F.when(dice >= self._threshold, window)
+
+            return _let(F.array_distinct(F.slice(bigrams, start + 1, span)), if_fitting)
+
+        hits = F.filter(places, lambda place: F.array_contains(template["bigrams"], bigrams[place]))
+        return F.array_compact(F.transform(_let(hits, starts), rated))
+
+    def _needed(self, template: Column) -> Column:
+        """Return the fewest bigrams that a match shares with a template."""
+        return F.ceil(self._least_share * F.size(template["bigrams"])).cast("int")
+
+
+def _unbeaten(windows: Column) -> Column:
+    """Go through windows by their start, and return the ratings of those that no better one mostly covers."""
+
+    def beats(one: Column, other: Column) -> Column:
+        overlap = F.least(one["end"], other["end"]) - F.greatest(one["start"], other["start"])
+        return (one["rating"] <= other["rating"]) & (2 * overlap > other["end"] - other["start"])
+
+    def add(state: Column, window: Column) -> Column:
+        ended = F.filter(state["open"], lambda other: other["end"] <= window["start"])
+        stay = F.filter(state["open"], lambda other: (other["end"] > window["start"]) & ~beats(window, other))
+        done = F.array_union(state["done"], ended["rating"])
+        added = F.struct(F.array_append(stay, window).alias("open"), done.alias("done"))
+        return F.when(F.exists(state["open"], lambda other: beats(other, window)), state).otherwise(added)
+
+    empty = F.struct(constant([], _WINDOWS).alias("open"), constant([], _RATINGS).alias("done"))
+    return F.aggregate(windows, empty, add, lambda state: F.concat(state["done"], state["open"]["rating"]))
+
+
+def _dice(left: Column, right: Column) -> Column:
+    return 2 * F.size(F.array_intersect(left, right)) / (F.size(left) + F.size(right))
+
 
 def _bigrams(text: Column) -> Column:
     """Normalise a text and return each two neighbouring words, repeats included."""

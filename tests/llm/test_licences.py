@@ -18,6 +18,12 @@ def dice(left, right):
     return 2 * len(ours & theirs) / max(len(ours) + len(theirs), 1)
 
 
+def best_dice(text, wording):
+    words, span = text.split(), len(wording.split())
+    windows = [" ".join(words[start : start + span]) for start in range(len(words) - span + 1)]
+    return max(dice(passage, wording) for passage in [text, *windows])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(corpus, threshold):
     draw, words = random.Random(0), prose(30, 0).split()
@@ -28,7 +34,7 @@ def test_pruning_loses_no_match(corpus, threshold):
         texts.append(" ".join(kept + draw.choices(words, k=draw.choice([0, 0, 1, 4, 12]))))
     found = by_id(scan_licences(corpus(texts), templates=templates, threshold=threshold), "licence", "dice")
     for number, text in enumerate(texts):
-        negated, licence = min((-dice(text, wording), name) for name, wording in templates)
+        negated, licence = min((-best_dice(text, wording), name) for name, wording in templates)
         assert found[number] == ((licence, -negated) if -negated >= threshold else (None, None))
 
 
@@ -51,6 +57,23 @@ def test_licences_inside_longer_texts(corpus):
     assert 0.9 < found[0][0].dice < 1
 
 
+def test_every_template_is_found_amid_other_words_without_its_relatives(corpus):
+    texts = [" ".join([prose(50, 1), *wording.split(), prose(50, 2)]).replace(". ", " ") for _, wording in TEMPLATES]
+    found = by_id(scan_licences(corpus(texts)), "matches")
+    assert found == {number: [(licence, 1.0)] for number, (licence, _) in enumerate(TEMPLATES)}
+
+
+def test_notices_inside_sentences(corpus):
+    expected = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Ours is licensed under the GNU GPL v3 and theirs released under the GNU GPL v2 only": ["GPL-2.0", "GPL-3.0"],
+        f"{prose(20, 1)} released under the\nISC licence {prose(20, 2)}": ["ISC"],
+        "The money was distributed under the terms of the will": [],
+    }
+    found = by_id(scan_licences(corpus(expected)), "matches")
+    assert [[match.licence for match in found[number]] for number in range(len(expected))] == list(expected.values())
+
+
 def test_long_licences_from_a_folder(spark, corpus, tmp_path):
     # Two made-up versions of a licence, which share half of their clauses.
     clauses = [textwrap.fill(prose(100, number)) for number in range(30)]
