@@ -118,10 +118,13 @@ def alternating_moves(
 
 
 def find_levels(edges: DataFrame, gain: Gain = Gain()) -> Iterator[Level]:
-    """Yield levels for as long as each raises the modularity by more than ``MIN_MODULARITY_GAIN``."""
+    """Yield levels for as long as each raises the modularity by more than ``MIN_MODULARITY_GAIN``.
+
+    The original graph is swept by joins whatever its size; only small collapsed graphs go into one task.
+    """
     members, best = None, -math.inf
     for number in count():
-        moved = alternating_moves(edges, number, gain)
+        moved = alternating_moves(edges, number, gain, SMALL_GRAPH_EDGES if number else 0)
         totals = F.min("vertex").alias("name"), F.sum("node_weight").alias("community_weight")
         vertices = ScratchTable(
             with_group_totals(moved, "community", *totals).selectExpr(

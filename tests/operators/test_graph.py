@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from crowdlens.operators.graph import louvain
 from crowdlens.operators.graph.components import label_components
 from crowdlens.operators.graph.edges import weighted_degrees
 from crowdlens.operators.graph.louvain import Gain, Progress, alternating_moves, find_levels, local_moves
@@ -144,6 +145,13 @@ def test_sweeps_by_joins_and_inside_one_task_agree(graph):
     assert_rows(by_joins, in_one_task.collect())
 
 
+def test_the_original_graph_is_never_swept_inside_one_task(graph, monkeypatch):
+    swept, sweep = [], louvain._sweep
+    monkeypatch.setattr(louvain, "_sweep", lambda *args, **options: swept.append(True) or sweep(*args, **options))
+    first = next(find_levels(graph([(1, 2, 1), (2, 3, 1), (1, 3, 1)]), Gain(1.0, 0)))
+    assert swept and first.members.count() == 3
+
+
 def test_a_chain_of_ascending_ids_shrinks_like_any_other_graph(graph):
     first = next(find_levels(graph([(n, n + 1, 1) for n in range(3_000)])))
     assert first.members.select("community").distinct().count() < 1_500
