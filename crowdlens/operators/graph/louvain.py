@@ -159,8 +159,10 @@ def _sweep(graph: Neighbourhoods, states: DataFrame, may_move: Column, loops_hol
 
     The table measures the ``moves``, and the ``modularity`` as it was before them.
     """
-    placed = with_group_totals(states, "community", F.sum("node_weight").alias("total")).drop("node_weight")
-    choices = graph.poll(placed, lambda offers: _best_community(offers, graph.weight, loops_hold))
+    totals = states.groupBy("community").agg(F.sum("node_weight").alias("total"))
+    # Joined last, the totals leave the states in the order of their communities, in which they compress best.
+    placed = lookup(graph.addressed(states.drop("node_weight")), totals, "community", "left")
+    choices = graph.poll(placed, lambda offers: _best_community(offers, graph.weight, loops_hold), by_task=True)
     share = f"(inside - node_weight * (home_total / {graph.weight or 1})) / {graph.weight or 1}"
     after = choices.withColumn("moved", (may_move & F.expr("best != home")).eqNullSafe(True)).selectExpr(
         "vertex", "home", "if(moved, best, home) AS community", "node_weight", "moved", f"{share} AS share"
@@ -174,7 +176,7 @@ def _best_community(offers: DataFrame, graph_weight: int, loops_hold: bool) -> D
     exact = "bigint" if graph_weight**2 < 2**63 else "decimal(19, 0)"
     rating = f"cast(pull AS {exact}) * {graph_weight} - cast(node_weight AS {exact}) * others"
     return (
-        offers.groupBy("dst", "node_weight", "community")
+        offers.groupBy("dst", "task", "node_weight", "community")
         .agg(
             F.expr(f"sum({pull}) AS pull"),
             F.expr("sum(weight) AS weight"),
@@ -183,7 +185,7 @@ def _best_community(offers: DataFrame, graph_weight: int, loops_hold: bool) -> D
         )
         .selectExpr("*", "if(is_own, total - node_weight, total) AS others")
         .selectExpr("*", f"if(is_own AND others = 0, 0, {rating}) AS rating")
-        .groupBy(F.col("dst").alias("vertex"), "node_weight")
+        .groupBy(F.col("dst").alias("vertex"), "task", "node_weight")
         .agg(
             F.expr("max(if(rating > 0, struct(rating, community), null)).community AS best"),
             F.expr("max(if(is_own, community, null)) AS home"),

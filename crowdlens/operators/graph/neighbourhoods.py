@@ -1,25 +1,27 @@
 """A weighted graph laid out once for iterations in which every vertex weighs up its neighbours' states.
 
 Written plainly, such an iteration shuffles every arc three times: to meet the state of its ``src``, to be
-added up by ``dst`` and state, and to pick each ``dst``'s best. Here the arcs are partitioned once and kept:
+added up by ``dst`` and state, and to pick each ``dst``'s best. Here the arcs lie by ``dst`` and never move:
 
-* While the vertices are few enough to broadcast their states, the arcs lie by ``dst`` and never move.
-* Beyond that they lie by ``src``, the states come to them, and their offers are shuffled once.
+* While the vertices are few enough, their states are broadcast.
+* Beyond that a vertex's state is sent once to each task that holds any of its arcs. To make these few,
+  vertices lie together if they have the same ``anchor``, the smallest hash in their neighbourhood.
 
-Either layout would put all arcs of a hub in one task. These arcs are therefore kept apart and take the
-plain way, on which Spark splits the join and adds up offers before each shuffle.
+That would put all arcs into a hub in one task. These arcs are therefore kept apart and lie by ``src``, and
+Spark adds up their offers before each shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.operators.graph.edges import weighted_arcs
-from crowdlens.operators.joins import lookup
+from crowdlens.operators.joins import lookup, with_group_totals
 from crowdlens.session import task_count
 from crowdlens.sources.scratch import ScratchTable
 
@@ -41,9 +43,10 @@ class Neighbourhoods:
 
     def __init__(self, edges: DataFrame, layout: Layout = Layout(), own_state: bool = False) -> None:
         self._arcs = ScratchTable(weighted_arcs(edges), size=F.count("*"))
-        totals = F.sum("weight").alias("node_weight"), (F.count("*") > layout.hub_arcs).alias("is_hub")
+        totals = F.sum("weight").alias("node_weight"), F.count("*").alias("arcs")
+        anchor, self._hub_arcs = F.min(F.least(F.hash("src"), F.hash("dst"))).alias("anchor"), layout.hub_arcs
         self._vertices = ScratchTable(
-            self._arcs.rows.groupBy("dst").agg(*totals),
+            self._arcs.rows.groupBy("dst").agg(*totals, anchor).withColumn("is_hub", F.col("arcs") > layout.hub_arcs),
             size=F.count("*"),
             hubs=F.count_if("is_hub"),
             weight=F.sum("node_weight"),
@@ -52,51 +55,64 @@ class Neighbourhoods:
         self.weight: int = self._vertices.measures["weight"] or 0
         self._broadcasts = self._vertices.measures["size"] <= layout.broadcast_vertices
         arc_count = self._arcs.measures["size"]
-        self._tasks = task_count(edges.sparkSession, arc_count, fewest_per_task=10_000, most_per_task=2_000_000)
+        tasks = task_count(edges.sparkSession, arc_count, fewest_per_task=10_000, most_per_task=2_000_000)
+        # Spark would shuffle both sides of a join anew if they had a single partition.
+        self._tasks = tasks if self._broadcasts else max(tasks, 2)
         self._parts = self._lay_out(own_state)
 
     def __enter__(self) -> Neighbourhoods:
-        for arcs in self._parts.values():
-            arcs.persist()
-        # Spark plans with a cached table's partitioning only once the cache is filled.
-        self._parts["ordinary"].write.format("noop").mode("append").save()
+        for part in self._parts.values():
+            # Spark plans with a cached table's partitioning only once the cache is filled.
+            part.persist().write.format("noop").mode("append").save()
         return self
 
     def __exit__(self, *_: object) -> None:
-        for arcs in self._parts.values():
-            arcs.unpersist()
+        for part in reversed(self._parts.values()):
+            part.unpersist()
         self._arcs.discard()
         self._vertices.discard()
 
-    def poll(self, states: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def addressed(self, states: DataFrame) -> DataFrame:
+        """Add the ``tasks`` that need each ``vertex``'s state, unless it has them or all tasks get all states."""
+        if self._broadcasts or "tasks" in states.columns:
+            return states
+        return self._parts["routes"].join(states.repartition(self._tasks, "vertex").hint("shuffle_hash"), "vertex")
+
+    def poll(self, states: DataFrame, decide: Callable[[DataFrame], DataFrame], by_task: bool = False) -> DataFrame:
         """Send each ``vertex``'s one row of ``states``, a few numbers, along its arcs.
 
         ``decide`` groups these offers by ``dst``. An offer has the arc's ``src``, ``dst`` and ``weight``,
-        the ``node_weight`` of ``dst``, and the state of ``src``.
+        the ``node_weight`` and ``task`` of ``dst``, and the state of ``src``. Say ``by_task`` if every grouping
+        includes that ``task``, which spares the offers a shuffle.
         """
-        states = states.withColumnRenamed("vertex", "src")
+        states = self.addressed(states).withColumnRenamed("vertex", "src")
         if self._broadcasts:
-            states = F.broadcast(states)
-            offers = self._parts["ordinary"].join(states, "src")
+            states, keys = F.broadcast(states), ["src"]
         else:
-            offers = self._parts["ordinary"].join(states.repartition(self._tasks, "src"), "src")
-            if "from hubs" in self._parts:
-                offers = offers.unionByName(lookup(self._parts["from hubs"], states, "src"))
-            offers = offers.repartition(self._tasks, "dst")
+            sent = states.withColumn("task", F.explode("tasks")).drop("tasks")
+            states, keys = sent.repartitionById(self._tasks, "task").hint("shuffle_hash"), ["task", "src"]
+        offers = self._parts["ordinary"].join(states, keys)
+        decided = decide(offers if by_task or self._broadcasts else offers.repartition(self._tasks, "dst"))
         if "to hubs" in self._parts:
-            return decide(offers).union(decide(lookup(self._parts["to hubs"], states, "src")))
-        return decide(offers)
+            return decided.union(decide(self._parts["to hubs"].join(states, keys).withColumn("task", F.lit(0))))
+        return decided
 
     def _lay_out(self, own_state: bool) -> dict[str, DataFrame]:
         arcs, vertices, parts = self._arcs.rows, self._vertices.rows, {}
         if own_state:
             arcs = arcs.union(vertices.selectExpr("dst AS src", "dst", "0L AS weight"))
-        arcs = lookup(arcs, vertices.drop("is_hub"), "dst")
+        place = F.col("dst")
+        if not self._broadcasts:
+            vertices = with_group_totals(vertices, "anchor", (F.sum("arcs") <= self._hub_arcs).alias("fits"))
+            place = F.when(F.col("fits"), F.col("anchor")).otherwise(place)
+        arcs = lookup(arcs, vertices.select("dst", "node_weight", "is_hub", place.alias("place")), "dst")
+        arcs = arcs.withColumn("task", F.expr(f"pmod(hash(if(is_hub, src, place)), {self._tasks})")).drop("place")
+        ordinary, to_hubs = (arcs.where(condition).drop("is_hub") for condition in ("NOT is_hub", "is_hub"))
         if self._vertices.measures["hubs"]:
-            ends = {"to hubs": "dst"} if self._broadcasts else {"to hubs": "dst", "from hubs": "src"}
-            for name, end in ends.items():
-                hubs = vertices.where("is_hub").select(F.col("dst").alias(end))
-                parts[name] = lookup(arcs, hubs, end, "left_semi").repartition(self._tasks, "src", "dst")
-                arcs = lookup(arcs, hubs, end, "left_anti")
-        key = "dst" if self._broadcasts else "src"
-        return {"ordinary": arcs.repartition(self._tasks, key).sortWithinPartitions(key), **parts}
+            parts["to hubs"] = to_hubs.repartitionById(self._tasks, "task")
+        if self._broadcasts:
+            return {"ordinary": ordinary.repartition(self._tasks, "dst").sortWithinPartitions("dst"), **parts}
+        parts["ordinary"] = ordinary.repartitionById(self._tasks, "task").sortWithinPartitions("dst")
+        senders = reduce(DataFrame.union, [part.select("src", "task").distinct() for part in parts.values()])
+        by_vertex = senders.toDF("vertex", "task").repartition(self._tasks, "vertex").groupBy("vertex")
+        return {**parts, "routes": by_vertex.agg(F.sort_array(F.collect_set("task")).alias("tasks"))}

@@ -80,7 +80,7 @@ def _labels_by_joins(edges: DataFrame, voting: range, layout: Layout) -> DataFra
                 recent.append(recent[-2])
             else:
                 checksum = F.bit_xor(F.xxhash64("vertex", "label"))
-                recent.append(ScratchTable(graph.poll(labels, _heaviest_label), checksum=checksum))
+                recent.append(ScratchTable(graph.poll(labels, _heaviest_label, by_task=True), checksum=checksum))
             labels = recent[-1].rows
             if len(recent) > VOTES and (oldest := recent.pop(0)) not in recent:
                 oldest.discard()
@@ -90,8 +90,9 @@ def _labels_by_joins(edges: DataFrame, voting: range, layout: Layout) -> DataFra
 
 
 def _heaviest_label(offers: DataFrame) -> DataFrame:
-    totals = offers.groupBy("dst", "label").agg(F.sum("weight").alias("weight"))
-    return totals.groupBy("dst").agg(F.max(F.struct("weight", "label"))["label"]).toDF("vertex", "label")
+    totals = offers.groupBy("dst", "task", "label").agg(F.sum("weight").alias("weight"))
+    heaviest = totals.groupBy("dst", "task").agg(F.max(F.struct("weight", "label")).alias("best"))
+    return heaviest.selectExpr("dst AS vertex", "best.label")
 
 
 def _vote(labels: DataFrame) -> DataFrame:

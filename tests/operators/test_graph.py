@@ -21,6 +21,7 @@ from tests.support import (
     modularity,
     random_graphs,
     sequential_louvain_modularity,
+    shuffled_bytes,
     simultaneous_moves,
     voted_labels,
 )
@@ -118,6 +119,21 @@ def test_local_moves(graph, progress, scale, layout):
     assert_rows(moved, simultaneous_moves(adjacency(edges), progress).items())
 
 
+def test_a_sweep_shuffles_states_and_not_arcs(spark, graph, monkeypatch):
+    draw, sizes, sweep = random.Random(3), [], louvain._sweep
+    edges = [(a, b, draw.randint(1, 9)) for a, b in combinations(range(300), 2)]
+
+    def measured(*args, **options):
+        before, stored = shuffled_bytes(spark), sweep(*args, **options)
+        sizes.append(shuffled_bytes(spark) - before)
+        return stored
+
+    monkeypatch.setattr(louvain, "_sweep", measured)
+    moved = local_moves(graph(edges), layout=LAYOUTS["shuffled"]).select("vertex", "community")
+    assert_rows(moved, simultaneous_moves(adjacency(edges), Progress()).items())
+    assert max(sizes) < 4 * len(edges)
+
+
 def test_levels_are_nested_and_as_good_as_moving_one_vertex_at_a_time(graph):
     draw = random.Random(2)
     pairs = combinations(range(240), 2)
