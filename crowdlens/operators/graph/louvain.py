@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +76,7 @@ def local_moves(edges: DataFrame, progress: Progress = Progress(), layout: Layou
         while True:
             moves = 0
             for direction in ("best < home", "best > home"):
-                previous, stored = stored, _sweep(graph, states, F.expr(direction), loops_hold=True)
+                previous, stored = stored, _sweep(graph, states, F.expr(direction), F.col("community"), loops_hold=True)
                 if previous:
                     previous.discard()
                 states = stored.rows.select("vertex", "community", "node_weight")
@@ -104,17 +105,19 @@ def alternating_moves(
         )
         return materialize(moved)
 
-    name, modularities = F.xxhash64(F.lit(seed), "vertex"), []
+    # Hashes do not compress, so a community travels as its first vertex and is hashed only where its name matters.
+    name, modularities = partial(F.xxhash64, F.lit(seed)), []
     with Neighbourhoods(edges, own_state=True) as graph:
-        states, stored = graph.vertices.withColumn("community", name), None
+        states, stored = graph.vertices.withColumn("community", F.col("vertex")), None
         while not graphs.has_levelled_off(modularities, gain.min_gain, gain.slow_pairs):
             pair, turn = divmod(len(modularities), 2)
-            previous, stored = stored, _sweep(graph, states, F.getbit(name, F.lit(pair % 64)) == turn, loops_hold=False)
+            may_move = F.getbit(name("vertex"), F.lit(pair % 64)) == turn
+            previous, stored = stored, _sweep(graph, states, may_move, name("community"), loops_hold=False)
             if previous:
                 previous.discard()
             states = stored.rows.select("vertex", "community", "node_weight")
             modularities.append(stored.measures["modularity"] or 0.0)
-    return stored.rows.selectExpr("vertex", "home AS community", "node_weight")
+    return stored.rows.select("vertex", name("home").alias("community"), "node_weight")
 
 
 def find_levels(edges: DataFrame, gain: Gain = Gain()) -> Iterator[Level]:
@@ -154,23 +157,23 @@ def _regroup(members: DataFrame | None, vertices: DataFrame) -> DataFrame:
     return materialize(merged.selectExpr("vertex", "merged AS community"))
 
 
-def _sweep(graph: Neighbourhoods, states: DataFrame, may_move: Column, loops_hold: bool) -> ScratchTable:
-    """Move each vertex from its ``home`` to its ``best`` community, if it ``may_move``.
+def _sweep(graph: Neighbourhoods, states: DataFrame, may_move: Column, name: Column, loops_hold: bool) -> ScratchTable:
+    """Move each vertex from its ``home`` to its ``best`` community, if it ``may_move``; ties go by ``name``.
 
     The table measures the ``moves``, and the ``modularity`` as it was before them.
     """
     totals = states.groupBy("community").agg(F.sum("node_weight").alias("total"))
     # Joined last, the totals leave the states in the order of their communities, in which they compress best.
     placed = lookup(graph.addressed(states.drop("node_weight")), totals, "community", "left")
-    choices = graph.poll(placed, lambda offers: _best_community(offers, graph.weight, loops_hold), by_task=True)
+    choices = graph.poll(placed, lambda offers: _best_community(offers, graph.weight, name, loops_hold), by_task=True)
     share = f"(inside - node_weight * (home_total / {graph.weight or 1})) / {graph.weight or 1}"
     after = choices.withColumn("moved", (may_move & F.expr("best != home")).eqNullSafe(True)).selectExpr(
-        "vertex", "home", "if(moved, best, home) AS community", "node_weight", "moved", f"{share} AS share"
+        "vertex", "home", "if(moved, best, home) AS community", "node_weight", "moved", "inside", "home_total"
     )
-    return ScratchTable(after, moves=F.count_if("moved"), modularity=F.sum("share"))
+    return ScratchTable(after, moves=F.count_if("moved"), modularity=F.sum(F.expr(share)))
 
 
-def _best_community(offers: DataFrame, graph_weight: int, loops_hold: bool) -> DataFrame:
+def _best_community(offers: DataFrame, graph_weight: int, name: Column, loops_hold: bool) -> DataFrame:
     """Return each vertex's ``best`` community, if any rates above zero, and how it sits in its ``home``."""
     pull = "weight" if loops_hold else "if(src = dst, 0, weight)"
     exact = "bigint" if graph_weight**2 < 2**63 else "decimal(19, 0)"
@@ -187,9 +190,10 @@ def _best_community(offers: DataFrame, graph_weight: int, loops_hold: bool) -> D
         .selectExpr("*", f"if(is_own AND others = 0, 0, {rating}) AS rating")
         .groupBy(F.col("dst").alias("vertex"), "task", "node_weight")
         .agg(
-            F.expr("max(if(rating > 0, struct(rating, community), null)).community AS best"),
+            F.max(F.when(F.col("rating") > 0, F.struct("rating", name.alias("name"), "community"))).alias("best"),
             F.expr("max(if(is_own, community, null)) AS home"),
             F.expr("max(if(is_own, weight, null)) AS inside"),
             F.expr("max(if(is_own, total, null)) AS home_total"),
         )
+        .withColumn("best", F.col("best.community"))
     )

@@ -1,7 +1,9 @@
 """Graph algorithms against plain Python on many small random graphs, planned as for a large one."""
 
+import os
 import random
 from itertools import combinations, pairwise
+from urllib.parse import urlparse
 
 import pytest
 
@@ -161,6 +163,11 @@ def test_sweeps_by_joins_and_inside_one_task_agree(graph):
     assert_rows(by_joins, in_one_task.collect())
 
 
+def test_a_sweep_stores_few_bytes_per_vertex(graph):
+    moved = alternating_moves(graph([(n, n + 1, 1) for n in range(20_000)]), 0, Gain(1.0, 0), small_edges=0)
+    assert sum(os.path.getsize(urlparse(file).path) for file in moved.inputFiles()) < 18 * moved.count()
+
+
 def test_the_original_graph_is_never_swept_inside_one_task(graph, monkeypatch):
     swept, sweep = [], louvain._sweep
     monkeypatch.setattr(louvain, "_sweep", lambda *args, **options: swept.append(True) or sweep(*args, **options))
