@@ -9,7 +9,6 @@ from crowdlens.functions.text import split_tokens
 from crowdlens.functions.values import constant
 from crowdlens.functions.vectors import cosine
 from crowdlens.operators.embeddings import SkipGram, mean_vectors
-from crowdlens.operators.rows import use_all_cores
 from crowdlens.sources.workspace import Workspace
 
 
@@ -39,4 +38,4 @@ def find_synonyms(workspace: Workspace, probe: str | None = None, count: int = 2
 
 
 def _words(workspace: Workspace) -> DataFrame:
-    return use_all_cores(workspace.source("documents")).select("doc_id", split_tokens("text", " ").alias("tokens"))
+    return workspace.source("documents").select("doc_id", split_tokens("text", " ").alias("tokens"))

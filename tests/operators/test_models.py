@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 
 from crowdlens.kernels import skipgram
-from crowdlens.operators import factorization
+from crowdlens.operators import embeddings, factorization
 from crowdlens.operators.classifier import BoostedTrees, Classifier, Logistic, Recipe
 from crowdlens.operators.embeddings import SkipGram, cut_into_pieces, export_vectors, mean_vectors
 from crowdlens.operators.encoding import Features
 from crowdlens.operators.factorization import ImplicitFactorization
 from crowdlens.operators.tfidf import HashedList
 from crowdlens.plans.training import Model
-from tests.support import assert_rows, pairwise_auc
+from tests.support import assert_rows, pairwise_auc, shuffled_bytes
 
 FEATURES = Features(("city",), ("signal", "fixed"), (HashedList("apps", "|", 3),))
 SMALL_TREES = BoostedTrees(trees=3, depth=2)
@@ -198,6 +198,32 @@ def test_embeddings_ignore_the_layout(two_topics):
     assert_rows(SkipGram(width=3).fit(two_topics.repartition(5)), SkipGram(width=3).fit(two_topics).collect())
 
 
+def test_embeddings_ignore_how_many_shards_share_a_task(two_topics, monkeypatch):
+    apart = SkipGram(width=3).fit(two_topics).collect()
+    monkeypatch.setattr(embeddings, "core_count", lambda spark: 1)
+    assert_rows(SkipGram(width=3).fit(two_topics), apart)
+
+
+def test_tokens_may_be_empty_or_hold_spaces(table):
+    sequences = table(enumerate([["a b", "a"], ["a", "", "b"], [""], [], None]), "id int, tokens array<string>")
+    learned = SkipGram(width=2).fit(sequences)
+    assert_rows(learned.drop("vector"), [("a b", 1), ("a", 2), ("b", 1), ("", 2)])
+    assert_rows(mean_vectors(sequences, ["id"], learned, 2).drop("vector"), enumerate([2, 3, 1, 0, 0]))
+
+
+@pytest.fixture
+def short_words(spark):
+    """400,000 tokens of up to three digits."""
+    tokens = "transform(sequence(1, 100), place -> string(pmod(hash(id, place), 1000))) AS tokens"
+    return spark.range(4_000).selectExpr("id", tokens)
+
+
+def test_training_shuffles_little_more_than_the_text(spark, short_words, as_if_large):
+    before = shuffled_bytes(spark)
+    assert SkipGram(width=2).fit(short_words).count() == 1_000
+    assert shuffled_bytes(spark) - before < 9 * 400_000
+
+
 def test_an_empty_corpus_has_no_vectors(table):
     assert SkipGram(width=3).fit(table([(1, [])], "id int, tokens array<string>")).count() == 0
 
