@@ -40,6 +40,8 @@ _LEAST_PRECISION = 0.8
 _LONGEST_TERM = 40
 # Leaves of single examples would learn the punctuation of the few toxic texts that no lexicon explains.
 _LEAF_EXAMPLES = 3
+# With fewer examples of a class in one fold, single texts would set the calibration, so every fold takes a turn.
+_CALIBRATION_EXAMPLES = 50
 
 log = logging.getLogger(__name__)
 
@@ -135,8 +137,14 @@ def train_toxicity_model(
     for_trees, for_calibration = (rows.where("fold > 0"), rows.where("fold = 0")) if can_spare_a_fold else (rows, rows)
     # Splits choose among a third of the features, so that no one of the overlapping lexicons decides alone.
     booster = GBTClassifier(maxIter=tree_count, maxDepth=depth, stepSize=0.3, featureSubsetStrategy="onethird", seed=0)
-    trees = booster.setMinInstancesPerNode(min(_LEAF_EXAMPLES, *map(sum, classes))).setMaxBins(64).fit(for_trees)
+    booster.setMinInstancesPerNode(min(_LEAF_EXAMPLES, *map(sum, classes))).setMaxBins(64)
+    trees = booster.fit(for_trees)
     rated = _with_raw_score(for_calibration, trees, "features", "raw")
+    if can_spare_a_fold and min(spared for spared, _ in classes) < _CALIBRATION_EXAMPLES:
+        for fold in range(1, _FOLDS):
+            without = booster.fit(rows.where(F.col("fold") != fold))
+            rated = rated.union(_with_raw_score(rows.where(F.col("fold") == fold), without, "features", "raw"))
+        trees = booster.fit(rows)
     return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="raw").fit(rated))
 
 
