@@ -224,6 +224,14 @@ def test_training_shuffles_little_more_than_the_text(spark, short_words, as_if_l
     assert shuffled_bytes(spark) - before < 9 * 400_000
 
 
+def test_means_shuffle_little_more_than_the_text(spark, short_words, as_if_large):
+    vectors = spark.range(1_000).selectExpr("string(id) AS token", "array(double(id)) AS vector")
+    expected = [(number, 100, [sum(map(int, tokens)) / 100]) for number, tokens in short_words.collect()]
+    before = shuffled_bytes(spark)
+    assert_rows(mean_vectors(short_words, ["id"], vectors, 1), expected)
+    assert shuffled_bytes(spark) - before < 7 * 400_000
+
+
 def test_an_empty_corpus_has_no_vectors(table):
     assert SkipGram(width=3).fit(table([(1, [])], "id int, tokens array<string>")).count() == 0
 
