device_click_counters: publish short periods without a shuffle

Symptom: Publishing a week of click counters and rerunning one day shuffled 69 MB for 7 MB of clicks.
Evidence: 17.5 MB of that were the finished counter rows, which the table load rebalanced and sorted by day only to write them.
Fix: A load that is told of fewer than ten partitions now writes from the tasks that hold the rows, with one open file per partition. Longer backfills and all other loads still rebalance.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 287 s, shuffle 0.73 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 92 MB; at 6 GB of input CPU 935 -> 743 s, shuffle 4.41 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.29 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 340 -> 253 s, shuffle 0.64 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.21 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 159 -> 92 MB.

@@ -32,7 +32,7 @@ def publish_click_counters(
         *[F.count_if(age < days).alias(f"push_click_day_d{days}") for days in WINDOWS],
     )
     stored, table = ScratchTable(counters, days=F.collect_set("dt")), workspace.table(target)
-    table.load(stored.rows)
+    table.load(stored.rows, most_partitions=len(run_days))
     for day in sorted(set(run_days) - set(stored.measures["days"])):
         table.replace(stored.rows.limit(0), day)
     stored.discard()

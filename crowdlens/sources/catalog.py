@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.session import changed_setting
-from crowdlens.sources.partitioned import partition_name
+from crowdlens.sources.partitioned import partition_name, ready_to_write
 from crowdlens.sources.scratch import ScratchTable
 
 
@@ -22,12 +22,18 @@ class CatalogTable:
     name: str
     keys: tuple[str, ...] = ("dt",)
 
-    def load(self, rows: DataFrame) -> None:
-        """Replace every partition that occurs in ``rows`` and leave the others alone."""
-        in_order = rows.select(self._columns_for(rows)).hint("rebalance", *self.keys)
+    def load(self, rows: DataFrame, most_partitions: int | None = None) -> None:
+        """Replace every partition that occurs in ``rows`` and leave the others alone.
+
+        For rows that come in well-sized tasks, a bound ``most_partitions`` on those that occur can save a shuffle.
+        """
+        in_order = rows.select(self._columns_for(rows))
         # Inserting by name ignores the writer's option, and the static mode would empty the whole table.
-        with changed_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            in_order.write.insertInto(self.name, overwrite=True)
+        with (
+            changed_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"),
+            ready_to_write(in_order, self.keys, most_partitions) as ready,
+        ):
+            ready.write.insertInto(self.name, overwrite=True)
 
     def replace(self, rows: DataFrame, *values: str) -> DataFrame:
         """Make ``rows``, even none, the content of the partition ``values``, and return it as stored.

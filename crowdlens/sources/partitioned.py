@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crowdlens.session import changed_setting
 from crowdlens.sources import files
 from crowdlens.sources.tables import read_with_text_keys
 
+# A task that deals its rows out to this many files makes them too small and holds too many write buffers.
+OPEN_FILE_LIMIT = 10
+
 # The characters that Hive-style partition folders write as %XX.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -23,6 +29,20 @@ def partition_name(keys: tuple[str, ...], values: tuple[str, ...]) -> str:
     return "/".join(f"{key}={value}" for key, value in zip(keys, escaped))
 
 
+@contextmanager
+def ready_to_write(rows: DataFrame, keys: tuple[str, ...], most_partitions: int | None) -> Iterator[DataFrame]:
+    """Lay ``rows`` out for a partitioned write that happens inside the ``with`` block.
+
+    Rebalancing gives a small partition one file and spreads a large one over many writers. Rows that are known to
+    fall into few partitions need neither that shuffle nor a sort, as each task can keep a file open for each.
+    """
+    if most_partitions is None or most_partitions >= OPEN_FILE_LIMIT:
+        yield rows.hint("rebalance", *keys)
+    else:
+        with changed_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILE_LIMIT)):
+            yield rows
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with one folder per combination of its text ``keys``."""
@@ -31,12 +51,13 @@ class PartitionedTable:
     path: str
     keys: tuple[str, ...] = ("dt",)
 
-    def load(self, rows: DataFrame) -> None:
+    def load(self, rows: DataFrame, most_partitions: int | None = None) -> None:
         """Replace every partition that occurs in ``rows`` and leave the others alone.
 
-        Rebalancing gives a small partition one file and spreads a large one over many writers.
+        For rows that come in well-sized tasks, a bound ``most_partitions`` on those that occur can save a shuffle.
         """
-        self._swap_in(rows.hint("rebalance", *self.keys))
+        with ready_to_write(rows, self.keys, most_partitions) as ready:
+            self._swap_in(ready)
 
     def replace(self, rows: DataFrame, *values: str) -> DataFrame:
         """Make ``rows``, even none, the content of the partition ``values``, and return it as stored.

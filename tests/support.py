@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -72,6 +73,19 @@ def shuffled_bytes(spark) -> int:
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+def stages_of(spark, action) -> list:
+    """Call ``action`` and return Spark's metrics of each stage that it ran."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    return [context.statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+
+
 def is_plausible_draw(drawn: int, total: int, rate: float) -> bool:
     return abs(drawn - total * rate) <= 5 * math.sqrt(total * rate * (1 - rate))
 

@@ -6,7 +6,7 @@ from pyspark.errors import ArithmeticException
 from crowdlens.plans.push.counters import publish_click_counters
 from crowdlens.sources.catalog import CatalogTable
 from crowdlens.sources.workspace import Workspace
-from tests.support import assert_rows
+from tests.support import assert_rows, stages_of
 
 
 @pytest.fixture
@@ -29,6 +29,18 @@ def test_partitions_of_a_named_table_are_replaced_one_by_one(spark, table, datab
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("name", ["shop.scores", "scores"])
+@pytest.mark.parametrize(("most_partitions", "rebalanced"), [(3, False), (365, True), (None, True)])
+def test_only_few_partitions_load_without_shuffle_or_sort(spark, database, tmp_path, name, most_partitions, rebalanced):
+    target, settings = Workspace(spark, str(tmp_path), str(tmp_path)).table(name), spark.conf.getAll
+    rows = spark.range(60, numPartitions=2).selectExpr("id", "string(id % 3) AS dt")
+    stages = stages_of(spark, lambda: target.load(rows, most_partitions))
+    assert any(stage.shuffleWriteRecords() for stage in stages) == rebalanced
+    assert any(stage.peakExecutionMemory() for stage in stages) == rebalanced
+    assert_rows(target.read(), rows.collect())
+    assert spark.conf.getAll == settings
+
+
 def test_a_table_that_is_not_partitioned_is_never_overwritten(spark, table, database):
     rows = table([(1, "01")], "n int, dt string")
     rows.write.saveAsTable(f"{database}.flat")
