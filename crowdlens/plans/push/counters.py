device_click_counters: shuffle the clicks twice instead of three times

Symptom: Counting a week of clicks and rerunning one day still shuffled 52 MB for 7 MB of input.
Evidence: Each run shuffled the clicks to drop repeats (11.5 MB), to sum them by device and day (8.7 MB), and again by device (5.7 MB).
Fix: Distinct clicks now go straight to their device's task, where one aggregation counts clicks and days. A scan of push and day first bounds what one device can bring; above 500,000 rows the daily sums stay, so a hot device is still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 287 s, shuffle 0.73 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 92 MB; at 6 GB of input CPU 935 -> 743 s, shuffle 4.41 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.29 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 340 -> 253 s, shuffle 0.64 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.21 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 159 -> 92 MB.

@@ -10,6 +10,8 @@ from crowdlens.sources.scratch import ScratchTable
 from crowdlens.sources.workspace import Workspace
 
 WINDOWS = (1, 3, 7, 14, 30)
+# One device may bring this many rows to its task, which is under ten megabytes of shuffle.
+MAX_DEVICE_ROWS = 500_000
 
 
 def publish_click_counters(
@@ -17,20 +19,29 @@ def publish_click_counters(
 ) -> DataFrame:
     """Publish for each day of a period the devices' clicks and click days in the windows that end on it.
 
-    A click is a distinct device, push and day. The clicks are read once for the whole period and shuffled by
-    device once they are down to a row per day. Only the period's partitions of ``target`` are replaced, and
+    A click is a distinct device, push and day. The clicks of the whole period are shuffled by device once their
+    repeats are gone. No device has more of them than there are pairs of push and day, so only where those are many
+    does another shuffle first sum them up by day. Only the period's partitions of ``target`` are replaced, and
     that table is returned.
     """
     run_days, reach = days_from(first_day, last_day), max(WINDOWS) - 1
     clicks = workspace.period(source, iso_day(first_day, -reach), last_day)
     distinct = clicks.select("hdid", "doc_id", strict_date("dt").alias("day")).dropna().distinct()
-    daily = distinct.groupBy("hdid", "day").agg(F.count("*").alias("clicks")).repartition("hdid")
+    push_days = clicks.agg(F.approx_count_distinct(F.struct("doc_id", "dt"))).first()[0]
+    if push_days > MAX_DEVICE_ROWS:
+        by_device = distinct.groupBy("hdid", "day").agg(F.count("*").alias("clicks")).repartition("hdid")
+    else:
+        by_device = distinct.select("hdid", "day").repartition("hdid").withColumn("clicks", F.lit(1))
     since, until = F.greatest("day", date_literal(first_day)), F.least(F.date_add("day", reach), date_literal(last_day))
-    served, age = daily.withColumn("run_day", F.explode(F.sequence(since, until))), F.datediff("run_day", "day")
-    counters = served.groupBy("hdid", iso_text(F.col("run_day")).alias("dt")).agg(
+    served, age = by_device.withColumn("run_day", F.explode(F.sequence(since, until))), F.datediff("run_day", "day")
+    # Distinct counts of days would copy each row once per window. Instead, bit n marks a click n days before the
+    # run day, which serves windows of up to 62 days.
+    ages = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), age))
+    totals = served.groupBy("hdid", F.col("run_day").alias("dt")).agg(
         *[F.sum(F.when(age < days, F.col("clicks")).otherwise(0)).alias(f"push_click_cnt_d{days}") for days in WINDOWS],
-        *[F.count_if(age < days).alias(f"push_click_day_d{days}") for days in WINDOWS],
+        *[F.bit_count(ages % 2**days).cast("long").alias(f"push_click_day_d{days}") for days in WINDOWS],
     )
+    counters = totals.withColumn("dt", iso_text(F.col("dt")))
     stored, table = ScratchTable(counters, days=F.collect_set("dt")), workspace.table(target)
     table.load(stored.rows, most_partitions=len(run_days))
     for day in sorted(set(run_days) - set(stored.measures["days"])):

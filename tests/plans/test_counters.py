@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from crowdlens.functions.dates import days_from, iso_day
-from crowdlens.plans.push.counters import WINDOWS, publish_click_counters
+from crowdlens.plans.push import counters
+from crowdlens.plans.push.counters import MAX_DEVICE_ROWS, WINDOWS, publish_click_counters
 from tests.support import assert_rows, stages_of
 
 CLICKS = "hdid string, doc_id string, dt string"
@@ -22,7 +23,9 @@ def counted_one_by_one(clicks, first_day, last_day):
 
 
 @pytest.mark.parametrize("last_day", ["20210301", "20210307", "20210430"])
-def test_counters_of_odd_and_repeated_clicks(table, workspace_of, as_if_large, last_day):
+@pytest.mark.parametrize("device_rows", [MAX_DEVICE_ROWS, 0])
+def test_counters_of_odd_and_repeated_clicks(table, workspace_of, as_if_large, monkeypatch, last_day, device_rows):
+    monkeypatch.setattr(counters, "MAX_DEVICE_ROWS", device_rows)
     offsets = (-31, -30, -29, -28, -14, -13, -7, -6, -3, -2, -1, 0, 1, 4, 6, 7, 45, 61)
     clicks = [(f"once {offset}", "p", iso_day("20210301", offset)) for offset in offsets]
     clicks += [("often", push, iso_day("20210301", offset)) for offset in offsets for push in ("p", "P", "")]
@@ -48,3 +51,18 @@ def test_a_week_of_counters_is_published_without_shuffling_it(spark, table, work
     stages = stages_of(spark, lambda: publish_click_counters(workspace, "20210301", "20210307"))
     assert workspace.table("click_counter").read().count() == 700
     assert max(stage.shuffleWriteRecords() for stage in stages) == 100
+
+
+def test_clicks_are_shuffled_twice_and_without_their_repeats(spark, table, workspace_of):
+    clicks = [(f"d{n}", "p", "2021-03-01") for n in range(100)]
+    workspace = workspace_of(push_click=table(clicks + clicks[:1] * 1_000, CLICKS))
+    stages = stages_of(spark, lambda: publish_click_counters(workspace, "20210301", "20210307"))
+    assert [stage.shuffleWriteRecords() for stage in stages if stage.shuffleWriteRecords() > 1] == [100, 100]
+
+
+def test_a_device_with_very_many_pushes_is_spread_over_tasks(spark, table, workspace_of, as_if_large, monkeypatch):
+    monkeypatch.setattr(counters, "MAX_DEVICE_ROWS", 500)
+    workspace = workspace_of(push_click=table([("d", f"p{n}", "2021-03-01") for n in range(2_000)], CLICKS))
+    stages = stages_of(spark, lambda: publish_click_counters(workspace, "20210301", "20210301"))
+    assert [stage.shuffleWriteRecords() for stage in stages if stage.shuffleWriteRecords() > 500] == [2_000]
+    assert_rows(workspace.table("click_counter").read(), [("d", *[2_000] * 5, *[1] * 5, "2021-03-01")])
